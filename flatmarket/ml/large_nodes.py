@@ -1,0 +1,149 @@
+"""Splitting tree nodes that hold too many rows for one task.
+
+The rules are those of ``kernels.subtrees`` and so is the result, but every step is an aggregation or a
+join. Rows have a ``node_id``, the inputs ``x`` and the target ``y``.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flatmarket import limits
+from flatmarket.functions.numeric import repeatable_mean
+from flatmarket.ml import nodes
+from flatmarket.ml.kernels.subtrees import FRACTIONS, ForestSettings
+from flatmarket.operators.quantiles import Quantile, exact_quantiles
+from flatmarket.operators.ranking import top_per_group
+from flatmarket.operators.reshape import stack
+from flatmarket.operators.sampling import lot
+from flatmarket.sources.scratch import LoopState, materialize
+
+# Bands of the target in the histogram that bounds each test's absolute error.
+N_BANDS = 128
+
+_INPUT = ["node_id", "input_no"]
+_TEST = [*_INPUT, "threshold"]
+_SIDE = [*_TEST, "is_left"]
+
+
+def split_large_nodes(rows: DataFrame, n_inputs: int, settings: ForestSettings) -> tuple[list[DataFrame], DataFrame]:
+    """Split until no large node is left. Returns the levels of large nodes, and the rows of the small ones."""
+    limit = limits.TASK_ROWS.of(rows.sparkSession)
+    state, levels, handed_on = LoopState(), [], []
+    while True:
+        rows = state.advance(rows)
+        large = materialize(rows.groupBy("node_id").count().where(F.col("count") > limit).select("node_id"))
+        if large.isEmpty():
+            return levels, stack([*handed_on, rows])
+        handed_on.append(materialize(rows.join(large, "node_id", "left_anti")))
+        levels.append(materialize(_split_level(rows.join(large, "node_id"), n_inputs, settings)))
+        child = nodes.left_child() + F.expr("int(x[input_no] > threshold)")
+        splits = levels[-1].where("input_no IS NOT NULL")
+        rows = rows.join(splits, "node_id").withColumn("node_id", child).select(*rows.columns)
+
+
+def _split_level(rows: DataFrame, n_inputs: int, settings: ForestSettings) -> DataFrame:
+    absolute = settings.loss == "absolute"
+    extent = [F.count("*").alias("n_samples"), F.min("y").alias("lowest"), F.max("y").alias("highest")]
+    if absolute:
+        summary = exact_quantiles(rows.select("node_id", "y"), ["node_id"], {"leaf_value": Quantile("y", 0.5)}, extent)
+    else:
+        summary = rows.groupBy("node_id").agg(repeatable_mean("y").alias("leaf_value"), *extent)
+    summary = materialize(summary)
+
+    lined_up = F.transform(
+        F.sequence(F.lit(0), F.lit(n_inputs - 1)), lambda no: F.struct(lot(settings.seed, "node_id", no), no.alias("no"))
+    )
+    tried = summary.where(
+        (F.col("n_samples") >= settings.min_split) & F.expr("lowest < highest") & (nodes.depth() < settings.max_depth)
+    ).withColumn("offered", F.slice(F.sort_array(lined_up), 1, settings.inputs_per_node or n_inputs)["no"])
+
+    residuals = rows.join(tried, "node_id").withColumn("residual", F.expr("y - leaf_value"))
+    errors = residuals.groupBy("node_id").agg(F.expr(f"sum(pow(abs(residual), {1 if absolute else 2})) AS error"))
+    values = residuals.withColumn("input_no", F.explode("offered")).selectExpr(
+        *_INPUT,
+        "x[input_no] AS value",
+        "residual",
+        f"width_bucket(y, lowest, highest, {N_BANDS}) AS band" if absolute else "0 AS band",
+    )
+
+    sides = _sides(values)
+    errors = materialize(errors.join(summary.select("node_id", "n_samples"), "node_id"))
+    scored = _absolute_errors(sides, values, errors, settings) if absolute else _squared_errors(sides, errors, settings)
+    best = scored.groupBy("node_id").agg(
+        F.expr("min(struct(float(left_over) AS left_over, input_no, threshold)) AS best")
+    )
+    splits = best.join(errors, "node_id").selectExpr(
+        "node_id", "best.input_no", "best.threshold", "double(greatest(float(error) - best.left_over, 0)) AS gain"
+    )
+    return summary.select("node_id", "n_samples", "leaf_value").join(splits, "node_id", "left")
+
+
+def _thresholds(values: DataFrame) -> DataFrame:
+    """For each node and input, its distinct values if they are few, and otherwise its percentiles."""
+    wanted = {f"percentile_{no}": Quantile("value", fraction) for no, fraction in enumerate(FRACTIONS.tolist())}
+    percentiles = exact_quantiles(values.select(*_INPUT, "value"), _INPUT, wanted)
+    smallest = (
+        top_per_group(values.select(*_INPUT, "value").distinct(), _INPUT, ["value"], len(wanted) + 1, "place")
+        .groupBy(*_INPUT)
+        .agg(F.collect_list("value").alias("smallest"))
+    )
+    chosen = F.when(F.size("smallest") <= len(wanted), F.col("smallest")).otherwise(F.array(*wanted))
+    return smallest.join(percentiles, _INPUT).select(*_INPUT, F.sort_array(F.array_distinct(chosen)).alias("thresholds"))
+
+
+def _sides(values: DataFrame) -> DataFrame:
+    """For each test, side and band: the ``size``, ``total``, ``least`` and ``most`` of the residuals.
+
+    Rows are counted once, between two neighbouring thresholds. Only those counts are repeated per test.
+    """
+    thresholds = materialize(_thresholds(values))
+    bins = (
+        values.join(thresholds, _INPUT)
+        .groupBy(*_INPUT, "band", F.expr("size(filter(thresholds, threshold -> threshold < value)) AS bin_no"))
+        .agg(*map(F.expr, ("count(*) AS size", "sum(residual) AS total", "min(residual) AS least", "max(residual) AS most")))
+    )
+    return (
+        bins.join(thresholds, _INPUT)
+        .selectExpr("*", "posexplode(thresholds) AS (test_no, threshold)")
+        .groupBy(*_TEST, "band", F.expr("bin_no <= test_no AS is_left"))
+        .agg(*map(F.expr, ("sum(size) AS size", "sum(total) AS total", "min(least) AS least", "max(most) AS most")))
+    )
+
+
+def _allowed(tests: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
+    return tests.join(errors, "node_id").where(f"least(n_left, n_samples - n_left) >= {settings.min_leaf}")
+
+
+def _squared_errors(sides: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
+    tests = sides.groupBy(*_TEST).agg(
+        F.expr("sum(IF(is_left, size, 0)) AS n_left"), F.expr("sum(total * total / size) AS explained")
+    )
+    return _allowed(tests, errors, settings).selectExpr(*_TEST, "error - explained AS left_over")
+
+
+def _absolute_errors(sides: DataFrame, values: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The exact error of every test that could be the best.
+
+    A side's error is the sum of its upper half minus that of its lower half. The bands give this exactly,
+    but for the one band that the median cuts, whose part has known bounds. Tests whose least possible error
+    exceeds another's greatest are ruled out, and the few that remain are measured on the rows.
+    """
+    side = Window.partitionBy(*_SIDE)
+    below_band = F.sum("size").over(side.orderBy("band")) - F.col("size")
+    in_lower_half = F.least(F.greatest(F.sum("size").over(side) / 2 - below_band, F.lit(0)), F.col("size"))
+    tests = (
+        sides.withColumn("lower", in_lower_half)
+        .groupBy(*_TEST)
+        .agg(
+            F.expr("sum(IF(is_left, size, 0)) AS n_left"),
+            F.expr("sum((size - 2 * lower) * total / size) AS at_least"),
+            F.expr("sum(2 * lower * (size - lower) / size * (most - least)) AS leeway"),
+        )
+    )
+    to_beat = F.expr("min(at_least + leeway + error * 1e-6) OVER (PARTITION BY node_id)")
+    finalists = materialize(
+        _allowed(tests, errors, settings).withColumn("to_beat", to_beat).where("at_least <= to_beat").select(*_TEST)
+    )
+    divided = values.join(finalists, _INPUT).selectExpr(*_TEST, "value <= threshold AS is_left", "residual")
+    medians = materialize(exact_quantiles(divided, _SIDE, {"median": Quantile("residual", 0.5)}))
+    return divided.join(medians, _SIDE).groupBy(*_TEST).agg(F.expr("sum(abs(residual - median)) AS left_over"))

@@ -1,0 +1,59 @@
+"""The few file-system calls that DataFrames do not offer, for any location Spark can reach."""
+
+import uuid
+from pathlib import PurePosixPath
+
+from pyspark.sql import SparkSession
+
+DONE_MARKER = "_DONE"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    file_system, location = _resolve(spark, pattern)
+    return [PurePosixPath(found.getPath().toString()) for found in file_system.globStatus(location) or []]
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """Return ``path``, or raise an error that names it if nothing is there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Missing input: {path}")
+    return path
+
+
+def mark_done(spark: SparkSession, folder: str) -> None:
+    """Record that everything in ``folder`` has been written."""
+    file_system, location = _resolve(spark, f"{folder}/{DONE_MARKER}")
+    file_system.create(location).close()
+
+
+def is_done(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{DONE_MARKER}")
+
+
+def done_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under ``folder`` that are marked as done."""
+    return sorted(marker.parent.name for marker in matching(spark, f"{folder}/*/{DONE_MARKER}"))
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away with the application, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/flatmarket-scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

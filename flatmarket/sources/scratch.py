@@ -1,0 +1,84 @@
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flatmarket.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="flatmarket-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job stores its results: the caller's choice, or else a new shared folder."""
+    return chosen or f"{shared_folder(spark)}/flatmarket-output-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table that lasts as long as the application.
+
+    The table survives lost executors, lets later passes read single columns and has a known size.
+    That size is what makes joins safe without hints: Spark broadcasts the table if it is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise plans a plain shuffle join, the only
+    shape in which adaptive execution splits a hot key.
+
+    The result belongs to the session ``reader``, by default that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
+    return _write_and_read(rows, spark, _new_folder(spark))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that are materialized inside the block when it ends. Long-running applications need this."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+class LoopState:
+    """Materializes the successive states of a loop and frees each once the next is written."""
+
+    def __init__(self) -> None:
+        self._current: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        previous, self._current = self._current, _new_folder(spark)
+        state = _write_and_read(rows, spark, self._current)
+        if previous:
+            previous.remove()
+        return state
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
