@@ -53,15 +53,16 @@ class ModelStore:
 
     def registry(self) -> DataFrame:
         """Each model with its size. It is ``available`` if it has both features and trees."""
-        features = self.features.groupBy("model_key").agg(F.count("*").alias("n_features"))
-        trees = self.nodes.groupBy("model_key").agg(
-            F.count_if(F.col("node_depth") == 0).alias("n_trees"), F.count("*").alias("n_nodes")
-        )
+        parts = [
+            self.features.selectExpr("model_key", "1 AS n_features"),
+            self.nodes.selectExpr("model_key", "int(node_depth = 0) AS n_trees", "1 AS n_nodes"),
+        ]
+        sizes = ["n_features", "n_trees", "n_nodes"]
+        counts = stack(parts).groupBy("model_key").agg(*[F.sum(name).alias(name) for name in sizes])
         return (
-            self.models.join(features, "model_key", "left")
-            .join(trees, "model_key", "left")
-            .fillna(0, ["n_features", "n_trees", "n_nodes"])
-            .withColumn("available", (F.col("n_features") > 0) & (F.col("n_trees") > 0))
+            self.models.join(counts, "model_key", "left")
+            .fillna(0, sizes)
+            .selectExpr("*", "n_features > 0 AND n_trees > 0 AS available")
         )
 
     def get(self, model_key: str) -> Model | None:

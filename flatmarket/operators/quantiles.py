@@ -9,18 +9,21 @@ ignored, and a quantile of no values is null. The input is read more than once,
 or a cheap view of one.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket import limits
 from flatmarket.functions.numeric import double_array_sql
 from flatmarket.sources.scratch import materialize
 
-HISTOGRAM_BINS = 8192
+# The first histogram has bins that are about 0.4 % wide at any magnitude. Later ones cut a bin evenly.
+BINS_PER_LOG_UNIT = 256
+BINS_PER_CUT = 4096
+
+_SPAN = ["series", "before"]
 
 
 class Quantile(NamedTuple):
@@ -34,11 +37,18 @@ def medians_of(columns: Sequence[str]) -> dict[str, Quantile]:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], others: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, Quantile],
+    others: Sequence[Column] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per group: its keys, any ``others`` aggregates and the ``wanted`` quantiles."""
+    """One row per group: its keys, any ``others`` aggregates and the ``wanted`` quantiles.
+
+    A caller that already has each group's ``count`` of rows can save a pass by giving these ``sizes``.
+    """
     too_many = F.col("count") * len(_columns(wanted)) > limits.GROUP_VALUES.of(rows.sparkSession)
-    large = rows.groupBy(*keys).count().where(too_many)
+    large = (rows.groupBy(*keys).count() if sizes is None else sizes).where(too_many)
     if large.isEmpty():
         return _small_groups(rows, keys, wanted, others)
 
@@ -58,9 +68,7 @@ def column_quantiles(
     values = _series(rows, columns, group="0")
     if rows.count() <= limits.GROUP_VALUES.of(rows.sparkSession):
         sorted_values = values.groupBy("series").agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-        found = sorted_values.selectExpr(
-            "series", f"transform({double_array_sql(fractions)}, p -> {_from_sorted_sql('sorted', 'p')})"
-        )
+        found = sorted_values.selectExpr("series", _from_sorted_sql(fractions))
     else:
         found = _by_narrowing(values, fractions)
     by_number = dict(found.collect())
@@ -71,6 +79,10 @@ def _columns(wanted: Mapping[str, Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.column for quantile in wanted.values()))
 
 
+def _fractions(wanted: Mapping[str, Quantile]) -> list[float]:
+    return sorted({quantile.fraction for quantile in wanted.values()})
+
+
 def _value_sql(column: str) -> str:
     return f"nanvl(double(`{column}`), NULL)"
 
@@ -82,25 +94,37 @@ def _interpolate_sql(ranked: str, position: str) -> str:
     return f"IF({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
 
 
-def _from_sorted_sql(values: str, fraction: str) -> str:
-    return f"IF(size({values}) = 0, NULL, {_interpolate_sql(values, f'{fraction} * (size({values}) - 1)')})"
+def _from_sorted_sql(fractions: Sequence[float]) -> str:
+    """The list of quantiles of an array named ``sorted``."""
+    quantile = _interpolate_sql("sorted", "p * (size(sorted) - 1)")
+    return f"transform({double_array_sql(fractions)}, p -> IF(size(sorted) = 0, NULL, {quantile}))"
 
 
 def _small_groups(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], others: Sequence[Column]
 ) -> DataFrame:
-    lists = {column: f"_sorted_{no}" for no, column in enumerate(_columns(wanted))}
-    gather = [F.expr(f"sort_array(collect_list({_value_sql(column)})) AS {name}") for column, name in lists.items()]
-    picks = [f"{_from_sorted_sql(lists[column], f'{p}D')} AS `{name}`" for name, (column, p) in wanted.items()]
+    columns, fractions = _columns(wanted), _fractions(wanted)
+    gather = F.expr(f"collect_list(array({', '.join(map(_value_sql, columns))})) AS _rows")
+    one_column = "sort_array(array_compact(transform(_rows, entry -> entry[no])))"
+    by_column = f"transform(sequence(0, {len(columns) - 1}), no -> {one_column})"
+    picks = [
+        f"_found[{columns.index(column)}][{fractions.index(fraction)}] AS `{name}`"
+        for name, (column, fraction) in wanted.items()
+    ]
     # Lists do not shrink by partial aggregation, so the plain rows are the cheaper thing to shuffle.
-    gathered = rows.repartition(*keys).groupBy(*keys).agg(*gather, *others)
-    return gathered.selectExpr("*", *picks).drop(*lists.values())
+    return (
+        rows.repartition(*keys)
+        .groupBy(*keys)
+        .agg(gather, *others)
+        .selectExpr("*", f"transform({by_column}, sorted -> {_from_sorted_sql(fractions)}) AS _found")
+        .selectExpr("* EXCEPT (_rows, _found)", *picks)
+    )
 
 
 def _large_groups(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], others: Sequence[Column]
 ) -> DataFrame:
-    columns, fractions = _columns(wanted), sorted({quantile.fraction for quantile in wanted.values()})
+    columns, fractions = _columns(wanted), _fractions(wanted)
     picks = [
         F.expr(
             f"max(quantiles[{fractions.index(p)}]) FILTER (WHERE series % {len(columns)} = {columns.index(column)})"
@@ -126,20 +150,21 @@ def _by_narrowing(values: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """The ``quantiles`` of each series.
 
     A *span* is the ``size`` values of a series from ``low`` to ``high``, which have ``before`` smaller values
-    ahead of them. ``ranks`` lists the wanted ranks that fall into it. At first each series is one span.
+    ahead of them. ``ranks`` lists the wanted ranks that fall into it. Spans are cut until they are short.
     """
     positions = f"transform({double_array_sql(fractions)}, p -> p * (n_values - 1))"
-    spans = materialize(
-        values.groupBy("series")
+    magnitude = F.expr(f"rint(signum(value) * log1p(abs(value)) * {BINS_PER_LOG_UNIT}) AS part")
+    first_parts = (
+        values.groupBy("series", magnitude)
         .agg(*_extent())
-        .selectExpr("*", "size AS n_values", "0L AS before")
+        .selectExpr("*", "0L AS before", "sum(size) OVER (PARTITION BY series) AS n_values")
         .selectExpr("*", f"array_distinct(flatten(transform({positions}, at -> array(floor(at), ceil(at))))) AS ranks")
     )
-    too_wide = F.expr(f"size > {limits.GROUP_VALUES.of(values.sparkSession)} AND low < high")
-    while not spans.where(too_wide).isEmpty():
-        spans = materialize(spans.where(~too_wide).unionByName(_cut(values, spans.where(too_wide), _bin_no())))
+    spans = materialize(_with_wanted_ranks(first_parts))
+    too_long = F.expr(f"size > {limits.GROUP_VALUES.of(values.sparkSession)} AND low < high")
+    while not spans.where(too_long).isEmpty():
+        spans = materialize(spans.where(~too_long).unionByName(_cut(values, spans.where(too_long), _bin_no())))
 
-    # Every span is now short or holds a single value, and can be cut into its distinct values.
     found = _cut(values, spans, F.col("value")).selectExpr("series", "n_values", "explode(ranks) AS rank", "low")
     ranked = found.groupBy("series", "n_values").agg(F.expr("map_from_entries(collect_list((rank, low))) AS ranked"))
     return ranked.selectExpr("series", f"transform({positions}, at -> {_interpolate_sql('ranked', 'at')}) AS quantiles")
@@ -151,23 +176,21 @@ def _extent() -> list[Column]:
 
 def _bin_no() -> Column:
     """Bins of equal width. Both ends of the span get a bin to themselves, so every cut gains ground."""
-    # Halving keeps differences finite, even between infinite values.
-    largest = f"{sys.float_info.max}D"
-    value, low, high = (f"greatest(least({name}, {largest}), -{largest}) / 2" for name in ("value", "low", "high"))
-    inner = f"floor(try_divide({value} - {low}, {high} - {low}) * {HISTOGRAM_BINS})"
+    inner = f"floor((value - low) / (high - low) * {BINS_PER_CUT})"
     return F.expr(f"CASE value WHEN low THEN -1 WHEN high THEN -2 ELSE {inner} END")
 
 
 def _cut(values: DataFrame, spans: DataFrame, part: Column) -> DataFrame:
-    """Cut spans into parts, and keep as new spans those that hold a wanted rank."""
-    span = ["series", "before"]
-    inside = values.join(spans.select(*span, "low", "high"), "series").where("value BETWEEN low AND high")
-    parts = inside.groupBy(*span, part.alias("part")).agg(*_extent()).drop("part")
-    running = F.sum("size").over(Window.partitionBy(*span).orderBy("low"))
+    inside = values.join(spans.select(*_SPAN, "low", "high"), "series").where("value BETWEEN low AND high")
+    parts = inside.groupBy(*_SPAN, part.alias("part")).agg(*_extent())
+    return _with_wanted_ranks(parts.join(spans.select(*_SPAN, "n_values", "ranks"), _SPAN))
+
+
+def _with_wanted_ranks(parts: DataFrame) -> DataFrame:
+    """Of the parts into which spans were cut, keep as new spans those that hold a wanted rank."""
+    before = "before + sum(size) OVER (PARTITION BY series, before ORDER BY low) - size AS before"
     return (
-        parts.withColumn("ahead", running - F.col("size"))
-        .join(spans.select(*span, "n_values", "ranks"), span)
-        .selectExpr("series", "size", "low", "high", "n_values", "before + ahead AS before", "ranks")
+        parts.selectExpr("series", "size", "low", "high", "n_values", before, "ranks")
         .withColumn("ranks", F.expr("filter(ranks, rank -> rank >= before AND rank < before + size)"))
         .where("cardinality(ranks) > 0")
     )

@@ -12,7 +12,7 @@ Cells are cubes in the space around the unit sphere, so poles and date line need
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -57,31 +57,29 @@ class SiteIndex:
 
     def within(self, points: DataFrame) -> DataFrame:
         """Every pair of a point and a site in reach of it, with ``dist_km``."""
-        return self._in_reach(_with_vector(points), self._grid).select(*self._pair_columns)
+        return self._in_reach(_prepare(points), self._grid).select(*self._pair_columns)
 
-    def nearest_candidates(self, points: DataFrame, k: int) -> DataFrame:
-        """Pairs that are sure to include each point's nearest sites up to a weight of ``k``, ties included."""
-        points = _with_vector(points)
-        near = self._in_reach(points, self._uncrowded_grid, "left")
-        lacking = (
-            near.groupBy(*points.columns)
-            .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("found"))
-            .where(F.col("found") < k)
-        )
-        far = self._walk_to_nearest(lacking, k).where((F.col("found") == 0) | (F.col("dist_km") > self._reach_km))
-        return stack(pairs.select(*self._pair_columns) for pairs in (near.where("weight IS NOT NULL"), far))
+    def neighbours(self, points: DataFrame, k: int = 0, radii_km: Sequence[float] = ()) -> DataFrame:
+        """Pairs with ``dist_km`` that answer two questions about each point.
 
-    def count_within(self, points: DataFrame, radii_km: Mapping[str, float]) -> DataFrame:
-        """The weight within each named radius, border included. Points with nothing near may be absent."""
-        if max(radii_km.values()) > self._reach_km:
+        They include its nearest sites up to a weight of ``k``, and all that tie with them. And for each of the
+        ``radii_km``, the column ``counted`` sums to the weight within that radius over the pairs within it.
+        A pair may stand for a whole group of sites; it then only has ``counted`` and no site columns.
+        """
+        if max(radii_km, default=0) > self._reach_km:
             raise ValueError(f"The index reaches only {self._reach_km} km")
-        points = _with_vector(points)
-        parts = [self._in_reach(points, self._uncrowded_grid)]
-        if self._crowded_cells is not None:
+        points = _prepare(points)
+        near = self._in_reach(points, self._uncrowded_grid, "left")
+        parts = [near.where("weight IS NOT NULL").selectExpr(*self._pair_columns, "weight AS counted")]
+        if k:
+            lacking = near.groupBy(*points.columns).agg(F.expr("coalesce(sum(weight), 0) AS found")).where(f"found < {k}")
+            far = self._walk_to_nearest(lacking, k).where(f"found = 0 OR dist_km > {self._reach_km}D")
+            parts.append(far.select(*self._pair_columns))
+        if radii_km and self._crowded_cells is not None:
             in_crowd = points.join(self._crowded_cells, self._grid_cell_of_point == F.col("grid_cell"), "left_semi")
-            parts += self._walk_along_circles(in_crowd, list(radii_km.values()))
-        counts = [F.expr(f"sum(IF(dist_km <= {km}D, weight, 0))").alias(name) for name, km in radii_km.items()]
-        return stack(part.select(*POINT, "dist_km", "weight") for part in parts).groupBy(*POINT).agg(*counts)
+            groups = self._walk_along_circles(in_crowd, radii_km)
+            parts += [group.selectExpr(*POINT, "dist_km", "weight AS counted") for group in groups]
+        return stack(parts)
 
     # The grid. Its cells are twice as wide as the reach, so the ball around a site touches eight of them.
 
@@ -163,7 +161,7 @@ class SiteIndex:
 
     def _walk_to_nearest(self, points: DataFrame, k: int) -> DataFrame:
         """At each level, find a distance within which a weight of ``k`` is certain, and drop cells beyond it."""
-        outwards = Window.partitionBy(*POINT).orderBy("to_km")
+        outwards = Window.partitionBy("lot", *POINT).orderBy("to_km")
         whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         certain_km = F.when(F.sum("weight").over(outwards) >= k, F.col("to_km")).otherwise(F.col("bound_km"))
         bound_km = F.min("certain_km").over(whole)
@@ -180,7 +178,7 @@ class SiteIndex:
             )
         return self._open_to_sites(frontier).where("dist_km <= bound_km")
 
-    def _walk_along_circles(self, points: DataFrame, radii_km: list[float]) -> list[DataFrame]:
+    def _walk_along_circles(self, points: DataFrame, radii_km: Sequence[float]) -> list[DataFrame]:
         """Open only the cells that a circle runs through. Any other cell counts as one heavy site."""
         crossed = reduce(operator.or_, [F.lit(km).between(F.col("from_km"), F.col("to_km")) for km in radii_km])
         frontier, parts = _at_octants(points), []
@@ -191,8 +189,11 @@ class SiteIndex:
         return [*parts, self._open_to_sites(frontier)]
 
 
-def _with_vector(points: DataFrame) -> DataFrame:
-    return points.select(*POINT, *[value.alias(axis) for axis, value in zip(_XYZ, unit_vector(*POINT))])
+def _prepare(points: DataFrame) -> DataFrame:
+    """Few bytes of points turn into many pairs, so they are spread out. Their pairs then stay together by ``lot``."""
+    vector = [value.alias(axis) for axis, value in zip(_XYZ, unit_vector(*POINT))]
+    located = points.select(F.xxhash64(*POINT).alias("lot"), *POINT, *vector)
+    return located.repartition(shuffle_partitions(points.sparkSession), "lot")
 
 
 def _squared_chord_sql(other: tuple[str, str, str]) -> str:
@@ -205,7 +206,6 @@ def _tree_cell(level: str) -> Column:
 
 
 def _at_octants(points: DataFrame) -> DataFrame:
-    """Start a walk. Few bytes turn into many pairs here, so the points are spread out first."""
+    """Start a walk."""
     octants = [f"xxhash64(0, {i}L, {j}L, {k}L)" for i in (-1, 0) for j in (-1, 0) for k in (-1, 0)]
-    spread = points.repartition(shuffle_partitions(points.sparkSession), *POINT)
-    return spread.selectExpr("*", f"explode(array({', '.join(octants)})) AS parent")
+    return points.selectExpr("*", f"explode(array({', '.join(octants)})) AS parent")

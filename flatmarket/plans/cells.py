@@ -75,24 +75,24 @@ def cell_counts(split_sales: DataFrame) -> DataFrame:
     )
 
 
-def with_postal_activity(cells: DataFrame) -> DataFrame:
-    """Measure each cell's ``transaction_count`` against all train sales of its postal code.
+def postal_activity(split_sales: DataFrame) -> DataFrame:
+    """The ``ACTIVITY_COLUMNS`` of each cell: its sales, measured against all train sales of its postal code.
 
     A code without train sales has a ``historical_tx_count`` of 0, and is measured against the average
     code instead. The window is small: a code has at most one cell per month and split.
     """
-    cells = materialize(cells)
+    cells = materialize(cell_counts(split_sales).select(*CELL_KEY, "transaction_count"))
     average_code = cells.where(in_train()).agg(F.try_divide(F.sum("transaction_count"), F.count_distinct("code_postal")))
     history = F.sum(F.when(in_train(), F.col("transaction_count")).otherwise(0)).over(Window.partitionBy("code_postal"))
     return (
         cells.withColumn("historical_tx_count", history)
-        .withColumn("total_transactions_train", F.coalesce(F.nullifzero("historical_tx_count"), average_code.scalar()))
+        .withColumn("total_transactions_train", F.coalesce(F.nullifzero("historical_tx_count"), F.lit(average_code.first()[0]).cast("double")))
         .withColumn("market_activity_ratio", F.col("transaction_count") / F.col("total_transactions_train"))
     )
 
 
-def model_cells(described_sales: DataFrame) -> DataFrame:
-    """Summarise split sales that carry all their features and their station context.
+def model_cells(described_sales: DataFrame, activity: DataFrame) -> DataFrame:
+    """Summarise split sales that carry all their features and their station context, and add their ``postal_activity``.
 
     The position is the mean, the cluster the most frequent and the date the earliest. All else is the
     exact median, which a single odd sale cannot move far.
@@ -108,9 +108,10 @@ def model_cells(described_sales: DataFrame) -> DataFrame:
         described_sales.select(*CELL_KEY, *medians, *special),
         CELL_KEY,
         medians_of(medians),
-        [F.count("*").alias("transaction_count"), *[value.alias(name) for name, value in special.items()]],
+        [value.alias(name) for name, value in special.items()],
+        sizes=activity.withColumnRenamed("transaction_count", "count"),
     )
-    return with_postal_activity(cells).select(*CELL_COLUMNS)
+    return cells.join(activity, CELL_KEY).select(*CELL_COLUMNS)
 
 
 def with_folds(train_cells: DataFrame, folds: dict[str, int], ordering: str = "time") -> DataFrame:

@@ -16,13 +16,13 @@ def first_sale_date(sales: DataFrame) -> datetime.date | None:
     return sales.agg(F.min("date_mutation")).first()[0]
 
 
-def with_calendar_and_size(sales: DataFrame) -> DataFrame:
+def with_calendar_and_size(sales: DataFrame, first_date: datetime.date | None) -> DataFrame:
     """Add calendar fields (Monday is day 0), the distance to the city centre and the size features."""
     return sales.withColumns(
         {
             **month_parts(),
             "day_of_week": F.weekday("date_mutation"),
-            "days_since_start": F.datediff("date_mutation", F.lit(first_sale_date(sales))),
+            "days_since_start": F.datediff("date_mutation", F.lit(first_date)),
             "dist_center": km_to_center(),
             **size_features(),
         }
@@ -31,4 +31,5 @@ def with_calendar_and_size(sales: DataFrame) -> DataFrame:
 
 def with_all_features(sales: DataFrame, network: MetroNetwork, centers: Centers) -> DataFrame:
     """Add everything that the models start from: calendar, size, metro access and location cluster."""
-    return centers.assign(network.with_access(with_calendar_and_size(sales))).drop("sq_distance")
+    described = with_calendar_and_size(sales, first_sale_date(sales))
+    return centers.assign(network.locate(described)).drop("sq_distance")

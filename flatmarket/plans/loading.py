@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatmarket.operators.profiling import missing_counts, profile
 from flatmarket.plans.cleaning import PRICE_M2, Cleaning, city_stations
 from flatmarket.plans.ingestion import parse_sale_lines, parse_station_lines, store_parsed
-from flatmarket.session import run_together
+from flatmarket.session import side_by_side
 from flatmarket.sources.csv_lines import LINE_KEY
 from flatmarket.sources.exports import write_reports
 from flatmarket.sources.tables import store_table
@@ -36,7 +36,7 @@ def load_and_clean(sale_lines: DataFrame, station_lines: DataFrame, folder: str)
         write_reports(folder, {"raw_stations_profile": profile(raw), "raw_stations_missing": missing_counts(raw)})
         return store_table(city_stations(raw), folder, CLEAN_STATIONS)
 
-    return run_together(sale_lines.sparkSession, lambda load: load(), [load_sales, load_stations])
+    return side_by_side(sale_lines.sparkSession, load_sales, load_stations)
 
 
 def postal_overview(sales: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """The whole feature job: from clean sales and stations to the cells that models work on."""
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from flatmarket.ml.clusters import Centers, fit_centers
 from flatmarket.operators.splits import chronological_split
-from flatmarket.plans.cells import model_cells
-from flatmarket.plans.features import with_calendar_and_size
-from flatmarket.plans.metro import MetroNetwork
+from flatmarket.plans.cells import model_cells, postal_activity
+from flatmarket.plans.features import first_sale_date, with_calendar_and_size
+from flatmarket.plans.metro import MetroNetwork, with_access
 from flatmarket.plans.station_context import StationContext
+from flatmarket.session import side_by_side
 from flatmarket.sources.scratch import materialize
 
 
@@ -18,30 +19,30 @@ def split_by_date(sales: DataFrame) -> DataFrame:
     return chronological_split(sales, "date_mutation")
 
 
+@dataclass(frozen=True)
 class Market:
-    """What is derived from clean ``sales`` and ``stations``. Each step runs when first asked for, and once.
-
-    Without saved ``centers``, location clusters are fitted to the sales.
-    """
-
-    def __init__(self, sales: DataFrame, stations: DataFrame, centers: Centers | None = None):
-        self.sales, self._stations, self._saved_centers = sales, stations, centers
-
-    @cached_property
-    def centers(self) -> Centers:
-        return self._saved_centers or fit_centers(self.sales)
-
-    @cached_property
-    def located_sales(self) -> DataFrame:
-        """The sales with their split and metro access, without the text that no feature needs."""
-        sales = split_by_date(self.sales).drop("id_mutation", "adresse_nom_voie")
-        return materialize(MetroNetwork(self._stations).with_access(sales).drop("nearest_metro_line"))
-
-    @cached_property
-    def station_context(self) -> StationContext:
-        return StationContext.learn(self.located_sales)
-
-    @cached_property
-    def cells(self) -> DataFrame:
-        described = self.centers.assign(with_calendar_and_size(self.located_sales))
-        return materialize(model_cells(self.station_context.attach(described)))
+    """The cells of a set of clean sales, and what was learned on the way to them."""
+
+    split_sales: DataFrame
+    centers: Centers
+    station_context: StationContext
+    cells: DataFrame
+
+    @classmethod
+    def build(cls, sales: DataFrame, network: MetroNetwork, saved_centers: Centers | None = None) -> "Market":
+        """Without ``saved_centers``, location clusters are fitted to the sales."""
+        spark = sales.sparkSession
+        split_sales, access, centers = side_by_side(
+            spark, lambda: split_by_date(sales), lambda: network.access(sales), lambda: saved_centers or fit_centers(sales)
+        )
+
+        def locate() -> tuple[DataFrame, StationContext]:
+            unused = "id_mutation", "adresse_nom_voie", "nearest_metro_line"
+            stored = materialize(with_access(split_sales, access).drop(*unused))
+            return stored, StationContext.learn(stored)
+
+        (located, context), activity, first_date = side_by_side(
+            spark, locate, lambda: postal_activity(split_sales), lambda: first_sale_date(sales)
+        )
+        described = centers.assign(with_calendar_and_size(context.attach(located), first_date))
+        return cls(split_sales, centers, context, materialize(model_cells(described, activity)))

@@ -50,23 +50,24 @@ class MetroNetwork:
         )
         self._index = SiteIndex(sites, reach_km)
 
-    def with_nearest(self, rows: DataFrame) -> DataFrame:
-        """Add the ``NEAREST_SCHEMA``: the nearest stop, however far it is."""
-        return _attach(rows, self._nearest(distinct_positions(rows))).fillna(0, "very_close_to_metro")
-
-    def with_counts(self, rows: DataFrame) -> DataFrame:
-        """Add the number of stops within each of ``COUNT_RADII_KM``."""
-        counts = self._index.count_within(distinct_positions(rows), COUNT_RADII_KM)
-        return _attach(rows, counts).fillna(0, list(COUNT_RADII_KM))
-
-    def with_access(self, rows: DataFrame) -> DataFrame:
-        """Add the whole ``ACCESS_SCHEMA`` with one join. They are null for a row without a position."""
-        positions = distinct_positions(rows)
-        access = self._nearest(positions).join(self._index.count_within(positions, COUNT_RADII_KM), POINT, "left")
-        located = has_position()
-        return _attach(rows, access).withColumns(
-            {name: F.when(located, F.coalesce(name, F.lit(0))) for name in ("very_close_to_metro", *COUNT_RADII_KM)}
-        )
+    def access(self, rows: DataFrame, nearest: bool = True, counts: bool = True) -> DataFrame:
+        """A table of the distinct positions in ``rows``, for ``with_access``.
+
+        It has the ``NEAREST_SCHEMA`` of the nearest stop, however far that is, and the number of stops
+        within each of the ``COUNT_RADII_KM``. Either half can be left out to save work.
+        """
+        radii = COUNT_RADII_KM if counts else {}
+        measures = [F.expr(f"sum(IF(dist_km <= {km}D, counted, 0)) AS {name}") for name, km in radii.items()]
+        if nearest:
+            best = F.expr("min(struct(dist_km, first_stop.*)) FILTER (WHERE first_stop IS NOT NULL)")
+            values = *[best[name] for name in ("dist_km", *_LABELS)], flag(best["dist_km"] < VERY_CLOSE_KM)
+            measures = [value.alias(name) for name, value in zip(NEAREST_SCHEMA, values)] + measures
+        pairs = self._index.neighbours(distinct_positions(rows), int(nearest), list(radii.values()))
+        return materialize(pairs.groupBy(*POINT).agg(*measures))
+
+    def locate(self, rows: DataFrame, nearest: bool = True, counts: bool = True) -> DataFrame:
+        """The ``rows`` with the ``access`` of their positions."""
+        return with_access(rows, self.access(rows, nearest, counts))
 
     def k_nearest(self, positions: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest stops of each distinct position, by ``neighbor_rank``."""
@@ -74,7 +75,7 @@ class MetroNetwork:
         stops = materialize(self._stops.select(*_SITE, *_LABELS, first_at_site.alias("place")).where(f"place <= {k}"))
         rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("dist_km", *_LABELS))
         return (
-            self._index.nearest_candidates(positions, k)
+            self._index.neighbours(positions, k)
             .join(stops, _SITE)
             .select(*POINT, rank.alias("neighbor_rank"), *_LABELS, "dist_km")
             .where(F.col("neighbor_rank") <= k)
@@ -85,12 +86,12 @@ class MetroNetwork:
         stops = self._stops.select(*_SITE, *_LABELS)
         return self._index.within(positions).join(stops, _SITE).select(*POINT, *_LABELS, "dist_km")
 
-    def _nearest(self, positions: DataFrame) -> DataFrame:
-        candidates = self._index.nearest_candidates(positions, 1)
-        best = candidates.groupBy(*POINT).agg(F.min(F.struct("dist_km", "first_stop.*")).alias("best"))
-        return best.select(*POINT, "best.*", flag(F.col("best.dist_km") < VERY_CLOSE_KM)).toDF(*POINT, *NEAREST_SCHEMA)
-
 
-def _attach(rows: DataFrame, by_position: DataFrame) -> DataFrame:
-    added = [name for name in by_position.columns if name not in POINT]
-    return rows.join(materialize(by_position), POINT, "left").select(*rows.columns, *added)
+def with_access(rows: DataFrame, access: DataFrame) -> DataFrame:
+    """Join a table from ``MetroNetwork.access``. Its columns are all null for a row without a position."""
+    added = [name for name in access.columns if name not in POINT]
+    located = has_position()
+    zero_without_stops = {
+        name: F.when(located, F.zeroifnull(name)) for name in ("very_close_to_metro", *COUNT_RADII_KM) if name in added
+    }
+    return rows.join(access, POINT, "left").select(*rows.columns, *added).withColumns(zero_without_stops)

@@ -11,6 +11,7 @@ from flatmarket.ml.store import ModelStore, bundle_is_whole, save_bundle
 from flatmarket.operators.splits import in_test
 from flatmarket.plans.loading import CLEAN_SALES, CLEAN_STATIONS, load_and_clean
 from flatmarket.plans.market import Market
+from flatmarket.plans.metro import MetroNetwork
 from flatmarket.plans.predictions import FULL_CELLS, score_cells
 from flatmarket.plans.price_models import Trainer
 from flatmarket.plans.selection import export_predictions
@@ -70,7 +71,7 @@ class StagedRun:
         load_and_clean(self._lines(self._sale_files), self._lines(self._station_files), folder)
 
     def _build_cells(self, folder: str) -> None:
-        market = Market(self._stored("clean", CLEAN_SALES), self._stored("clean", CLEAN_STATIONS))
+        market = Market.build(self._stored("clean", CLEAN_SALES), MetroNetwork(self._stored("clean", CLEAN_STATIONS)))
         store_table(market.cells, folder, "cells")
         store_table(market.centers.to_table(self._spark), folder, "saved_centers")
 

@@ -7,7 +7,6 @@ from flatmarket.functions.dates import month_parts
 from flatmarket.functions.errors import PREDICTED
 from flatmarket.operators.profiling import approximate_profile
 from flatmarket.plans.cleaning import PRICE, PRICE_M2, Fence
-from flatmarket.plans.predictions import score_sales
 from flatmarket.queries.inputs import Inputs
 
 # An estimated quantile is off by at most n / accuracy ranks: 0.05 % of them when fine, 0.5 % when coarse.
@@ -49,8 +48,7 @@ def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year, the mean, the estimated median and the estimated tail of the errors on single sales."""
-    inputs = Inputs(spark, data_dir)
-    scored = score_sales(inputs.sales(), inputs.monthly_model()).where(F.isnotnull(PREDICTED))
+    scored = Inputs(spark, data_dir).scored_sales().where(F.isnotnull(PREDICTED))
     abs_errors = F.percentile_approx("abs_error", [0.5, 0.9], FINE_ACCURACY)
     return scored.groupBy(F.year("date_mutation").alias("year")).agg(
         F.count("*").alias("n_sales"),

@@ -6,26 +6,26 @@ from pyspark.sql import functions as F
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans import cells
-from flatmarket.plans.features import with_all_features, with_calendar_and_size
+from flatmarket.plans.features import first_sale_date, with_all_features, with_calendar_and_size
 from flatmarket.plans.price_models import BOOSTING_FOLDS, FOREST_FOLDS
 from flatmarket.plans.reports import hold_out_months
 from flatmarket.plans.station_context import RELATIVE_FEATURES, ROOMS, STATION, STATISTICS, SURFACE, StationContext
 from flatmarket.queries.inputs import Inputs
-from flatmarket.session import run_together
+from flatmarket.session import run_together, side_by_side
 from flatmarket.sources.scratch import materialize
 
 
 def calendar_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale's calendar fields, distance to the city centre and size features."""
     sales = Inputs(spark, data_dir).sales()
-    described = with_calendar_and_size(sales)
+    described = with_calendar_and_size(sales, first_sale_date(sales))
     return described.select("id_mutation", "date_mutation", SURFACE, ROOMS, *described.columns[len(sales.columns) :])
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale with its calendar, size, metro and cluster features."""
     inputs = Inputs(spark, data_dir)
-    return with_all_features(inputs.sales(), inputs.network(), inputs.saved_centers())
+    return with_all_features(*side_by_side(spark, inputs.sales, inputs.network, inputs.saved_centers))
 
 
 def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales_by_station(inputs: Inputs) -> DataFrame:
-    located = inputs.network().with_nearest(inputs.split_sales())
-    return materialize(located.select("id_mutation", "split", SURFACE, ROOMS, STATION))
+    return materialize(inputs.split_sales_by_station().select("id_mutation", "split", SURFACE, ROOMS, STATION))
 
 
 def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def station_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of sales as a share of all train sales in its postal code."""
-    counts = cells.cell_counts(Inputs(spark, data_dir).split_sales())
-    return cells.with_postal_activity(counts).select(*cells.CELL_KEY, *cells.ACTIVITY_COLUMNS)
+    return cells.postal_activity(Inputs(spark, data_dir).split_sales())
 
 
 def model_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from flatmarket.ml.store import ModelStore
 from flatmarket.plans.cells import monthly_means
 from flatmarket.plans.cleaning import Cleaning, city_stations
 from flatmarket.plans.market import Market, split_by_date
-from flatmarket.plans.metro import MetroNetwork
-from flatmarket.plans.predictions import MONTHLY_MODEL, score_months
+from flatmarket.plans.metro import MetroNetwork, with_access
+from flatmarket.plans.predictions import FULL_CELLS, MONTHLY_MODEL, score_months, score_sales
+from flatmarket.session import side_by_side
 from flatmarket.sources.tables import read_declared, read_table
 
 
@@ -46,8 +47,18 @@ class Inputs:
     def saved_centers(self) -> Centers:
         return Centers.from_table(self.table("saved_centers"))
 
-    def market(self, fit_clusters: bool = False) -> Market:
-        return Market(self.sales(), self.stations(), None if fit_clusters else self.saved_centers())
+    def split_sales_by_station(self) -> DataFrame:
+        """The split sales with their nearest metro stop."""
+        sales, network = side_by_side(self._spark, self.sales, self.network)
+        split_sales, access = side_by_side(self._spark, self.split_sales, lambda: network.access(sales, counts=False))
+        return with_access(split_sales, access)
+
+    def market(self) -> Market:
+        """The cells, with the saved location clusters."""
+        return Market.build(*side_by_side(self._spark, self.sales, self.network, self.saved_centers))
+
+    def market_with_fresh_clusters(self) -> Market:
+        return Market.build(*side_by_side(self._spark, self.sales, self.network))
 
     @cached_property
     def store(self) -> ModelStore:
@@ -56,5 +67,14 @@ class Inputs:
     def monthly_model(self) -> Model | None:
         return self.store.get(MONTHLY_MODEL)
 
+    def cells_and_models(self) -> tuple[DataFrame, dict[str, Model]]:
+        """The cells, and the saved models that can score them."""
+        market, models = side_by_side(self._spark, self.market, lambda: self.store.available(FULL_CELLS))
+        return market.cells, models
+
     def scored_months(self) -> DataFrame:
-        return score_months(monthly_means(self.sales()), self.monthly_model())
+        sales, model = side_by_side(self._spark, self.sales, self.monthly_model)
+        return score_months(monthly_means(sales), model)
+
+    def scored_sales(self) -> DataFrame:
+        return score_sales(*side_by_side(self._spark, self.sales, self.monthly_model))

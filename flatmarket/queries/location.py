@@ -7,6 +7,7 @@ from flatmarket.functions.numeric import repeatable_sum
 from flatmarket.ml.clusters import fit_centers
 from flatmarket.plans.metro import MetroNetwork, distinct_positions
 from flatmarket.queries.inputs import Inputs
+from flatmarket.session import side_by_side
 from flatmarket.sources.scratch import output_folder
 from flatmarket.sources.tables import store_table
 
@@ -16,13 +17,15 @@ SALE_POSITION = ["id_mutation", "longitude", "latitude"]
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale's nearest metro stop, with its line and its distance."""
     inputs = Inputs(spark, data_dir)
-    return inputs.network().with_nearest(inputs.sales().select(*SALE_POSITION))
+    sales, network = side_by_side(spark, inputs.sales, inputs.network)
+    return network.locate(sales.select(*SALE_POSITION), counts=False)
 
 
 def stations_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of metro stops within 300 and 500 metres of each clean sale."""
     inputs = Inputs(spark, data_dir)
-    return inputs.network().with_counts(inputs.sales().select(*SALE_POSITION))
+    sales, network = side_by_side(spark, inputs.sales, inputs.network)
+    return network.locate(sales.select(*SALE_POSITION), nearest=False)
 
 
 def k_nearest_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans.cells import CELL_KEY, TARGET
 from flatmarket.plans.cleaning import APARTMENT
-from flatmarket.plans.predictions import FULL_CELLS, model_inputs
+from flatmarket.plans.predictions import model_inputs
 from flatmarket.plans.price_models import BOOSTING_PROBLEM, FOREST_PROBLEM
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import run_together
@@ -46,8 +46,7 @@ def standardize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's surface class and nearest metro line as indicator arrays, learned from train sales."""
-    inputs = Inputs(spark, data_dir)
-    located = inputs.network().with_nearest(inputs.split_sales())
+    located = Inputs(spark, data_dir).split_sales_by_station()
     size_class = surface_class(F.col("surface_reelle_bati")).alias("surface_category")
     sales = materialize(located.select("id_mutation", "split", size_class, "nearest_metro_line"))
     train = sales.where(in_train())
@@ -76,7 +75,7 @@ def boosted_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved model's trees see of each cell, under the model's own stored preparation."""
     inputs = Inputs(spark, data_dir)
-    values = model_inputs(inputs.market().cells, inputs.store.available(FULL_CELLS))
+    values = model_inputs(*inputs.cells_and_models())
     return values.join(inputs.store.features, ["model_key", "feature_name"]).select(
         "model_key", *CELL_KEY, "feature_name", "feature_no", "input_value"
     )

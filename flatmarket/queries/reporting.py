@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatmarket.operators.splits import in_test
 from flatmarket.plans import error_tables, reports, selection
-from flatmarket.plans.predictions import FULL_CELLS, MONTHLY_MODEL, score_cells
+from flatmarket.plans.predictions import MONTHLY_MODEL, score_cells
 from flatmarket.plans.selection import DEFAULT_EXPORT_COLUMNS, EXPORT_COLUMNS, ExportLayout, ResultFilter
 from flatmarket.queries.inputs import Inputs
 from flatmarket.sources.exports import read_csv_in_order
@@ -60,9 +60,9 @@ def error_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_scores(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    models = {key: model for key, model in inputs.store.available(FULL_CELLS).items() if only in (None, key)}
-    return materialize(score_cells(inputs.market().cells.where(in_test()), models).select("model_key", *EXPORT_COLUMNS))
+    cells, models = Inputs(spark, data_dir).cells_and_models()
+    chosen = {key: model for key, model in models.items() if only in (None, key)}
+    return materialize(score_cells(cells.where(in_test()), chosen).select("model_key", *EXPORT_COLUMNS))
 
 
 def error_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,3 +42,8 @@ def run_together(
         # Each call takes its own copy of the caller's job group, scheduling pool and scratch scope.
         calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [call.result() for call in calls]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of different steps that do not depend on one another."""
+    return run_together(spark, lambda step: step(), steps, len(steps))

@@ -32,7 +32,7 @@ def clean_feed(feed: DataFrame, rules: CleaningRules, folder: str) -> StreamJob:
 def add_metro_access(feed: DataFrame, network: MetroNetwork, folder: str) -> StreamJob:
     """Append each record's nearest station and station counts."""
     records = first_deliveries(feed.select(*_RECORD, "longitude", "latitude"))
-    return _append(records, network.with_access, {**_RECORD, **ACCESS_SCHEMA}, folder, "metro_access")
+    return _append(records, network.locate, {**_RECORD, **ACCESS_SCHEMA}, folder, "metro_access")
 
 
 def score_feed(feed: DataFrame, rules: CleaningRules, model: Model | None, folder: str) -> StreamJob:
