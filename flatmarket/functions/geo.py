@@ -31,9 +31,9 @@ def squared_degrees_to(longitude: float, latitude: float) -> Column:
     return F.expr(f"{east} * {east} + {north} * {north}")
 
 
-def km_to_center(center: tuple[float, float] = CITY_CENTER) -> Column:
-    """Flat-map distance to the centre. The saved models expect it without a latitude correction."""
-    return F.sqrt(squared_degrees_to(*center)) * KM_PER_DEGREE
+def flat_km_to(longitude: float, latitude: float) -> Column:
+    """Distance on a flat map. The saved models expect it without a correction for latitude."""
+    return F.sqrt(squared_degrees_to(longitude, latitude)) * KM_PER_DEGREE
 
 
 def insee_to_postal(code: Column) -> Column:

@@ -110,7 +110,7 @@ def save_bundle(
     folder: str,
     model_key: str,
     model_name: str,
-    cell_kind: str = "median",
+    cell_kind: str,
     extra_tables: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Save a model with its feature order and all its preparation, in place of an earlier bundle."""
@@ -148,5 +148,12 @@ def bundle_is_whole(spark: SparkSession, folder: str) -> bool:
     return whole
 
 
+def require_bundle(spark: SparkSession, folder: str) -> str:
+    """Return ``folder``, or raise an error that names it if it holds no whole bundle."""
+    if not bundle_is_whole(spark, folder):
+        raise FileNotFoundError(f"Missing input: a whole model bundle in {folder}")
+    return folder
+
+
 def _file_names(spark: SparkSession, folder: str, name: str) -> set[str]:
     return {path.name for path in files.matching(spark, f"{table_path(folder, name)}/*.parquet")}

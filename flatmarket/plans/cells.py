@@ -1,15 +1,14 @@
 """Sales summarised by postal code and month. Such a *cell* is what the models learn and predict."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.dates import month_label, month_parts
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.operators.quantiles import exact_quantiles, medians_of
 from flatmarket.operators.ranking import with_row_number
-from flatmarket.operators.splits import TEST, TRAIN, expanding_fold, in_train
+from flatmarket.operators.splits import TEST, TRAIN, expanding_fold, in_train, stratified_split
 from flatmarket.plans.station_context import RELATIVE_FEATURES, STATISTICS
-from flatmarket.sources.scratch import materialize
 
 TARGET = "price_per_sqrtm"
 MONTH_KEY = ["code_postal", "year_month"]
@@ -62,6 +61,11 @@ def monthly_means(sales: DataFrame) -> DataFrame:
     )
 
 
+def hold_out_months(months: DataFrame) -> DataFrame:
+    """Make a random quarter of each postal code's months test. ``n_code_cells`` counts the code's months."""
+    return stratified_split(months, "code_postal", ["year_month"]).withColumnRenamed("stratum_size", "n_code_cells")
+
+
 def cell_counts(split_sales: DataFrame) -> DataFrame:
     """Each cell's ``transaction_count`` and the first and last date of its sales."""
     return (
@@ -75,19 +79,23 @@ def cell_counts(split_sales: DataFrame) -> DataFrame:
     )
 
 
-def postal_activity(split_sales: DataFrame) -> DataFrame:
-    """The ``ACTIVITY_COLUMNS`` of each cell: its sales, measured against all train sales of its postal code.
+def postal_history(counts: DataFrame) -> DataFrame:
+    """From ``cell_counts``: each postal code's train sales over all months, as ``historical_tx_count``."""
+    return counts.where(in_train()).groupBy("code_postal").agg(F.sum("transaction_count").alias("historical_tx_count"))
+
+
+def postal_activity(counts: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``ACTIVITY_COLUMNS`` of each cell: its sales, measured against the ``postal_history`` of its code.
 
-    A code without train sales has a ``historical_tx_count`` of 0, and is measured against the average
-    code instead. The window is small: a code has at most one cell per month and split.
+    A code without train sales has a history of 0, and is measured against the average code instead.
     """
-    cells = materialize(cell_counts(split_sales).select(*CELL_KEY, "transaction_count"))
-    average_code = cells.where(in_train()).agg(F.try_divide(F.sum("transaction_count"), F.count_distinct("code_postal")))
-    history = F.sum(F.when(in_train(), F.col("transaction_count")).otherwise(0)).over(Window.partitionBy("code_postal"))
+    average_code = F.lit(history.agg(F.avg("historical_tx_count")).first()[0]).cast("double")
     return (
-        cells.withColumn("historical_tx_count", history)
-        .withColumn("total_transactions_train", F.coalesce(F.nullifzero("historical_tx_count"), F.lit(average_code.first()[0]).cast("double")))
+        counts.join(history, "code_postal", "left")
+        .withColumn("total_transactions_train", F.coalesce("historical_tx_count", average_code))
         .withColumn("market_activity_ratio", F.col("transaction_count") / F.col("total_transactions_train"))
+        .fillna(0, "historical_tx_count")
+        .select(*CELL_KEY, *ACTIVITY_COLUMNS)
     )
 
 

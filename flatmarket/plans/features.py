@@ -1,29 +1,41 @@
 """Features of single sales."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.dates import month_parts
-from flatmarket.functions.geo import km_to_center
+from flatmarket.functions.geo import CITY_CENTER, flat_km_to
 from flatmarket.functions.size import size_features
 from flatmarket.ml.clusters import Centers
 from flatmarket.plans.metro import MetroNetwork
 
 
-def first_sale_date(sales: DataFrame) -> datetime.date | None:
-    return sales.agg(F.min("date_mutation")).first()[0]
+class Origin(NamedTuple):
+    """Where days and distances are counted from."""
 
+    first_date: datetime.date | None
+    center_longitude: float = CITY_CENTER[0]
+    center_latitude: float = CITY_CENTER[1]
 
-def with_calendar_and_size(sales: DataFrame, first_date: datetime.date | None) -> DataFrame:
+    @classmethod
+    def of(cls, sales: DataFrame) -> "Origin":
+        return cls(sales.agg(F.min("date_mutation")).first()[0])
+
+
+ORIGIN_SCHEMA = dict(zip(Origin._fields, ("date", "double", "double")))
+
+
+def with_calendar_and_size(sales: DataFrame, origin: Origin) -> DataFrame:
     """Add calendar fields (Monday is day 0), the distance to the city centre and the size features."""
     return sales.withColumns(
         {
             **month_parts(),
             "day_of_week": F.weekday("date_mutation"),
-            "days_since_start": F.datediff("date_mutation", F.lit(first_date)),
-            "dist_center": km_to_center(),
+            "days_since_start": F.datediff("date_mutation", F.lit(origin.first_date)),
+            "dist_center": flat_km_to(origin.center_longitude, origin.center_latitude),
             **size_features(),
         }
     )
@@ -31,5 +43,5 @@ def with_calendar_and_size(sales: DataFrame, first_date: datetime.date | None) -
 
 def with_all_features(sales: DataFrame, network: MetroNetwork, centers: Centers) -> DataFrame:
     """Add everything that the models start from: calendar, size, metro access and location cluster."""
-    described = with_calendar_and_size(sales, first_sale_date(sales))
+    described = with_calendar_and_size(sales, Origin.of(sales))
     return centers.assign(network.locate(described)).drop("sq_distance")

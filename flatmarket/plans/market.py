@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatmarket.ml.clusters import Centers, fit_centers
-from flatmarket.operators.splits import chronological_split
-from flatmarket.plans.cells import model_cells, postal_activity
-from flatmarket.plans.features import first_sale_date, with_calendar_and_size
+from flatmarket.operators.reshape import small_table
+from flatmarket.operators.splits import TEST, chronological_split
+from flatmarket.plans.cells import cell_counts, model_cells, postal_activity, postal_history
+from flatmarket.plans.features import ORIGIN_SCHEMA, Origin, with_calendar_and_size
 from flatmarket.plans.metro import MetroNetwork, with_access
 from flatmarket.plans.station_context import StationContext
 from flatmarket.session import side_by_side
 from flatmarket.sources.scratch import materialize
+from flatmarket.sources.tables import read_table
 
 
 def split_by_date(sales: DataFrame) -> DataFrame:
@@ -20,29 +23,71 @@ def split_by_date(sales: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Market:
-    """The cells of a set of clean sales, and what was learned on the way to them."""
+class CellRecipe:
+    """All that is learned from sales on the way to cells. Saved with a model, it lets later sales be scored."""
 
-    split_sales: DataFrame
+    origin: Origin
     centers: Centers
     station_context: StationContext
+    postal_history: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CellRecipe":
+        return cls(
+            Origin(**read_table(spark, folder, "origin").first().asDict()),
+            Centers.from_table(read_table(spark, folder, "saved_centers")),
+            StationContext(read_table(spark, folder, "station_statistics")),
+            read_table(spark, folder, "postal_history"),
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        spark = self.postal_history.sparkSession
+        return {
+            "origin": small_table(spark, [self.origin], ORIGIN_SCHEMA),
+            "saved_centers": self.centers.to_table(spark),
+            "station_statistics": self.station_context.statistics,
+            "postal_history": self.postal_history,
+        }
+
+    def describe(self, located_sales: DataFrame) -> DataFrame:
+        """Add all remaining features to sales that have their metro access."""
+        return self.centers.assign(with_calendar_and_size(self.station_context.attach(located_sales), self.origin))
+
+    def cells_of(self, new_sales: DataFrame, network: MetroNetwork) -> DataFrame:
+        """The cells of other clean sales, which count as test sales: nothing is learned from them."""
+        located = materialize(network.locate(new_sales.withColumn("split", F.lit(TEST))))
+        return model_cells(self.describe(located), materialize(postal_activity(cell_counts(located), self.postal_history)))
+
+
+@dataclass(frozen=True)
+class Market:
+    """A set of clean sales, split by date, with their cells and the recipe that made them."""
+
+    split_sales: DataFrame
+    recipe: CellRecipe
     cells: DataFrame
 
     @classmethod
     def build(cls, sales: DataFrame, network: MetroNetwork, saved_centers: Centers | None = None) -> "Market":
         """Without ``saved_centers``, location clusters are fitted to the sales."""
         spark = sales.sparkSession
-        split_sales, access, centers = side_by_side(
-            spark, lambda: split_by_date(sales), lambda: network.access(sales), lambda: saved_centers or fit_centers(sales)
+        split_sales, access, centers, origin = side_by_side(
+            spark,
+            lambda: split_by_date(sales),
+            lambda: network.access(sales),
+            lambda: saved_centers or fit_centers(sales),
+            lambda: Origin.of(sales),
         )
 
-        def locate() -> tuple[DataFrame, StationContext]:
+        def learn_stations() -> tuple[DataFrame, StationContext]:
             unused = "id_mutation", "adresse_nom_voie", "nearest_metro_line"
             stored = materialize(with_access(split_sales, access).drop(*unused))
             return stored, StationContext.learn(stored)
 
-        (located, context), activity, first_date = side_by_side(
-            spark, locate, lambda: postal_activity(split_sales), lambda: first_sale_date(sales)
-        )
-        described = centers.assign(with_calendar_and_size(context.attach(located), first_date))
-        return cls(split_sales, centers, context, materialize(model_cells(described, activity)))
+        def count_sales() -> DataFrame:
+            counts = materialize(cell_counts(split_sales))
+            return materialize(postal_activity(counts, postal_history(counts)))
+
+        (located, station_context), activity = side_by_side(spark, learn_stations, count_sales)
+        recipe = CellRecipe(origin, centers, station_context, postal_history(activity))
+        return cls(split_sales, recipe, materialize(model_cells(recipe.describe(located), activity)))

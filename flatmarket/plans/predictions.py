@@ -15,8 +15,9 @@ from flatmarket.operators.splits import in_train
 from flatmarket.plans.cells import CELL_KEY, MONTH_KEY, TARGET
 from flatmarket.sources.scratch import materialize
 
-# The kind of saved model that scores full cells, and the key of the one that scores monthly means.
+# The two kinds of cell that a saved model can score, and the key of the model for the second kind.
 FULL_CELLS = "median"
+MONTHLY_MEANS = "mean"
 MONTHLY_MODEL = "monthly_forest"
 # All that the monthly model may see. The prices are not among it.
 MONTHLY_INPUTS = [

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from flatmarket.functions.errors import ACTUAL, PREDICTED
 from flatmarket.functions.numeric import repeatable_mean
-from flatmarket.ml.store import ModelStore, bundle_is_whole, save_bundle
+from flatmarket.ml.store import ModelStore, require_bundle
 from flatmarket.operators.splits import in_test
 from flatmarket.plans.loading import CLEAN_SALES, CLEAN_STATIONS, load_and_clean
-from flatmarket.plans.market import Market
+from flatmarket.plans.market import CellRecipe, Market
 from flatmarket.plans.metro import MetroNetwork
 from flatmarket.plans.predictions import FULL_CELLS, score_cells
 from flatmarket.plans.price_models import Trainer
 from flatmarket.plans.selection import export_predictions
-from flatmarket.plans.training import MODEL_NAMES
+from flatmarket.plans.training import save_cell_model
+from flatmarket.session import run_together
 from flatmarket.sources import files
-from flatmarket.sources.csv_lines import read_lines
+from flatmarket.sources.csv_lines import open_lines
 from flatmarket.sources.tables import read_table, store_table
 
 log = logging.getLogger(__name__)
@@ -63,24 +64,20 @@ class StagedRun:
     def _stored(self, stage: str, name: str) -> DataFrame:
         return read_table(self._spark, self._folder(stage), name)
 
-    def _lines(self, location: str) -> DataFrame:
-        files.require(self._spark, location)
-        return self._spark.read.parquet(location) if location.endswith(".parquet") else read_lines(self._spark, location)
-
     def _clean(self, folder: str) -> None:
-        load_and_clean(self._lines(self._sale_files), self._lines(self._station_files), folder)
+        load_and_clean(open_lines(self._spark, self._sale_files), open_lines(self._spark, self._station_files), folder)
 
     def _build_cells(self, folder: str) -> None:
         market = Market.build(self._stored("clean", CLEAN_SALES), MetroNetwork(self._stored("clean", CLEAN_STATIONS)))
-        store_table(market.cells, folder, "cells")
-        store_table(market.centers.to_table(self._spark), folder, "saved_centers")
+        tables = {"cells": market.cells, **market.recipe.tables()}
+        run_together(self._spark, lambda name: store_table(tables[name], folder, name), tables)
 
     def _train(self, folder: str) -> None:
-        save_bundle(Trainer(self._stored("cells", "cells")).forest(), folder, MODEL_KEY, MODEL_NAMES[MODEL_KEY])
+        forest = Trainer(self._stored("cells", "cells")).forest()
+        save_cell_model(forest, MODEL_KEY, folder, CellRecipe.load(self._spark, self._folder("cells")))
 
     def _score(self, folder: str) -> None:
-        if not bundle_is_whole(self._spark, self._folder("model")):
-            raise FileNotFoundError(f"Missing input: a whole model bundle in {self._folder('model')}")
-        models = ModelStore.in_folders(self._spark, self._folder("model")).available(FULL_CELLS)
+        bundle = require_bundle(self._spark, self._folder("model"))
+        models = ModelStore.in_folders(self._spark, bundle).available(FULL_CELLS)
         scored = score_cells(self._stored("cells", "cells").where(in_test()), models)
         export_predictions(store_table(scored, folder, "test_predictions"), MODEL_KEY, folder)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans import cells
-from flatmarket.plans.features import first_sale_date, with_all_features, with_calendar_and_size
+from flatmarket.plans.features import Origin, with_all_features, with_calendar_and_size
 from flatmarket.plans.price_models import BOOSTING_FOLDS, FOREST_FOLDS
-from flatmarket.plans.reports import hold_out_months
 from flatmarket.plans.station_context import RELATIVE_FEATURES, ROOMS, STATION, STATISTICS, SURFACE, StationContext
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import run_together, side_by_side
@@ -18,7 +17,7 @@ from flatmarket.sources.scratch import materialize
 def calendar_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale's calendar fields, distance to the city centre and size features."""
     sales = Inputs(spark, data_dir).sales()
-    described = with_calendar_and_size(sales, first_sale_date(sales))
+    described = with_calendar_and_size(sales, Origin.of(sales))
     return described.select("id_mutation", "date_mutation", SURFACE, ROOMS, *described.columns[len(sales.columns) :])
 
 
@@ -61,7 +60,8 @@ def station_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of sales as a share of all train sales in its postal code."""
-    return cells.postal_activity(Inputs(spark, data_dir).split_sales())
+    counts = materialize(cells.cell_counts(Inputs(spark, data_dir).split_sales()))
+    return cells.postal_activity(counts, cells.postal_history(counts))
 
 
 def model_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly means, with a random quarter of each postal code's months held out."""
-    return hold_out_months(materialize(monthly_means(spark, data_dir).select(*cells.MONTH_KEY, cells.TARGET)))
+    return cells.hold_out_months(materialize(monthly_means(spark, data_dir).select(*cells.MONTH_KEY, cells.TARGET)))
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:

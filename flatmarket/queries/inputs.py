@@ -1,5 +1,6 @@
 """The input tables of a data folder, and the first steps that many queries share."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,30 @@ from flatmarket.plans.market import Market, split_by_date
 from flatmarket.plans.metro import MetroNetwork, with_access
 from flatmarket.plans.predictions import FULL_CELLS, MONTHLY_MODEL, score_months, score_sales
 from flatmarket.session import side_by_side
-from flatmarket.sources.tables import read_declared, read_table
+from flatmarket.sources import files
+from flatmarket.sources.csv_lines import open_lines
+from flatmarket.sources.tables import read_declared, read_table, table_path
 
 
 class Inputs:
-    """A table is read only if a query asks for it. Nothing is kept from one query to the next."""
+    """A table is read only if a query asks for it. Nothing is kept from one query to the next.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, data_dir
+    Models come from the folder's own ``saved_`` tables, or from the given ``bundles`` instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()):
+        self._spark, self._data_dir, self._bundles = spark, data_dir, bundles
+
+    def files_of(self, kind: str) -> str:
+        """Where the ``mutation`` or ``station`` files are: a folder of CSV files, or else the table of their lines."""
+        folder = f"{self._data_dir}/{kind}_files"
+        return folder if files.exists(self._spark, folder) else table_path(self._data_dir, f"{kind}_file_lines")
+
+    def sale_lines(self) -> DataFrame:
+        return open_lines(self._spark, self.files_of("mutation"))
+
+    def station_lines(self) -> DataFrame:
+        return open_lines(self._spark, self.files_of("station"))
 
     def table(self, name: str) -> DataFrame:
         return read_declared(self._spark, self._data_dir, name)
@@ -62,6 +79,8 @@ class Inputs:
 
     @cached_property
     def store(self) -> ModelStore:
+        if self._bundles:
+            return ModelStore.in_bundles(self._spark, *self._bundles)
         return ModelStore.in_folders(self._spark, self._data_dir)
 
     def monthly_model(self) -> Model | None:

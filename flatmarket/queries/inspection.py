@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from flatmarket import schemas
 from flatmarket.operators.profiling import missing_counts, profile
+from flatmarket.operators.ranking import top_per_group
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import SEED, sample_rows
 from flatmarket.plans.cleaning import fill_prices
+from flatmarket.plans.ingestion import parse_sale_lines
 from flatmarket.queries.inputs import Inputs
 
 
@@ -36,6 +38,12 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(missing_counts(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
 
 
+def preview_yearly_files(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first readable rows of each sale file, to see at a glance that its header was understood."""
+    accepted = parse_sale_lines(Inputs(spark, data_dir).sale_lines()).accepted
+    return top_per_group(accepted, ["file_name"], ["line_no"], n, "row_no")
+
+
 def sample_transactions(spark: SparkSession, data_dir: str, n: int = 10, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of clean sales."""
     return sample_rows(Inputs(spark, data_dir).sales(), n, seed)

@@ -5,26 +5,22 @@ from pyspark.sql import functions as F
 
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.corrections import StoredMonthlyMeans, StoredRegister
-from flatmarket.plans.ingestion import parse_sale_lines, parse_station_lines, store_parsed
+from flatmarket.plans.ingestion import SaleFileArchive, file_summary, parse_sale_lines, parse_station_lines, store_parsed
 from flatmarket.plans.loading import load_and_clean, postal_overview
 from flatmarket.plans.stages import StagedRun
 from flatmarket.queries.inputs import Inputs
 from flatmarket.sources.scratch import output_folder
-from flatmarket.sources.tables import table_path
-
-SALE_LINES = "mutation_file_lines"
-STATION_LINES = "station_file_lines"
 
 
 def ingest_yearly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the yearly sale files into one stored table, and quarantine their broken lines."""
-    parsed = parse_sale_lines(Inputs(spark, data_dir).table(SALE_LINES))
+    parsed = parse_sale_lines(Inputs(spark, data_dir).sale_lines())
     return store_parsed(parsed, output_folder(spark, output_dir), "raw_sales")
 
 
 def ingest_station_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the station files into one stored table, and quarantine their broken lines."""
-    parsed = parse_station_lines(Inputs(spark, data_dir).table(STATION_LINES))
+    parsed = parse_station_lines(Inputs(spark, data_dir).station_lines())
     return store_parsed(parsed, output_folder(spark, output_dir), "raw_stations")
 
 
@@ -32,8 +28,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that loading refuses and why, for whoever repairs the files."""
     inputs = Inputs(spark, data_dir)
     sources = {
-        "mutations": parse_sale_lines(inputs.table(SALE_LINES)),
-        "stations": parse_station_lines(inputs.table(STATION_LINES)),
+        "mutations": parse_sale_lines(inputs.sale_lines()),
+        "stations": parse_station_lines(inputs.station_lines()),
     }
     return stack(parsed.rejected.select(F.lit(name).alias("source"), "*") for name, parsed in sources.items())
 
@@ -41,13 +37,21 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, profile and clean all files, then summarise the stored clean tables by postal code."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    return postal_overview(*load_and_clean(inputs.table(SALE_LINES), inputs.table(STATION_LINES), folder))
+    return postal_overview(*load_and_clean(inputs.sale_lines(), inputs.station_lines(), folder))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the files to a trained forest's test errors. With the same ``output_dir``, a stopped run resumes."""
-    sale_files, station_files = table_path(data_dir, SALE_LINES), table_path(data_dir, STATION_LINES)
-    return StagedRun(spark, sale_files, station_files, output_folder(spark, output_dir)).run()
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    return StagedRun(spark, inputs.files_of("mutation"), inputs.files_of("station"), folder).run()
+
+
+def archive_yearly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the folder's sale files, as one delivery, to the archive in ``output_dir``, and summarise them."""
+    lines = Inputs(spark, data_dir).sale_lines()
+    archive = SaleFileArchive(spark, f"{output_folder(spark, output_dir)}/sale_files")
+    archive.deliver(lines)
+    return file_summary(archive.contents(), lines.select("file_name").distinct())
 
 
 def merge_feed_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,15 +21,18 @@ def monthly_comparison_report(
     postal_codes: Sequence[int] | None = None,
     years: Sequence[int] | None = None,
     max_pct_error: float | None = None,
+    bundles: Sequence[str] = (),
 ) -> DataFrame:
     """Report on the monthly model. The filters narrow the written tables, not the returned rows."""
-    inputs, filters = Inputs(spark, data_dir), ResultFilter(postal_codes, years, max_pct_error)
+    inputs, filters = Inputs(spark, data_dir, bundles), ResultFilter(postal_codes, years, max_pct_error)
     return reports.monthly_report(inputs.sales(), inputs.store, output_folder(spark, output_dir), filters)
 
 
-def model_comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_comparison_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundles: Sequence[str] = ()
+) -> DataFrame:
     """Report on every saved model of full cells, and compare them on train and test."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, bundles)
     return reports.comparison_report(inputs.market(), inputs.store, output_folder(spark, output_dir))
 
 

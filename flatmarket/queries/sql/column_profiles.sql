@@ -1,13 +1,17 @@
 -- uses: clean_transactions
-WITH entries AS (
+-- The right joins give an empty table one row of nulls, so that its columns are still listed.
+WITH raw AS (SELECT sale.* FROM mutations AS sale RIGHT JOIN range(1) ON true),
+clean AS (SELECT sale.* FROM clean_transactions AS sale RIGHT JOIN range(1) ON true),
+stations AS (SELECT stop.* FROM metro_stations AS stop RIGHT JOIN range(1) ON true),
+entries AS (
     SELECT 'raw' AS table_name, *
-    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM mutations) ON *)
+    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM raw) ON *)
     UNION ALL
     SELECT 'clean', *
-    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM clean_transactions) ON *)
+    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM clean) ON *)
     UNION ALL
     SELECT 'stations', *
-    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM metro_stations) ON *)
+    FROM (UNPIVOT (SELECT {'kind': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM stations) ON *)
 ), typed AS (
     SELECT table_name, name AS column_name, value.kind IN ('VARCHAR', 'DATE') AS is_text,
         if(is_text, value.text, NULL) AS label,

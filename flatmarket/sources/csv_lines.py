@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import is_finite
-from flatmarket.schemas import Schema
+from flatmarket.schemas import FILE_LINE, Schema, ddl
+from flatmarket.sources import files
 from flatmarket.sources.scratch import materialize
 
 LINE_KEY = ["file_name", "line_no"]
@@ -27,6 +28,14 @@ _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 _PLAIN_NUMBER = {"bigint": r"^-?[0-9]+\z", "int": r"^-?[0-9]+\z", "double": r"^-?[0-9]+(\.[0-9]+)?\z"}
 
 
+def open_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of a CSV file, of a folder of them, or of a ``.parquet`` table that already holds lines."""
+    files.require(spark, location)
+    if location.endswith(".parquet"):
+        return spark.read.schema(ddl(FILE_LINE)).parquet(location)
+    return read_lines(spark, location)
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` (from 1) and ``line_text``. File names must differ.
 
@@ -44,7 +53,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     blocks = lines.groupBy(*block).agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = materialize(blocks.select(*block, (last_line_no - F.col("last_place")).alias("shift")))
-    return lines.join(shifts, block).selectExpr("file_name", "place + shift AS line_no", "line_text")
+    # Spark gives the name as it stands in a URI, where a plus sign is no space.
+    name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
+    return lines.join(shifts, block).selectExpr(name, "place + shift AS line_no", "line_text")
 
 
 @dataclass(frozen=True)

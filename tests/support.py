@@ -5,7 +5,9 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmarket import schemas
 from flatmarket.operators.reshape import small_table
+from flatmarket.sources import files
 
 NAN = float("nan")
 
@@ -102,6 +105,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_marking(pattern: str) -> Iterator[None]:
+    """Stop a job at the worst moment: a folder whose path ends like ``pattern`` is written, but not marked done."""
+    mark_done = files.mark_done
+
+    def stop_or_mark(spark: SparkSession, folder: str) -> None:
+        if fnmatch(folder, f"*{pattern}"):
+            raise Stop(folder)
+        mark_done(spark, folder)
+
+    with mock.patch.object(files, "mark_done", stop_or_mark):
+        yield
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any row order."""
     got, wanted = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
