@@ -20,10 +20,12 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Values of one group that are sorted in memory to find a quantile.
-GROUP_VALUES = Limit("spark.flatmarket.maxGroupValues", 500_000)
+# Rows of one group that are sorted in memory to find a quantile.
+GROUP_ROWS = Limit("spark.flatmarket.maxGroupRows", 250_000)
 # Training rows that one task holds while it grows trees.
 TASK_ROWS = Limit("spark.flatmarket.maxTaskRows", 400_000)
+# Postal codes whose median prices are broadcast for filling.
+BROADCAST_CODES = Limit("spark.flatmarket.maxBroadcastCodes", 1_000_000)
 # Nodes of a model that is broadcast for scoring.
 BROADCAST_NODES = Limit("spark.flatmarket.maxBroadcastNodes", 5_000_000)
 

@@ -1,9 +1,11 @@
 """Location clusters: k-means on longitude and latitude, in plain degrees."""
 
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +13,22 @@ from pyspark.sql import functions as F
 
 from flatmarket import schemas
 from flatmarket.functions.geo import squared_degrees_to
+from flatmarket.functions.numeric import is_finite
 from flatmarket.limits import collect_at_most
 from flatmarket.operators.reshape import small_table
 from flatmarket.operators.sampling import SEED
 from flatmarket.session import run_together
-from flatmarket.sources.scratch import materialize
+from flatmarket.sources.scratch import checkpoint, materialize
 
 MAX_CENTERS = 1000
-POSITIONS_PER_PARTITION = 20_000
-# A start has converged when no centre moves further than this, in degrees: about a metre.
-TOLERANCE = 1e-5
+POSITIONS_PER_PARTITION = 200_000
+# A start has converged when no centre moves further than this, in degrees: about ten metres.
+TOLERANCE = 1e-4
 # Centres are rounded so that the order in which partitions were added up leaves no trace in them.
 CENTER_DECIMALS = 9
 
+_POSITION = ("longitude", "latitude")
+
 
 class Center(NamedTuple):
     geo_cluster: int
@@ -58,35 +63,60 @@ class Centers:
         )
 
 
-def fit_centers(sales: DataFrame, k: int = 20, n_starts: int = 10, max_rounds: int = 300, seed: int = SEED) -> Centers:
-    """Cluster the sales' positions and keep the start with the least inertia.
+def weighted_positions(sales: DataFrame) -> DataFrame:
+    """A table of the distinct positions, each with its number of sales as ``weight``."""
+    located = sales.where(is_finite("longitude") & is_finite("latitude"))
+    return materialize(located.groupBy(*_POSITION).agg(F.count("*").alias("weight")))
+
+
+def fit_centers(positions: DataFrame, k: int = 20, n_starts: int = 10, max_rounds: int = 300, seed: int = SEED) -> Centers:
+    """Cluster ``weighted_positions`` and keep the start with the least inertia.
 
-    Every sale counts, but each distinct position is handled once, with its number of sales as weight.
     Centres are numbered from 0 by longitude, then latitude.
     """
-    positions = materialize(sales.groupBy("longitude", "latitude").agg(F.count("*").alias("weight")))
     n_positions = positions.count()
     if n_positions <= k:
-        return _numbered([(row.longitude, row.latitude) for row in positions.collect()], n_rounds=1)
+        return _numbered(positions.select(*_POSITION).collect(), n_rounds=1)
 
     # The first centres are drawn partition by partition, so the layout must depend on the data alone.
-    points = (
-        positions.repartition(math.ceil(n_positions / POSITIONS_PER_PARTITION), "longitude", "latitude")
-        .sortWithinPartitions("longitude", "latitude")
-        .select(array_to_vector(F.array("longitude", "latitude")).alias("features"), "weight")
-        .persist()
+    points = checkpoint(
+        positions.repartition(math.ceil(n_positions / POSITIONS_PER_PARTITION), *_POSITION)
+        .sortWithinPartitions(*_POSITION)
+        .select(array_to_vector(F.array(*_POSITION)).alias("features"), "weight")
     )
-    try:
-        starts = [
-            KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, initSteps=5, seed=seed + no, weightCol="weight")
-            for no in range(n_starts)
-        ]
-        fits = run_together(sales.sparkSession, lambda start: start.fit(points), starts, at_once=n_starts)
-    finally:
-        points.unpersist()
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return _numbered([center.round(CENTER_DECIMALS).tolist() for center in best.clusterCenters()], best.summary.numIter)
-
-
-def _numbered(positions: list[tuple[float, float]], n_rounds: int) -> Centers:
-    return Centers(tuple(Center(no, *position) for no, position in enumerate(sorted(positions))), n_rounds)
+    starts = [KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, seed=seed + no, weightCol="weight") for no in range(n_starts)]
+    fits = run_together(positions.sparkSession, lambda start: start.fit(points), starts, at_once=n_starts)
+    # In single precision, starts that found the same clusters tie, and the first of them is kept.
+    best = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost))
+    return _settle(positions, _numbered(best.clusterCenters(), best.summary.numIter), k, max_rounds)
+
+
+def _settle(positions: DataFrame, fit: Centers, k: int, max_rounds: int) -> Centers:
+    """Go on until there are ``k`` centres and each is at the mean of its positions. Mostly that is already so.
+
+    Spark ML can start with too few centres when some positions lie very far off, and it judges convergence by the
+    last move rather than the next.
+    """
+    while True:
+        clusters = (
+            fit.assign(positions)
+            .groupBy("geo_cluster")
+            .agg(
+                F.array(*[F.expr(f"sum({axis} * weight) / sum(weight)") for axis in _POSITION]).alias("mean"),
+                F.max(F.struct("sq_distance", *_POSITION)).alias("farthest"),
+            )
+            .collect()
+        )
+        moves = [math.dist(cluster.mean, fit.centers[cluster.geo_cluster][1:]) for cluster in clusters]
+        if len(fit.centers) < k:
+            newcomer = max(cluster.farthest for cluster in clusters)
+            fit = _numbered([center[1:] for center in (*fit.centers, newcomer)], fit.n_rounds)
+        elif max(moves) > TOLERANCE and fit.n_rounds < max_rounds:
+            fit = _numbered([cluster.mean for cluster in clusters], fit.n_rounds + 1)
+        else:
+            return fit
+
+
+def _numbered(positions: Iterable[Sequence[float]], n_rounds: int) -> Centers:
+    rounded = sorted([round(float(value), CENTER_DECIMALS) for value in position] for position in positions)
+    return Centers(tuple(Center(no, *position) for no, position in enumerate(rounded)), n_rounds)

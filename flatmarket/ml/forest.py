@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmarket import limits
+from flatmarket import limits, schemas
 from flatmarket.ml import nodes
-from flatmarket.ml.kernels.subtrees import NODE_SCHEMA, ForestSettings, grow
+from flatmarket.ml.kernels.subtrees import MAX_ROWS, NODE_SCHEMA, ForestSettings, grow
 from flatmarket.ml.kernels.walk import to_matrix
 from flatmarket.ml.large_nodes import split_large_nodes
 from flatmarket.ml.model import Feature, Model, Problem, input_array
@@ -27,7 +27,8 @@ from flatmarket.session import shuffle_partitions
 from flatmarket.sources.scratch import materialize
 
 # Small trees share a task until they hold about this many rows together, so the rows are shipped less often.
-ROWS_PER_BATCH = 25_000
+ROWS_PER_BATCH = 60_000
+MIN_BATCHES = 8
 # The chances of drawing a row at most 0, 1, 2, ... times: Poisson with mean 1.
 _DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(16)))
 
@@ -42,11 +43,11 @@ def fit_forest(train: DataFrame, problem: Problem, features: Sequence[Feature],
     examples = train.select(
         lot(settings.seed, *problem.identity).alias("lot"), inputs.alias("x"), F.col(problem.target).alias("y")
     )
-    n_rows = train.count()
-    if n_rows <= limits.TASK_ROWS.of(train.sparkSession):
+    n_rows, task_rows = train.count(), min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
+    if n_rows <= task_rows:
         grown = _grow_whole_trees(examples, n_rows, settings)
     else:
-        grown = _grow_in_stages(examples, len(features), settings)
+        grown = _grow_in_stages(examples, len(features), task_rows, settings)
     table = materialize(nodes.describe(grown, [feature.name for feature in features]))
     return Model(features, table, table.count())
 
@@ -62,7 +63,8 @@ def _times_drawn(tree_no: Column, settings: ForestSettings) -> Column:
 
 
 def _grow_whole_trees(examples: DataFrame, n_rows: int, settings: ForestSettings) -> DataFrame:
-    per_batch = max(1, ROWS_PER_BATCH // max(n_rows, 1))
+    waves = math.ceil(settings.n_trees * max(n_rows, 1) / (ROWS_PER_BATCH * MIN_BATCHES))
+    per_batch = math.ceil(settings.n_trees / (waves * MIN_BATCHES))
     n_batches = math.ceil(settings.n_trees / per_batch)
     first_tree = F.col("task") * per_batch
     trees = F.sequence(first_tree, F.least(first_tree + per_batch, F.lit(settings.n_trees)) - 1)
@@ -75,13 +77,13 @@ def _grow_whole_trees(examples: DataFrame, n_rows: int, settings: ForestSettings
     return _finish_in_tasks(work, "task", settings)
 
 
-def _grow_in_stages(examples: DataFrame, n_inputs: int, settings: ForestSettings) -> DataFrame:
+def _grow_in_stages(examples: DataFrame, n_inputs: int, task_rows: int, settings: ForestSettings) -> DataFrame:
     drawn = (
         examples.withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(settings.n_trees - 1))))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), _times_drawn(F.col("tree_no"), settings))))
         .select(nodes.node_at(F.col("tree_no")), *examples.columns)
     )
-    large_nodes, rest = split_large_nodes(drawn, n_inputs, settings)
+    large_nodes, rest = split_large_nodes(drawn, n_inputs, task_rows, settings)
     work = rest.repartition(shuffle_partitions(examples.sparkSession), "node_id").withColumn("draws", F.lit([1]))
     return stack([*large_nodes, _finish_in_tasks(work, "node_id", settings)])
 
@@ -92,4 +94,4 @@ def _finish_in_tasks(work: DataFrame, key: str, settings: ForestSettings) -> Dat
         x, y, draws = to_matrix(group["x"]), group["y"].to_numpy(), to_matrix(group["draws"])
         return grow(x, y, draws, group["node_id"][0].as_py(), settings)
 
-    return work.groupBy(key).applyInArrow(finish, NODE_SCHEMA)
+    return work.groupBy(key).applyInArrow(finish, schemas.ddl(NODE_SCHEMA))

@@ -4,6 +4,7 @@ The rows of a level lie in one array, node after node, and within a node by risi
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,18 @@ FRACTIONS = np.linspace(5, 95, 20) / 100
 MAX_DEPTH = 45
 TREE_SPAN = 2 ** (MAX_DEPTH + 1)
 
-NODE_SCHEMA = "node_id bigint, n_samples bigint, leaf_value double, input_no int, threshold double, gain double"
+NODE_SCHEMA = {
+    "node_id": "bigint",
+    "n_samples": "bigint",
+    "leaf_value": "double",
+    "input_no": "int",
+    "threshold": "double",
+    "gain": "double",
+}
+
+_KEY_BITS = 21
+# The most rows that ``grow`` can take at once.
+MAX_ROWS = 2**_KEY_BITS
 
 
 @dataclass(frozen=True)
@@ -46,98 +58,143 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, setting
 
     ``y`` must be sorted. Column t of ``draws`` says how often the t-th of these trees holds each row.
     """
-    x = np.ascontiguousarray(x.T)
-    ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x]).astype(np.int32)
+    ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T]).astype(np.int32)
     random = np.random.default_rng([settings.seed, first_id])
-
-    rows = np.repeat(np.tile(np.arange(len(y)), draws.shape[1]), draws.T.ravel())
-    sizes = draws.sum(axis=0, dtype=np.int64)
-    ids, sizes = first_id + TREE_SPAN * np.flatnonzero(sizes), sizes[sizes > 0]
-    levels = []
-    while not levels or len(ids):
-        starts, targets = np.cumsum(sizes) - sizes, y[rows]
-        if settings.loss == "absolute":
-            values = (targets[starts + (sizes - 1) // 2] + targets[starts + sizes // 2]) / 2
-        else:
-            values = np.add.reduceat(targets, starts) / sizes
-
-        tried = (sizes >= settings.min_split) & (targets[starts] < targets[starts + sizes - 1])
-        tried &= ids % TREE_SPAN < 2**settings.max_depth
-        input_no, threshold, gain = np.full(len(ids), -1, np.int32), np.zeros(len(ids)), np.zeros(len(ids))
+    trees, rows = np.nonzero(draws.T)
+    weights, node_ids = draws[rows, trees].astype(np.int32), first_id + TREE_SPAN * trees
+
+    grown = []
+    while not grown or len(rows):
+        level = _Level(node_ids, rows, weights, y, settings.loss)
+        tried = level.varies & (level.sizes >= settings.min_split) & (level.ids % TREE_SPAN < 2**settings.max_depth)
+        input_no, threshold, gain = np.full(len(tried), -1, np.int32), np.zeros(len(tried)), np.zeros(len(tried))
         if tried.any():
-            offered = np.tile(np.arange(len(x)), (tried.sum(), 1))
+            offered = np.tile(np.arange(len(ranks)), (tried.sum(), 1))
             if settings.inputs_per_node:
                 offered = random.permuted(offered, axis=1)[:, : settings.inputs_per_node]
-            inside, residuals = np.repeat(tried, sizes), targets - np.repeat(values, sizes)
-            input_no[tried], threshold[tried], gain[tried] = _best_splits(
-                x, ranks, rows[inside], residuals[inside], sizes[tried], offered, settings
-            )
-
-        is_leaf = input_no < 0
-        tests = [pa.array(column, mask=is_leaf) for column in (input_no, threshold, gain)]
-        levels.append(pa.table([ids, sizes, values, *tests], NODE_SCHEMA.split()[::2]))
-
-        rows, parents = rows[np.repeat(~is_leaf, sizes)], np.flatnonzero(~is_leaf)
-        parent = np.repeat(parents, sizes[parents])
-        child = 2 * parent + (x[input_no[parent], rows] > threshold[parent])
-        rows, sizes = rows[np.argsort(child, kind="stable")], np.bincount(child)
-        ids, sizes = ((ids + ids % TREE_SPAN)[parents, None] + [0, 1]).ravel(), sizes[sizes > 0]
-    return pa.concat_tables(levels)
-
-
-def _best_splits(x, ranks, rows, residuals, sizes, offered, settings):
-    """Each node's input, threshold and gain; input -1 if no test is allowed. Candidates run along axis 0."""
-    nodes = np.arange(len(sizes))
-    node, starts = np.repeat(nodes, sizes), np.cumsum(sizes) - sizes
-    share, below = np.modf(FRACTIONS[:, None] * (sizes - 1))
-    below = starts + below.astype(np.int64)
-    absolute = settings.loss == "absolute"
-    error = np.add.reduceat(np.abs(residuals) if absolute else residuals**2, starts)
-
-    best_input, best_threshold, least = np.full(len(sizes), -1), np.zeros(len(sizes)), np.full(len(sizes), np.inf)
-    for input_no in offered.T:
-        rank = ranks.ravel()[input_no[node] * ranks.shape[1] + rows]
-        keys = node * ranks.shape[1] + rank
-        order = np.argsort(keys)
-        # A run is a stretch of equal input values within a node. A test cuts after a run.
-        ends_run = np.diff(keys[order], append=-1) != 0
-        run_of, run_ends = np.cumsum(ends_run) - ends_run, np.flatnonzero(ends_run)
-        first_run, last_run = run_of[starts], run_of[starts + sizes - 1]
-        few_values = last_run - first_run < len(FRACTIONS)
-        n_tests = np.clip((last_run - first_run).max(), 1, len(FRACTIONS))
-        every_run = np.minimum(first_run + np.arange(n_tests)[:, None], last_run)
-        cuts = run_ends[np.where(few_values, every_run, run_of[below[:n_tests]])]
-
-        n_left = cuts - starts + 1
-        n_right = sizes - n_left
-        if absolute:
-            goes_left = (rank <= np.repeat(rank[order[cuts]], sizes, axis=1)).ravel()
-            repeated = np.tile(residuals, n_tests)
-            left_over = _deviations(repeated.compress(goes_left), n_left)
-            left_over += _deviations(repeated.compress(~goes_left), n_right)
-        else:
-            totals = _running_totals(residuals[order])
-            left_over = error - (totals[cuts + 1] - totals[starts]) ** 2 * sizes / np.maximum(n_left * n_right, 1)
-        # Single precision lets tests that divide the rows alike tie, whatever the order of summing.
-        left_over = np.where(np.minimum(n_left, n_right) < settings.min_leaf, np.inf, left_over).astype(np.float32)
+            kept = tried[level.node]
+            open_nodes = _Level(node_ids[kept], rows[kept], weights[kept], y, settings.loss)
+            input_no[tried], threshold[tried], gain[tried] = open_nodes.best_tests(x, ranks, offered, settings.min_leaf)
+        tests = [pa.array(column, mask=input_no < 0) for column in (input_no, threshold, gain)]
+        grown.append(pa.table([level.ids, level.sizes, level.values, *tests], list(NODE_SCHEMA)))
 
-        test = left_over.argmin(axis=0), nodes
-        low, high = x[input_no, rows[order[cuts[test]]]], x[input_no, rows[order[below[test] + 1]]]
-        between = low + (high - low) * share[test]
-        better = left_over[test] < least
-        best_input[better], least[better] = input_no[better], left_over[test][better]
-        best_threshold[better] = np.where(few_values | (between >= high), low, between)[better]
-    return best_input, best_threshold, np.maximum(error.astype(np.float32) - least, 0)
+        moving = np.flatnonzero(input_no[level.node] >= 0)
+        parent = level.node[moving]
+        children = (level.ids + level.ids % TREE_SPAN)[parent] + (x[rows[moving], input_no[parent]] > threshold[parent])
+        order = np.argsort(children, kind="stable")
+        node_ids, rows, weights = children[order], rows[moving[order]], weights[moving[order]]
+    return pa.concat_tables(grown)
 
 
-def _running_totals(values: np.ndarray) -> np.ndarray:
-    totals = np.zeros(len(values) + 1)
-    np.cumsum(values, out=totals[1:])
-    return totals
+class _Level:
+    """Some nodes and their *entries*: an entry is a row in a node, and weighs as often as it was drawn.
 
+    Arrays of candidate tests have one row per threshold and one column per node.
+    """
 
-def _deviations(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For consecutive sorted stretches, the summed distance to the median: upper half minus lower half."""
-    totals, ends = _running_totals(values), np.cumsum(sizes).reshape(sizes.shape)
-    starts, half = ends - sizes, sizes // 2
-    return (totals[ends] - totals[ends - half]) - (totals[starts + half] - totals[starts])
+    def __init__(self, node_ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, y: np.ndarray, loss: str):
+        self._rows, self._weights, self._targets, self._absolute = rows, weights, y[rows], loss == "absolute"
+        self._starts = np.flatnonzero(np.diff(node_ids, prepend=0))
+        self._lengths = np.diff(self._starts, append=len(rows))
+        self._lasts = self._starts + self._lengths - 1
+        self.node = np.repeat(np.arange(len(self._starts)), self._lengths)
+        self.ids = node_ids[self._starts]
+        self.varies = self._targets[self._starts] < self._targets[self._lasts]
+
+        self._weight_so_far = np.cumsum(weights)
+        self._before = self._weight_so_far[self._starts] - weights[self._starts]
+        self.sizes = self._weight_so_far[self._lasts] - self._before
+        if self._absolute:
+            middles = self._before + np.stack([self.sizes - 1, self.sizes]) // 2
+            self.values = self._targets[np.searchsorted(self._weight_so_far, middles, side="right")].mean(axis=0)
+        else:
+            self.values = np.add.reduceat(weights * self._targets, self._starts) / self.sizes
+        residuals = self._targets - self.values[self.node]
+        self._pulls = weights * residuals
+        self._errors = np.add.reduceat(np.abs(self._pulls) if self._absolute else self._pulls * residuals, self._starts)
+
+    def best_tests(
+        self, x: np.ndarray, ranks: np.ndarray, offered: np.ndarray, min_leaf: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's input, threshold and gain, from its row of ``offered`` inputs; input -1 if no test is allowed."""
+        thresholds, left_over = map(np.stack, zip(*[self._best_on(x, ranks, inputs, min_leaf) for inputs in offered.T]))
+        best = left_over.argmin(axis=0), np.arange(len(self.ids))
+        gains = np.maximum(self._errors.astype(np.float32) - left_over[best], 0)
+        return np.where(left_over[best] < np.inf, offered.T[best], -1), thresholds[best], gains
+
+    def _best_on(self, x: np.ndarray, ranks: np.ndarray, inputs: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+        """For one input per node: the best threshold, and the error that it leaves."""
+        rank = ranks.take(np.repeat(inputs * ranks.shape[1], self._lengths) + self._rows)
+        order, run_ends = self._sort_by(rank)
+        weight_to_run = np.cumsum(self._weights.take(order), dtype=np.int32).take(run_ends)
+        run_at = np.bincount(weight_to_run).cumsum()
+
+        # A test cuts after a run: after each one if they are few, and otherwise after those at the percentiles.
+        shares, places = self._percentiles
+        first_run, last_run = run_at[self._before], run_at[self._before + self.sizes - 1]
+        few_runs = last_run - first_run < len(FRACTIONS)
+        n_tests = max(1, min((last_run - first_run).max(), len(FRACTIONS)))
+        each_run = np.minimum(first_run + np.arange(n_tests)[:, None], last_run)
+        runs = np.where(few_runs, each_run, run_at.take(places[:n_tests]))
+        cuts, n_left = run_ends.take(runs), weight_to_run.take(runs) - self._before
+
+        if self._absolute:
+            gains = self._absolute_gains(rank <= np.repeat(rank[order[cuts]], self._lengths, axis=1), n_left)
+        else:
+            # The pulls of a node sum to 0, so the running total starts anew at each node.
+            left_pull = np.cumsum(self._pulls.take(order)).take(cuts)
+            gains = left_pull * left_pull * self.sizes / np.maximum(n_left * (self.sizes - n_left), 1)
+        # Single precision lets tests that divide the rows alike tie, whatever the order of summing.
+        left_over = (self._errors - gains).astype(np.float32)
+        left_over[(n_left < min_leaf) | (n_left > self.sizes - min_leaf)] = np.inf
+
+        best = left_over.argmin(axis=0), np.arange(len(self.ids))
+        low, high = x[self._rows[order[[cuts[best], run_ends[run_at[places[best] + 1]]]]], inputs]
+        between = low + (high - low) * shares[best]
+        return np.where(~few_runs & (between < high), between, low), left_over[best]
+
+    @cached_property
+    def _percentiles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each percentile lies a share of the way from one place in the sorted draws to the next."""
+        shares, places = np.modf(FRACTIONS[:, None] * (self.sizes - 1))
+        return shares, self._before + places.astype(np.int64)
+
+    def _sort_by(self, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries in order of node and rank, and the places in that order at which a run of equal ranks ends.
+
+        Node, rank and entry are packed into one number, because sorting is much quicker than ``argsort``.
+        """
+        keys = self._node_and_entry | rank.astype(np.int64) << _KEY_BITS
+        keys.sort()
+        order, ends_run = keys & (MAX_ROWS - 1), np.ones(len(keys), bool)
+        keys >>= _KEY_BITS
+        ends_run[:-1] = keys[1:] != keys[:-1]
+        return order, np.flatnonzero(ends_run)
+
+    @cached_property
+    def _node_and_entry(self) -> np.ndarray:
+        return self.node << 2 * _KEY_BITS | np.arange(len(self.node))
+
+    def _absolute_gains(self, goes_left: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        """The absolute error that each test removes, found without looking for medians.
+
+        A gap between two neighbouring targets adds to the error once for each row on its lighter side. So the error
+        is the smaller, the greater the *tilt* at each gap: the weight below minus the weight above. Together the
+        two sides of a test tilt either as much as the node, or as much as the difference between them.
+        """
+        gaps, node_tilt = self._gaps_and_tilt
+        steps = goes_left * (4 * self._weights)
+        steps -= 2 * self._weights
+        # In each node the difference runs from minus to plus the left side's surplus.
+        surplus = 2 * n_left - self.sizes
+        surplus[:, 1:] += surplus[:, :-1]
+        steps[:, self._starts] -= surplus
+        tilt = np.maximum(np.abs(np.cumsum(steps, axis=1, out=steps), out=steps), node_tilt, out=steps)
+        tilt -= node_tilt
+        return np.add.reduceat(tilt * gaps, self._starts, axis=1) / 2
+
+    @cached_property
+    def _gaps_and_tilt(self) -> tuple[np.ndarray, np.ndarray]:
+        gaps = np.diff(self._targets, append=0)
+        gaps[self._lasts] = 0
+        return gaps, np.abs(2 * self._weight_so_far - (2 * self._before + self.sizes)[self.node]).astype(np.int32)

@@ -7,7 +7,6 @@ join. Rows have a ``node_id``, the inputs ``x`` and the target ``y``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatmarket import limits
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.ml import nodes
 from flatmarket.ml.kernels.subtrees import FRACTIONS, ForestSettings
@@ -25,9 +24,10 @@ _TEST = [*_INPUT, "threshold"]
 _SIDE = [*_TEST, "is_left"]
 
 
-def split_large_nodes(rows: DataFrame, n_inputs: int, settings: ForestSettings) -> tuple[list[DataFrame], DataFrame]:
-    """Split until no large node is left. Returns the levels of large nodes, and the rows of the small ones."""
-    limit = limits.TASK_ROWS.of(rows.sparkSession)
+def split_large_nodes(
+    rows: DataFrame, n_inputs: int, limit: int, settings: ForestSettings
+) -> tuple[list[DataFrame], DataFrame]:
+    """Split all nodes of more than ``limit`` rows. Returns them level by level, and the rows of the other nodes."""
     state, levels, handed_on = LoopState(), [], []
     while True:
         rows = state.advance(rows)

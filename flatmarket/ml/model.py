@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flatmarket.functions.numeric import double_sql
+from flatmarket.functions.numeric import double_array_sql, double_sql
 
 LEAF = "leaf"
 INNER = "node"
@@ -37,22 +37,26 @@ class Feature:
     scale: float = 1.0
     encoding: Mapping[float, float] = field(default_factory=dict)
 
-    def filled_sql(self, present: bool = True) -> str:
-        value = f"nanvl(double(`{self.name}`), NULL)" if present else double_sql(None)
-        if self.encoding:
-            pairs = ", ".join(double_sql(number) for pair in self.encoding.items() for number in pair)
-            value = f"try_element_at(map({pairs}), {value})"
-        return f"coalesce({value}, {double_sql(self.fill)})"
-
-    def input_sql(self, present: bool = True) -> str:
-        return f"({self.filled_sql(present)} - {double_sql(self.center)}) / {double_sql(self.scale or 1.0)}"
+    def value_sql(self) -> str:
+        """The column as a number, before filling and scaling."""
+        if not self.encoding:
+            return f"double(`{self.name}`)"
+        pairs = ", ".join(double_sql(number) for pair in self.encoding.items() for number in pair)
+        return f"try_element_at(map({pairs}), double(`{self.name}`))"
 
 
 def input_array(rows: DataFrame, features: Sequence[Feature], offered: Sequence[str] | None = None) -> Column:
     """The prepared inputs of each row. A feature that is no numeric column, or is not ``offered``, is missing."""
     numeric = {column.name for column in rows.schema if isinstance(column.dataType, NumericType)}
     present = numeric if offered is None else numeric.intersection(offered)
-    return F.expr(f"array({', '.join(feature.input_sql(feature.name in present) for feature in features)})")
+    values = ", ".join(feature.value_sql() if feature.name in present else "NULL" for feature in features)
+    fills, centers, scales = (
+        double_array_sql(feature.fill for feature in features),
+        double_array_sql(feature.center for feature in features),
+        double_array_sql(feature.scale or 1.0 for feature in features),
+    )
+    prepared = f"(coalesce(nanvl(value, NULL), {fills}[no]) - {centers}[no]) / {scales}[no]"
+    return F.expr(f"transform(CAST(array({values}) AS array<double>), (value, no) -> {prepared})")
 
 
 @dataclass(frozen=True)

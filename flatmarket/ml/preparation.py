@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import double_sql, nan_to_null, repeatable_mean
-from flatmarket.ml.model import Feature
+from flatmarket.ml.model import Feature, input_array
 from flatmarket.operators.quantiles import column_quantiles
 from flatmarket.operators.ranking import most_frequent, with_row_number
 from flatmarket.operators.reshape import melt
@@ -33,7 +33,7 @@ def learn_fill_values(rows: DataFrame, columns: Sequence[str], strategy: str) ->
 def fill_missing(rows: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:
     """Replace null and NaN, and count in ``n_missing`` how many of the columns needed it."""
     gaps = [nan_to_null(name).isNull().cast("int") for name in fill_values]
-    filled = {name: F.expr(Feature(name, value).filled_sql()) for name, value in fill_values.items()}
+    filled = {name: F.coalesce(nan_to_null(name), F.lit(value)) for name, value in fill_values.items()}
     return rows.withColumns({**filled, "n_missing": sum(gaps)})
 
 
@@ -44,7 +44,7 @@ def learn_standardization(train: DataFrame, columns: Sequence[str]) -> list[Feat
     rough = [Feature(name, median, median, high - low) for name, (low, median, high) in spans.items() if low != high]
     features = {name: Feature(name, median, median or 0.0) for name, (_, median, _) in spans.items()}
     if rough:
-        values = train.selectExpr(f"posexplode(array({', '.join(feature.input_sql() for feature in rough)}))")
+        values = train.select(F.posexplode(input_array(train, rough)))
         moments = values.selectExpr("*", "col * col AS square").groupBy("pos")
         for no, mean, mean_square in moments.agg(repeatable_mean("col"), repeatable_mean("square")).collect():
             name, median, span = rough[no].name, rough[no].fill, rough[no].scale

@@ -1,7 +1,7 @@
 """Exact quantiles per group, for groups of any size.
 
 Spark's own ``percentile`` keeps all the values of a group in one task. Here the groups are counted
-first. Those within ``limits.GROUP_VALUES`` are sorted in memory. For the others, histograms close in
+first. Those within ``limits.GROUP_ROWS`` are sorted in memory. For the others, histograms close in
 on the wanted ranks until few enough values are left to sort; only bin counts are ever shuffled.
 
 A quantile lies at zero-based position ``fraction * (n - 1)``, interpolated linearly. Nulls and NaN are
@@ -47,7 +47,7 @@ def exact_quantiles(
 
     A caller that already has each group's ``count`` of rows can save a pass by giving these ``sizes``.
     """
-    too_many = F.col("count") * len(_columns(wanted)) > limits.GROUP_VALUES.of(rows.sparkSession)
+    too_many = F.col("count") > limits.GROUP_ROWS.of(rows.sparkSession)
     large = (rows.groupBy(*keys).count() if sizes is None else sizes).where(too_many)
     if large.isEmpty():
         return _small_groups(rows, keys, wanted, others)
@@ -66,7 +66,7 @@ def column_quantiles(
 ) -> dict[str, list[float | None]]:
     """The quantiles of whole columns: for each column, one value per fraction."""
     values = _series(rows, columns, group="0")
-    if rows.count() <= limits.GROUP_VALUES.of(rows.sparkSession):
+    if rows.count() <= limits.GROUP_ROWS.of(rows.sparkSession):
         sorted_values = values.groupBy("series").agg(F.sort_array(F.collect_list("value")).alias("sorted"))
         found = sorted_values.selectExpr("series", _from_sorted_sql(fractions))
     else:
@@ -161,7 +161,7 @@ def _by_narrowing(values: DataFrame, fractions: Sequence[float]) -> DataFrame:
         .selectExpr("*", f"array_distinct(flatten(transform({positions}, at -> array(floor(at), ceil(at))))) AS ranks")
     )
     spans = materialize(_with_wanted_ranks(first_parts))
-    too_long = F.expr(f"size > {limits.GROUP_VALUES.of(values.sparkSession)} AND low < high")
+    too_long = F.expr(f"size > {limits.GROUP_ROWS.of(values.sparkSession)} AND low < high")
     while not spans.where(too_long).isEmpty():
         spans = materialize(spans.where(~too_long).unionByName(_cut(values, spans.where(too_long), _bin_no())))
 

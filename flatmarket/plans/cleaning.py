@@ -14,11 +14,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmarket import schemas
+from flatmarket import limits, schemas
 from flatmarket.functions.dates import parse_date
 from flatmarket.functions.geo import insee_to_postal
 from flatmarket.functions.numeric import nan_to_null, zero_to_one
 from flatmarket.operators.quantiles import Quantile, column_quantiles, exact_quantiles
+from flatmarket.operators.reshape import stack
 from flatmarket.sources.scratch import materialize
 from flatmarket.sources.tables import require_columns
 
@@ -73,11 +74,14 @@ def fill_prices(candidates: DataFrame, medians: DataFrame) -> DataFrame:
 
 
 def complete_sales(candidates: DataFrame, medians: DataFrame) -> DataFrame:
-    """Steps 2 and 3. Only the few rows without a price take part in the join. Works on streams too."""
-    priced = candidates.where(F.isnotnull(PRICE)).withColumn("was_filled", F.lit(False))
-    filled = fill_prices(candidates.where(F.isnull(PRICE)), medians).drop("postal_median")
+    """Steps 2 and 3, for a table or a stream. The sales that have a price are never shuffled."""
+    if medians.count() <= limits.BROADCAST_CODES.of(medians.sparkSession):
+        filled = fill_prices(candidates, F.broadcast(medians))
+    else:
+        priced = candidates.where(F.isnotnull(PRICE)).withColumn("was_filled", F.lit(False))
+        filled = stack([priced, fill_prices(candidates.where(F.isnull(PRICE)), medians)])
     return (
-        priced.unionByName(filled)
+        filled.drop("postal_median")
         .withColumn("date_mutation", parse_date(F.col("date_mutation")))
         .dropna(subset=SOURCE_COLUMNS)
         .withColumn(PRICE_M2, F.try_divide(PRICE, "surface_reelle_bati"))
@@ -131,10 +135,14 @@ class CleaningRules:
 
 
 class Cleaning:
-    """The cleaning of one register. Each step runs when it is first asked for, and only once."""
+    """The cleaning of one register. Each step runs when it is first asked for, and only once.
 
-    def __init__(self, register: DataFrame):
-        self.register = register
+    The complete sales are written to a scratch table. A caller that will ``read_once`` does better without it:
+    then only their prices are written, and the register is scanned one more time.
+    """
+
+    def __init__(self, register: DataFrame, read_once: bool = False):
+        self.register, self._read_once = register, read_once
         self.candidates = select_candidates(register)
 
     @cached_property
@@ -143,18 +151,20 @@ class Cleaning:
 
     @cached_property
     def complete(self) -> DataFrame:
-        return materialize(complete_sales(self.candidates, self.medians).select(*CLEAN_COLUMNS, "was_filled"))
+        complete = complete_sales(self.candidates, self.medians).select(*CLEAN_COLUMNS, "was_filled")
+        return complete if self._read_once else materialize(complete)
 
     @cached_property
     def prices(self) -> DataFrame:
-        """Only the prices per square metre of ``complete``, for callers that do not need the sales themselves."""
-        return materialize(complete_sales(self.candidates, self.medians).select(PRICE_M2))
+        """The prices per square metre of ``complete``, cheap to read many times."""
+        prices = self.complete.select(PRICE_M2)
+        return materialize(prices) if self._read_once else prices
 
     @cached_property
     def fence(self) -> Fence:
-        return Fence.around(self.complete)
+        return Fence.around(self.prices)
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         return self.complete.where(self.fence.holds()).select(*CLEAN_COLUMNS)
 
@@ -170,7 +180,7 @@ class Cleaning:
         )
 
     def rules(self) -> CleaningRules:
-        return CleaningRules(self.medians, Fence.around(self.prices))
+        return CleaningRules(self.medians, self.fence)
 
     def funnel(self) -> DataFrame:
         """Per postal code, null included: the rows that are left after each rule, and the prices filled."""

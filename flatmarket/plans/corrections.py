@@ -54,7 +54,7 @@ class StoredMonthlyMeans:
 
     def initialize(self, register: DataFrame) -> None:
         if self._table.latest_version is None:
-            self._table.upsert(monthly_means(Cleaning(register).sales))
+            self._table.upsert(_means_of(register))
 
     def refresh(self, register: DataFrame) -> DataFrame:
         """Write the cells that differ for the corrected ``register``, and show every cell before and after.
@@ -62,7 +62,7 @@ class StoredMonthlyMeans:
         A correction moves the postal medians and the fence, and with them cells that have no corrected deed.
         So all cells are computed again, although only the differences are written.
         """
-        before, fresh = self.read(), materialize(monthly_means(Cleaning(register).sales))
+        before, fresh = self.read(), materialize(_means_of(register))
         changed = fresh.join(before, list(MONTHLY_SCHEMA), "left_anti")
         self._table.upsert(changed, clear=before.join(fresh, MONTH_KEY, "left_anti"))
 
@@ -76,3 +76,7 @@ class StoredMonthlyMeans:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _means_of(register: DataFrame) -> DataFrame:
+    return monthly_means(Cleaning(register, read_once=True).sales)

@@ -20,7 +20,7 @@ def load_and_clean(sale_lines: DataFrame, station_lines: DataFrame, folder: str)
 
     def load_sales() -> DataFrame:
         raw = store_parsed(parse_sale_lines(sale_lines), folder, "raw_sales").drop(*LINE_KEY)
-        clean = store_table(Cleaning(raw).sales, folder, CLEAN_SALES)
+        clean = store_table(Cleaning(raw, read_once=True).sales, folder, CLEAN_SALES)
         write_reports(
             folder,
             {

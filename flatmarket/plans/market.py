@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatmarket.ml.clusters import Centers, fit_centers
+from flatmarket.ml.clusters import Centers, fit_centers, weighted_positions
 from flatmarket.operators.reshape import small_table
 from flatmarket.operators.splits import TEST, chronological_split
 from flatmarket.plans.cells import cell_counts, model_cells, postal_activity, postal_history
@@ -75,7 +75,7 @@ class Market:
             spark,
             lambda: split_by_date(sales),
             lambda: network.access(sales),
-            lambda: saved_centers or fit_centers(sales),
+            lambda: saved_centers or fit_centers(weighted_positions(sales)),
             lambda: Origin.of(sales),
         )
 

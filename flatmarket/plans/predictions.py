@@ -1,13 +1,14 @@
 """Predicted prices per square metre, with their errors, for cells, monthly means and single sales."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.dates import label_parts, month_label, month_parts
 from flatmarket.functions.errors import ACTUAL, PREDICTED, SCORE_COLUMNS, error_columns
-from flatmarket.ml.model import Model, input_array
+from flatmarket.ml.model import Feature, Model, input_array
 from flatmarket.ml.scoring import leaves_reached, predict
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.reshape import stack
@@ -60,17 +61,15 @@ def score_sales(sales: DataFrame, model: Model | None, keep: Sequence[str] = ())
     return with_scores(sales.withColumns(month_parts()), model, MONTHLY_INPUTS).select(*keep, *SALE_SCORE_COLUMNS)
 
 
-def model_inputs(cells: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """The ``input_value`` that each model's trees see, per cell and feature."""
-    labels = [
-        F.struct(F.lit(key).alias("model_key"), F.lit(name).alias("feature_name"))
-        for key, model in models.items()
-        for name in model.feature_names
-    ]
-    values = F.array(*[input_array(cells, model.features) for model in models.values()]).cast("array<array<double>>")
-    inputs = cells.select(*CELL_KEY, F.posexplode(F.flatten(values)).alias("place", "input_value"))
-    label = F.array(*labels).cast("array<struct<model_key: string, feature_name: string>>")[F.col("place")]
-    return inputs.withColumn("label", label).select("label.*", *CELL_KEY, "input_value")
+def prepared_inputs(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One row per cell and ``feature_name``: its ``filled_value``, and the ``input_value`` that trees see."""
+    unscaled = [replace(feature, center=0.0, scale=1.0) for feature in features]
+    lists = {
+        "feature_name": F.lit([feature.name for feature in features]).cast("array<string>"),
+        "filled_value": input_array(cells, unscaled),
+        "input_value": input_array(cells, features),
+    }
+    return cells.withColumns(lists).select(*CELL_KEY, F.inline(F.arrays_zip(*lists)))
 
 
 def score_with_median_leaves(cells: DataFrame, model: Model | None) -> DataFrame:

@@ -13,7 +13,7 @@ from flatmarket.sources.tables import store_table
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean apartment sales: prices filled, price per square metre added, outliers removed."""
-    return store_table(Inputs(spark, data_dir).sales(), output_folder(spark, output_dir), CLEAN_SALES)
+    return store_table(Inputs(spark, data_dir).cleaning.sales, output_folder(spark, output_dir), CLEAN_SALES)
 
 
 def clean_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

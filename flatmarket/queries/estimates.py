@@ -35,7 +35,7 @@ def approx_postal_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median price, value, surface and rooms of the clean sales, by postal code and month."""
     measures = (PRICE_M2, PRICE, "surface_reelle_bati", "nombre_pieces_principales")
-    months = Inputs(spark, data_dir).sales().withColumns(month_parts()).groupBy("code_postal", "year", "month")
+    months = Inputs(spark, data_dir).cleaning.sales.withColumns(month_parts()).groupBy("code_postal", "year", "month")
     return months.agg(
         F.count("*").alias("n_sales"), *[F.percentile_approx(name, 0.5, COARSE_ACCURACY).alias(name) for name in measures]
     )

@@ -71,7 +71,7 @@ def model_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price, size and position of the clean sales, by postal code and month."""
-    return cells.monthly_means(Inputs(spark, data_dir).sales())
+    return cells.monthly_means(Inputs(spark, data_dir).cleaning.sales)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

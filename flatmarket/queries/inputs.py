@@ -47,10 +47,12 @@ class Inputs:
 
     @cached_property
     def cleaning(self) -> Cleaning:
-        return Cleaning(self.register())
+        """The cleaning for a query that reads its outcome once."""
+        return Cleaning(self.register(), read_once=True)
 
     def sales(self) -> DataFrame:
-        return self.cleaning.sales
+        """The clean sales, stored for many passes."""
+        return Cleaning(self.register()).sales
 
     def split_sales(self) -> DataFrame:
         return split_by_date(self.sales())
@@ -67,7 +69,7 @@ class Inputs:
     def split_sales_by_station(self) -> DataFrame:
         """The split sales with their nearest metro stop."""
         sales, network = side_by_side(self._spark, self.sales, self.network)
-        split_sales, access = side_by_side(self._spark, self.split_sales, lambda: network.access(sales, counts=False))
+        split_sales, access = side_by_side(self._spark, lambda: split_by_date(sales), lambda: network.access(sales, counts=False))
         return with_access(split_sales, access)
 
     def market(self) -> Market:
@@ -92,8 +94,8 @@ class Inputs:
         return market.cells, models
 
     def scored_months(self) -> DataFrame:
-        sales, model = side_by_side(self._spark, self.sales, self.monthly_model)
+        sales, model = side_by_side(self._spark, lambda: self.cleaning.sales, self.monthly_model)
         return score_months(monthly_means(sales), model)
 
     def scored_sales(self) -> DataFrame:
-        return score_sales(*side_by_side(self._spark, self.sales, self.monthly_model))
+        return score_sales(*side_by_side(self._spark, lambda: self.cleaning.sales, self.monthly_model))

@@ -46,7 +46,7 @@ def preview_yearly_files(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def sample_transactions(spark: SparkSession, data_dir: str, n: int = 10, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of clean sales."""
-    return sample_rows(Inputs(spark, data_dir).sales(), n, seed)
+    return sample_rows(Inputs(spark, data_dir).cleaning.sales, n, seed)
 
 
 def sample_stations(spark: SparkSession, data_dir: str, n: int = 10, seed: int = SEED) -> DataFrame:

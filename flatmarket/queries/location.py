@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import repeatable_sum
-from flatmarket.ml.clusters import fit_centers
+from flatmarket.ml.clusters import fit_centers, weighted_positions
 from flatmarket.plans.metro import MetroNetwork, distinct_positions
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import side_by_side
@@ -48,10 +48,10 @@ def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20) -> DataFrame:
     """Cluster the clean sales by position, store the centres, and give each cluster's size and inertia."""
-    sales = Inputs(spark, data_dir).sales().select("longitude", "latitude")
-    centers = fit_centers(sales, k)
-    members = centers.assign(sales).groupBy("geo_cluster")
-    totals = members.agg(F.count("*").alias("n_sales"), repeatable_sum("sq_distance").alias("inertia"))
+    positions = weighted_positions(Inputs(spark, data_dir).cleaning.sales)
+    centers = fit_centers(positions, k)
+    members = centers.assign(positions).withColumn("inertia", F.expr("weight * sq_distance")).groupBy("geo_cluster")
+    totals = members.agg(F.sum("weight").alias("n_sales"), repeatable_sum("inertia").alias("inertia"))
     return (
         store_table(centers.to_table(spark), output_folder(spark, output_dir), "saved_centers")
         .join(totals, "geo_cluster", "left")

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.functions.size import surface_class
 from flatmarket.ml.categories import CategoryEncoding
+from flatmarket.ml.model import input_array
 from flatmarket.ml.preparation import STRATEGIES, fill_missing, learn_fill_values, learn_standardization, with_indicators
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans.cells import CELL_KEY, TARGET
 from flatmarket.plans.cleaning import APARTMENT
-from flatmarket.plans.predictions import model_inputs
+from flatmarket.plans.predictions import prepared_inputs
 from flatmarket.plans.price_models import BOOSTING_PROBLEM, FOREST_PROBLEM
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import run_together
@@ -36,12 +37,10 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forests' inputs per cell: filled with train medians, then scaled by train mean and deviation."""
     cells = Inputs(spark, data_dir).market().cells
-    entries = [
-        f"struct('{feature.name}' AS feature_name, {feature.filled_sql()} AS filled_value, "
-        f"{'double(NULL)' if feature.fill is None else feature.input_sql()} AS scaled_value)"
-        for feature in learn_standardization(cells.where(in_train()), FOREST_PROBLEM.inputs)
-    ]
-    return cells.selectExpr(*CELL_KEY, f"inline(array({', '.join(entries)}))")
+    features = learn_standardization(cells.where(in_train()), FOREST_PROBLEM.inputs)
+    learned = F.col("feature_name").isin([feature.name for feature in features if feature.fill is not None])
+    scaled = F.when(learned, F.col("input_value")).alias("scaled_value")
+    return prepared_inputs(cells, features).select(*CELL_KEY, "feature_name", "filled_value", scaled)
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +63,22 @@ def boosted_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = Inputs(spark, data_dir).market().cells
     train = cells.where(in_train())
     encoding = CategoryEncoding(train, BOOSTING_PROBLEM, prior=train.agg(repeatable_mean(TARGET)).first()[0] or 0.0)
-    entries = [
-        f"struct('{name}' AS feature_name, bigint({name}) AS category, {feature.input_sql()} AS encoded_value, "
-        f"IF(split = 'train', {encoding.fitting_column(name)}, NULL) AS fitting_value)"
-        for name, feature in encoding.features().items()
-    ]
-    return encoding.with_fitting_values(cells).selectExpr(*CELL_KEY, f"inline(array({', '.join(entries)}))")
+    names = BOOSTING_PROBLEM.categories
+    lists = {
+        "feature_name": F.lit(names),
+        "category": F.array(*names),
+        "encoded_value": input_array(cells, list(encoding.features().values())),
+        "fitting_value": F.array(*[F.when(in_train(), F.col(encoding.fitting_column(name))) for name in names]),
+    }
+    return encoding.with_fitting_values(cells).withColumns(lists).select(*CELL_KEY, F.inline(F.arrays_zip(*lists)))
 
 
 def saved_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved model's trees see of each cell, under the model's own stored preparation."""
     inputs = Inputs(spark, data_dir)
-    values = model_inputs(*inputs.cells_and_models())
+    cells, models = inputs.cells_and_models()
+    lists = {key: model.features for key, model in models.items()} or {"": []}
+    values = stack(prepared_inputs(cells, features).withColumn("model_key", F.lit(key)) for key, features in lists.items())
     return values.join(inputs.store.features, ["model_key", "feature_name"]).select(
         "model_key", *CELL_KEY, "feature_name", "feature_no", "input_value"
     )

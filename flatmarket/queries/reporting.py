@@ -25,7 +25,7 @@ def monthly_comparison_report(
 ) -> DataFrame:
     """Report on the monthly model. The filters narrow the written tables, not the returned rows."""
     inputs, filters = Inputs(spark, data_dir, bundles), ResultFilter(postal_codes, years, max_pct_error)
-    return reports.monthly_report(inputs.sales(), inputs.store, output_folder(spark, output_dir), filters)
+    return reports.monthly_report(inputs.cleaning.sales, inputs.store, output_folder(spark, output_dir), filters)
 
 
 def model_comparison_report(

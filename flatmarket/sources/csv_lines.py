@@ -84,7 +84,7 @@ def parse_lines(lines: DataFrame, schema: Schema, headers: Mapping[str, str] | N
     values never are. Absent columns and empty fields are null. A line is refused for the first of:
     ``no_header``, ``open_quote``, ``field_count`` and ``bad_number``.
     """
-    names = F.transform(_split(F.col("line_text")), lambda field: F.trim(_unquote(field)))
+    names = F.transform(_split(F.col("line_text")), lambda field: F.trim(field))
     places = F.transform(
         F.lit([(headers or {}).get(column, column) for column in schema]),
         lambda name: F.array_position("names", name).cast("int") - 1,
@@ -99,7 +99,7 @@ def parse_lines(lines: DataFrame, schema: Schema, headers: Mapping[str, str] | N
         lines.where("line_no != 1 AND line_text != ''")
         .join(layouts, "file_name", "left")
         .withColumn("fields", _split(F.col("line_text")))
-        .withColumns({name: _unquote(F.expr(f"get(fields, places[{no}])")) for no, name in enumerate(schema)})
+        .withColumns({name: F.expr(f"get(fields, places[{no}])") for no, name in enumerate(schema)})
     )
     typed = texts.withColumns({f"typed_{name}": _typed(F.col(name), data_type) for name, data_type in schema.items()})
     unreadable = " OR ".join(f"(`{name}` != '' AND `typed_{name}` IS NULL)" for name in schema)
@@ -116,8 +116,9 @@ def parse_lines(lines: DataFrame, schema: Schema, headers: Mapping[str, str] | N
 
 
 def _split(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The unquoted fields of a line. Most lines have no quote and need no pattern."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -44,6 +44,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _write_and_read(rows, spark, _new_folder(spark))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the rare reader that needs partitions and row order to stay as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the tables that are materialized inside the block when it ends. Long-running applications need this."""

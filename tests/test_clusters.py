@@ -1,14 +1,14 @@
 import numpy as np
 import pytest
 
-from flatmarket.ml.clusters import Centers, fit_centers
+from flatmarket.ml.clusters import Centers, fit_centers, weighted_positions
 from flatmarket.operators.reshape import small_table
 from flatmarket.queries import location, sql
 from tests.support import data_dir, run_sql
 
 
 def positions(spark, points):
-    return small_table(spark, points, {"longitude": "double", "latitude": "double"})
+    return weighted_positions(small_table(spark, points, {"longitude": "double", "latitude": "double"}))
 
 
 @pytest.mark.parametrize("source", ["sample", "odd"])

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatmarket import limits
 from flatmarket.cli import catalogue
 from flatmarket.plans.cleaning import fill_prices, postal_medians
 from flatmarket.queries.inputs import Inputs
 from flatmarket.sources import scratch
 from tests.support import data_dir, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_CODES.key: 0}
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -32,7 +32,7 @@ def expected(values):
 
 @pytest.fixture(params=[10**6, 20], ids=["sorting", "narrowing"])
 def either_route(request, spark):
-    with settings(spark, {limits.GROUP_VALUES.key: request.param}):
+    with settings(spark, {limits.GROUP_ROWS.key: request.param}):
         yield
 
 

@@ -28,7 +28,12 @@ def test_on_odd_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", ["model_cells", "price_fence", "score_transactions", "profile_stations"])
 def test_on_the_routes_for_large_data(spark, odd_dir, name):
-    nothing_fits = {limits.GROUP_VALUES.key: 12, limits.BROADCAST_NODES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    nothing_fits = {
+        limits.GROUP_ROWS.key: 12,
+        limits.BROADCAST_CODES.key: 0,
+        limits.BROADCAST_NODES.key: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     with settings(spark, nothing_fits):
         check(spark, odd_dir, name)
 
