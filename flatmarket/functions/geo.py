@@ -13,10 +13,9 @@ CITY_CENTER = (2.3384444444444446, 48.86152777777778)
 
 def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """Great-circle distance between two positions given in degrees."""
-    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
-    east = F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2)
-    spread = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * (east * east)
-    return F.asin(F.sqrt(F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+    north, east = f"sin(radians({lat_b} - {lat_a}) / 2)", f"sin(radians({lon_b} - {lon_a}) / 2)"
+    spread = f"pow({north}, 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow({east}, 2)"
+    return F.expr(f"asin(sqrt(least(greatest({spread}, 0D), 1D))) * {2 * EARTH_RADIUS_KM}D")
 
 
 def unit_vector(longitude: str, latitude: str) -> tuple[Column, Column, Column]:

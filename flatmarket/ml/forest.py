@@ -26,9 +26,6 @@ from flatmarket.operators.sampling import lot, uniform
 from flatmarket.session import shuffle_partitions
 from flatmarket.sources.scratch import materialize
 
-# Small trees share a task until they hold about this many rows together, so the rows are shipped less often.
-ROWS_PER_BATCH = 60_000
-MIN_BATCHES = 8
 # The chances of drawing a row at most 0, 1, 2, ... times: Poisson with mean 1.
 _DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(16)))
 
@@ -43,9 +40,9 @@ def fit_forest(train: DataFrame, problem: Problem, features: Sequence[Feature],
     examples = train.select(
         lot(settings.seed, *problem.identity).alias("lot"), inputs.alias("x"), F.col(problem.target).alias("y")
     )
-    n_rows, task_rows = train.count(), min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
-    if n_rows <= task_rows:
-        grown = _grow_whole_trees(examples, n_rows, settings)
+    task_rows = min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
+    if train.count() <= task_rows:
+        grown = _grow_whole_trees(examples, settings)
     else:
         grown = _grow_in_stages(examples, len(features), task_rows, settings)
     table = materialize(nodes.describe(grown, [feature.name for feature in features]))
@@ -62,15 +59,15 @@ def _times_drawn(tree_no: Column, settings: ForestSettings) -> Column:
     )
 
 
-def _grow_whole_trees(examples: DataFrame, n_rows: int, settings: ForestSettings) -> DataFrame:
-    waves = math.ceil(settings.n_trees * max(n_rows, 1) / (ROWS_PER_BATCH * MIN_BATCHES))
-    per_batch = math.ceil(settings.n_trees / (waves * MIN_BATCHES))
-    n_batches = math.ceil(settings.n_trees / per_batch)
-    first_tree = F.col("task") * per_batch
-    trees = F.sequence(first_tree, F.least(first_tree + per_batch, F.lit(settings.n_trees)) - 1)
+def _grow_whole_trees(examples: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Deal the trees out to the tasks. Each task gets the rows once, with the draws for all its trees."""
+    per_task = math.ceil(settings.n_trees / examples.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = math.ceil(settings.n_trees / per_task)
+    first_tree = F.col("task") * per_task
+    trees = F.sequence(first_tree, F.least(first_tree + per_task, F.lit(settings.n_trees)) - 1)
     work = (
-        examples.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-        .repartitionById(min(n_batches, shuffle_partitions(examples.sparkSession)), "task")
+        examples.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+        .repartitionById(n_tasks, "task")
         .withColumn("node_id", nodes.node_at(first_tree))
         .withColumn("draws", F.transform(trees, lambda tree_no: _times_drawn(tree_no, settings)))
     )

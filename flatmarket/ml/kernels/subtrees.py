@@ -24,6 +24,8 @@ NODE_SCHEMA = {
     "gain": "double",
 }
 
+# Small trees grow together until they hold about this many rows, which spreads the cost of each NumPy call.
+_ROWS_AT_ONCE = 50_000
 _KEY_BITS = 21
 # The most rows that ``grow`` can take at once.
 MAX_ROWS = 2**_KEY_BITS
@@ -59,7 +61,16 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, setting
     ``y`` must be sorted. Column t of ``draws`` says how often the t-th of these trees holds each row.
     """
     ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T]).astype(np.int32)
-    random = np.random.default_rng([settings.seed, first_id])
+    at_once = max(1, _ROWS_AT_ONCE // len(y))
+    return pa.concat_tables(
+        _grow_together(x, ranks, y, draws[:, first : first + at_once], first_id + first * TREE_SPAN, settings)
+        for first in range(0, draws.shape[1], at_once)
+    ).combine_chunks()
+
+
+def _grow_together(
+    x: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, settings: ForestSettings
+) -> pa.Table:
     trees, rows = np.nonzero(draws.T)
     weights, node_ids = draws[rows, trees].astype(np.int32), first_id + TREE_SPAN * trees
 
@@ -69,9 +80,7 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, setting
         tried = level.varies & (level.sizes >= settings.min_split) & (level.ids % TREE_SPAN < 2**settings.max_depth)
         input_no, threshold, gain = np.full(len(tried), -1, np.int32), np.zeros(len(tried)), np.zeros(len(tried))
         if tried.any():
-            offered = np.tile(np.arange(len(ranks)), (tried.sum(), 1))
-            if settings.inputs_per_node:
-                offered = random.permuted(offered, axis=1)[:, : settings.inputs_per_node]
+            offered = _offered_inputs(level.ids[tried], len(ranks), settings)
             kept = tried[level.node]
             open_nodes = _Level(node_ids[kept], rows[kept], weights[kept], y, settings.loss)
             input_no[tried], threshold[tried], gain[tried] = open_nodes.best_tests(x, ranks, offered, settings.min_leaf)
@@ -86,6 +95,17 @@ def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, setting
     return pa.concat_tables(grown)
 
 
+def _offered_inputs(node_ids: np.ndarray, n_inputs: int, settings: ForestSettings) -> np.ndarray:
+    """The inputs that each node tries. A random choice depends on the seed and the node alone."""
+    if not settings.inputs_per_node:
+        return np.tile(np.arange(n_inputs), (len(node_ids), 1))
+    # Each input has its own hash function of the node id, made of random odd multipliers.
+    lots = node_ids.astype(np.uint64)[:, None]
+    for multipliers in np.random.default_rng(settings.seed).integers(2**64, size=(3, n_inputs), dtype=np.uint64):
+        lots = (lots ^ lots >> 32) * (multipliers | 1)
+    return lots.argsort(axis=1)[:, : settings.inputs_per_node]
+
+
 class _Level:
     """Some nodes and their *entries*: an entry is a row in a node, and weighs as often as it was drawn.
 

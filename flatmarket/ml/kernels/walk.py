@@ -67,3 +67,13 @@ def leaf_ids(trees: dict[str, np.ndarray], inputs: pa.Array) -> pa.Array:
     at_leaf = ends < len(trees["node_id"]) - 1
     offsets = np.append(0, np.cumsum(at_leaf.sum(axis=1))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, trees["node_id"][ends[at_leaf]])
+
+
+def arrivals(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+    """For rows numbered in ``_row``: the ``node_id`` and ``leaf_value`` of each leaf that their ``_inputs`` reach."""
+    trees = pack(nodes)
+    ends = _walk(trees, to_matrix(rows["_inputs"])) if rows.num_rows else np.zeros((0, 0), int)
+    tree_no, row_no = np.nonzero(ends < len(trees["node_id"]) - 1)
+    leaves = ends[tree_no, row_no]
+    values = pa.array(trees["leaf_value"][leaves], from_pandas=True)
+    return pa.table({"_row": rows["_row"].take(row_no), "node_id": trees["node_id"][leaves], "leaf_value": values})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.ml import nodes
 from flatmarket.ml.kernels.subtrees import FRACTIONS, ForestSettings
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.ranking import top_per_group
 from flatmarket.operators.reshape import stack
@@ -19,7 +20,8 @@ from flatmarket.sources.scratch import LoopState, materialize
 # Bands of the target in the histogram that bounds each test's absolute error.
 N_BANDS = 128
 
-_INPUT = ["node_id", "input_no"]
+_NODE = ["node_id"]
+_INPUT = [*_NODE, "input_no"]
 _TEST = [*_INPUT, "threshold"]
 _SIDE = [*_TEST, "is_left"]
 
@@ -31,34 +33,38 @@ def split_large_nodes(
     state, levels, handed_on = LoopState(), [], []
     while True:
         rows = state.advance(rows)
-        large = materialize(rows.groupBy("node_id").count().where(F.col("count") > limit).select("node_id"))
-        if large.isEmpty():
+        large = Lookup.of(rows.groupBy(*_NODE).count().where(F.col("count") > limit), _NODE)
+        if large.size == 0:
             return levels, stack([*handed_on, rows])
-        handed_on.append(materialize(rows.join(large, "node_id", "left_anti")))
-        levels.append(materialize(_split_level(rows.join(large, "node_id"), n_inputs, settings)))
+        handed_on.append(materialize(large.join(rows, "left_anti")))
+        levels.append(materialize(_split_level(rows, _summarise(large.join(rows, "left_semi"), settings), n_inputs, settings)))
+        splits = Lookup(levels[-1].where("input_no IS NOT NULL"), _NODE)
         child = nodes.left_child() + F.expr("int(x[input_no] > threshold)")
-        splits = levels[-1].where("input_no IS NOT NULL")
-        rows = rows.join(splits, "node_id").withColumn("node_id", child).select(*rows.columns)
+        rows = splits.join(rows).withColumn("node_id", child).select(*rows.columns)
 
 
-def _split_level(rows: DataFrame, n_inputs: int, settings: ForestSettings) -> DataFrame:
-    absolute = settings.loss == "absolute"
+def _summarise(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each node's size, value and range of targets."""
     extent = [F.count("*").alias("n_samples"), F.min("y").alias("lowest"), F.max("y").alias("highest")]
-    if absolute:
-        summary = exact_quantiles(rows.select("node_id", "y"), ["node_id"], {"leaf_value": Quantile("y", 0.5)}, extent)
-    else:
-        summary = rows.groupBy("node_id").agg(repeatable_mean("y").alias("leaf_value"), *extent)
-    summary = materialize(summary)
-
-    lined_up = F.transform(
-        F.sequence(F.lit(0), F.lit(n_inputs - 1)), lambda no: F.struct(lot(settings.seed, "node_id", no), no.alias("no"))
+    if settings.loss == "absolute":
+        return materialize(exact_quantiles(rows.select(*_NODE, "y"), _NODE, {"leaf_value": Quantile("y", 0.5)}, extent))
+    return materialize(rows.groupBy(*_NODE).agg(repeatable_mean("y").alias("leaf_value"), *extent))
+
+
+def _split_level(rows: DataFrame, summary: DataFrame, n_inputs: int, settings: ForestSettings) -> DataFrame:
+    """The nodes in ``summary``, each with its best test if it has one."""
+    absolute = settings.loss == "absolute"
+    inputs = F.sequence(F.lit(0), F.lit(n_inputs - 1))
+    shuffled = F.sort_array(F.transform(inputs, lambda no: F.struct(lot(settings.seed, *_NODE, no), no.alias("no"))))
+    tried = (
+        summary.where(f"n_samples >= {settings.min_split} AND lowest < highest")
+        .where(nodes.depth() < settings.max_depth)
+        .withColumn("offered", F.slice(shuffled["no"], 1, settings.inputs_per_node or n_inputs))
     )
-    tried = summary.where(
-        (F.col("n_samples") >= settings.min_split) & F.expr("lowest < highest") & (nodes.depth() < settings.max_depth)
-    ).withColumn("offered", F.slice(F.sort_array(lined_up), 1, settings.inputs_per_node or n_inputs)["no"])
 
-    residuals = rows.join(tried, "node_id").withColumn("residual", F.expr("y - leaf_value"))
-    errors = residuals.groupBy("node_id").agg(F.expr(f"sum(pow(abs(residual), {1 if absolute else 2})) AS error"))
+    residuals = Lookup(tried, _NODE).join(rows).withColumn("residual", F.expr("y - leaf_value"))
+    error = F.expr("sum(abs(residual))" if absolute else "sum(residual * residual)")
+    errors = materialize(residuals.groupBy(*_NODE, "n_samples").agg(error.alias("error")))
     values = residuals.withColumn("input_no", F.explode("offered")).selectExpr(
         *_INPUT,
         "x[input_no] AS value",
@@ -66,16 +72,12 @@ def _split_level(rows: DataFrame, n_inputs: int, settings: ForestSettings) -> Da
         f"width_bucket(y, lowest, highest, {N_BANDS}) AS band" if absolute else "0 AS band",
     )
 
-    sides = _sides(values)
-    errors = materialize(errors.join(summary.select("node_id", "n_samples"), "node_id"))
-    scored = _absolute_errors(sides, values, errors, settings) if absolute else _squared_errors(sides, errors, settings)
-    best = scored.groupBy("node_id").agg(
-        F.expr("min(struct(float(left_over) AS left_over, input_no, threshold)) AS best")
-    )
-    splits = best.join(errors, "node_id").selectExpr(
-        "node_id", "best.input_no", "best.threshold", "double(greatest(float(error) - best.left_over, 0)) AS gain"
+    scored = (_absolute_errors if absolute else _squared_errors)(values, errors, settings)
+    best = scored.groupBy(*_NODE).agg(F.expr("min(struct(float(left_over) AS left_over, input_no, threshold)) AS best"))
+    splits = best.join(errors, _NODE).selectExpr(
+        *_NODE, "best.input_no", "best.threshold", "double(greatest(float(error) - best.left_over, 0)) AS gain"
     )
-    return summary.select("node_id", "n_samples", "leaf_value").join(splits, "node_id", "left")
+    return summary.select(*_NODE, "n_samples", "leaf_value").join(splits, _NODE, "left")
 
 
 def _thresholds(values: DataFrame) -> DataFrame:
@@ -96,17 +98,18 @@ def _sides(values: DataFrame) -> DataFrame:
 
     Rows are counted once, between two neighbouring thresholds. Only those counts are repeated per test.
     """
-    thresholds = materialize(_thresholds(values))
+    thresholds = Lookup.of(_thresholds(values), _INPUT)
+    measures = {"total": F.sum, "least": F.min, "most": F.max}
     bins = (
-        values.join(thresholds, _INPUT)
+        thresholds.join(values)
         .groupBy(*_INPUT, "band", F.expr("size(filter(thresholds, threshold -> threshold < value)) AS bin_no"))
-        .agg(*map(F.expr, ("count(*) AS size", "sum(residual) AS total", "min(residual) AS least", "max(residual) AS most")))
+        .agg(F.count("*").alias("size"), *[measure("residual").alias(name) for name, measure in measures.items()])
     )
     return (
-        bins.join(thresholds, _INPUT)
+        bins.join(thresholds.table, _INPUT)
         .selectExpr("*", "posexplode(thresholds) AS (test_no, threshold)")
         .groupBy(*_TEST, "band", F.expr("bin_no <= test_no AS is_left"))
-        .agg(*map(F.expr, ("sum(size) AS size", "sum(total) AS total", "min(least) AS least", "max(most) AS most")))
+        .agg(F.sum("size").alias("size"), *[measure(name).alias(name) for name, measure in measures.items()])
     )
 
 
@@ -114,14 +117,14 @@ def _allowed(tests: DataFrame, errors: DataFrame, settings: ForestSettings) -> D
     return tests.join(errors, "node_id").where(f"least(n_left, n_samples - n_left) >= {settings.min_leaf}")
 
 
-def _squared_errors(sides: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
-    tests = sides.groupBy(*_TEST).agg(
+def _squared_errors(values: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
+    tests = _sides(values).groupBy(*_TEST).agg(
         F.expr("sum(IF(is_left, size, 0)) AS n_left"), F.expr("sum(total * total / size) AS explained")
     )
     return _allowed(tests, errors, settings).selectExpr(*_TEST, "error - explained AS left_over")
 
 
-def _absolute_errors(sides: DataFrame, values: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
+def _absolute_errors(values: DataFrame, errors: DataFrame, settings: ForestSettings) -> DataFrame:
     """The exact error of every test that could be the best.
 
     A side's error is the sum of its upper half minus that of its lower half. The bands give this exactly,
@@ -132,7 +135,8 @@ def _absolute_errors(sides: DataFrame, values: DataFrame, errors: DataFrame, set
     below_band = F.sum("size").over(side.orderBy("band")) - F.col("size")
     in_lower_half = F.least(F.greatest(F.sum("size").over(side) / 2 - below_band, F.lit(0)), F.col("size"))
     tests = (
-        sides.withColumn("lower", in_lower_half)
+        _sides(values)
+        .withColumn("lower", in_lower_half)
         .groupBy(*_TEST)
         .agg(
             F.expr("sum(IF(is_left, size, 0)) AS n_left"),
@@ -141,9 +145,8 @@ def _absolute_errors(sides: DataFrame, values: DataFrame, errors: DataFrame, set
         )
     )
     to_beat = F.expr("min(at_least + leeway + error * 1e-6) OVER (PARTITION BY node_id)")
-    finalists = materialize(
-        _allowed(tests, errors, settings).withColumn("to_beat", to_beat).where("at_least <= to_beat").select(*_TEST)
-    )
-    divided = values.join(finalists, _INPUT).selectExpr(*_TEST, "value <= threshold AS is_left", "residual")
-    medians = materialize(exact_quantiles(divided, _SIDE, {"median": Quantile("residual", 0.5)}))
-    return divided.join(medians, _SIDE).groupBy(*_TEST).agg(F.expr("sum(abs(residual - median)) AS left_over"))
+    finalists = _allowed(tests, errors, settings).withColumn("to_beat", to_beat).where("at_least <= to_beat")
+    contested = Lookup.of(finalists.select(*_TEST), _INPUT).join(values)
+    divided = contested.selectExpr(*_TEST, "value <= threshold AS is_left", "residual")
+    medians = Lookup.of(exact_quantiles(divided, _SIDE, {"median": Quantile("residual", 0.5)}), _SIDE)
+    return medians.join(divided).groupBy(*_TEST).agg(F.expr("sum(abs(residual - median)) AS left_over"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import double_sql, nan_to_null, repeatable_mean
 from flatmarket.ml.model import Feature, input_array
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import column_quantiles
 from flatmarket.operators.ranking import most_frequent, with_row_number
 from flatmarket.operators.reshape import melt
-from flatmarket.sources.scratch import materialize
 
 STRATEGIES = ("mean", "median", "most_frequent")
 
@@ -57,13 +57,12 @@ def with_indicators(rows: DataFrame, train: DataFrame, column: str, name: str) -
 
     A null counts as the most frequent train value. The first value and unseen ones give all zeros.
     """
-    counts = train.where(F.isnotnull(column)).groupBy(F.col(column).alias("_category")).count()
-    categories = materialize(with_row_number(counts, ["_category"], "_place"))
-    n_categories, commonest = categories.agg(
+    counts = train.where(F.isnotnull(column)).groupBy(column).count()
+    categories = Lookup.of(with_row_number(counts, [column], "_place"), [column])
+    n_categories, commonest = categories.table.agg(
         F.count("*"), F.min_by("_place", F.struct(-F.col("count"), "_place"))
     ).first()
 
     place = f"IF(`{column}` IS NULL, {double_sql(commonest)}, _place)"
     flags = f"transform(array_repeat(0, {n_categories - 1}), (zero, no) -> IF(no + 2 = {place}, 1, zero))"
-    placed = rows.join(categories.drop("count"), F.col(column) == F.col("_category"), "left")
-    return placed.select(*rows.columns, F.expr(flags).alias(name))
+    return categories.join(rows, "left").select(*rows.columns, F.expr(flags).alias(name))

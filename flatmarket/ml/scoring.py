@@ -3,10 +3,12 @@
 A walk starts at each root. It goes left where the input is at most the threshold, and right otherwise,
 also when either is missing. It ends at a leaf, or without a value where a child is missing.
 
-A model within ``limits.BROADCAST_NODES`` is broadcast and the rows are not shuffled. A larger one stays
-a table, and the walks advance by one join per level.
+A model within ``limits.SCORING_NODES`` is broadcast, and the rows are not shuffled. A larger one stays a
+table, and blocks of rows meet blocks of whole trees. If even one tree is too large for that, the walks
+advance by one join per level.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -18,10 +20,13 @@ from flatmarket import limits
 from flatmarket.functions.numeric import nan_to_null, repeatable_mean, repeatable_sum
 from flatmarket.ml.kernels import walk
 from flatmarket.ml.model import LEAF, Model, input_array
-from flatmarket.operators.reshape import stack
+from flatmarket.operators.joins import Lookup
+from flatmarket.operators.reshape import small_table, stack
 from flatmarket.sources.scratch import LoopState, materialize
 
 MAX_TREES = 100_000
+# Pairs of a row and a tree in one block.
+WALKS_PER_BLOCK = 8_000_000
 
 
 def predict(rows: DataFrame, model: Model, name: str, offered: Sequence[str] | None = None) -> DataFrame:
@@ -33,7 +38,7 @@ def predict(rows: DataFrame, model: Model, name: str, offered: Sequence[str] | N
 
     numbered = _numbered(rows, inputs)
     combined = (repeatable_mean if average else repeatable_sum)("leaf_value")
-    values = _walk_by_joins(numbered, model).groupBy("_row").agg((combined + model.base_value).alias(name))
+    values = _arrivals(numbered, model).groupBy("_row").agg((combined + model.base_value).alias(name))
     return numbered.join(values, "_row", "left").select(*rows.columns, name)
 
 
@@ -45,11 +50,11 @@ def leaves_reached(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFr
         return rows.select(*keep, F.explode(leaf_ids(inputs)).alias("node_id"))
 
     numbered = _numbered(rows, inputs)
-    return numbered.join(_walk_by_joins(numbered, model), "_row").select(*keep, "node_id")
+    return numbered.join(_arrivals(numbered, model), "_row").select(*keep, "node_id")
 
 
 def _fits_broadcast(model: Model) -> bool:
-    return model.n_nodes <= limits.BROADCAST_NODES.of(model.nodes.sparkSession)
+    return model.n_nodes <= limits.SCORING_NODES.of(model.nodes.sparkSession)
 
 
 def _steps(model: Model) -> DataFrame:
@@ -57,6 +62,7 @@ def _steps(model: Model) -> DataFrame:
     place = F.array_position(F.lit(model.feature_names), F.col("feature_name"))
     return model.nodes.select(
         "node_id",
+        "tree_no",
         (F.col("node_depth") == 0).alias("is_root"),
         (F.col("node_type") == LEAF).alias("is_leaf"),
         F.greatest(place - 1, F.lit(0)).cast("int").alias("input_no"),
@@ -82,14 +88,40 @@ def _numbered(rows: DataFrame, inputs: Column) -> DataFrame:
     return materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_inputs": inputs}))
 
 
-def _walk_by_joins(numbered: DataFrame, model: Model) -> DataFrame:
+def _arrivals(numbered: DataFrame, model: Model) -> DataFrame:
     """``_row``, ``node_id`` and ``leaf_value`` of every walk that ends at a leaf."""
     steps = _steps(model)
+    sizes = dict(limits.collect_at_most(steps.groupBy("tree_no").count(), MAX_TREES, "trees"))
+    trees_per_block = limits.SCORING_NODES.of(steps.sparkSession) // max(sizes.values())
+    if trees_per_block == 0:
+        return _walk_by_joins(numbered, steps)
+    return _walk_in_blocks(numbered, steps, sorted(sizes), trees_per_block)
+
+
+def _walk_in_blocks(numbered: DataFrame, steps: DataFrame, trees: list[int], trees_per_block: int) -> DataFrame:
+    rows_per_block = min(limits.TASK_ROWS.of(steps.sparkSession), WALKS_PER_BLOCK / trees_per_block)
+    n_row_blocks = max(1, math.ceil(numbered.count() / rows_per_block))
+    rows = numbered.selectExpr(
+        "_row",
+        "_inputs",
+        f"pmod(xxhash64(_row), {n_row_blocks}) AS row_block",
+        f"explode(sequence(0L, {(len(trees) - 1) // trees_per_block})) AS tree_block",
+    )
+    blocks = [(tree_no, place // trees_per_block) for place, tree_no in enumerate(trees)]
+    block_of_tree = small_table(steps.sparkSession, blocks, {"tree_no": "bigint", "tree_block": "bigint"})
+    nodes = steps.join(F.broadcast(block_of_tree), "tree_no").selectExpr(
+        "*", f"explode(sequence(0L, {n_row_blocks - 1})) AS row_block"
+    )
+    pairs = rows.groupBy("row_block", "tree_block").cogroup(nodes.groupBy("row_block", "tree_block"))
+    return pairs.applyInArrow(walk.arrivals, "_row bigint, node_id bigint, leaf_value double")
+
+
+def _walk_by_joins(numbered: DataFrame, steps: DataFrame) -> DataFrame:
     roots = [row.node_id for row in limits.collect_at_most(steps.where("is_root"), MAX_TREES, "trees")]
     walks = numbered.select("_row", "_inputs", F.explode(F.lit(roots).cast("array<bigint>")).alias("node_id"))
-    state, arrived = LoopState(), []
+    nodes, state, arrived = Lookup(steps, ["node_id"]), LoopState(), []
     while not arrived or not walks.isEmpty():
-        at_node = state.advance(walks.join(steps, "node_id"))
+        at_node = state.advance(nodes.join(walks))
         arrived.append(materialize(at_node.where("is_leaf").select("_row", "node_id", "leaf_value")))
         walks = at_node.where("NOT is_leaf").selectExpr(
             "_row", "_inputs", "IF(_inputs[input_no] <= threshold, left_id, right_id) AS node_id"

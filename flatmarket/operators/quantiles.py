@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from flatmarket import limits
 from flatmarket.functions.numeric import double_array_sql
+from flatmarket.operators.joins import Lookup
 from flatmarket.sources.scratch import materialize
 
 # The first histogram has bins that are about 0.4 % wide at any magnitude. Later ones cut a bin evenly.
 BINS_PER_LOG_UNIT = 256
 BINS_PER_CUT = 4096
 
-_SPAN = ["series", "before"]
-
 
 class Quantile(NamedTuple):
     column: str
@@ -54,10 +53,10 @@ def exact_quantiles(
 
     # Structs compare nulls as equal, so a group with a null key is found like any other.
     key = F.struct(*keys).alias("_key")
-    numbered = materialize(large.select(key, F.monotonically_increasing_id().alias("_group")))
+    numbered = Lookup.of(large.select(key, F.monotonically_increasing_id().alias("_group")), ["_key"])
     keyed = rows.select("*", key)
-    return _small_groups(keyed.join(numbered, "_key", "left_anti"), keys, wanted, others).unionByName(
-        _large_groups(materialize(keyed.join(numbered, "_key").drop("_key")), keys, wanted, others)
+    return _small_groups(numbered.join(keyed, "left_anti"), keys, wanted, others).unionByName(
+        _large_groups(materialize(numbered.join(keyed).drop("_key")), keys, wanted, others)
     )
 
 
@@ -181,9 +180,10 @@ def _bin_no() -> Column:
 
 
 def _cut(values: DataFrame, spans: DataFrame, part: Column) -> DataFrame:
-    inside = values.join(spans.select(*_SPAN, "low", "high"), "series").where("value BETWEEN low AND high")
-    parts = inside.groupBy(*_SPAN, part.alias("part")).agg(*_extent())
-    return _with_wanted_ranks(parts.join(spans.select(*_SPAN, "n_values", "ranks"), _SPAN))
+    span = ["series", "before"]
+    inside = Lookup(spans.select(*span, "low", "high"), ["series"]).join(values).where("value BETWEEN low AND high")
+    parts = inside.groupBy(*span, part.alias("part")).agg(*_extent())
+    return _with_wanted_ranks(parts.join(spans.select(*span, "n_values", "ranks"), span))
 
 
 def _with_wanted_ranks(parts: DataFrame) -> DataFrame:

@@ -11,53 +11,49 @@ Both may be of any size. Two structures keep the number of pairs small:
 Cells are cubes in the space around the unit sphere, so poles and date line need no special care.
 """
 
-import operator
+import math
 from collections.abc import Sequence
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from flatmarket.operators.reshape import stack
-from flatmarket.session import shuffle_partitions
+from flatmarket.session import shuffle_partitions, side_by_side
 from flatmarket.sources.scratch import materialize
 
 POINT = ["longitude", "latitude"]
+SITE = ["site_longitude", "site_latitude"]
 
-# Level 0 has the eight octants, and each level cuts the cell side by four: 0.8 km at level 7, 3 mm at level 16.
-STREET_LEVEL = 7
-FINEST_LEVEL = 16
-# The walk starts at the finest level with no more cells than this, and ends where no cell has more sites.
-FAN_OUT = 64
 # A grid cell in reach of more sites than this leaves its points to the tree.
 CROWD = 1024
+# Level 0 of the tree has the eight octants, and each level cuts the side by four: 0.8 km at 7, 3 mm at 16.
+STREET_LEVEL = 7
+FINEST_LEVEL = 16
+# A walk starts at the finest level with at most TOP_CELLS cells, and ends where none has over LEAF_SITES sites.
+TOP_CELLS = 64
+LEAF_SITES = 256
 # Margin on every bound, so that rounding never rules out a true neighbour.
 SLACK_KM = 1e-3
 
-_XYZ = ("x", "y", "z")
-_SITE_XYZ = ("site_x", "site_y", "site_z")
+_DIAMETER_KM = 2 * EARTH_RADIUS_KM
+_AXES = ("x", "y", "z")
+_SITE_AXES = ("site_x", "site_y", "site_z")
+
+
+def pairs_within(points: DataFrame, sites: DataFrame, km: float) -> DataFrame:
+    """Every pair of a point and a site at most ``km`` apart, with ``dist_km``. Here sites may share a position."""
+    pairs = _prepare(points).join(_grid_entries(_with_site_vector(sites), km), _is_in_grid_cell(km))
+    return _measured(pairs, f"{km}D").select(*POINT, *sites.columns, "dist_km")
 
 
 class SiteIndex:
     """Sites, prepared for searches. ``reach_km`` is the range of the grid and the largest radius to ask for."""
 
     def __init__(self, sites: DataFrame, reach_km: float):
-        self._reach_km = reach_km
         self._pair_columns = [*POINT, *sites.columns, "dist_km"]
-        vector = unit_vector("site_longitude", "site_latitude")
-        self._sites = materialize(sites.withColumns(dict(zip(_SITE_XYZ, vector))))
-        self._levels = self._choose_levels()
-        self._cells = self._build_cells() if self._levels else None
-        self._grid = self._uncrowded_grid = self._build_grid()
-        self._crowded_cells = None
-        if self._bottom_level > STREET_LEVEL:
-            self._crowded_cells = materialize(self._grid.groupBy("grid_cell").count().where(F.col("count") > CROWD))
-            self._uncrowded_grid = materialize(self._grid.join(self._crowded_cells, "grid_cell", "left_anti"))
-
-    def within(self, points: DataFrame) -> DataFrame:
-        """Every pair of a point and a site in reach of it, with ``dist_km``."""
-        return self._in_reach(_prepare(points), self._grid).select(*self._pair_columns)
+        stored = materialize(_with_site_vector(sites))
+        self._grid, self._tree = side_by_side(sites.sparkSession, lambda: _Grid(stored, reach_km), lambda: _Tree(stored))
 
     def neighbours(self, points: DataFrame, k: int = 0, radii_km: Sequence[float] = ()) -> DataFrame:
         """Pairs with ``dist_km`` that answer two questions about each point.
@@ -66,48 +62,112 @@ class SiteIndex:
         ``radii_km``, the column ``counted`` sums to the weight within that radius over the pairs within it.
         A pair may stand for a whole group of sites; it then only has ``counted`` and no site columns.
         """
-        if max(radii_km, default=0) > self._reach_km:
-            raise ValueError(f"The index reaches only {self._reach_km} km")
-        points = _prepare(points)
-        near = self._in_reach(points, self._uncrowded_grid, "left")
-        parts = [near.where("weight IS NOT NULL").selectExpr(*self._pair_columns, "weight AS counted")]
-        if k:
-            lacking = near.groupBy(*points.columns).agg(F.expr("coalesce(sum(weight), 0) AS found")).where(f"found < {k}")
-            far = self._walk_to_nearest(lacking, k).where(f"found = 0 OR dist_km > {self._reach_km}D")
-            parts.append(far.select(*self._pair_columns))
-        if radii_km and self._crowded_cells is not None:
-            in_crowd = points.join(self._crowded_cells, self._grid_cell_of_point == F.col("grid_cell"), "left_semi")
-            groups = self._walk_along_circles(in_crowd, radii_km)
+        if max(radii_km, default=0) > self._grid.reach_km:
+            raise ValueError(f"The index reaches only {self._grid.reach_km} km")
+        points, covered_km, parts = _prepare(points), f"{max(radii_km, default=-1)}D", []
+        if radii_km and self._grid.has_crowds:
+            groups = self._tree.groups_within(self._grid.points_in_crowds(points), radii_km)
             parts += [group.selectExpr(*POINT, "dist_km", "weight AS counted") for group in groups]
-        return stack(parts)
+        if k:
+            points = materialize(self._grid.with_sure_radius(points, k))
+            covered_km = f"IF(has_sites, greatest(sure_km, {covered_km}), -1D)"
+            far = self._tree.nearest(points.where("sure_km IS NULL"), k)
+            parts.append(far.where(f"dist_km > {covered_km}").select(*self._pair_columns))
+        near = self._grid.pairs_up_to(points, covered_km).selectExpr(*self._pair_columns, "weight AS counted")
+        return stack([near, *parts])
+
+
+class _Grid:
+    """Each site, entered in all cells from which it is in reach, except the crowded ones."""
+
+    def __init__(self, sites: DataFrame, reach_km: float):
+        self.reach_km = reach_km
+        entries = _grid_entries(sites, reach_km)
+        self._crowded = entries.groupBy("grid_cell").count().where(F.col("count") > CROWD)
+        self.has_crowds = not self._crowded.isEmpty()
+        if self.has_crowds:
+            self._crowded = materialize(self._crowded)
+            entries = entries.join(self._crowded, "grid_cell", "left_anti")
+        # A hash join is much quicker when the entries of a cell lie together in memory.
+        self._entries = materialize(entries.sortWithinPartitions("grid_cell"))
+
+    def points_in_crowds(self, points: DataFrame) -> DataFrame:
+        return points.join(self._crowded, _is_in_grid_cell(self.reach_km), "left_semi")
+
+    def pairs_up_to(self, points: DataFrame, km_sql: str) -> DataFrame:
+        return _measured(points.join(self._entries, _is_in_grid_cell(self.reach_km)), km_sql)
+
+    def with_sure_radius(self, points: DataFrame, k: int) -> DataFrame:
+        """Add ``sure_km``, a share of the reach that holds a weight of ``k``, and whether the reach ``has_sites``."""
+        radii = [share * self.reach_km for share in (0.25, 0.5, 0.75, 1.0)]
+        enough = [f"WHEN sum(IF(chord_km < {_chord_of(km) - SLACK_KM}D, weight, 0)) >= {k} THEN {km}D" for km in radii]
+        return (
+            points.join(self._entries, _is_in_grid_cell(self.reach_km) & _may_be_within(f"{self.reach_km}D"), "left")
+            .withColumn("chord_km", F.expr(_chord_km_sql("site")))
+            .groupBy(*points.columns)
+            .agg(F.expr(f"CASE {' '.join(enough)} END AS sure_km"), F.expr("count(weight) > 0 AS has_sites"))
+        )
+
 
-    # The grid. Its cells are twice as wide as the reach, so the ball around a site touches eight of them.
+def _grid_side(reach_km: float) -> float:
+    """Grid cells are twice as wide as the reach, so the ball around a site touches eight of them."""
+    return 2 * (reach_km + SLACK_KM) / EARTH_RADIUS_KM
 
-    @property
-    def _reach(self) -> float:
-        return (self._reach_km + SLACK_KM) / EARTH_RADIUS_KM
 
-    @property
-    def _grid_cell_of_point(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(f'floor({axis} / {2 * self._reach}D)' for axis in _XYZ)})")
+def _grid_entries(sites: DataFrame, reach_km: float) -> DataFrame:
+    x, y, z = (f"floor({axis} / {_grid_side(reach_km)}D - 0.5D)" for axis in _SITE_AXES)
+    cells = [f"xxhash64({x} + {i}, {y} + {j}, {z} + {k})" for i in (0, 1) for j in (0, 1) for k in (0, 1)]
+    return sites.selectExpr("*", f"explode(array({', '.join(cells)})) AS grid_cell")
 
-    def _build_grid(self) -> DataFrame:
-        x, y, z = (f"floor({axis} / {2 * self._reach}D - 0.5D)" for axis in _SITE_XYZ)
-        cells = [f"xxhash64({x} + {i}, {y} + {j}, {z} + {k})" for i in (0, 1) for j in (0, 1) for k in (0, 1)]
-        return self._sites.selectExpr("*", f"explode(array({', '.join(cells)})) AS grid_cell")
 
-    def _in_reach(self, points: DataFrame, grid: DataFrame, how: str = "inner") -> DataFrame:
-        # The straight line is cheap to measure and never longer than the arc, so it screens the pairs.
-        screened = F.expr(_squared_chord_sql(_SITE_XYZ)) <= self._reach**2
-        in_reach = F.when(screened, self._site_distance) <= self._reach_km
-        pairs = points.join(grid, (self._grid_cell_of_point == F.col("grid_cell")) & in_reach, how)
-        return pairs.withColumn("dist_km", self._site_distance)
+def _is_in_grid_cell(reach_km: float) -> Column:
+    return F.expr(f"xxhash64({', '.join(f'floor({axis} / {_grid_side(reach_km)}D)' for axis in _AXES)}) = grid_cell")
 
-    @cached_property
-    def _site_distance(self) -> Column:
-        return haversine_km(*POINT, "site_longitude", "site_latitude")
 
-    # The tree.
+class _Tree:
+    """Nested cells, each with its weight and a circle on the sphere that holds all its sites."""
+
+    def __init__(self, sites: DataFrame):
+        self._sites = sites
+        self._levels = self._choose_levels()
+        self._cells = materialize(self._describe_cells()) if self._levels else None
+
+    def nearest(self, points: DataFrame, k: int) -> DataFrame:
+        """At each level, find a distance within which ``k`` sites are certain, and drop the cells beyond it."""
+        outwards = Window.partitionBy("lot", *POINT).orderBy("to_km")
+        kth_cell_km = F.nth_value("to_km", k).over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        frontier = _at_octants(points).withColumn("bound_km", F.lit(math.inf))
+        for _ in self._levels:
+            frontier = (
+                self._open(frontier, "bound_km")
+                .withColumn("bound_km", F.least("bound_km", kth_cell_km))
+                .where("from_km <= bound_km")
+                .selectExpr(*points.columns, "bound_km", "cell AS parent")
+            )
+        return self._open_to_sites(frontier, "bound_km")
+
+    def groups_within(self, points: DataFrame, radii_km: Sequence[float]) -> list[DataFrame]:
+        """Open only the cells that one of the circles runs through. Any other cell counts as one heavy site."""
+        crossed = F.expr(" OR ".join(f"{km}D BETWEEN from_km AND to_km" for km in radii_km))
+        frontier, widest, groups = _at_octants(points), f"{max(radii_km)}D", []
+        for _ in self._levels:
+            cells = materialize(self._open(frontier, widest))
+            groups.append(cells.where(~crossed))
+            frontier = cells.where(crossed).selectExpr(*points.columns, "cell AS parent")
+        return [*groups, self._open_to_sites(frontier, widest)]
+
+    def _open(self, frontier: DataFrame, km_sql: str) -> DataFrame:
+        """Pair points with the near enough cells under ``parent``. A cell's sites lie from ``from_km`` to ``to_km``."""
+        return (
+            frontier.join(self._cells, "parent")
+            .where(f"{_chord_km_sql('cell')} - radius_km <= {km_sql}")
+            .selectExpr("*", f"asin(least({_chord_km_sql('cell')} / {_DIAMETER_KM}, 1D)) * {_DIAMETER_KM} AS dist_km")
+            .selectExpr("*", "dist_km - radius_km AS from_km", "dist_km + radius_km AS to_km")
+        )
+
+    def _open_to_sites(self, frontier: DataFrame, km_sql: str) -> DataFrame:
+        sites = self._sites.withColumn("parent", _tree_cell(str(self._levels.stop - 1)))
+        return _measured(frontier.join(sites, "parent"), km_sql)
 
     def _choose_levels(self) -> range:
         """The levels that a walk visits between the octants and the sites. A few sites need none."""
@@ -117,95 +177,69 @@ class SiteIndex:
             return cells.groupBy("level").agg(F.count("*").alias("n_cells"), F.max("count").alias("fullest")).collect()
 
         levels = census(0, STREET_LEVEL)
-        if all(row.fullest > FAN_OUT for row in levels):
+        if all(row.fullest > LEAF_SITES for row in levels):
             levels += census(STREET_LEVEL + 1, FINEST_LEVEL)
-        bottom = min((row.level for row in levels if row.fullest <= FAN_OUT or row.level == FINEST_LEVEL), default=0)
-        top = max((row.level for row in levels if row.n_cells <= FAN_OUT), default=0)
+        bottom = min((row.level for row in levels if row.fullest <= LEAF_SITES or row.level == FINEST_LEVEL), default=0)
+        top = max((row.level for row in levels if row.n_cells <= TOP_CELLS), default=0)
         return range(max(min(top, bottom), 1), bottom + 1)
 
-    @property
-    def _bottom_level(self) -> int:
-        return self._levels.stop - 1
-
-    def _sites_by_level(self, first: int, last: int) -> DataFrame:
-        return self._sites.selectExpr("*", f"explode(sequence({first}, {last})) AS level")
-
-    def _build_cells(self) -> DataFrame:
-        """Each cell under its parent, with its weight and a circle on the sphere that holds all its sites."""
+    def _describe_cells(self) -> DataFrame:
         parent = _tree_cell(f"IF(level = {self._levels[0]}, 0, level - 1)")
-        middle = [f"(min({axis}) + max({axis})) / 2" for axis in _SITE_XYZ]
+        middle = [f"(min({axis}) + max({axis})) / 2" for axis in _SITE_AXES]
         length = f"sqrt({' + '.join(f'pow({value}, 2)' for value in middle)})"
-        half_diagonal = f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in _SITE_XYZ)}) / 2"
-        return materialize(
+        half_diagonal = f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in _SITE_AXES)}) / 2"
+        return (
             self._sites_by_level(self._levels[0], self._levels[-1])
             .groupBy(parent.alias("parent"), _tree_cell("level").alias("cell"))
             .agg(
                 F.sum("weight").alias("weight"),
                 F.expr(f"asin({half_diagonal}) * {EARTH_RADIUS_KM} + {SLACK_KM} AS radius_km"),
-                *[F.expr(f"{value} / {length} AS cell_{axis}") for axis, value in zip(_XYZ, middle)],
+                *[F.expr(f"{value} / {length} AS cell_{axis}") for axis, value in zip(_AXES, middle)],
             )
         )
 
-    def _open(self, frontier: DataFrame) -> DataFrame:
-        """Pair points with the cells under ``parent``. All of a cell's sites lie from ``from_km`` to ``to_km``."""
-        half_chord = f"sqrt({_squared_chord_sql(('cell_x', 'cell_y', 'cell_z'))}) / 2"
-        return (
-            frontier.join(self._cells, "parent")
-            .selectExpr("*", f"asin(least({half_chord}, 1D)) * {2 * EARTH_RADIUS_KM} AS dist_km")
-            .selectExpr("*", "dist_km - radius_km AS from_km", "dist_km + radius_km AS to_km")
-        )
+    def _sites_by_level(self, first: int, last: int) -> DataFrame:
+        return self._sites.selectExpr("*", f"explode(sequence({first}, {last})) AS level")
 
-    def _open_to_sites(self, frontier: DataFrame) -> DataFrame:
-        sites = self._sites.withColumn("parent", _tree_cell(str(self._bottom_level)))
-        return frontier.join(sites, "parent").withColumn("dist_km", self._site_distance)
 
-    def _walk_to_nearest(self, points: DataFrame, k: int) -> DataFrame:
-        """At each level, find a distance within which a weight of ``k`` is certain, and drop cells beyond it."""
-        outwards = Window.partitionBy("lot", *POINT).orderBy("to_km")
-        whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        certain_km = F.when(F.sum("weight").over(outwards) >= k, F.col("to_km")).otherwise(F.col("bound_km"))
-        bound_km = F.min("certain_km").over(whole)
+def _tree_cell(level_sql: str) -> Column:
+    """A site's cell. Sides are powers of two, so cells nest exactly in floating point."""
+    places = ", ".join(f"floor({axis} * pow(4, {level_sql}) / 2)" for axis in _SITE_AXES)
+    return F.expr(f"xxhash64({level_sql}, {places})")
 
-        frontier = _at_octants(points).withColumn("bound_km", F.lit(float("inf")))
-        for _ in self._levels:
-            frontier = (
-                self._open(frontier)
-                .where("from_km <= bound_km")
-                .withColumn("certain_km", certain_km)
-                .withColumn("bound_km", bound_km)
-                .where("from_km <= bound_km")
-                .selectExpr(*points.columns, "bound_km", "cell AS parent")
-            )
-        return self._open_to_sites(frontier).where("dist_km <= bound_km")
 
-    def _walk_along_circles(self, points: DataFrame, radii_km: Sequence[float]) -> list[DataFrame]:
-        """Open only the cells that a circle runs through. Any other cell counts as one heavy site."""
-        crossed = reduce(operator.or_, [F.lit(km).between(F.col("from_km"), F.col("to_km")) for km in radii_km])
-        frontier, parts = _at_octants(points), []
-        for _ in self._levels:
-            cells = materialize(self._open(frontier).where(F.col("from_km") <= max(radii_km)))
-            parts.append(cells.where(~crossed))
-            frontier = cells.where(crossed).selectExpr(*points.columns, "cell AS parent")
-        return [*parts, self._open_to_sites(frontier)]
+def _at_octants(points: DataFrame) -> DataFrame:
+    octants = [f"xxhash64(0, {i}L, {j}L, {k}L)" for i in (-1, 0) for j in (-1, 0) for k in (-1, 0)]
+    return points.selectExpr("*", f"explode(array({', '.join(octants)})) AS parent")
 
 
 def _prepare(points: DataFrame) -> DataFrame:
     """Few bytes of points turn into many pairs, so they are spread out. Their pairs then stay together by ``lot``."""
-    vector = [value.alias(axis) for axis, value in zip(_XYZ, unit_vector(*POINT))]
-    located = points.select(F.xxhash64(*POINT).alias("lot"), *POINT, *vector)
+    located = points.select(F.xxhash64(*POINT).alias("lot"), *POINT).withColumns(dict(zip(_AXES, unit_vector(*POINT))))
     return located.repartition(shuffle_partitions(points.sparkSession), "lot")
 
 
-def _squared_chord_sql(other: tuple[str, str, str]) -> str:
-    return " + ".join(f"({axis} - {end}) * ({axis} - {end})" for axis, end in zip(_XYZ, other))
+def _with_site_vector(sites: DataFrame) -> DataFrame:
+    return sites.withColumns(dict(zip(_SITE_AXES, unit_vector(*SITE))))
 
 
-def _tree_cell(level: str) -> Column:
-    """A site's cell. Sides are powers of two, so cells nest exactly in floating point."""
-    return F.expr(f"xxhash64({level}, {', '.join(f'floor({axis} * pow(4, {level}) / 2)' for axis in _SITE_XYZ)})")
+def _measured(pairs: DataFrame, km_sql: str) -> DataFrame:
+    """The pairs of a point and a site that are no further apart than the given distance, with ``dist_km``."""
+    return pairs.withColumn("dist_km", F.when(_may_be_within(km_sql), haversine_km(*POINT, *SITE))).where(
+        f"dist_km <= {km_sql}"
+    )
 
 
-def _at_octants(points: DataFrame) -> DataFrame:
-    """Start a walk."""
-    octants = [f"xxhash64(0, {i}L, {j}L, {k}L)" for i in (-1, 0) for j in (-1, 0) for k in (-1, 0)]
-    return points.selectExpr("*", f"explode(array({', '.join(octants)})) AS parent")
+def _may_be_within(km_sql: str) -> Column:
+    """The straight line is cheap to measure and never longer than the arc, so it screens the pairs."""
+    return F.expr(f"{_chord_km_sql('site')} <= {km_sql} + {SLACK_KM}D")
+
+
+def _chord_km_sql(other: str) -> str:
+    """The straight line from a point to a ``site`` or a ``cell``."""
+    squares = " + ".join(f"({axis} - {other}_{axis}) * ({axis} - {other}_{axis})" for axis in _AXES)
+    return f"sqrt({squares}) * {EARTH_RADIUS_KM}D"
+
+
+def _chord_of(arc_km: float) -> float:
+    return _DIAMETER_KM * math.sin(min(arc_km / _DIAMETER_KM, math.pi / 2))

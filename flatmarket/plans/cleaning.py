@@ -14,10 +14,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmarket import limits, schemas
+from flatmarket import schemas
 from flatmarket.functions.dates import parse_date
 from flatmarket.functions.geo import insee_to_postal
 from flatmarket.functions.numeric import nan_to_null, zero_to_one
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, column_quantiles, exact_quantiles
 from flatmarket.operators.reshape import stack
 from flatmarket.sources.scratch import materialize
@@ -57,15 +58,15 @@ def select_candidates(register: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return register.where(apartment & sale & surface).select(*keep, *schemas.SALE).withColumns(values)
 
 
-def postal_medians(candidates: DataFrame) -> DataFrame:
+def postal_medians(candidates: DataFrame) -> Lookup:
     """The ``postal_median`` price of every postal code that has one."""
-    prices = candidates.select("code_postal", PRICE).dropna()
-    return materialize(exact_quantiles(prices, ["code_postal"], {"postal_median": Quantile(PRICE, 0.5)}))
+    code, prices = ["code_postal"], candidates.select("code_postal", PRICE).dropna()
+    return Lookup.of(exact_quantiles(prices, code, {"postal_median": Quantile(PRICE, 0.5)}), code)
 
 
-def fill_prices(candidates: DataFrame, medians: DataFrame) -> DataFrame:
+def fill_prices(candidates: DataFrame, medians: Lookup) -> DataFrame:
     """Step 2, showing each row's ``postal_median`` and whether it ``was_filled``."""
-    return candidates.join(medians, "code_postal", "left").withColumns(
+    return medians.join(candidates, "left").withColumns(
         {
             PRICE: F.coalesce(PRICE, "postal_median"),
             "was_filled": F.isnull(PRICE) & F.isnotnull("postal_median"),
@@ -73,10 +74,10 @@ def fill_prices(candidates: DataFrame, medians: DataFrame) -> DataFrame:
     )
 
 
-def complete_sales(candidates: DataFrame, medians: DataFrame) -> DataFrame:
+def complete_sales(candidates: DataFrame, medians: Lookup) -> DataFrame:
     """Steps 2 and 3, for a table or a stream. The sales that have a price are never shuffled."""
-    if medians.count() <= limits.BROADCAST_CODES.of(medians.sparkSession):
-        filled = fill_prices(candidates, F.broadcast(medians))
+    if medians.fits_broadcast:
+        filled = fill_prices(candidates, medians)
     else:
         priced = candidates.where(F.isnotnull(PRICE)).withColumn("was_filled", F.lit(False))
         filled = stack([priced, fill_prices(candidates.where(F.isnull(PRICE)), medians)])
@@ -125,7 +126,7 @@ class Fence:
 class CleaningRules:
     """The medians and the fence of a register, for cleaning records that are published later."""
 
-    medians: DataFrame
+    medians: Lookup
     fence: Fence
 
     def apply(self, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -146,7 +147,7 @@ class Cleaning:
         self.candidates = select_candidates(register)
 
     @cached_property
-    def medians(self) -> DataFrame:
+    def medians(self) -> Lookup:
         return postal_medians(self.candidates)
 
     @cached_property
@@ -195,7 +196,7 @@ class Cleaning:
             F.count("*").alias("n_complete"), F.count_if(self.fence.holds()).alias("n_clean")
         )
         return (
-            early.join(self.medians, "code_postal", "left")
+            early.join(self.medians.table, "code_postal", "left")
             .withColumn("n_price_filled", F.expr("nvl2(postal_median, n_price_filled, 0)"))
             .drop("postal_median")
             .join(late, "code_postal", "left")

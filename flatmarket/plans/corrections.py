@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmarket import schemas
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.cells import MONTH_KEY, MONTHLY_MEASURES, MONTHLY_SCHEMA, TARGET, monthly_means
 from flatmarket.plans.cleaning import Cleaning
@@ -16,8 +17,8 @@ VERSION = [DEED, "published_at"]
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """The rows that belong to the last published version of their deed. A deed may have any number of them."""
-    latest = materialize(records.groupBy(DEED).agg(F.max("published_at").alias("published_at")))
-    return records.join(latest, VERSION, "left_semi")
+    latest = records.groupBy(DEED).agg(F.max("published_at").alias("published_at"))
+    return Lookup.of(latest, VERSION).join(records, "left_semi")
 
 
 class StoredRegister:
@@ -37,9 +38,9 @@ class StoredRegister:
         The records already stored for these deeds compete with the new ones. So a late older version changes
         nothing, and a version that comes in several deliveries ends up whole.
         """
-        deeds = materialize(feed.select(DEED).distinct())
-        stored = self._table.read().where("record_id IS NOT NULL").join(deeds, DEED, "left_semi")
-        self._table.upsert(latest_versions(stack([feed.select(*schemas.FEED), stored])).distinct())
+        published = self._table.read().where("record_id IS NOT NULL")
+        stored = Lookup.of(feed.select(DEED).distinct(), [DEED]).join(published, "left_semi")
+        self._table.upsert(latest_versions(materialize(stack([feed.select(*schemas.FEED), stored]).distinct())))
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``source``: the ``register`` or the ``feed``."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatmarket.functions.errors import ACTUAL, PREDICTED, fit_measures
 from flatmarket.functions.numeric import repeatable_mean, round_half_even
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.ranking import top_per_group
 from flatmarket.operators.reshape import stack
@@ -137,7 +138,8 @@ def histogram(scored: DataFrame, n_bins: int = 50) -> DataFrame:
     # Division can round an error across an edge, so the guess is checked against the edges as reported.
     bin_no = "guess + 1 - int(error < lowest + guess * width) + int(error >= lowest + (guess + 1) * width)"
     counts = (
-        errors.join(axes, MODEL)
+        Lookup(axes, MODEL)
+        .join(errors)
         .withColumn("guess", F.expr("coalesce(int(try_divide(error - lowest, width)), 0)"))
         .groupBy(*MODEL, F.expr(f"least({bin_no}, n_bins) AS bin_no"))
         .agg(F.count("*").alias("n_cells"))

@@ -1,14 +1,16 @@
 """How well a position is served by the metro.
 
-Many sales share a building and many station rows share a platform. So every search runs between
-distinct positions, and its result is joined back to the rows.
+A *stop* is a station row that has a position, so an interchange has one stop per line. Many sales share a
+building and many stops share a platform. Searches therefore run between distinct positions, and their
+results are joined back to the rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import flag, is_finite
-from flatmarket.operators.spatial import POINT, SiteIndex
+from flatmarket.operators.joins import Lookup
+from flatmarket.operators.spatial import POINT, SITE, SiteIndex, pairs_within
 from flatmarket.sources.scratch import materialize
 
 # Walking distances, in kilometres.
@@ -25,7 +27,6 @@ NEAREST_SCHEMA = {
 }
 ACCESS_SCHEMA = {**NEAREST_SCHEMA, **dict.fromkeys(COUNT_RADII_KM, "bigint")}
 
-_SITE = ["site_longitude", "site_latitude"]
 _LABELS = ["libelle_station", "libelle_line"]
 
 
@@ -37,20 +38,26 @@ def distinct_positions(rows: DataFrame) -> DataFrame:
     return rows.where(has_position()).select(*POINT).distinct()
 
 
-class MetroNetwork:
-    """The station rows that have a position. Each row is a *stop*: an interchange has one per line.
+def _stops(stations: DataFrame) -> DataFrame:
+    return stations.where(has_position()).withColumnsRenamed(dict(zip(POINT, SITE))).select(*SITE, *_LABELS)
+
+
+def stops_within(positions: DataFrame, stations: DataFrame, km: float) -> DataFrame:
+    """Every pair of a distinct position and a stop at most ``km`` from it."""
+    return pairs_within(positions, _stops(stations), km).drop(*SITE)
 
-    Stops at the same distance are ordered by station label, then by line label.
-    """
+
+class MetroNetwork:
+    """The stops, indexed. Those at the same distance are ordered by station label, then by line label."""
 
     def __init__(self, stations: DataFrame, reach_km: float = SEARCH_REACH_KM):
-        self._stops = stations.where(has_position()).withColumnsRenamed(dict(zip(POINT, _SITE)))
-        sites = self._stops.groupBy(*_SITE).agg(
+        self._stops = _stops(stations)
+        sites = self._stops.groupBy(*SITE).agg(
             F.count("*").alias("weight"), F.min(F.struct(*_LABELS)).alias("first_stop")
         )
         self._index = SiteIndex(sites, reach_km)
 
-    def access(self, rows: DataFrame, nearest: bool = True, counts: bool = True) -> DataFrame:
+    def access(self, rows: DataFrame, nearest: bool = True, counts: bool = True) -> Lookup:
         """A table of the distinct positions in ``rows``, for ``with_access``.
 
         It has the ``NEAREST_SCHEMA`` of the nearest stop, however far that is, and the number of stops
@@ -63,7 +70,7 @@ class MetroNetwork:
             values = *[best[name] for name in ("dist_km", *_LABELS)], flag(best["dist_km"] < VERY_CLOSE_KM)
             measures = [value.alias(name) for name, value in zip(NEAREST_SCHEMA, values)] + measures
         pairs = self._index.neighbours(distinct_positions(rows), int(nearest), list(radii.values()))
-        return materialize(pairs.groupBy(*POINT).agg(*measures))
+        return Lookup.of(pairs.groupBy(*POINT).agg(*measures), POINT)
 
     def locate(self, rows: DataFrame, nearest: bool = True, counts: bool = True) -> DataFrame:
         """The ``rows`` with the ``access`` of their positions."""
@@ -71,27 +78,22 @@ class MetroNetwork:
 
     def k_nearest(self, positions: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest stops of each distinct position, by ``neighbor_rank``."""
-        first_at_site = F.row_number().over(Window.partitionBy(*_SITE).orderBy(*_LABELS))
-        stops = materialize(self._stops.select(*_SITE, *_LABELS, first_at_site.alias("place")).where(f"place <= {k}"))
+        first_at_site = F.row_number().over(Window.partitionBy(*SITE).orderBy(*_LABELS))
+        stops = materialize(self._stops.withColumn("place", first_at_site).where(f"place <= {k}"))
         rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("dist_km", *_LABELS))
         return (
             self._index.neighbours(positions, k)
-            .join(stops, _SITE)
+            .join(stops, SITE)
             .select(*POINT, rank.alias("neighbor_rank"), *_LABELS, "dist_km")
             .where(F.col("neighbor_rank") <= k)
         )
 
-    def in_reach(self, positions: DataFrame) -> DataFrame:
-        """Every pair of a distinct position and a stop within the network's ``reach_km``."""
-        stops = self._stops.select(*_SITE, *_LABELS)
-        return self._index.within(positions).join(stops, _SITE).select(*POINT, *_LABELS, "dist_km")
-
 
-def with_access(rows: DataFrame, access: DataFrame) -> DataFrame:
+def with_access(rows: DataFrame, access: Lookup) -> DataFrame:
     """Join a table from ``MetroNetwork.access``. Its columns are all null for a row without a position."""
-    added = [name for name in access.columns if name not in POINT]
+    added = [name for name in access.table.columns if name not in POINT]
     located = has_position()
     zero_without_stops = {
         name: F.when(located, F.zeroifnull(name)) for name in ("very_close_to_metro", *COUNT_RADII_KM) if name in added
     }
-    return rows.join(access, POINT, "left").select(*rows.columns, *added).withColumns(zero_without_stops)
+    return access.join(rows, "left").select(*rows.columns, *added).withColumns(zero_without_stops)

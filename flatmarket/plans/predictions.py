@@ -10,6 +10,7 @@ from flatmarket.functions.dates import label_parts, month_label, month_parts
 from flatmarket.functions.errors import ACTUAL, PREDICTED, SCORE_COLUMNS, error_columns
 from flatmarket.ml.model import Feature, Model, input_array
 from flatmarket.ml.scoring import leaves_reached, predict
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
@@ -83,9 +84,9 @@ def score_with_median_leaves(cells: DataFrame, model: Model | None) -> DataFrame
     medians = exact_quantiles(
         reached.where(in_train()).select("node_id", TARGET), ["node_id"], {"median": Quantile(TARGET, 0.5)}
     )
-    leaves = materialize(model.nodes.select("node_id", "leaf_value").join(medians, "node_id", "left"))
+    leaves = Lookup.of(model.nodes.select("node_id", "leaf_value").join(medians, "node_id", "left"), ["node_id"])
     refitted = (
-        reached.join(leaves, "node_id")
+        leaves.join(reached)
         .groupBy(*CELL_KEY)
         .agg(
             F.expr("avg(coalesce(median, nanvl(leaf_value, NULL)))").alias(PREDICTED),

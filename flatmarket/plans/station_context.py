@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import flag, repeatable_mean, repeatable_sum, round_half_even, zero_to_one
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.splits import in_test, in_train
 from flatmarket.sources.scratch import materialize
@@ -79,9 +80,8 @@ class StationContext:
 
     def attach(self, sales: DataFrame) -> DataFrame:
         """Add the ``STATISTICS``, with gaps filled by the train means, and the ``RELATIVE_FEATURES``."""
-        filled = sales.join(self.statistics, STATION, "left").withColumns(
-            {name: F.coalesce(name, mean) for name, mean in self.train_means.items()}
-        )
+        joined = Lookup(self.statistics, [STATION]).join(sales, "left")
+        filled = joined.withColumns({name: F.coalesce(name, mean) for name, mean in self.train_means.items()})
         relative = (
             (F.col(SURFACE) - F.col("station_avg_surface")) / F.col("station_surface_std"),
             (F.col(ROOMS) - F.col("station_avg_rooms")) / F.col("station_rooms_std"),
@@ -101,5 +101,5 @@ class StationContext:
             )
             for name, mean in self.train_means.items()
         ]
-        joined = split_sales.join(self.statistics, STATION, "left")
+        joined = Lookup(self.statistics, [STATION]).join(split_sales, "left")
         return joined.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

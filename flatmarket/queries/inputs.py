@@ -26,12 +26,12 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()):
-        self._spark, self._data_dir, self._bundles = spark, data_dir, bundles
+        self._spark, self.data_dir, self._bundles = spark, data_dir, bundles
 
     def files_of(self, kind: str) -> str:
         """Where the ``mutation`` or ``station`` files are: a folder of CSV files, or else the table of their lines."""
-        folder = f"{self._data_dir}/{kind}_files"
-        return folder if files.exists(self._spark, folder) else table_path(self._data_dir, f"{kind}_file_lines")
+        folder = f"{self.data_dir}/{kind}_files"
+        return folder if files.exists(self._spark, folder) else table_path(self.data_dir, f"{kind}_file_lines")
 
     def sale_lines(self) -> DataFrame:
         return open_lines(self._spark, self.files_of("mutation"))
@@ -40,10 +40,10 @@ class Inputs:
         return open_lines(self._spark, self.files_of("station"))
 
     def table(self, name: str) -> DataFrame:
-        return read_declared(self._spark, self._data_dir, name)
+        return read_declared(self._spark, self.data_dir, name)
 
     def register(self) -> DataFrame:
-        return read_table(self._spark, self._data_dir, "mutations")
+        return read_table(self._spark, self.data_dir, "mutations")
 
     @cached_property
     def cleaning(self) -> Cleaning:
@@ -83,7 +83,7 @@ class Inputs:
     def store(self) -> ModelStore:
         if self._bundles:
             return ModelStore.in_bundles(self._spark, *self._bundles)
-        return ModelStore.in_folders(self._spark, self._data_dir)
+        return ModelStore.in_folders(self._spark, self.data_dir)
 
     def monthly_model(self) -> Model | None:
         return self.store.get(MONTHLY_MODEL)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import repeatable_sum
 from flatmarket.ml.clusters import fit_centers, weighted_positions
-from flatmarket.plans.metro import MetroNetwork, distinct_positions
+from flatmarket.plans.metro import distinct_positions, stops_within
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import side_by_side
 from flatmarket.sources.scratch import output_folder
@@ -37,7 +37,7 @@ def k_nearest_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 def stations_in_radius(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
     """Every position in the register paired with each metro stop in walking distance."""
     inputs = Inputs(spark, data_dir)
-    return MetroNetwork(inputs.stations(), radius_km).in_reach(distinct_positions(inputs.register()))
+    return stops_within(distinct_positions(inputs.register()), inputs.stations(), radius_km)
 
 
 def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from flatmarket.functions.size import surface_class
 from flatmarket.ml.categories import CategoryEncoding
 from flatmarket.ml.model import input_array
 from flatmarket.ml.preparation import STRATEGIES, fill_missing, learn_fill_values, learn_standardization, with_indicators
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans.cells import CELL_KEY, TARGET
@@ -79,6 +80,5 @@ def saved_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, models = inputs.cells_and_models()
     lists = {key: model.features for key, model in models.items()} or {"": []}
     values = stack(prepared_inputs(cells, features).withColumn("model_key", F.lit(key)) for key, features in lists.items())
-    return values.join(inputs.store.features, ["model_key", "feature_name"]).select(
-        "model_key", *CELL_KEY, "feature_name", "feature_no", "input_value"
-    )
+    numbered = Lookup(inputs.store.features, ["model_key", "feature_name"]).join(values)
+    return numbered.select("model_key", *CELL_KEY, "feature_name", "feature_no", "input_value")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import is_finite
+from flatmarket.operators.joins import Lookup
 from flatmarket.schemas import FILE_LINE, Schema, ddl
 from flatmarket.sources import files
 from flatmarket.sources.scratch import materialize
@@ -52,10 +53,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     blocks = lines.groupBy(*block).agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    shifts = materialize(blocks.select(*block, (last_line_no - F.col("last_place")).alias("shift")))
+    shifts = Lookup.of(blocks.select(*block, (last_line_no - F.col("last_place")).alias("shift")), block)
     # Spark gives the name as it stands in a URI, where a plus sign is no space.
     name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
-    return lines.join(shifts, block).selectExpr(name, "place + shift AS line_no", "line_text")
+    return shifts.join(lines).selectExpr(name, "place + shift AS line_no", "line_text")
 
 
 @dataclass(frozen=True)
@@ -89,15 +90,15 @@ def parse_lines(lines: DataFrame, schema: Schema, headers: Mapping[str, str] | N
         F.lit([(headers or {}).get(column, column) for column in schema]),
         lambda name: F.array_position("names", name).cast("int") - 1,
     )
-    layouts = materialize(
+    layouts = (
         lines.where("line_no = 1")
         .select("file_name", names.alias("names"))
         .select("file_name", F.size("names").alias("n_fields"), places.alias("places"))
     )
 
     texts = (
-        lines.where("line_no != 1 AND line_text != ''")
-        .join(layouts, "file_name", "left")
+        Lookup.of(layouts, ["file_name"])
+        .join(lines.where("line_no != 1 AND line_text != ''"), "left")
         .withColumn("fields", _split(F.col("line_text")))
         .withColumns({name: F.expr(f"get(fields, places[{no}])") for no, name in enumerate(schema)})
     )

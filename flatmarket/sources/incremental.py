@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import empty_table, stack
 from flatmarket.schemas import Schema, ddl
 from flatmarket.sources import files
-from flatmarket.sources.scratch import materialize
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -58,9 +58,9 @@ class KeyedTable:
 
         change_schema = ddl({**self._schema, "_version": "bigint", "_deleted": "boolean"})
         changed = self._spark.read.schema(change_schema).parquet(*changes)
-        newest = materialize(changed.groupBy(*self._keys).agg(F.max("_version").alias("_version")))
-        current = changed.where("NOT _deleted").join(newest, [*self._keys, "_version"], "left_semi")
-        return stack([base.join(newest, self._keys, "left_anti"), current]).select(*self._schema)
+        newest = Lookup.of(changed.groupBy(*self._keys).agg(F.max("_version").alias("_newest")), self._keys)
+        current = newest.join(changed.where("NOT _deleted")).where("_version = _newest")
+        return stack([newest.join(base, "left_anti"), current]).select(*self._schema)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """In one step, replace all rows of the keys in ``rows``, and remove those of the other keys in ``clear``.
@@ -78,8 +78,8 @@ class KeyedTable:
         if latest is None:
             self._write(rows, version, _FULL)
         elif len(self._live_folders()[1]) + 1 >= self._full_every:
-            replaced = materialize(stack([rows.select(*self._keys), *cleared]).distinct())
-            self._write(stack([rows, self.read().join(replaced, self._keys, "left_anti")]), version, _FULL)
+            replaced = Lookup.of(stack([rows.select(*self._keys), *cleared]).distinct(), self._keys)
+            self._write(stack([rows, replaced.join(self.read(), "left_anti")]), version, _FULL)
         else:
             marks = [keys.withColumn("_deleted", F.lit(True)) for keys in cleared]
             changes = stack([rows.withColumn("_deleted", F.lit(False)), *marks])

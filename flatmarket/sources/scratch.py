@@ -33,10 +33,8 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts as long as the application.
 
-    The table survives lost executors, lets later passes read single columns and has a known size.
-    That size is what makes joins safe without hints: Spark broadcasts the table if it is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise plans a plain shuffle join, the only
-    shape in which adaptive execution splits a hot key.
+    The table cuts the lineage, survives lost executors, lets later passes read single columns, and has a real
+    size by which joins are planned.
 
     The result belongs to the session ``reader``, by default that of ``rows``.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import nan_to_null
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.cells import MONTH_KEY, MONTHLY_MEASURES, MONTHLY_SCHEMA, with_month_label
 from flatmarket.plans.cleaning import APARTMENT, CleaningRules
@@ -28,9 +29,9 @@ def keep_latest_deeds(feed: DataFrame, folder: str) -> StreamJob:
     deeds = KeyedTable(spark, f"{folder}/latest_deeds", [DEED], _DEED_SCHEMA)
 
     def update(records: DataFrame, batch_no: int) -> None:
-        parts = materialize(_version_totals(records))
-        arrivals.append(parts, batch_no)
-        deeds.upsert(_latest_totals(arrivals.read().join(parts, DEED, "left_semi")), version=batch_no)
+        arrivals.append(_version_totals(records), batch_no)
+        touched = Lookup.of(records.select(DEED).distinct(), [DEED])
+        deeds.upsert(_latest_totals(touched.join(arrivals.read(), "left_semi")), version=batch_no)
 
     records = feed.select("record_id", *VERSION, "type_local", "surface_reelle_bati", "valeur_fonciere")
     return StreamJob.per_batch(first_deliveries(records), update, folder, deeds.read)
@@ -70,15 +71,15 @@ def keep_monthly_means(feed: DataFrame, rules: CleaningRules, folder: str) -> St
     means = KeyedTable(spark, f"{folder}/monthly_means", MONTH_KEY, MONTHLY_SCHEMA)
 
     def update(records: DataFrame, batch_no: int) -> None:
-        arrived = materialize(_cell_shares(records, rules))
-        rivals = materialize(stack([arrived, shares.read(before=batch_no).join(arrived, DEED, "left_semi")]))
+        earlier = Lookup.of(records.select(DEED).distinct(), [DEED]).join(shares.read(before=batch_no), "left_semi")
+        rivals = materialize(stack([_cell_shares(records, rules), earlier]))
         shares.upsert(latest_versions(rivals), version=batch_no)
 
-        touched = materialize(rivals.select(*MONTH_KEY).dropna().distinct())
-        cells = shares.read().join(touched, MONTH_KEY, "left_semi").groupBy(*MONTH_KEY)
+        touched = Lookup.of(rivals.select(*MONTH_KEY).dropna().distinct(), MONTH_KEY)
+        cells = touched.join(shares.read(), "left_semi").groupBy(*MONTH_KEY)
         n_sales = F.sum("n_sales")
         current = cells.agg(n_sales.alias("n_sales"), *[(F.sum(name) / n_sales).alias(name) for name in MONTHLY_MEASURES])
-        means.upsert(current, clear=touched, version=batch_no)
+        means.upsert(current, clear=touched.table, version=batch_no)
 
     return StreamJob.per_batch(first_deliveries(feed), update, folder, means.read)
 

@@ -1,11 +1,10 @@
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from flatmarket.plans.price_models import Trainer
-from flatmarket.queries.features import model_cells
+from flatmarket.queries.inputs import Inputs
 from flatmarket.session import build_session
 from tests import odd_tables
-from tests.support import data_dir
+from tests.support import sale
 
 
 @pytest.fixture(scope="session")
@@ -28,11 +27,34 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def cells(spark) -> DataFrame:
-    """Enough cells for a model to learn something."""
-    return model_cells(spark, data_dir("sf0.01"))
+def no_sales_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("no_sales"), mutations=[])
 
 
 @pytest.fixture(scope="session")
-def trainer(cells) -> Trainer:
-    return Trainer(cells)
+def one_sale_dir(tmp_path_factory) -> str:
+    """The only sale is a test sale, so there is nothing to learn from."""
+    return odd_tables.write(tmp_path_factory.mktemp("one_sale"), mutations=[sale()])
+
+
+@pytest.fixture(scope="session")
+def finished_steps() -> dict:
+    return {}
+
+
+@pytest.fixture
+def shared_first_steps(finished_steps, monkeypatch) -> None:
+    """Dozens of queries begin by building the same sales and cells. Build them once per data folder."""
+
+    def once_per_folder(step):
+        def shared(inputs: Inputs):
+            key = step.__name__, inputs.data_dir
+            if key not in finished_steps:
+                finished_steps[key] = step(inputs)
+            return finished_steps[key]
+
+        return shared
+
+    for name in ("sales", "split_sales", "network", "split_sales_by_station", "market", "market_with_fresh_clusters"):
+        monkeypatch.setattr(Inputs, name, once_per_folder(getattr(Inputs, name)))
+    monkeypatch.setattr(Inputs, "cleaning", property(once_per_folder(Inputs.cleaning.func)))

@@ -9,6 +9,8 @@ from flatmarket.queries import estimates, scoring, sql
 from tests import odd_tables
 from tests.support import data_dir, run_sql
 
+pytestmark = pytest.mark.usefixtures("shared_first_steps")
+
 
 @pytest.fixture(params=["sample", "odd"])
 def folder(request, odd_dir) -> str:

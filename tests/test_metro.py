@@ -9,7 +9,7 @@ import pytest
 from flatmarket import schemas
 from flatmarket.operators.reshape import small_table
 from flatmarket.operators.spatial import SiteIndex
-from flatmarket.plans.metro import MetroNetwork
+from flatmarket.plans.metro import MetroNetwork, stops_within
 from tests.support import frame, station
 
 POINT_SCHEMA = {"longitude": "double", "latitude": "double"}
@@ -50,8 +50,8 @@ def test_searches_match_all_pairs(spark, layout):
     places, points = LAYOUTS[layout]
     stops = [(f"S{-no % 97}", line, place) for no, place in enumerate(places) for line in ["2", "11", "11"][: (no + 1) % 3 + 1]]
     by_distance = {point: sorted((km(point, place), label, line) for label, line, place in stops) for point in points}
-    network = MetroNetwork(frame(spark, [station(label, line, *place) for label, line, place in stops], schemas.STATION))
-    positions = small_table(spark, points, POINT_SCHEMA)
+    stations = frame(spark, [station(label, line, *place) for label, line, place in stops], schemas.STATION)
+    network, positions = MetroNetwork(stations), small_table(spark, points, POINT_SCHEMA)
 
     located = network.locate(positions).collect()
     assert len(located) == len(points)
@@ -65,7 +65,7 @@ def test_searches_match_all_pairs(spark, layout):
         (*point, rank, *stop[1:]) for point in points for rank, stop in enumerate(by_distance[point][:3], start=1)
     )
 
-    in_reach = Counter(row[:4] for row in network.in_reach(positions).collect())
+    in_reach = Counter(row[:4] for row in stops_within(positions, stations, 1.0).collect())
     assert in_reach == Counter((*point, *stop[1:]) for point in points for stop in by_distance[point] if stop[0] <= 1.0)
 
 

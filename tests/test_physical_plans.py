@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from flatmarket import limits
 from flatmarket.cli import catalogue
-from flatmarket.plans.cleaning import fill_prices, postal_medians
+from flatmarket.operators.joins import Lookup
 from flatmarket.queries.inputs import Inputs
 from flatmarket.sources import scratch
-from tests.support import data_dir, settings
+from tests.support import assert_same_rows, data_dir, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_CODES.key: 0}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_ROWS.key: 0}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -31,23 +31,20 @@ def test_cleaning_filters_and_columns_reach_the_scan(spark):
 
 
 @pytest.mark.parametrize("name", ["model_cells", "k_nearest_stations", "expanding_folds", "ingest_yearly_files"])
-def test_jobs_need_no_broadcast_no_python_and_no_single_partition(spark, name):
-    with settings(spark, NO_BROADCAST), mock.patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as write:
+def test_jobs_need_no_cross_join_no_python_and_no_single_partition(spark, name):
+    with mock.patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as write:
         result = catalogue()[name](spark, data_dir("sf0.01"))
-        plans = "".join(map(plan_of, [result, *[call.args[0] for call in write.call_args_list]]))
-    for operator in ("Cartesian", "Broadcast", "Python", "SinglePartition"):
+    plans = "".join(map(plan_of, [result, *[call.args[0] for call in write.call_args_list]]))
+    for operator in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert operator not in plans
 
 
-def test_a_hot_postal_code_is_split_in_the_join(spark):
-    code = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("code_postal")
-    sales = spark.range(0, 90_000, numPartitions=8).select(code, F.rand(1).alias("valeur_fonciere"))
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": 40,
-    }
-    with settings(spark, {**NO_BROADCAST, **tiny_partitions}):
-        filled = fill_prices(sales, postal_medians(sales))
-        assert len(filled.collect()) == 90_000
-        assert "skew=true" in plan_of(filled)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(spark, how):
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup.of(table, ["key"]).join(rows, how)
+        fullest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert fullest < 1000
+    assert_same_rows(joined, rows.join(table, "key", how))

@@ -6,7 +6,7 @@ from flatmarket import limits, schemas
 from flatmarket.cli import catalogue
 from flatmarket.queries import sql
 from tests import odd_tables
-from tests.support import assert_same_rows, data_dir, run_sql, sale, settings
+from tests.support import assert_same_rows, data_dir, run_sql, settings
 
 QUERIES = catalogue()
 STATED = [name for name in QUERIES if name in sql.names()]
@@ -17,21 +17,21 @@ def check(spark, folder: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name):
+def test_on_sample_data(spark, shared_first_steps, name):
     check(spark, data_dir("sf0.001"), name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
+def test_on_odd_rows(spark, shared_first_steps, odd_dir, name):
     check(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["model_cells", "price_fence", "score_transactions", "profile_stations"])
+@pytest.mark.parametrize("name", ["model_cells", "price_fence", "score_transactions", "profile_stations", "merge_feed_corrections"])
 def test_on_the_routes_for_large_data(spark, odd_dir, name):
     nothing_fits = {
         limits.GROUP_ROWS.key: 12,
-        limits.BROADCAST_CODES.key: 0,
-        limits.BROADCAST_NODES.key: 0,
+        limits.BROADCAST_ROWS.key: 0,
+        limits.SCORING_NODES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with settings(spark, nothing_fits):
@@ -55,13 +55,13 @@ def test_on_the_routes_for_large_data(spark, odd_dir, name):
         "stream_market_activity",
     ],
 )
-def test_without_sales(spark, tmp_path, name):
-    check(spark, odd_tables.write(tmp_path, mutations=[]), name)
+def test_without_sales(spark, shared_first_steps, no_sales_dir, name):
+    check(spark, no_sales_dir, name)
 
 
 @pytest.mark.parametrize("name", ["standardize_cells", "one_hot_categories", "error_histogram"])
-def test_with_one_sale_and_so_no_train_rows(spark, tmp_path, name):
-    check(spark, odd_tables.write(tmp_path, mutations=[sale()]), name)
+def test_with_one_sale_and_so_no_train_rows(spark, shared_first_steps, one_sale_dir, name):
+    check(spark, one_sale_dir, name)
 
 
 @pytest.mark.parametrize("name", ["model_cells", "k_nearest_stations", "stream_station_features"])

@@ -10,6 +10,8 @@ from flatmarket.queries import features, reporting, sql
 from tests import odd_tables
 from tests.support import assert_same_rows, data_dir, run_sql
 
+pytestmark = pytest.mark.usefixtures("shared_first_steps")
+
 
 def read_export(folder: Path) -> list[dict[str, str]]:
     parts = sorted(folder.glob("*.csv"))

@@ -7,12 +7,13 @@ import pytest
 from flatmarket.ml.scoring import predict
 from flatmarket.ml.store import ModelStore
 from flatmarket.plans.market import CellRecipe
-from flatmarket.plans.price_models import SINGLE_TREE
 from flatmarket.plans.training import save_cell_model
 from flatmarket.queries import loading, preparation, reporting, sql, training
 from flatmarket.queries.inputs import Inputs
 from tests import odd_tables
-from tests.support import Stop, assert_same_rows, data_dir, run_sql, sale, stop_before_marking
+from tests.support import Stop, assert_same_rows, data_dir, run_sql, stop_before_marking
+
+pytestmark = pytest.mark.usefixtures("shared_first_steps")
 
 KEY = ["split", "code_postal", "year", "month"]
 
@@ -122,8 +123,8 @@ def test_the_feeds_cells_are_scored_from_a_bundle(spark):
 
 
 @pytest.mark.parametrize("lost", ["manifest", "saved_features", "saved_nodes"])
-def test_a_bundle_with_a_missing_file_is_unavailable(spark, trainer, tmp_path, lost):
-    save_cell_model(trainer.forest(SINGLE_TREE), "forest", str(tmp_path))
+def test_a_bundle_with_a_missing_file_is_unavailable(spark, odd_dir, tmp_path, lost):
+    save_cell_model(Inputs(spark, odd_dir).store.get("forest"), "forest", str(tmp_path))
     assert ModelStore.in_bundles(spark, str(tmp_path)).get("forest") is not None
     next(tmp_path.glob(f"{lost}.parquet/*.parquet")).unlink()
     assert ModelStore.in_bundles(spark, str(tmp_path)).get("forest") is None
@@ -141,8 +142,8 @@ def test_a_bundle_with_a_missing_file_is_unavailable(spark, trainer, tmp_path, l
         "compare_trained_models",
     ],
 )
-def test_without_train_cells_there_are_no_rows(spark, tmp_path, name):
-    assert getattr(training, name)(spark, odd_tables.write(tmp_path, mutations=[sale()])).collect() == []
+def test_without_train_cells_there_are_no_rows(spark, one_sale_dir, name):
+    assert getattr(training, name)(spark, one_sale_dir).collect() == []
 
 
 def test_a_staged_run_resumes_after_a_stop_in_every_stage(spark, tmp_path):
