@@ -4,44 +4,18 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from types import UnionType
 
-from pyspark.sql import DataFrame
-
-from flatmarket.queries import (
-    cleaning,
-    estimates,
-    features,
-    inspection,
-    loading,
-    location,
-    preparation,
-    reporting,
-    scoring,
-    streams,
-    training,
-)
+from flatmarket.queries import QUERIES
 from flatmarket.session import build_session
 
-_MODULES = (loading, cleaning, inspection, estimates, location, features, preparation, scoring, reporting, training, streams)
-
-
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """Every query, by name."""
-    return {
-        name: member
-        for module in _MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="flatmarket", description="Apartment price analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in catalogue().items():
+    for name, query in QUERIES.items():
         summary = inspect.getdoc(query)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(query=query)

@@ -69,7 +69,9 @@ def weighted_positions(sales: DataFrame) -> DataFrame:
     return materialize(located.groupBy(*_POSITION).agg(F.count("*").alias("weight")))
 
 
-def fit_centers(positions: DataFrame, k: int = 20, n_starts: int = 10, max_rounds: int = 300, seed: int = SEED) -> Centers:
+def fit_centers(
+    positions: DataFrame, k: int = 20, n_starts: int = 10, max_rounds: int = 300, seed: int = SEED
+) -> Centers:
     """Cluster ``weighted_positions`` and keep the start with the least inertia.
 
     Centres are numbered from 0 by longitude, then latitude.
@@ -84,7 +86,9 @@ def fit_centers(positions: DataFrame, k: int = 20, n_starts: int = 10, max_round
         .sortWithinPartitions(*_POSITION)
         .select(array_to_vector(F.array(*_POSITION)).alias("features"), "weight")
     )
-    starts = [KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, seed=seed + no, weightCol="weight") for no in range(n_starts)]
+    starts = [
+        KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, seed=seed + no, weightCol="weight") for no in range(n_starts)
+    ]
     fits = run_together(positions.sparkSession, lambda start: start.fit(points), starts, at_once=n_starts)
     # In single precision, starts that found the same clusters tie, and the first of them is kept.
     best = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost))

@@ -142,7 +142,9 @@ class _Level:
         gains = np.maximum(self._errors.astype(np.float32) - left_over[best], 0)
         return np.where(left_over[best] < np.inf, offered.T[best], -1), thresholds[best], gains
 
-    def _best_on(self, x: np.ndarray, ranks: np.ndarray, inputs: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    def _best_on(
+        self, x: np.ndarray, ranks: np.ndarray, inputs: np.ndarray, min_leaf: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For one input per node: the best threshold, and the error that it leaves."""
         rank = ranks.take(np.repeat(inputs * ranks.shape[1], self._lengths) + self._rows)
         order, run_ends = self._sort_by(rank)

@@ -37,7 +37,8 @@ def split_large_nodes(
         if large.size == 0:
             return levels, stack([*handed_on, rows])
         handed_on.append(materialize(large.join(rows, "left_anti")))
-        levels.append(materialize(_split_level(rows, _summarise(large.join(rows, "left_semi"), settings), n_inputs, settings)))
+        summary = _summarise(large.join(rows, "left_semi"), settings)
+        levels.append(materialize(_split_level(rows, summary, n_inputs, settings)))
         splits = Lookup(levels[-1].where("input_no IS NOT NULL"), _NODE)
         child = nodes.left_child() + F.expr("int(x[input_no] > threshold)")
         rows = splits.join(rows).withColumn("node_id", child).select(*rows.columns)
@@ -90,7 +91,8 @@ def _thresholds(values: DataFrame) -> DataFrame:
         .agg(F.collect_list("value").alias("smallest"))
     )
     chosen = F.when(F.size("smallest") <= len(wanted), F.col("smallest")).otherwise(F.array(*wanted))
-    return smallest.join(percentiles, _INPUT).select(*_INPUT, F.sort_array(F.array_distinct(chosen)).alias("thresholds"))
+    thresholds = F.sort_array(F.array_distinct(chosen)).alias("thresholds")
+    return smallest.join(percentiles, _INPUT).select(*_INPUT, thresholds)
 
 
 def _sides(values: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def input_array(rows: DataFrame, features: Sequence[Feature], offered: Sequence[
     return F.expr(f"transform(CAST(array({values}) AS array<double>), (value, no) -> {prepared})")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Model:
     """Predicts ``base_value`` plus the ``sum`` or the ``mean`` of its trees' values.
 

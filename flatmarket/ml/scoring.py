@@ -11,8 +11,10 @@ advance by one join per level.
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ MAX_TREES = 100_000
 # Pairs of a row and a tree in one block.
 WALKS_PER_BLOCK = 8_000_000
 
+# A stream scores batch after batch with one model, which is sent to the executors only once.
+_broadcasts: WeakKeyDictionary[Model, Broadcast] = WeakKeyDictionary()
+
 
 def predict(rows: DataFrame, model: Model, name: str, offered: Sequence[str] | None = None) -> DataFrame:
     """Add the prediction as ``name``; it is null if no tree gives a value. The model sees only ``offered`` columns."""
@@ -74,7 +79,9 @@ def _steps(model: Model) -> DataFrame:
 
 
 def _broadcast_udf(model: Model, kernel: Callable, data_type: str) -> Callable[[Column], Column]:
-    trees = model.nodes.sparkSession.sparkContext.broadcast(walk.pack(_steps(model).toArrow()))
+    if model not in _broadcasts:
+        _broadcasts[model] = model.nodes.sparkSession.sparkContext.broadcast(walk.pack(_steps(model).toArrow()))
+    trees = _broadcasts[model]
 
     @F.arrow_udf(data_type)
     def walk_trees(inputs: pa.Array) -> pa.Array:

@@ -41,7 +41,11 @@ class ModelStore:
         """The tables of all the folders together. A missing table is empty, so its models are not available."""
 
         def table(name: str) -> DataFrame:
-            found = [read_declared(spark, folder, name) for folder in folders if files.exists(spark, table_path(folder, name))]
+            found = [
+                read_declared(spark, folder, name)
+                for folder in folders
+                if files.exists(spark, table_path(folder, name))
+            ]
             return stack(found) if found else empty_table(spark, schemas.TABLES[name])
 
         return cls(*map(table, MODEL_TABLES))
@@ -98,10 +102,11 @@ class ModelStore:
             encodings[row.model_key, row.feature_name][row.category] = row.encoded_value
 
         lists = defaultdict(list)
-        rows = collect_at_most(self.features.withColumn("fill_value", nan_to_null("fill_value")), MAX_PARAMETER_ROWS, "features")
-        for row in sorted(rows, key=lambda row: (row.feature_no, row.feature_name)):
+        table = self.features.withColumn("fill_value", nan_to_null("fill_value"))
+        for row in sorted(collect_at_most(table, MAX_PARAMETER_ROWS, "features"), key=lambda row: row.feature_no):
             encoding = encodings[row.model_key, row.feature_name]
-            lists[row.model_key].append(Feature(row.feature_name, row.fill_value, row.center_value, row.scale_value, encoding))
+            feature = Feature(row.feature_name, row.fill_value, row.center_value, row.scale_value, encoding)
+            lists[row.model_key].append(feature)
         return lists
 
 

@@ -82,7 +82,8 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     def measures(name: str, value: str) -> str:
         if name in numeric:
             return (
-                f"count({value}) AS n_filled, NULL AS n_distinct, min({value}) AS min_value, max({value}) AS max_value, "
+                f"count({value}) AS n_filled, NULL AS n_distinct, "
+                f"min({value}) AS min_value, max({value}) AS max_value, "
                 f"percentile_approx({value}, array({fractions}), {SKETCH_ACCURACY}) AS quartiles"
             )
         # The sketch would pass over empty text, but not over its hash.

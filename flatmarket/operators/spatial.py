@@ -53,7 +53,9 @@ class SiteIndex:
     def __init__(self, sites: DataFrame, reach_km: float):
         self._pair_columns = [*POINT, *sites.columns, "dist_km"]
         stored = materialize(_with_site_vector(sites))
-        self._grid, self._tree = side_by_side(sites.sparkSession, lambda: _Grid(stored, reach_km), lambda: _Tree(stored))
+        self._grid, self._tree = side_by_side(
+            sites.sparkSession, lambda: _Grid(stored, reach_km), lambda: _Tree(stored)
+        )
 
     def neighbours(self, points: DataFrame, k: int = 0, radii_km: Sequence[float] = ()) -> DataFrame:
         """Pairs with ``dist_km`` that answer two questions about each point.
@@ -135,7 +137,8 @@ class _Tree:
     def nearest(self, points: DataFrame, k: int) -> DataFrame:
         """At each level, find a distance within which ``k`` sites are certain, and drop the cells beyond it."""
         outwards = Window.partitionBy("lot", *POINT).orderBy("to_km")
-        kth_cell_km = F.nth_value("to_km", k).over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        all_cells = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        kth_cell_km = F.nth_value("to_km", k).over(all_cells)
         frontier = _at_octants(points).withColumn("bound_km", F.lit(math.inf))
         for _ in self._levels:
             frontier = (

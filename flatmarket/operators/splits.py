@@ -80,7 +80,8 @@ def stratified_split(
     """
 
     def quota(total: str) -> Column:
-        return F.expr(f"(({total}) * {test_share.numerator} + {test_share.denominator - 1}) DIV {test_share.denominator}")
+        part, whole = test_share.as_integer_ratio()
+        return F.expr(f"(({total}) * {part} + {whole - 1}) DIV {whole}")
 
     sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     quotas = with_running_total(sizes, [lot(seed, stratum), stratum], F.col("stratum_size"), "_end").select(

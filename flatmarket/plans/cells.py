@@ -7,6 +7,7 @@ from flatmarket.functions.dates import month_label, month_parts
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.operators.quantiles import exact_quantiles, medians_of
 from flatmarket.operators.ranking import with_row_number
+from flatmarket.operators.reshape import small_table, stack
 from flatmarket.operators.splits import TEST, TRAIN, expanding_fold, in_train, stratified_split
 from flatmarket.plans.station_context import RELATIVE_FEATURES, STATISTICS
 
@@ -14,7 +15,14 @@ TARGET = "price_per_sqrtm"
 MONTH_KEY = ["code_postal", "year_month"]
 CELL_KEY = ["split", "code_postal", "year", "month"]
 
-MONTHLY_MEASURES = [TARGET, "nombre_pieces_principales", "surface_reelle_bati", "valeur_fonciere", "longitude", "latitude"]
+MONTHLY_MEASURES = [
+    TARGET,
+    "nombre_pieces_principales",
+    "surface_reelle_bati",
+    "valeur_fonciere",
+    "longitude",
+    "latitude",
+]
 MONTHLY_SCHEMA = {
     "code_postal": "bigint",
     "year_month": "string",
@@ -108,6 +116,7 @@ def model_cells(described_sales: DataFrame, activity: DataFrame) -> DataFrame:
     special = {
         "longitude": repeatable_mean("longitude"),
         "latitude": repeatable_mean("latitude"),
+        # The built-in mode holds one counter per cluster, however large the cell.
         "geo_cluster": F.mode("geo_cluster", deterministic=True),
         "date_mutation": F.min("date_mutation"),
     }
@@ -131,13 +140,15 @@ def with_folds(train_cells: DataFrame, folds: dict[str, int], ordering: str = "t
 
 def split_summary(split_sales: DataFrame) -> DataFrame:
     """Sales, cells and date range of the train split, the test split and ``all``."""
-    entries = [
-        f"struct('{name}' AS split, coalesce(sum(transaction_count) {among}, 0) AS n_sales, count(*) {among} AS n_cells, "
-        f"min(first_date) {among} AS first_date, max(last_date) {among} AS last_date)"
-        for name, among in (
-            (TRAIN, f"FILTER (WHERE split = '{TRAIN}')"),
-            (TEST, f"FILTER (WHERE split = '{TEST}')"),
-            ("all", ""),
+    cells = cell_counts(split_sales).withColumn("split", F.explode(F.array("split", F.lit("all"))))
+    always_listed = small_table(split_sales.sparkSession, [(TRAIN,), (TEST,), ("all",)], {"split": "string"})
+    return (
+        stack([cells, always_listed])
+        .groupBy("split")
+        .agg(
+            F.zeroifnull(F.sum("transaction_count")).alias("n_sales"),
+            F.count("transaction_count").alias("n_cells"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
-    ]
-    return cell_counts(split_sales).selectExpr(f"array({', '.join(entries)}) AS entries").select(F.inline("entries"))
+    )

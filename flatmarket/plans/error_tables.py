@@ -114,10 +114,10 @@ def postal_rankings(postal_errors: DataFrame) -> DataFrame:
         "error": (20, [F.desc("mean_abs_error")]),
         "count": (15, [F.desc("n_cells"), F.desc("mean_abs_error")]),
     }
-    lists = [
-        top_per_group(postal_errors, MODEL, [*order, "code_postal"], k, "postal_rank").withColumn("ranking", F.lit(name))
-        for name, (k, order) in rankings.items()
-    ]
+    lists = []
+    for name, (k, order) in rankings.items():
+        top = top_per_group(postal_errors, MODEL, [*order, "code_postal"], k, "postal_rank")
+        lists.append(top.withColumn("ranking", F.lit(name)))
     return stack(lists).selectExpr(
         *MODEL,
         *("ranking", "postal_rank", "code_postal", "string(code_postal) AS postal_label"),

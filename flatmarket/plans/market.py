@@ -56,7 +56,8 @@ class CellRecipe:
     def cells_of(self, new_sales: DataFrame, network: MetroNetwork) -> DataFrame:
         """The cells of other clean sales, which count as test sales: nothing is learned from them."""
         located = materialize(network.locate(new_sales.withColumn("split", F.lit(TEST))))
-        return model_cells(self.describe(located), materialize(postal_activity(cell_counts(located), self.postal_history)))
+        activity = materialize(postal_activity(cell_counts(located), self.postal_history))
+        return model_cells(self.describe(located), activity)
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,9 @@ def with_scores(
 
 def score_cells(cells: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Every cell once per model, with ``model_key``, ``year_month`` and the ``SCORE_COLUMNS``."""
-    scored = [with_scores(cells, model).withColumn("model_key", F.lit(key)) for key, model in (models or {"": None}).items()]
+    scored = [with_scores(cells, model).withColumn("model_key", F.lit(key)) for key, model in models.items()]
+    if not scored:
+        scored = [with_scores(cells, None).withColumn("model_key", F.lit(""))]
     return stack(scored).withColumn("year_month", month_label())
 
 

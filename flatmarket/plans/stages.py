@@ -37,15 +37,17 @@ class StagedRun:
         self._spark, self._sale_files, self._station_files, self._output = spark, sale_files, station_files, output
 
     def run(self) -> DataFrame:
-        """Run the first unfinished stage and all after it. Returns the test errors by postal code."""
+        """Run each stage that is unfinished or older than its inputs. Returns the test errors by postal code."""
         stages = {"clean": self._clean, "cells": self._build_cells, "model": self._train, "scores": self._score}
-        resumed = False
+        inputs_since = 0
         for name, stage in stages.items():
-            resumed = resumed or not files.is_done(self._spark, self._folder(name))
-            log.info("Stage %s: %s", name, "running" if resumed else "already finished")
-            if resumed:
-                stage(self._folder(name))
-                files.mark_done(self._spark, self._folder(name))
+            folder = self._folder(name)
+            finished = files.is_done(self._spark, folder) and files.done_since(self._spark, folder) >= inputs_since
+            log.info("Stage %s: %s", name, "already finished" if finished else "running")
+            if not finished:
+                stage(folder)
+                files.mark_done(self._spark, folder)
+            inputs_since = files.done_since(self._spark, folder)
 
         means = {"mean_actual": ACTUAL, "mean_predicted": PREDICTED, "mean_abs_error": "abs_error"}
         return (

@@ -3,3 +3,33 @@
 One that stores something also takes ``output_dir``. Without it, a new folder under ``spark.checkpoint.dir``
 is used. The folder ``sql`` states many of the results again in plain SQL, as an independent check.
 """
+
+from flatmarket.queries import (
+    cleaning,
+    estimates,
+    features,
+    inspection,
+    loading,
+    location,
+    preparation,
+    reporting,
+    scoring,
+    streams,
+    training,
+)
+from flatmarket.queries.registry import QUERIES
+
+__all__ = [
+    "QUERIES",
+    "cleaning",
+    "estimates",
+    "features",
+    "inspection",
+    "loading",
+    "location",
+    "preparation",
+    "reporting",
+    "scoring",
+    "streams",
+    "training",
+]

@@ -7,25 +7,30 @@ from flatmarket.operators.quantiles import column_quantiles
 from flatmarket.plans.cleaning import PRICE, PRICE_M2, Fence, fill_prices
 from flatmarket.plans.loading import CLEAN_SALES, CLEAN_STATIONS
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.sources.scratch import output_folder
 from flatmarket.sources.tables import store_table
 
 
+@query
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean apartment sales: prices filled, price per square metre added, outliers removed."""
     return store_table(Inputs(spark, data_dir).cleaning.sales, output_folder(spark, output_dir), CLEAN_SALES)
 
 
+@query
 def clean_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the city's metro stations, with postal codes."""
     return store_table(Inputs(spark, data_dir).stations(), output_folder(spark, output_dir), CLEAN_STATIONS)
 
 
+@query
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each postal code are left after each cleaning rule."""
     return Inputs(spark, data_dir).cleaning.funnel()
 
 
+@query
 def fill_postal_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each apartment sale with its postal code's median price, which stands in for a missing price."""
     cleaning = Inputs(spark, data_dir).cleaning
@@ -33,6 +38,7 @@ def fill_postal_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("id_mutation", "code_postal", PRICE, "postal_median", "was_filled")
 
 
+@query
 def price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the price per square metre, the outlier bounds and the sales on either side."""
     prices = Inputs(spark, data_dir).cleaning.prices
@@ -47,6 +53,7 @@ def price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that cleaning removes for their price alone, for review."""
     return Inputs(spark, data_dir).cleaning.outliers()

@@ -8,12 +8,14 @@ from flatmarket.functions.errors import PREDICTED
 from flatmarket.operators.profiling import approximate_profile
 from flatmarket.plans.cleaning import PRICE, PRICE_M2, Fence
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 
 # An estimated quantile is off by at most n / accuracy ranks: 0.05 % of them when fine, 0.5 % when coarse.
 FINE_ACCURACY = 2000
 COARSE_ACCURACY = 200
 
 
+@query
 def approx_price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier bounds from estimated quartiles, with the number of sales on either side."""
     prices = Inputs(spark, data_dir).cleaning.prices
@@ -22,6 +24,7 @@ def approx_price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.agg(F.count("*").alias("n_rows"), *fence.quartiles, *fence.bounds, *fence.tally())
 
 
+@query
 def approx_postal_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal code's estimated median price, and how many sales it would fill."""
     candidates = Inputs(spark, data_dir).cleaning.candidates.dropna(subset="code_postal")
@@ -32,20 +35,22 @@ def approx_postal_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def approx_cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median price, value, surface and rooms of the clean sales, by postal code and month."""
     measures = (PRICE_M2, PRICE, "surface_reelle_bati", "nombre_pieces_principales")
     months = Inputs(spark, data_dir).cleaning.sales.withColumns(month_parts()).groupBy("code_postal", "year", "month")
-    return months.agg(
-        F.count("*").alias("n_sales"), *[F.percentile_approx(name, 0.5, COARSE_ACCURACY).alias(name) for name in measures]
-    )
+    medians = [F.percentile_approx(name, 0.5, COARSE_ACCURACY).alias(name) for name in measures]
+    return months.agg(F.count("*").alias("n_sales"), *medians)
 
 
+@query
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the register in a single pass."""
     return approximate_profile(Inputs(spark, data_dir).register())
 
 
+@query
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year, the mean, the estimated median and the estimated tail of the errors on single sales."""
     scored = Inputs(spark, data_dir).scored_sales().where(F.isnotnull(PREDICTED))

@@ -10,10 +10,12 @@ from flatmarket.plans.features import Origin, with_all_features, with_calendar_a
 from flatmarket.plans.price_models import BOOSTING_FOLDS, FOREST_FOLDS
 from flatmarket.plans.station_context import RELATIVE_FEATURES, ROOMS, STATION, STATISTICS, SURFACE, StationContext
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.session import run_together, side_by_side
 from flatmarket.sources.scratch import materialize
 
 
+@query
 def calendar_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale's calendar fields, distance to the city centre and size features."""
     sales = Inputs(spark, data_dir).sales()
@@ -21,17 +23,20 @@ def calendar_and_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("id_mutation", "date_mutation", SURFACE, ROOMS, *described.columns[len(sales.columns) :])
 
 
+@query
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale with its calendar, size, metro and cluster features."""
     inputs = Inputs(spark, data_dir)
     return with_all_features(*side_by_side(spark, inputs.sales, inputs.network, inputs.saved_centers))
 
 
+@query
 def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales, of which the earliest 80 percent are train and the rest test."""
     return Inputs(spark, data_dir).split_sales()
 
 
+@query
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cells and date range of each split and of the whole."""
     return cells.split_summary(Inputs(spark, data_dir).split_sales())
@@ -41,44 +46,52 @@ def _sales_by_station(inputs: Inputs) -> DataFrame:
     return materialize(inputs.split_sales_by_station().select("id_mutation", "split", SURFACE, ROOMS, STATION))
 
 
+@query
 def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual surface and room count around each station, from train sales."""
     return StationContext.learn(_sales_by_station(Inputs(spark, data_dir))).statistics
 
 
+@query
 def station_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its station's statistics, and how far it departs from them."""
     sales = _sales_by_station(Inputs(spark, data_dir))
     return StationContext.learn(sales).attach(sales).select(*sales.columns, *STATISTICS, *RELATIVE_FEATURES)
 
 
+@query
 def station_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales lack each station statistic, and the value that they get instead."""
     sales = _sales_by_station(Inputs(spark, data_dir))
     return StationContext.learn(sales).audit(sales)
 
 
+@query
 def postal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of sales as a share of all train sales in its postal code."""
     counts = materialize(cells.cell_counts(Inputs(spark, data_dir).split_sales()))
     return cells.postal_activity(counts, cells.postal_history(counts))
 
 
+@query
 def model_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test cells by postal code and month, with all the inputs of the models."""
     return Inputs(spark, data_dir).market().cells
 
 
+@query
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price, size and position of the clean sales, by postal code and month."""
     return cells.monthly_means(Inputs(spark, data_dir).cleaning.sales)
 
 
+@query
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly means, with a random quarter of each postal code's months held out."""
     return cells.hold_out_months(materialize(monthly_means(spark, data_dir).select(*cells.MONTH_KEY, cells.TARGET)))
 
 
+@query
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation folds of the train cells, when ordered by time and when ordered by postal code."""
     counts = cells.cell_counts(Inputs(spark, data_dir).split_sales().where(in_train()))

@@ -69,7 +69,9 @@ class Inputs:
     def split_sales_by_station(self) -> DataFrame:
         """The split sales with their nearest metro stop."""
         sales, network = side_by_side(self._spark, self.sales, self.network)
-        split_sales, access = side_by_side(self._spark, lambda: split_by_date(sales), lambda: network.access(sales, counts=False))
+        split_sales, access = side_by_side(
+            self._spark, lambda: split_by_date(sales), lambda: network.access(sales, counts=False)
+        )
         return with_access(split_sales, access)
 
     def market(self) -> Market:

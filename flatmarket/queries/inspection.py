@@ -11,23 +11,28 @@ from flatmarket.operators.sampling import SEED, sample_rows
 from flatmarket.plans.cleaning import fill_prices
 from flatmarket.plans.ingestion import parse_sale_lines
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 
 
+@query
 def profile_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the register as published."""
     return profile(Inputs(spark, data_dir).register())
 
 
+@query
 def profile_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the clean sales."""
     return profile(Inputs(spark, data_dir).sales())
 
 
+@query
 def profile_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the station list as published."""
     return profile(Inputs(spark, data_dir).table("metro_stations"))
 
 
+@query
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the register, and again in the apartment sales once their prices are filled."""
     cleaning = Inputs(spark, data_dir).cleaning
@@ -38,17 +43,20 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(missing_counts(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
 
 
+@query
 def preview_yearly_files(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first readable rows of each sale file, to see at a glance that its header was understood."""
     accepted = parse_sale_lines(Inputs(spark, data_dir).sale_lines()).accepted
     return top_per_group(accepted, ["file_name"], ["line_no"], n, "row_no")
 
 
+@query
 def sample_transactions(spark: SparkSession, data_dir: str, n: int = 10, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of clean sales."""
     return sample_rows(Inputs(spark, data_dir).cleaning.sales, n, seed)
 
 
+@query
 def sample_stations(spark: SparkSession, data_dir: str, n: int = 10, seed: int = SEED) -> DataFrame:
     """A repeatable random sample of the city's station rows."""
     return sample_rows(Inputs(spark, data_dir).stations(), n, seed)

@@ -5,25 +5,35 @@ from pyspark.sql import functions as F
 
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.corrections import StoredMonthlyMeans, StoredRegister
-from flatmarket.plans.ingestion import SaleFileArchive, file_summary, parse_sale_lines, parse_station_lines, store_parsed
+from flatmarket.plans.ingestion import (
+    SaleFileArchive,
+    file_summary,
+    parse_sale_lines,
+    parse_station_lines,
+    store_parsed,
+)
 from flatmarket.plans.loading import load_and_clean, postal_overview
 from flatmarket.plans.stages import StagedRun
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.sources.scratch import output_folder
 
 
+@query
 def ingest_yearly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the yearly sale files into one stored table, and quarantine their broken lines."""
     parsed = parse_sale_lines(Inputs(spark, data_dir).sale_lines())
     return store_parsed(parsed, output_folder(spark, output_dir), "raw_sales")
 
 
+@query
 def ingest_station_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the station files into one stored table, and quarantine their broken lines."""
     parsed = parse_station_lines(Inputs(spark, data_dir).station_lines())
     return store_parsed(parsed, output_folder(spark, output_dir), "raw_stations")
 
 
+@query
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that loading refuses and why, for whoever repairs the files."""
     inputs = Inputs(spark, data_dir)
@@ -34,18 +44,21 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(parsed.rejected.select(F.lit(name).alias("source"), "*") for name, parsed in sources.items())
 
 
+@query
 def load_and_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, profile and clean all files, then summarise the stored clean tables by postal code."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     return postal_overview(*load_and_clean(inputs.sale_lines(), inputs.station_lines(), folder))
 
 
+@query
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the files to a trained forest's test errors. With the same ``output_dir``, a stopped run resumes."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     return StagedRun(spark, inputs.files_of("mutation"), inputs.files_of("station"), folder).run()
 
 
+@query
 def archive_yearly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the folder's sale files, as one delivery, to the archive in ``output_dir``, and summarise them."""
     lines = Inputs(spark, data_dir).sale_lines()
@@ -54,6 +67,7 @@ def archive_yearly_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return file_summary(archive.contents(), lines.select("file_name").distinct())
 
 
+@query
 def merge_feed_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the register, then put in the latest published version of each deed in the feed."""
     inputs = Inputs(spark, data_dir)
@@ -63,6 +77,7 @@ def merge_feed_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     return stored.read()
 
 
+@query
 def refresh_monthly_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the register's monthly means, bring them in line with the corrections, and show each cell's change."""
     folder = output_folder(spark, output_dir)

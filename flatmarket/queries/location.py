@@ -7,6 +7,7 @@ from flatmarket.functions.numeric import repeatable_sum
 from flatmarket.ml.clusters import fit_centers, weighted_positions
 from flatmarket.plans.metro import distinct_positions, stops_within
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.session import side_by_side
 from flatmarket.sources.scratch import output_folder
 from flatmarket.sources.tables import store_table
@@ -14,6 +15,7 @@ from flatmarket.sources.tables import store_table
 SALE_POSITION = ["id_mutation", "longitude", "latitude"]
 
 
+@query
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean sale's nearest metro stop, with its line and its distance."""
     inputs = Inputs(spark, data_dir)
@@ -21,6 +23,7 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.locate(sales.select(*SALE_POSITION), counts=False)
 
 
+@query
 def stations_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of metro stops within 300 and 500 metres of each clean sale."""
     inputs = Inputs(spark, data_dir)
@@ -28,24 +31,28 @@ def stations_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.locate(sales.select(*SALE_POSITION), nearest=False)
 
 
+@query
 def k_nearest_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The nearest metro stops, in order, of every position in the register."""
     inputs = Inputs(spark, data_dir)
     return inputs.network().k_nearest(distinct_positions(inputs.register()), k)
 
 
+@query
 def stations_in_radius(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
     """Every position in the register paired with each metro stop in walking distance."""
     inputs = Inputs(spark, data_dir)
     return stops_within(distinct_positions(inputs.register()), inputs.stations(), radius_km)
 
 
+@query
 def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest saved cluster centre of every register row."""
     inputs = Inputs(spark, data_dir)
     return inputs.saved_centers().assign(inputs.register().select(*SALE_POSITION))
 
 
+@query
 def geo_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20) -> DataFrame:
     """Cluster the clean sales by position, store the centres, and give each cluster's size and inertia."""
     positions = weighted_positions(Inputs(spark, data_dir).cleaning.sales)

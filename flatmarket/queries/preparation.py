@@ -7,7 +7,13 @@ from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.functions.size import surface_class
 from flatmarket.ml.categories import CategoryEncoding
 from flatmarket.ml.model import input_array
-from flatmarket.ml.preparation import STRATEGIES, fill_missing, learn_fill_values, learn_standardization, with_indicators
+from flatmarket.ml.preparation import (
+    STRATEGIES,
+    fill_missing,
+    learn_fill_values,
+    learn_standardization,
+    with_indicators,
+)
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
@@ -16,12 +22,14 @@ from flatmarket.plans.cleaning import APARTMENT
 from flatmarket.plans.predictions import prepared_inputs
 from flatmarket.plans.price_models import BOOSTING_PROBLEM, FOREST_PROBLEM
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.session import run_together
 from flatmarket.sources.scratch import materialize
 
 MEASUREMENTS = ["valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales", "longitude", "latitude"]
 
 
+@query
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's apartments with their gaps filled, once per strategy, by values learned from the register."""
     inputs, is_apartment = Inputs(spark, data_dir), F.col("type_local") == APARTMENT
@@ -35,6 +43,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(run_together(spark, fill, STRATEGIES))
 
 
+@query
 def standardize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forests' inputs per cell: filled with train medians, then scaled by train mean and deviation."""
     cells = Inputs(spark, data_dir).market().cells
@@ -44,6 +53,7 @@ def standardize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_inputs(cells, features).select(*CELL_KEY, "feature_name", "filled_value", scaled)
 
 
+@query
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's surface class and nearest metro line as indicator arrays, learned from train sales."""
     located = Inputs(spark, data_dir).split_sales_by_station()
@@ -55,6 +65,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def boosted_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that boosted trees see for each cell's cluster, year and month.
 
@@ -74,11 +85,13 @@ def boosted_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.with_fitting_values(cells).withColumns(lists).select(*CELL_KEY, F.inline(F.arrays_zip(*lists)))
 
 
+@query
 def saved_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved model's trees see of each cell, under the model's own stored preparation."""
     inputs = Inputs(spark, data_dir)
     cells, models = inputs.cells_and_models()
-    lists = {key: model.features for key, model in models.items()} or {"": []}
-    values = stack(prepared_inputs(cells, features).withColumn("model_key", F.lit(key)) for key, features in lists.items())
-    numbered = Lookup(inputs.store.features, ["model_key", "feature_name"]).join(values)
+    values = [prepared_inputs(cells, models[key].features).withColumn("model_key", F.lit(key)) for key in models]
+    if not values:
+        values = [prepared_inputs(cells, []).withColumn("model_key", F.lit(""))]
+    numbered = Lookup(inputs.store.features, ["model_key", "feature_name"]).join(stack(values))
     return numbered.select("model_key", *CELL_KEY, "feature_name", "feature_no", "input_value")

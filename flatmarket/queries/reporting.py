@@ -10,10 +10,12 @@ from flatmarket.plans import error_tables, reports, selection
 from flatmarket.plans.predictions import MONTHLY_MODEL, score_cells
 from flatmarket.plans.selection import DEFAULT_EXPORT_COLUMNS, EXPORT_COLUMNS, ExportLayout, ResultFilter
 from flatmarket.queries.inputs import Inputs
+from flatmarket.queries.registry import query
 from flatmarket.sources.exports import read_csv_in_order
 from flatmarket.sources.scratch import materialize, output_folder
 
 
+@query
 def monthly_comparison_report(
     spark: SparkSession,
     data_dir: str,
@@ -28,6 +30,7 @@ def monthly_comparison_report(
     return reports.monthly_report(inputs.cleaning.sales, inputs.store, output_folder(spark, output_dir), filters)
 
 
+@query
 def model_comparison_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundles: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,11 +39,13 @@ def model_comparison_report(
     return reports.comparison_report(inputs.market(), inputs.store, output_folder(spark, output_dir))
 
 
+@query
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal codes and years by which the monthly report can be filtered."""
     return selection.filter_choices(materialize(Inputs(spark, data_dir).scored_months().select("code_postal", "year")))
 
 
+@query
 def filter_results(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +61,7 @@ def filter_results(
     return filters.apply(scored)
 
 
+@query
 def error_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly model's mean prices and errors, month by month."""
     scored = Inputs(spark, data_dir).scored_months().withColumn("model_key", F.lit(MONTHLY_MODEL))
@@ -68,36 +74,43 @@ def _test_scores(spark: SparkSession, data_dir: str, only: str | None = None) ->
     return materialize(score_cells(cells.where(in_test()), chosen).select("model_key", *EXPORT_COLUMNS))
 
 
+@query
 def error_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of each saved model's test errors."""
     return error_tables.key_figures(_test_scores(spark, data_dir))
 
 
+@query
 def error_by_postal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's mean test prices and errors by postal code."""
     return error_tables.by_postal_code(_test_scores(spark, data_dir))
 
 
+@query
 def error_histogram(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
     """The distribution of each saved model's signed test errors."""
     return error_tables.histogram(_test_scores(spark, data_dir), n_bins)
 
 
+@query
 def best_worst_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The test cells that each saved model predicts best and worst."""
     return error_tables.extremes(_test_scores(spark, data_dir), k, reports.CELL_SIZE_COLUMNS)
 
 
+@query
 def top_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved model, the dearest, the worst predicted and the best covered postal codes."""
     return error_tables.postal_rankings(error_by_postal(spark, data_dir))
 
 
+@query
 def chart_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each saved model's scatter and residual charts."""
     return error_tables.chart_points(_test_scores(spark, data_dir))
 
 
+@query
 def export_predictions(
     spark: SparkSession,
     data_dir: str,

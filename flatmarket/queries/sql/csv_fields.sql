@@ -18,7 +18,8 @@ FROM (
                 WHEN next.letter = ',' AND seen.state != 'quoted' THEN ''
                 WHEN next.letter = '"' AND seen.state IN ('start', 'quoted') THEN seen.field
                 ELSE seen.field || next.letter END,
-            'fields': if(next.letter = ',' AND seen.state != 'quoted', list_append(seen.fields, seen.field), seen.fields),
+            'fields': if(next.letter = ',' AND seen.state != 'quoted',
+                list_append(seen.fields, seen.field), seen.fields),
             'letter': next.letter
         }
     ) AS scan

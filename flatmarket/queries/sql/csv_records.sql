@@ -12,7 +12,8 @@ SELECT *, CASE
     END AS reason
 FROM (
     SELECT line.*, list_transform(head.fields, lambda name: trim(name, ' ')) AS names,
-        line.fields[list_position(names, if(line.source = 'stations', 'Commune code Insee', 'code_postal'))] AS whole_number,
+        line.fields[list_position(names, if(line.source = 'stations', 'Commune code Insee', 'code_postal'))]
+            AS whole_number,
         list_transform(
             if(
                 line.source = 'stations',

@@ -8,7 +8,8 @@ FROM (
         nullif(latitude, 'NaN') AS latitude,
         nullif(valeur_fonciere, 'NaN') AS own_price,
         if(code_postal IS NULL, NULL, median(own_price) OVER (PARTITION BY code_postal)) AS postal_median,
-        if(regexp_full_match(date_mutation, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), try_cast(date_mutation AS DATE), NULL) AS sold_on
+        if(regexp_full_match(date_mutation, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), try_cast(date_mutation AS DATE), NULL)
+            AS sold_on
     FROM mutations
     WHERE type_local = 'Appartement' AND nature_mutation = 'Vente' AND nullif(surface_reelle_bati, 'NaN') > 9
 )

@@ -4,7 +4,8 @@ SELECT split, code_postal, year, month, actual_price_m2,
     count(refitted) AS n_refitted_trees
 FROM (
     SELECT *,
-        median(if(split = 'train' AND node_id IS NOT NULL, actual_price_m2, NULL)) OVER (PARTITION BY node_id) AS refitted
+        median(if(split = 'train' AND node_id IS NOT NULL, actual_price_m2, NULL))
+            OVER (PARTITION BY node_id) AS refitted
     FROM score_saved_models
     LEFT JOIN cell_leaves USING (model_key, split, code_postal, year, month)
     WHERE model_key = 'forest'

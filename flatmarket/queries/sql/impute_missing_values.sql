@@ -7,14 +7,16 @@ WITH past AS (
     FROM past
     GROUP BY name
 ), published AS (
-    SELECT DISTINCT unnest(['mean', 'median', 'most_frequent']) AS strategy, record_id, name, nullif(value, 'NaN') AS own
+    SELECT DISTINCT unnest(['mean', 'median', 'most_frequent']) AS strategy,
+        record_id, name, nullif(value, 'NaN') AS own
     FROM mutation_feed UNPIVOT INCLUDE NULLS (
         value FOR name IN (valeur_fonciere, surface_reelle_bati, nombre_pieces_principales, longitude, latitude)
     )
     WHERE type_local = 'Appartement'
 ), filled AS (
     SELECT *,
-        coalesce(own, CASE strategy WHEN 'mean' THEN mean WHEN 'median' THEN middle ELSE coalesce(commonest, 0) END) AS value
+        coalesce(own, CASE strategy WHEN 'mean' THEN mean WHEN 'median' THEN middle ELSE coalesce(commonest, 0) END)
+            AS value
     FROM published
     LEFT JOIN learned USING (name)
 )

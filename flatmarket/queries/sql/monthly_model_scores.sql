@@ -1,7 +1,8 @@
 -- uses: monthly_means, clean_transactions, stream_clean_feed, model_registry
 -- The monthly model applied to three kinds of rows: monthly means, clean sales and clean feed records.
 WITH RECURSIVE offers AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, *, year(date_mutation)::INTEGER AS year, month(date_mutation)::INTEGER AS month
+    SELECT row_number() OVER () AS row_no, *,
+        year(date_mutation)::INTEGER AS year, month(date_mutation)::INTEGER AS month
     FROM (
         SELECT 'month' AS kind, *, (year_month || '-01')::DATE AS date_mutation FROM monthly_means
         UNION ALL BY NAME SELECT 'sale' AS kind, * FROM clean_transactions

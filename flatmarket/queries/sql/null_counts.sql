@@ -1,5 +1,6 @@
 -- uses: filled_candidates
-SELECT stage, coalesce(column_name, '(total)') AS column_name, max(n_rows) AS n_rows, sum(n_missing)::BIGINT AS n_missing
+SELECT stage, coalesce(column_name, '(total)') AS column_name,
+    max(n_rows) AS n_rows, sum(n_missing)::BIGINT AS n_missing
 FROM (
     UNPIVOT (
         SELECT 'raw' AS stage, count(*) AS n_rows,

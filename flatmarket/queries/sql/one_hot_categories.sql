@@ -11,10 +11,12 @@ WITH learned AS (
 )
 SELECT id_mutation, split, surface_category, nearest_metro_line,
     list_transform(
-        coalesce(surface.categories, []), lambda category: (category = coalesce(surface_category, surface.commonest))::INTEGER
+        coalesce(surface.categories, []),
+        lambda category: (category = coalesce(surface_category, surface.commonest))::INTEGER
     ) AS surface_flags,
     list_transform(
-        coalesce(line.categories, []), lambda category: (category = coalesce(nearest_metro_line, line.commonest))::INTEGER
+        coalesce(line.categories, []),
+        lambda category: (category = coalesce(nearest_metro_line, line.commonest))::INTEGER
     ) AS line_flags
 FROM described_sales
 LEFT JOIN learned AS surface ON surface.name = 'surface_category'

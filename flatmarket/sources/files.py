@@ -40,6 +40,12 @@ def is_done(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{DONE_MARKER}")
 
 
+def done_since(spark: SparkSession, folder: str) -> int:
+    """When a folder was last marked as done, in milliseconds."""
+    file_system, location = _resolve(spark, f"{folder}/{DONE_MARKER}")
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def done_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly under ``folder`` that are marked as done."""
     return sorted(marker.parent.name for marker in matching(spark, f"{folder}/*/{DONE_MARKER}"))

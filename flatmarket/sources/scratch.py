@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts as long as the application.
+    """Compute ``rows`` once, into a Parquet table that lasts as long as the ``scratch_scope`` or the application.
 
     The table cuts the lineage, survives lost executors, lets later passes read single columns, and has a real
     size by which joins are planned.
@@ -51,16 +52,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the tables that are materialized inside the block when it ends. Long-running applications need this."""
-    folders: list[TemporaryFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized inside the block when it ends.
+
+    Gives a function ``keep``. The tables that a kept DataFrame reads are handed on to the enclosing scope.
+    """
+    enclosing, folders, needed = _scope.get(), [], set()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        needed.update(PurePosixPath(file).parent.name for file in rows.inputFiles())
+        return rows
+
     token = _scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in folders:
-            folder.remove()
+            if PurePosixPath(folder.path).name not in needed:
+                folder.remove()
+            elif enclosing is not None:
+                enclosing.append(folder)
 
 
 class LoopState:

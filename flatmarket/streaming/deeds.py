@@ -18,7 +18,12 @@ from flatmarket.sources.scratch import materialize
 from flatmarket.streaming.runner import StreamJob, first_deliveries
 
 _VERSION_SCHEMA = {DEED: "string", "published_at": "timestamp_ntz"}
-_DEED_TOTALS = {"n_records": "bigint", "n_apartments": "bigint", "apartment_surface": "double", "valeur_fonciere": "double"}
+_DEED_TOTALS = {
+    "n_records": "bigint",
+    "n_apartments": "bigint",
+    "apartment_surface": "double",
+    "valeur_fonciere": "double",
+}
 _DEED_SCHEMA = {DEED: "string", "n_versions": "bigint", "published_on": "date", **_DEED_TOTALS}
 
 
@@ -77,8 +82,8 @@ def keep_monthly_means(feed: DataFrame, rules: CleaningRules, folder: str) -> St
 
         touched = Lookup.of(rivals.select(*MONTH_KEY).dropna().distinct(), MONTH_KEY)
         cells = touched.join(shares.read(), "left_semi").groupBy(*MONTH_KEY)
-        n_sales = F.sum("n_sales")
-        current = cells.agg(n_sales.alias("n_sales"), *[(F.sum(name) / n_sales).alias(name) for name in MONTHLY_MEASURES])
+        averages = [(F.sum(name) / F.sum("n_sales")).alias(name) for name in MONTHLY_MEASURES]
+        current = cells.agg(F.sum("n_sales").alias("n_sales"), *averages)
         means.upsert(current, clear=touched.table, version=batch_no)
 
     return StreamJob.per_batch(first_deliveries(feed), update, folder, means.read)

@@ -1,6 +1,7 @@
 """Jobs that handle each published record on its own and append the result."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +10,8 @@ from flatmarket.ml.model import Model
 from flatmarket.plans.cleaning import CleaningRules
 from flatmarket.plans.metro import ACCESS_SCHEMA, MetroNetwork
 from flatmarket.plans.predictions import score_sales
-from flatmarket.schemas import Schema
 from flatmarket.sources.incremental import AppendTable
+from flatmarket.sources.scratch import materialize
 from flatmarket.streaming.runner import StreamJob, first_deliveries
 
 _RECORD = {"record_id": "bigint", "id_mutation": "string"}
@@ -32,17 +33,20 @@ def clean_feed(feed: DataFrame, rules: CleaningRules, folder: str) -> StreamJob:
 def add_metro_access(feed: DataFrame, network: MetroNetwork, folder: str) -> StreamJob:
     """Append each record's nearest station and station counts."""
     records = first_deliveries(feed.select(*_RECORD, "longitude", "latitude"))
-    return _append(records, network.locate, {**_RECORD, **ACCESS_SCHEMA}, folder, "metro_access")
+    table = AppendTable(feed.sparkSession, f"{folder}/metro_access", {**_RECORD, **ACCESS_SCHEMA})
+    return _append(records, network.locate, table, folder)
 
 
 def score_feed(feed: DataFrame, rules: CleaningRules, model: Model | None, folder: str) -> StreamJob:
     """Append each clean sale's price next to what the monthly model expects."""
-    records = _clean_records(feed, rules)
-    return _append(records, lambda sales: score_sales(sales, model, ["record_id"]), _SCORED_RECORD, folder, "scored_sales")
+    # The job keeps its own copy of the trees, so that saving a new model does not change a running stream.
+    model = model and replace(model, nodes=materialize(model.nodes))
+    table = AppendTable(feed.sparkSession, f"{folder}/scored_sales", _SCORED_RECORD)
+    return _append(_clean_records(feed, rules), lambda sales: score_sales(sales, model, ["record_id"]), table, folder)
 
 
-def _append(
-    records: DataFrame, enrich: Callable[[DataFrame], DataFrame], schema: Schema, folder: str, name: str
-) -> StreamJob:
-    table = AppendTable(records.sparkSession, f"{folder}/{name}", schema)
-    return StreamJob.per_batch(records, lambda batch, batch_no: table.append(enrich(batch), batch_no), folder, table.read)
+def _append(records: DataFrame, enrich: Callable[[DataFrame], DataFrame], table: AppendTable, folder: str) -> StreamJob:
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.append(enrich(batch), batch_no)
+
+    return StreamJob.per_batch(records, store, folder, table.read)

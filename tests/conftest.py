@@ -1,3 +1,5 @@
+from contextvars import Context
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,11 +52,11 @@ def shared_first_steps(finished_steps, monkeypatch) -> None:
         def shared(inputs: Inputs):
             key = step.__name__, inputs.data_dir
             if key not in finished_steps:
-                finished_steps[key] = step(inputs)
+                # In a context of its own, the step's tables outlive the query that asked for it.
+                finished_steps[key] = Context().run(step, inputs)
             return finished_steps[key]
 
         return shared
 
-    for name in ("sales", "split_sales", "network", "split_sales_by_station", "market", "market_with_fresh_clusters"):
+    for name in ("sales", "split_sales", "network", "split_sales_by_station", "market", "scored_months"):
         monkeypatch.setattr(Inputs, name, once_per_folder(getattr(Inputs, name)))
-    monkeypatch.setattr(Inputs, "cleaning", property(once_per_folder(Inputs.cleaning.func)))

@@ -83,10 +83,15 @@ def _sale_files() -> list[dict]:
     # The broken lines are made up on purpose.
     return _lines(
         {
-            "quotes.csv": [SALE_HEADER, *[line(5, text, 1) for text in ('"A, ""B"""', 'A"B', '"A"B"', '""', '"A', " A ")]],
+            "quotes.csv": [
+                SALE_HEADER, *[line(5, text, 1) for text in ('"A, ""B"""', 'A"B', '"A"B"', '""', '"A', " A ")]
+            ],
             "numbers.csv": [
                 SALE_HEADER,
-                *[line(price, "A", 1) for price in ("", '"7.5"', "-0.0", "1e5", "5.", ".5", "+5", " 5", "NaN", "٥", "9" * 400)],
+                *[
+                    line(price, "A", 1)
+                    for price in ("", '"7.5"', "-0.0", "1e5", "5.", ".5", "+5", " 5", "NaN", "٥", "9" * 400)
+                ],
                 *[line(5, "A", code) for code in ("1.0", "007", "9223372036854775807", "9223372036854775808")],
             ],
             "shapes.csv": [SALE_HEADER, "", " ", SALE_HEADER, line(5, "A,B", 1), line(5, "A", 1)[:30]],
@@ -99,7 +104,9 @@ def _sale_files() -> list[dict]:
 
 def _station_files() -> list[dict]:
     header = " ID Line,Libelle Line , Libelle station,Commune nom,Commune code Insee,Longitude,Latitude  "
-    return _lines({"stations.csv": [header, 'L1,01," Gare, Nord ",Paris,75110,2.35,48.88', "L1,1,X,Paris,n.c.,2,48", "L1"]})
+    return _lines(
+        {"stations.csv": [header, 'L1,01," Gare, Nord ",Paris,75110,2.35,48.88', "L1,1,X,Paris,n.c.,2,48", "L1"]}
+    )
 
 
 def _saved_models(rng: random.Random) -> dict[str, list[dict]]:
@@ -141,7 +148,10 @@ def _saved_models(rng: random.Random) -> dict[str, list[dict]]:
         for key in (*lists, "featureless")
         for rule, base in [("sum", -15000.0) if key == "boosted" else ("mean", 25.0)]
     ]
-    centers = [dict(zip(schemas.SAVED_CENTER, row)) for row in [(7, 2.31, 48.85), (3, 2.31, 48.85), (5, 2.37, 48.86), (0, 9.0, 9.0)]]
+    centers = [
+        dict(zip(schemas.SAVED_CENTER, row))
+        for row in [(7, 2.31, 48.85), (3, 2.31, 48.85), (5, 2.37, 48.86), (0, 9.0, 9.0)]
+    ]
     return {"saved_models": models, "saved_features": features, "saved_nodes": nodes, "saved_centers": centers}
 
 

@@ -130,7 +130,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, toleranc
     assert [_type_name(field.type) for field in got.schema] == [_type_name(field.type) for field in wanted.schema]
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted)):
-        differences = {name: (value, wanted_row[name]) for name, value in got_row.items() if not _close(value, wanted_row[name], tolerance)}
+        differences = {
+            name: (value, wanted_row[name])
+            for name, value in got_row.items()
+            if not _close(value, wanted_row[name], tolerance)
+        }
         assert not differences, f"{differences} in {got_row}"
 
 
@@ -144,12 +148,14 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     exact = [name for name in table.column_names if name not in doubles]
 
     def key(row: dict) -> list[str]:
-        return [repr(row[name]) for name in exact] + ["" if row[name] is None else f"{row[name] + 0.0:.8g}" for name in doubles]
+        rounded = ["" if row[name] is None else f"{row[name] + 0.0:.8g}" for name in doubles]
+        return [repr(row[name]) for name in exact] + rounded
 
     return sorted(table.to_pylist(), key=key)
 
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 10) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 10)
     return got == wanted

@@ -5,7 +5,10 @@ from flatmarket.plans.cleaning import Cleaning
 from flatmarket.queries import cleaning, inspection, loading, sql
 from tests.support import NAN, assert_same_rows, data_dir, frame, run_sql, sale
 
-PARSED_FILES = {"mutations": sql.statement("ingest_yearly_files"), "metro_stations": sql.statement("ingest_station_files")}
+PARSED_FILES = {
+    "mutations": sql.statement("ingest_yearly_files"),
+    "metro_stations": sql.statement("ingest_station_files"),
+}
 
 
 def test_a_missing_column_stops_the_job(spark, tmp_path):
@@ -55,7 +58,10 @@ def test_the_loading_job_stores_clean_tables_and_a_rerun_replaces_them(spark, od
 
 @pytest.mark.parametrize(
     "sample, whole",
-    [(inspection.sample_transactions, cleaning.clean_transactions), (inspection.sample_stations, cleaning.clean_stations)],
+    [
+        (inspection.sample_transactions, cleaning.clean_transactions),
+        (inspection.sample_stations, cleaning.clean_stations),
+    ],
 )
 def test_samples_come_from_the_clean_tables(spark, odd_dir, sample, whole):
     drawn = sample(spark, odd_dir)

@@ -31,7 +31,8 @@ def test_centers_are_the_means_of_their_sales(spark, odd_dir, tmp_path, source):
 
 def test_separate_groups_are_found_whatever_the_layout(spark):
     rng = np.random.default_rng(0)
-    points = [(x + rng.normal(0, 0.01), 48 + rng.normal(0, 0.01)) for x in range(5) for _ in range(40)] + [(0.1, 48.0)] * 360
+    points = [(x + rng.normal(0, 0.01), 48 + rng.normal(0, 0.01)) for x in range(5) for _ in range(40)]
+    points += [(0.1, 48.0)] * 360
     fitted = fit_centers(positions(spark, points), k=5)
     assert [center.longitude for center in fitted.centers] == pytest.approx([0.09, 1, 2, 3, 4], abs=0.01)
     assert fit_centers(positions(spark, points[::-1]).repartition(3), k=5) == fitted

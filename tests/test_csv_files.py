@@ -56,7 +56,8 @@ def test_a_folder_of_files_loads_like_the_table_of_its_lines(spark, tmp_path):
     for row in sorted(read_declared(spark, data_dir("sf0.001"), "mutation_file_lines").collect()):
         with open(folder / row.file_name, "a", encoding="utf-8") as file:
             print(row.line_text, file=file)
-    assert_same_rows(loading.ingest_yearly_files(spark, str(tmp_path)), loading.ingest_yearly_files(spark, data_dir("sf0.001")))
+    from_files = loading.ingest_yearly_files(spark, str(tmp_path))
+    assert_same_rows(from_files, loading.ingest_yearly_files(spark, data_dir("sf0.001")))
 
 
 def test_ingestion_stores_the_quarantine(spark, odd_dir, tmp_path):
@@ -71,7 +72,8 @@ def test_a_sorted_export_keeps_its_order_across_parts(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(rows.repartition(3).orderBy(rows.id.desc()), str(tmp_path / "export"))
     assert len(list(tmp_path.glob("export/*.csv"))) > 1
-    assert_same_rows(read_csv_in_order(spark, str(tmp_path / "export"), rows.schema), rows.selectExpr("500 - id AS row_no", "*"))
+    read_back = read_csv_in_order(spark, str(tmp_path / "export"), rows.schema)
+    assert_same_rows(read_back, rows.selectExpr("500 - id AS row_no", "*"))
 
 
 def test_a_redelivered_file_replaces_its_rows_and_a_stop_changes_nothing(spark, tmp_path):

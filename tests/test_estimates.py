@@ -32,12 +32,14 @@ def assert_near_rank(estimate: float | None, values, fraction: float, share: flo
 
 
 def test_price_fence(spark, folder):
-    prices, (fence,) = exact(folder, "complete_sales").price_per_sqrtm, estimates.approx_price_fence(spark, folder).collect()
+    prices = exact(folder, "complete_sales").price_per_sqrtm
+    (fence,) = estimates.approx_price_fence(spark, folder).collect()
     assert_near_rank(fence.q1, prices, 0.25, 0.001)
     assert_near_rank(fence.q3, prices, 0.75, 0.001)
     lower, upper = fence.q1 - 1.5 * (fence.q3 - fence.q1), fence.q3 + (fence.q3 - fence.q1)
-    assert fence[3:] == (lower, upper, (prices < lower).sum(), (prices > upper).sum(), prices.between(lower, upper).sum())
-    assert fence.n_rows == len(prices)
+    assert (fence.lower_bound, fence.upper_bound) == (lower, upper)
+    assert (fence.n_below, fence.n_above) == ((prices < lower).sum(), (prices > upper).sum())
+    assert (fence.n_kept, fence.n_rows) == (prices.between(lower, upper).sum(), len(prices))
 
 
 def test_postal_medians(spark, folder):
@@ -72,7 +74,8 @@ def test_profile(spark, folder):
         if values.dtype == object:
             assert row.n_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2) and row.q1 is None
             continue
-        assert (row.n_distinct, row.min_value, row.max_value) == (None, min(values, default=None), max(values, default=None))
+        assert row.n_distinct is None
+        assert (row.min_value, row.max_value) == (min(values, default=None), max(values, default=None))
         for name, fraction in (("q1", 0.25), ("median_value", 0.5), ("q3", 0.75)):
             assert_near_rank(row[name], values, fraction, 0.01)
 

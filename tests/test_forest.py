@@ -65,7 +65,9 @@ def assert_follows_the_rules(nodes: dict, node_id: int, x: np.ndarray, y: np.nda
 
 
 @pytest.mark.parametrize("task_rows", [10**6, 150], ids=["in tasks", "in stages"])
-@pytest.mark.parametrize("rules", [ONE_TREE, replace(ONE_TREE, loss="squared", min_leaf=3, max_depth=6)], ids=lambda rules: rules.loss)
+@pytest.mark.parametrize(
+    "rules", [ONE_TREE, replace(ONE_TREE, loss="squared", min_leaf=3, max_depth=6)], ids=lambda rules: rules.loss
+)
 def test_every_node_takes_the_best_allowed_test(spark, rules, task_rows):
     x, y = sample(400)
     with settings(spark, {limits.TASK_ROWS.key: task_rows}):
@@ -104,7 +106,9 @@ def test_tiny_and_empty_tables(spark):
     rows = table(spark, x[:1], y[:1])
     assert predict(rows, fit_forest(rows, PROBLEM, FEATURES, ForestSettings()), "p").first().p == pytest.approx(y[0])
     assert predict(rows, fit_forest(rows.limit(0), PROBLEM, FEATURES, ForestSettings()), "p").first().p is None
-    never_drawn = [fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=1, seed=seed)).n_nodes for seed in range(6)]
+    never_drawn = [
+        fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=1, seed=seed)).n_nodes for seed in range(6)
+    ]
     assert set(never_drawn) == {0, 1}
 
 

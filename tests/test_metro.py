@@ -41,14 +41,19 @@ LAYOUTS = {
 
 def km(a: tuple[float, float], b: tuple[float, float]) -> float:
     east, north = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
-    spread = math.sin(north / 2) ** 2 + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * math.sin(east / 2) ** 2
+    shrink = math.cos(math.radians(a[1])) * math.cos(math.radians(b[1]))
+    spread = math.sin(north / 2) ** 2 + shrink * math.sin(east / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(min(spread, 1)))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_searches_match_all_pairs(spark, layout):
     places, points = LAYOUTS[layout]
-    stops = [(f"S{-no % 97}", line, place) for no, place in enumerate(places) for line in ["2", "11", "11"][: (no + 1) % 3 + 1]]
+    stops = [
+        (f"S{-no % 97}", line, place)
+        for no, place in enumerate(places)
+        for line in ["2", "11", "11"][: (no + 1) % 3 + 1]
+    ]
     by_distance = {point: sorted((km(point, place), label, line) for label, line, place in stops) for point in points}
     stations = frame(spark, [station(label, line, *place) for label, line, place in stops], schemas.STATION)
     network, positions = MetroNetwork(stations), small_table(spark, points, POINT_SCHEMA)

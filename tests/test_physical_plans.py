@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket import limits
-from flatmarket.cli import catalogue
 from flatmarket.operators.joins import Lookup
+from flatmarket.queries import QUERIES
 from flatmarket.queries.inputs import Inputs
 from flatmarket.sources import scratch
 from tests.support import assert_same_rows, data_dir, settings
@@ -33,7 +33,7 @@ def test_cleaning_filters_and_columns_reach_the_scan(spark):
 @pytest.mark.parametrize("name", ["model_cells", "k_nearest_stations", "expanding_folds", "ingest_yearly_files"])
 def test_jobs_need_no_cross_join_no_python_and_no_single_partition(spark, name):
     with mock.patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as write:
-        result = catalogue()[name](spark, data_dir("sf0.01"))
+        result = QUERIES[name](spark, data_dir("sf0.01"))
     plans = "".join(map(plan_of, [result, *[call.args[0] for call in write.call_args_list]]))
     for operator in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
         assert operator not in plans

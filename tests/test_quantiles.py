@@ -40,7 +40,8 @@ def test_grouped_quantiles_match_numpy(spark, either_route):
     entries = [(name, value, no) for name, values in GROUPS.items() for no, value in enumerate(values)]
     rows = small_table(spark, entries, {"name": "string", "value": "double", "place": "int"})
     wanted = {f"q{no}": Quantile("value", fraction) for no, fraction in enumerate(FRACTIONS)}
-    found = exact_quantiles(rows, ["name"], {**wanted, "place": Quantile("place", 0.5)}, [F.count("*").alias("n")]).collect()
+    with_second_column = {**wanted, "place": Quantile("place", 0.5)}
+    found = exact_quantiles(rows, ["name"], with_second_column, [F.count("*").alias("n")]).collect()
 
     assert len(found) == len(GROUPS)
     for row in found:

@@ -3,12 +3,10 @@
 import pytest
 
 from flatmarket import limits, schemas
-from flatmarket.cli import catalogue
-from flatmarket.queries import sql
+from flatmarket.queries import QUERIES, sql
 from tests import odd_tables
 from tests.support import assert_same_rows, data_dir, run_sql, settings
 
-QUERIES = catalogue()
 STATED = [name for name in QUERIES if name in sql.names()]
 
 
@@ -26,7 +24,9 @@ def test_on_odd_rows(spark, shared_first_steps, odd_dir, name):
     check(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["model_cells", "price_fence", "score_transactions", "profile_stations", "merge_feed_corrections"])
+@pytest.mark.parametrize(
+    "name", ["model_cells", "price_fence", "score_transactions", "profile_stations", "merge_feed_corrections"]
+)
 def test_on_the_routes_for_large_data(spark, odd_dir, name):
     nothing_fits = {
         limits.GROUP_ROWS.key: 12,

@@ -16,13 +16,15 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_tables_are_stacked_by_column_name(spark):
-    old, new = small_table(spark, [(1, "x")], {"a": "int", "b": "string"}), small_table(spark, [("y",)], {"b": "string"})
+    old = small_table(spark, [(1, "x")], {"a": "int", "b": "string"})
+    new = small_table(spark, [("y",)], {"b": "string"})
     assert [tuple(row) for row in stack([old, new, old]).collect()] == [(1, "x"), (None, "y"), (1, "x")]
 
 
 def test_running_total_carries_across_ranges(spark):
     with settings(spark, KEEP_PARTITIONS):
-        found = dict(with_running_total(spark.range(1000).repartition(5), [F.desc("id")], F.col("id") % 7, "total").collect())
+        shuffled = spark.range(1000).repartition(5)
+        found = dict(with_running_total(shuffled, [F.desc("id")], F.col("id") % 7, "total").collect())
     ids = range(999, -1, -1)
     assert found == dict(zip(ids, accumulate(no % 7 for no in ids)))
 
@@ -49,12 +51,14 @@ def test_chronological_split_is_exact_even_inside_a_run_of_copies(spark, copies)
         found = Counter(tuple(row) for row in chronological_split(rows, "day").collect())
 
     ordered = sorted(entries, key=lambda entry: (entry[0], entry[1] or ""))
-    assert found == Counter((*entry, "train" if no < len(entries) * 4 // 5 else "test") for no, entry in enumerate(ordered))
+    n_train = len(entries) * 4 // 5
+    assert found == Counter((*entry, "train" if no < n_train else "test") for no, entry in enumerate(ordered))
 
 
 def test_stratified_split_rounds_fairly_and_ignores_layout(spark):
     sizes = {code: code % 11 + 1 for code in range(60)}
-    rows = small_table(spark, [(code, no) for code, size in sizes.items() for no in range(size)], {"code": "int", "no": "int"})
+    entries = [(code, no) for code, size in sizes.items() for no in range(size)]
+    rows = small_table(spark, entries, {"code": "int", "no": "int"})
     split = stratified_split(rows, "code", ["no"])
 
     tested = [row for row in split.collect() if row.split == "test"]

@@ -36,9 +36,8 @@ def test_monthly_report(spark, tmp_path):
 
     shown = months.query("split == 'test' and '2022' < year_month < '2024' and abs_pct_error <= 20")
     exported = read_export(tmp_path / "comparison_results")
-    assert sorted((int(row["Code Postal"]), row["Période"], float(row["Prix Réel €/m²"])) for row in exported) == sorted(
-        zip(shown.code_postal, shown.year_month, shown.actual_price_m2.round(2))
-    )
+    prices = [(int(row["Code Postal"]), row["Période"], float(row["Prix Réel €/m²"])) for row in exported]
+    assert sorted(prices) == sorted(zip(shown.code_postal, shown.year_month, shown.actual_price_m2.round(2)))
     (figures,) = read_export(tmp_path / "reports/key_figures")
     assert float(figures["median_abs_error"]) == pytest.approx(shown.abs_error.median())
     assert len(read_export(tmp_path / "reports/best_and_worst")) == 10

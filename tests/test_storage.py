@@ -37,6 +37,15 @@ def test_a_scope_frees_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_kept_tables_last_as_long_as_the_enclosing_scope(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            step = materialize(spark.range(3))
+            result = keep(materialize(step).join(materialize(step), "id"))
+        assert not folder_of(step).exists() and result.count() == 3
+    assert not folder_of(result).exists()
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = LoopState()
     first = state.advance(spark.range(3))

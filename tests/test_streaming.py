@@ -57,7 +57,11 @@ def test_shuffled_deliveries_with_stops_and_replays(spark, odd_dir, tmp_path, na
 
 
 def test_a_late_older_version_never_displaces_a_newer_one(spark, tmp_path):
-    batches = [[record(1, "deed", 9)], [record(2, "deed", 2, valeur_fonciere=9e6)], [record(3, "deed", 9), record(1, "deed", 9)]]
+    batches = [
+        [record(1, "deed", 9)],
+        [record(2, "deed", 2, valeur_fonciere=9e6)],
+        [record(3, "deed", 9), record(1, "deed", 9)],
+    ]
     for no, rows in enumerate(batches):
         write_rows(tmp_path / "mutation_feed.parquet" / f"{no}.parquet", rows, schemas.FEED)
     feed = read_stream(spark, str(tmp_path), "mutation_feed", files_per_batch=1)

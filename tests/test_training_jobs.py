@@ -25,7 +25,8 @@ def assert_beats_the_train_mean(result, *columns: str, within_train_range: bool
     for name in columns:
         assert not within_train_range or cells[name].between(train_prices.min(), train_prices.max()).all()
         for _, part in cells.groupby("split"):
-            assert (part[name] - part.actual_price_m2).abs().mean() < (train_prices.mean() - part.actual_price_m2).abs().mean()
+            mean_only_mae = (train_prices.mean() - part.actual_price_m2).abs().mean()
+            assert (part[name] - part.actual_price_m2).abs().mean() < mean_only_mae
 
 
 @pytest.mark.parametrize("key", ["forest", "median_forest", "boosted"])
@@ -34,12 +35,14 @@ def test_a_job_learns_and_its_bundle_alone_reproduces_the_test_predictions(spark
     result = getattr(training, f"train_{key}_model")(spark, folder, str(tmp_path))
     assert_beats_the_train_mean(result, "baseline_price_m2", "tuned_price_m2", within_train_range=key != "boosted")
     assert spark.read.csv(f"{tmp_path}/reports/fit_by_split", header=True).count() == 4
-    assert spark.read.csv(f"{tmp_path}/reports/feature_importance", header=True).count() == (20 if key == "boosted" else 31)
+    importances = spark.read.csv(f"{tmp_path}/reports/feature_importance", header=True)
+    assert importances.count() == (20 if key == "boosted" else 31)
 
     inputs = Inputs(spark, folder)
     rebuilt = CellRecipe.load(spark, bundle).cells_of(inputs.split_sales().where("split = 'test'"), inputs.network())
-    again = predict(rebuilt.select(rebuilt.columns[::-1]), ModelStore.in_bundles(spark, bundle).get(key), "tuned_price_m2")
-    assert_same_rows(again.select(*KEY, "tuned_price_m2"), result.where("split = 'test'").select(*KEY, "tuned_price_m2"))
+    loaded, compared = ModelStore.in_bundles(spark, bundle).get(key), [*KEY, "tuned_price_m2"]
+    again = predict(rebuilt.select(rebuilt.columns[::-1]), loaded, "tuned_price_m2")
+    assert_same_rows(again.select(compared), result.where("split = 'test'").select(compared))
 
 
 def test_the_baselines_agree_across_queries_and_survive_saving(spark, tmp_path):
@@ -48,15 +51,20 @@ def test_the_baselines_agree_across_queries_and_survive_saving(spark, tmp_path):
     assert trip.where("NOT fitted_price_m2 <=> loaded_price_m2").isEmpty()
     assert dict(trip.select("model_key", "n_features").distinct().collect()) == {"forest": 31, "boosted": 29}
     for key, query in (("forest", training.forest_regressor), ("boosted", training.boosted_regressor)):
-        fitted = trip.where(trip.model_key == key).selectExpr(*KEY, "actual_price_m2", "fitted_price_m2 AS predicted_price_m2")
+        fitted = trip.where(trip.model_key == key).selectExpr(
+            *KEY, "actual_price_m2", "fitted_price_m2 AS predicted_price_m2"
+        )
         assert_same_rows(query(spark, folder), fitted, tolerance=0)
 
     scores = {(row.model_key, row.split): row for row in training.compare_trained_models(spark, folder).collect()}
     assert sorted(row.mae_rank for row in scores.values()) == [1, 1, 2, 2, 3, 3]
     for row in scores.values():
-        assert row.mae < min(row.rmse, row.mean_only_mae) and row.r2 == pytest.approx(1 - row.rmse**2 / row.actual_variance)
-    report = reporting.model_comparison_report(spark, folder, bundles=[f"{tmp_path}/forest", f"{tmp_path}/boosted"]).collect()
-    assert {row.model_key: row.test_mae for row in report} == pytest.approx({key: scores[key, "test"].mae for key in ("forest", "boosted")})
+        assert row.mae < min(row.rmse, row.mean_only_mae)
+        assert row.r2 == pytest.approx(1 - row.rmse**2 / row.actual_variance)
+
+    report = reporting.model_comparison_report(spark, folder, bundles=[f"{tmp_path}/forest", f"{tmp_path}/boosted"])
+    expected = {key: scores[key, "test"].mae for key in ("forest", "boosted")}
+    assert {row.model_key: row.test_mae for row in report.collect()} == pytest.approx(expected)
 
 
 def test_a_single_trees_leaves_hold_train_medians(spark, odd_dir):
@@ -82,7 +90,8 @@ def test_boosting_stops_fifty_rounds_after_the_best(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "query, n_settings, fold", [(training.forest_grid_search, 81, "fold_of_5"), (training.boosted_random_search, 1, "fold_of_3")]
+    "query, n_settings, fold",
+    [(training.forest_grid_search, 81, "fold_of_5"), (training.boosted_random_search, 1, "fold_of_3")],
 )
 def test_searches_validate_on_the_expanding_folds(spark, odd_dir, query, n_settings, fold):
     found = query(spark, odd_dir).toPandas()
@@ -92,7 +101,8 @@ def test_searches_validate_on_the_expanding_folds(spark, odd_dir, query, n_setti
     assert len(found) == n_settings * cells[fold].max() and found.is_best.sum() == cells[fold].max()
     assert found.fold_mae[found.is_best].mean() == pytest.approx(found.mean_mae.min())
     for row in found.itertuples():
-        train, valid = cells.price_per_sqrtm[cells[fold] < row.fold_no], cells.price_per_sqrtm[cells[fold] == row.fold_no]
+        train = cells.price_per_sqrtm[cells[fold] < row.fold_no]
+        valid = cells.price_per_sqrtm[cells[fold] == row.fold_no]
         assert (row.n_train, row.n_valid) == (len(train), len(valid))
         assert row.mean_only_mae == pytest.approx((valid - train.mean()).abs().mean())
 
