@@ -22,8 +22,8 @@ from flatmarket.sources.scratch import checkpoint, materialize
 
 MAX_CENTERS = 1000
 POSITIONS_PER_PARTITION = 200_000
-# A start has converged when no centre moves further than this, in degrees: about ten metres.
-TOLERANCE = 1e-4
+# A centre is settled when it lies this near the mean of its sales, in degrees: some 50 metres.
+TOLERANCE = 5e-4
 # Centres are rounded so that the order in which partitions were added up leaves no trace in them.
 CENTER_DECIMALS = 9
 
@@ -86,9 +86,8 @@ def fit_centers(
         .sortWithinPartitions(*_POSITION)
         .select(array_to_vector(F.array(*_POSITION)).alias("features"), "weight")
     )
-    starts = [
-        KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, seed=seed + no, weightCol="weight") for no in range(n_starts)
-    ]
+    kmeans = KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE / 2, weightCol="weight")
+    starts = [kmeans.copy({kmeans.seed: seed + no}) for no in range(n_starts)]
     fits = run_together(positions.sparkSession, lambda start: start.fit(points), starts, at_once=n_starts)
     # In single precision, starts that found the same clusters tie, and the first of them is kept.
     best = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost))
@@ -98,7 +97,7 @@ def fit_centers(
 def _settle(positions: DataFrame, fit: Centers, k: int, max_rounds: int) -> Centers:
     """Go on until there are ``k`` centres and each is at the mean of its positions. Mostly that is already so.
 
-    Spark ML can start with too few centres when some positions lie very far off, and it judges convergence by the
+    Spark ML can start with too few centres when some positions lie very far off, and it measures convergence by the
     last move rather than the next.
     """
     while True:

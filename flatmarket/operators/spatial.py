@@ -43,7 +43,9 @@ _SITE_AXES = ("site_x", "site_y", "site_z")
 
 def pairs_within(points: DataFrame, sites: DataFrame, km: float) -> DataFrame:
     """Every pair of a point and a site at most ``km`` apart, with ``dist_km``. Here sites may share a position."""
-    pairs = _prepare(points).join(_grid_entries(_with_site_vector(sites), km), _is_in_grid_cell(km))
+    # Stored, the grid has its real size when Spark decides on a broadcast.
+    grid = materialize(_grid_entries(_with_site_vector(sites), km))
+    pairs = _prepare(points).join(grid, _is_in_grid_cell(km))
     return _measured(pairs, f"{km}D").select(*POINT, *sites.columns, "dist_km")
 
 

@@ -18,7 +18,7 @@ from flatmarket.sources.tables import read_table
 
 
 def split_by_date(sales: DataFrame) -> DataFrame:
-    """The earliest 80 percent of the clean sales are train, so that models are judged on their future."""
+    """The earliest 80 percent of the clean sales are train, so that models are tested on their future."""
     return chronological_split(sales, "date_mutation")
 
 

@@ -1,4 +1,4 @@
-"""The training jobs with their real settings, judged on held-out cells and by exact round trips."""
+"""The training jobs with their real settings, checked on held-out cells and by exact round trips."""
 
 import shutil
 
