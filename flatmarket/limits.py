@@ -22,14 +22,14 @@ class Limit:
 
 # Rows of one group that are sorted in memory to find a quantile.
 GROUP_ROWS = Limit("spark.flatmarket.maxGroupRows", 250_000)
-# Rows of a lookup table that is broadcast.
+# Rows of a lookup table, or nodes of a model, that are broadcast.
 BROADCAST_ROWS = Limit("spark.flatmarket.maxBroadcastRows", 1_000_000)
-# Training rows that one task holds while it grows trees.
+# Rows that one task holds while it grows or walks trees.
 TASK_ROWS = Limit("spark.flatmarket.maxTaskRows", 400_000)
 # Binned rows, of one byte per input, that one task holds while it boosts.
 BINNED_ROWS = Limit("spark.flatmarket.maxBinnedRows", 1_000_000)
-# Tree nodes that are broadcast, or handed to one task, for scoring.
-SCORING_NODES = Limit("spark.flatmarket.maxScoringNodes", 4_000_000)
+# Tree nodes that one task holds while it scores.
+TASK_NODES = Limit("spark.flatmarket.maxTaskNodes", 4_000_000)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -3,7 +3,7 @@
 A walk starts at each root. It goes left where the input is at most the threshold, and right otherwise,
 also when either is missing. It ends at a leaf, or without a value where a child is missing.
 
-A model within ``limits.SCORING_NODES`` is broadcast, and the rows are not shuffled. A larger one stays a
+A model within ``limits.BROADCAST_ROWS`` is broadcast, and the rows are not shuffled. A larger one stays a
 table, and blocks of rows meet blocks of whole trees. If even one tree is too large for that, the walks
 advance by one join per level.
 """
@@ -27,8 +27,8 @@ from flatmarket.operators.reshape import small_table, stack
 from flatmarket.sources.scratch import LoopState, materialize
 
 MAX_TREES = 100_000
-# Pairs of a row and a tree in one block.
-WALKS_PER_BLOCK = 8_000_000
+# A task returns one row per walk, so a block has few trees even if they are small.
+TREES_PER_BLOCK = 20
 
 # A stream scores batch after batch with one model, which is sent to the executors only once.
 _broadcasts: WeakKeyDictionary[Model, Broadcast] = WeakKeyDictionary()
@@ -59,7 +59,7 @@ def leaves_reached(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFr
 
 
 def _fits_broadcast(model: Model) -> bool:
-    return model.n_nodes <= limits.SCORING_NODES.of(model.nodes.sparkSession)
+    return model.n_nodes <= limits.BROADCAST_ROWS.of(model.nodes.sparkSession)
 
 
 def _steps(model: Model) -> DataFrame:
@@ -99,15 +99,14 @@ def _arrivals(numbered: DataFrame, model: Model) -> DataFrame:
     """``_row``, ``node_id`` and ``leaf_value`` of every walk that ends at a leaf."""
     steps = _steps(model)
     sizes = dict(limits.collect_at_most(steps.groupBy("tree_no").count(), MAX_TREES, "trees"))
-    trees_per_block = limits.SCORING_NODES.of(steps.sparkSession) // max(sizes.values())
-    if trees_per_block == 0:
+    trees_that_fit = limits.TASK_NODES.of(steps.sparkSession) // max(sizes.values())
+    if trees_that_fit == 0:
         return _walk_by_joins(numbered, steps)
-    return _walk_in_blocks(numbered, steps, sorted(sizes), trees_per_block)
+    return _walk_in_blocks(numbered, steps, sorted(sizes), min(trees_that_fit, TREES_PER_BLOCK))
 
 
 def _walk_in_blocks(numbered: DataFrame, steps: DataFrame, trees: list[int], trees_per_block: int) -> DataFrame:
-    rows_per_block = min(limits.TASK_ROWS.of(steps.sparkSession), WALKS_PER_BLOCK / trees_per_block)
-    n_row_blocks = max(1, math.ceil(numbered.count() / rows_per_block))
+    n_row_blocks = max(1, math.ceil(numbered.count() / limits.TASK_ROWS.of(steps.sparkSession)))
     rows = numbered.selectExpr(
         "_row",
         "_inputs",

@@ -23,6 +23,8 @@ from flatmarket.sources.scratch import materialize
 # The first histogram has bins that are about 0.4 % wide at any magnitude. Later ones cut a bin evenly.
 BINS_PER_LOG_UNIT = 256
 BINS_PER_CUT = 4096
+# With fewer large groups than this, the first look finds them all and they need not be counted again.
+FEW_GROUPS = 100
 
 
 class Quantile(NamedTuple):
@@ -47,9 +49,12 @@ def exact_quantiles(
     A caller that already has each group's ``count`` of rows can save a pass by giving these ``sizes``.
     """
     too_many = F.col("count") > limits.GROUP_ROWS.of(rows.sparkSession)
-    large = (rows.groupBy(*keys).count() if sizes is None else sizes).where(too_many)
-    if large.isEmpty():
+    large = (rows.groupBy(*keys).count() if sizes is None else sizes).where(too_many).select(*keys)
+    first_large = large.limit(FEW_GROUPS).toArrow()
+    if first_large.num_rows == 0:
         return _small_groups(rows, keys, wanted, others)
+    if first_large.num_rows < FEW_GROUPS:
+        large = rows.sparkSession.createDataFrame(first_large, large.schema).coalesce(1)
 
     # Structs compare nulls as equal, so a group with a null key is found like any other.
     key = F.struct(*keys).alias("_key")

@@ -32,6 +32,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("flatmarket").config(map=settings).getOrCreate()
 
 
+def local_settings(cores: int | str = "*", memory: str = "8g") -> dict[str, str]:
+    """Overrides for one machine, where a job's time goes into many short stages rather than into data."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost is computation rather than bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,21 +4,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flatmarket.queries.inputs import Inputs
-from flatmarket.session import build_session
+from flatmarket.session import build_session, local_settings
 from tests import odd_tables
 from tests.support import sale
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = build_session(local_settings())
     session.sparkContext.setLogLevel("ERROR")
     return session
 

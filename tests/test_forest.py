@@ -116,9 +116,9 @@ def test_tiny_and_empty_tables(spark):
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, max_nodes):
     rows = table(spark, *sample(200))
     forest = fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=5, max_depth=4))
-    assert forest.n_nodes > max_nodes
+    assert forest.n_nodes > 70
     rows = rows.withColumn("smooth", F.when(F.col("id") % 9 > 0, F.col("smooth")))
-    with settings(spark, {limits.SCORING_NODES.key: max_nodes, limits.TASK_ROWS.key: 2}):
+    with settings(spark, {limits.BROADCAST_ROWS.key: 70, limits.TASK_NODES.key: max_nodes, limits.TASK_ROWS.key: 2}):
         predicted, reached = predict(rows, forest, "p"), leaves_reached(rows, forest, ["id"])
     assert_same_rows(predicted, predict(rows, forest, "p"))
     assert_same_rows(reached, leaves_reached(rows, forest, ["id"]))

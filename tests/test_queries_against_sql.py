@@ -31,7 +31,7 @@ def test_on_the_routes_for_large_data(spark, odd_dir, name):
     nothing_fits = {
         limits.GROUP_ROWS.key: 12,
         limits.BROADCAST_ROWS.key: 0,
-        limits.SCORING_NODES.key: 0,
+        limits.TASK_NODES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with settings(spark, nothing_fits):
