@@ -24,7 +24,7 @@ from flatmarket.ml.model import Feature, Model, Problem, input_array
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import lot, uniform
 from flatmarket.session import shuffle_partitions
-from flatmarket.sources.scratch import materialize
+from flatmarket.sources.scratch import materialize, scratch_scope
 
 # The chances of drawing a row at most 0, 1, 2, ... times: Poisson with mean 1.
 _DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(16)))
@@ -40,11 +40,15 @@ def fit_forest(train: DataFrame, problem: Problem, features: Sequence[Feature],
     examples = train.select(
         lot(settings.seed, *problem.identity).alias("lot"), inputs.alias("x"), F.col(problem.target).alias("y")
     )
-    task_rows = min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
-    if train.count() <= task_rows:
+    n_rows, task_rows = train.count(), min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
+    if n_rows <= task_rows:
         grown = _grow_whole_trees(examples, settings)
     else:
-        grown = _grow_in_stages(examples, len(features), task_rows, settings)
+        # Each tree needs its own copy of the rows, so only enough trees to keep the cluster busy grow at a time.
+        trees = range(settings.n_trees)
+        at_once = math.ceil(2 * task_rows * shuffle_partitions(train.sparkSession) / n_rows)
+        groups = [trees[first : first + at_once] for first in trees[::at_once]]
+        grown = stack(_grow_in_stages(examples, group, len(features), task_rows, settings) for group in groups)
     table = materialize(nodes.describe(grown, [feature.name for feature in features]))
     return Model(features, table, table.count())
 
@@ -74,15 +78,18 @@ def _grow_whole_trees(examples: DataFrame, settings: ForestSettings) -> DataFram
     return _finish_in_tasks(work, "task", settings)
 
 
-def _grow_in_stages(examples: DataFrame, n_inputs: int, task_rows: int, settings: ForestSettings) -> DataFrame:
+def _grow_in_stages(
+    examples: DataFrame, trees: range, n_inputs: int, task_rows: int, settings: ForestSettings
+) -> DataFrame:
     drawn = (
-        examples.withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(settings.n_trees - 1))))
+        examples.withColumn("tree_no", F.explode(F.lit(list(trees))))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), _times_drawn(F.col("tree_no"), settings))))
         .select(nodes.node_at(F.col("tree_no")), *examples.columns)
     )
-    large_nodes, rest = split_large_nodes(drawn, n_inputs, task_rows, settings)
-    work = rest.repartition(shuffle_partitions(examples.sparkSession), "node_id").withColumn("draws", F.lit([1]))
-    return stack([*large_nodes, _finish_in_tasks(work, "node_id", settings)])
+    with scratch_scope() as keep:
+        large_nodes, rest = split_large_nodes(drawn, n_inputs, task_rows, settings)
+        work = rest.repartition(shuffle_partitions(examples.sparkSession), "node_id").withColumn("draws", F.lit([1]))
+        return keep(materialize(stack([*large_nodes, _finish_in_tasks(work, "node_id", settings)])))
 
 
 def _finish_in_tasks(work: DataFrame, key: str, settings: ForestSettings) -> DataFrame:

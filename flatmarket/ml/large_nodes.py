@@ -15,7 +15,7 @@ from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.ranking import top_per_group
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import lot
-from flatmarket.sources.scratch import LoopState, materialize
+from flatmarket.sources.scratch import LoopState, materialize, scratch_scope
 
 # Bands of the target in the histogram that bounds each test's absolute error.
 N_BANDS = 128
@@ -37,8 +37,9 @@ def split_large_nodes(
         if large.size == 0:
             return levels, stack([*handed_on, rows])
         handed_on.append(materialize(large.join(rows, "left_anti")))
-        summary = _summarise(large.join(rows, "left_semi"), settings)
-        levels.append(materialize(_split_level(rows, summary, n_inputs, settings)))
+        with scratch_scope() as keep:
+            summary = _summarise(large.join(rows, "left_semi"), settings)
+            levels.append(keep(materialize(_split_level(rows, summary, n_inputs, settings))))
         splits = Lookup(levels[-1].where("input_no IS NOT NULL"), _NODE)
         child = nodes.left_child() + F.expr("int(x[input_no] > threshold)")
         rows = splits.join(rows).withColumn("node_id", child).select(*rows.columns)

@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 from flatmarket.queries.inputs import Inputs
 from flatmarket.session import build_session, local_settings
 from tests import odd_tables
-from tests.support import sale
+from tests.support import MAX_STAGE_ATTEMPTS, sale
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(local_settings())
+    session = build_session({**local_settings(), "spark.stage.maxConsecutiveAttempts": str(MAX_STAGE_ATTEMPTS)})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

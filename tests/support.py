@@ -19,6 +19,7 @@ from flatmarket.operators.reshape import small_table
 from flatmarket.sources import files
 
 NAN = float("nan")
+MAX_STAGE_ATTEMPTS = 100
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -123,7 +124,7 @@ def stop_before_marking(pattern: str) -> Iterator[None]:
         yield
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any row order."""
     got, wanted = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert got.column_names == wanted.column_names
