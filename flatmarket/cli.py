@@ -39,7 +39,8 @@ def _how_to_read(annotation: type) -> dict:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    query, save_to = options.pop("query"), options.pop("save_to")
+    query = options.pop("query")
+    save_to = options.pop("save_to")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("flatmarket").setLevel(logging.INFO)
 

@@ -13,20 +13,23 @@ CITY_CENTER = (2.3384444444444446, 48.86152777777778)
 
 def haversine_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """Great-circle distance between two positions given in degrees."""
-    north, east = f"sin(radians({lat_b} - {lat_a}) / 2)", f"sin(radians({lon_b} - {lon_a}) / 2)"
+    north = f"sin(radians({lat_b} - {lat_a}) / 2)"
+    east = f"sin(radians({lon_b} - {lon_a}) / 2)"
     spread = f"pow({north}, 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow({east}, 2)"
     return F.expr(f"asin(sqrt(least(greatest({spread}, 0D), 1D))) * {2 * EARTH_RADIUS_KM}D")
 
 
 def unit_vector(longitude: str, latitude: str) -> tuple[Column, Column, Column]:
     """The position on the unit sphere, where neither the poles nor the date line are special."""
-    lon, lat = F.radians(longitude), F.radians(latitude)
+    lon = F.radians(longitude)
+    lat = F.radians(latitude)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
 def squared_degrees_to(longitude: float, latitude: float) -> Column:
     """Squared distance from a row's position to a fixed one, in plain degrees."""
-    east, north = f"(longitude - {double_sql(longitude)})", f"(latitude - {double_sql(latitude)})"
+    east = f"(longitude - {double_sql(longitude)})"
+    north = f"(latitude - {double_sql(latitude)})"
     return F.expr(f"{east} * {east} + {north} * {north}")
 
 

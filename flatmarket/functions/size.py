@@ -17,7 +17,8 @@ def surface_class(surface: Column) -> Column:
 
 
 def size_features() -> dict[str, Column]:
-    surface, rooms = F.col("surface_reelle_bati"), F.col("nombre_pieces_principales")
+    surface = F.col("surface_reelle_bati")
+    rooms = F.col("nombre_pieces_principales")
     return {
         "surface_per_piece": surface / zero_to_one(rooms),
         "is_studio": flag(rooms == 1),

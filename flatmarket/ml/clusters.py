@@ -17,8 +17,8 @@ from flatmarket.functions.numeric import is_finite
 from flatmarket.limits import collect_at_most
 from flatmarket.operators.reshape import small_table
 from flatmarket.operators.sampling import SEED
+from flatmarket.scratch import checkpoint, materialize
 from flatmarket.session import run_together
-from flatmarket.sources.scratch import checkpoint, materialize
 
 MAX_CENTERS = 1000
 POSITIONS_PER_PARTITION = 200_000

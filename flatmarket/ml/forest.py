@@ -23,8 +23,8 @@ from flatmarket.ml.large_nodes import split_large_nodes
 from flatmarket.ml.model import Feature, Model, Problem, input_array
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import lot, uniform
+from flatmarket.scratch import materialize, scratch_scope
 from flatmarket.session import shuffle_partitions
-from flatmarket.sources.scratch import materialize, scratch_scope
 
 # The chances of drawing a row at most 0, 1, 2, ... times: Poisson with mean 1.
 _DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(16)))
@@ -40,7 +40,8 @@ def fit_forest(train: DataFrame, problem: Problem, features: Sequence[Feature],
     examples = train.select(
         lot(settings.seed, *problem.identity).alias("lot"), inputs.alias("x"), F.col(problem.target).alias("y")
     )
-    n_rows, task_rows = train.count(), min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
+    n_rows = train.count()
+    task_rows = min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
     if n_rows <= task_rows:
         grown = _grow_whole_trees(examples, settings)
     else:
@@ -95,7 +96,9 @@ def _grow_in_stages(
 def _finish_in_tasks(work: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
     def finish(group: pa.Table) -> pa.Table:
         group = group.take(np.lexsort([group["lot"], group["y"]]))
-        x, y, draws = to_matrix(group["x"]), group["y"].to_numpy(), to_matrix(group["draws"])
+        x = to_matrix(group["x"])
+        y = group["y"].to_numpy()
+        draws = to_matrix(group["draws"])
         return grow(x, y, draws, group["node_id"][0].as_py(), settings)
 
     return work.groupBy(key).applyInArrow(finish, schemas.ddl(NODE_SCHEMA))

@@ -72,13 +72,16 @@ def _grow_together(
     x: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, settings: ForestSettings
 ) -> pa.Table:
     trees, rows = np.nonzero(draws.T)
-    weights, node_ids = draws[rows, trees].astype(np.int32), first_id + TREE_SPAN * trees
+    weights = draws[rows, trees].astype(np.int32)
+    node_ids = first_id + TREE_SPAN * trees
 
     grown = []
     while not grown or len(rows):
         level = _Level(node_ids, rows, weights, y, settings.loss)
         tried = level.varies & (level.sizes >= settings.min_split) & (level.ids % TREE_SPAN < 2**settings.max_depth)
-        input_no, threshold, gain = np.full(len(tried), -1, np.int32), np.zeros(len(tried)), np.zeros(len(tried))
+        input_no = np.full(len(tried), -1, np.int32)
+        threshold = np.zeros(len(tried))
+        gain = np.zeros(len(tried))
         if tried.any():
             offered = _offered_inputs(level.ids[tried], len(ranks), settings)
             kept = tried[level.node]
@@ -91,7 +94,9 @@ def _grow_together(
         parent = level.node[moving]
         children = (level.ids + level.ids % TREE_SPAN)[parent] + (x[rows[moving], input_no[parent]] > threshold[parent])
         order = np.argsort(children, kind="stable")
-        node_ids, rows, weights = children[order], rows[moving[order]], weights[moving[order]]
+        node_ids = children[order]
+        rows = rows[moving[order]]
+        weights = weights[moving[order]]
     return pa.concat_tables(grown)
 
 
@@ -109,17 +114,26 @@ def _offered_inputs(node_ids: np.ndarray, n_inputs: int, settings: ForestSetting
 class _Level:
     """Some nodes and their *entries*: an entry is a row in a node, and weighs as often as it was drawn.
 
+    ``node`` gives each entry's node. ``ids``, ``sizes``, ``values`` and ``varies`` describe the nodes. An entry's
+    *pull* is its weight times its distance from the node's value.
+
     Arrays of candidate tests have one row per threshold and one column per node.
     """
 
     def __init__(self, node_ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, y: np.ndarray, loss: str):
-        self._rows, self._weights, self._targets, self._absolute = rows, weights, y[rows], loss == "absolute"
+        self._rows = rows
+        self._weights = weights
+        self._targets = y[rows]
+        self._absolute = loss == "absolute"
+
         self._starts = np.flatnonzero(np.diff(node_ids, prepend=0))
         self._lengths = np.diff(self._starts, append=len(rows))
         self._lasts = self._starts + self._lengths - 1
         self.node = np.repeat(np.arange(len(self._starts)), self._lengths)
         self.ids = node_ids[self._starts]
-        self.varies = self._targets[self._starts] < self._targets[self._lasts]
+        lowest = self._targets[self._starts]
+        highest = self._targets[self._lasts]
+        self.varies = lowest < highest
 
         self._weight_so_far = np.cumsum(weights)
         self._before = self._weight_so_far[self._starts] - weights[self._starts]
@@ -128,7 +142,7 @@ class _Level:
             middles = self._before + np.stack([self.sizes - 1, self.sizes]) // 2
             self.values = self._targets[np.searchsorted(self._weight_so_far, middles, side="right")].mean(axis=0)
         else:
-            self.values = np.add.reduceat(weights * self._targets, self._starts) / self.sizes
+            self.values = np.clip(np.add.reduceat(weights * self._targets, self._starts) / self.sizes, lowest, highest)
         residuals = self._targets - self.values[self.node]
         self._pulls = weights * residuals
         self._errors = np.add.reduceat(np.abs(self._pulls) if self._absolute else self._pulls * residuals, self._starts)
@@ -153,12 +167,14 @@ class _Level:
 
         # A test cuts after a run: after each one if they are few, and otherwise after those at the percentiles.
         shares, places = self._percentiles
-        first_run, last_run = run_at[self._before], run_at[self._before + self.sizes - 1]
+        first_run = run_at[self._before]
+        last_run = run_at[self._before + self.sizes - 1]
         few_runs = last_run - first_run < len(FRACTIONS)
         n_tests = max(1, min((last_run - first_run).max(), len(FRACTIONS)))
         each_run = np.minimum(first_run + np.arange(n_tests)[:, None], last_run)
         runs = np.where(few_runs, each_run, run_at.take(places[:n_tests]))
-        cuts, n_left = run_ends.take(runs), weight_to_run.take(runs) - self._before
+        cuts = run_ends.take(runs)
+        n_left = weight_to_run.take(runs) - self._before
 
         if self._absolute:
             gains = self._absolute_gains(rank <= np.repeat(rank[order[cuts]], self._lengths, axis=1), n_left)
@@ -188,7 +204,8 @@ class _Level:
         """
         keys = self._node_and_entry | rank.astype(np.int64) << _KEY_BITS
         keys.sort()
-        order, ends_run = keys & (MAX_ROWS - 1), np.ones(len(keys), bool)
+        order = keys & (MAX_ROWS - 1)
+        ends_run = np.ones(len(keys), bool)
         keys >>= _KEY_BITS
         ends_run[:-1] = keys[1:] != keys[:-1]
         return order, np.flatnonzero(ends_run)

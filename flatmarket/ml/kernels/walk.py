@@ -39,17 +39,21 @@ def pack(nodes: pa.Table) -> dict[str, np.ndarray]:
 def _walk(trees: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """Where each walk ends, by tree and row. A comparison with NaN fails, so it leads right."""
     n_rows, width = inputs.shape
-    values, trees_at_once = inputs.ravel(), max(1, _WALKS_AT_ONCE // n_rows)
+    values = inputs.ravel()
+    trees_at_once = max(1, _WALKS_AT_ONCE // n_rows)
     ends = np.repeat(trees["roots"], n_rows)
     for first in range(0, len(ends), trees_at_once * n_rows):
         walks = first + np.flatnonzero(trees["is_inner"][ends[first : first + trees_at_once * n_rows]])
-        at, row_start = ends[walks], walks % n_rows * width
+        at = ends[walks]
+        row_start = walks % n_rows * width
         while len(walks):
             goes_left = values[row_start + trees["input_no"][at]] <= trees["threshold"][at]
             ends[walks] = at = trees["right_then_left"][2 * at + goes_left]
             going_on = np.flatnonzero(trees["is_inner"][at])
             if len(going_on) < len(walks):
-                walks, at, row_start = walks[going_on], at[going_on], row_start[going_on]
+                walks = walks[going_on]
+                at = at[going_on]
+                row_start = row_start[going_on]
     return ends.reshape(-1, n_rows)
 
 
@@ -57,8 +61,11 @@ def combined_values(trees: dict[str, np.ndarray], inputs: pa.Array, average: boo
     """For each row, the sum or mean of the leaf values that it reaches; null if it reaches none."""
     values = trees["leaf_value"][_walk(trees, to_matrix(inputs))]
     n_values = np.count_nonzero(~np.isnan(values), axis=0)
-    total = np.nansum(values, axis=0)
-    return pa.array(total / np.maximum(n_values, 1) if average else total, mask=n_values == 0)
+    combined = np.nansum(values, axis=0)
+    if average and len(values):
+        # Rounding could carry the mean of equal values just beyond them.
+        combined = np.clip(combined / np.maximum(n_values, 1), np.fmin.reduce(values), np.fmax.reduce(values))
+    return pa.array(combined, mask=n_values == 0)
 
 
 def leaf_ids(trees: dict[str, np.ndarray], inputs: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.ranking import top_per_group
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import lot
-from flatmarket.sources.scratch import LoopState, materialize, scratch_scope
+from flatmarket.scratch import LoopState, materialize, scratch_scope
 
 # Bands of the target in the histogram that bounds each test's absolute error.
 N_BANDS = 128

@@ -47,7 +47,9 @@ def learn_standardization(train: DataFrame, columns: Sequence[str]) -> list[Feat
         values = train.select(F.posexplode(input_array(train, rough)))
         moments = values.selectExpr("*", "col * col AS square").groupBy("pos")
         for no, mean, mean_square in moments.agg(repeatable_mean("col"), repeatable_mean("square")).collect():
-            name, median, span = rough[no].name, rough[no].fill, rough[no].scale
+            name = rough[no].name
+            median = rough[no].fill
+            span = rough[no].scale
             features[name] = Feature(name, median, median + mean * span, math.sqrt(mean_square - mean * mean) * span)
     return list(features.values())
 

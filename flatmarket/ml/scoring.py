@@ -24,7 +24,7 @@ from flatmarket.ml.kernels import walk
 from flatmarket.ml.model import LEAF, Model, input_array
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import small_table, stack
-from flatmarket.sources.scratch import LoopState, materialize
+from flatmarket.scratch import LoopState, materialize
 
 MAX_TREES = 100_000
 # A task returns one row per walk, so a block has few trees even if they are small.
@@ -36,7 +36,8 @@ _broadcasts: WeakKeyDictionary[Model, Broadcast] = WeakKeyDictionary()
 
 def predict(rows: DataFrame, model: Model, name: str, offered: Sequence[str] | None = None) -> DataFrame:
     """Add the prediction as ``name``; it is null if no tree gives a value. The model sees only ``offered`` columns."""
-    inputs, average = input_array(rows, model.features, offered), model.combine_rule != "sum"
+    inputs = input_array(rows, model.features, offered)
+    average = model.combine_rule != "sum"
     if _fits_broadcast(model):
         combine = _broadcast_udf(model, partial(walk.combined_values, average=average), "double")
         return rows.withColumn(name, combine(inputs) + model.base_value)
@@ -125,7 +126,9 @@ def _walk_in_blocks(numbered: DataFrame, steps: DataFrame, trees: list[int], tre
 def _walk_by_joins(numbered: DataFrame, steps: DataFrame) -> DataFrame:
     roots = [row.node_id for row in limits.collect_at_most(steps.where("is_root"), MAX_TREES, "trees")]
     walks = numbered.select("_row", "_inputs", F.explode(F.lit(roots).cast("array<bigint>")).alias("node_id"))
-    nodes, state, arrived = Lookup(steps, ["node_id"]), LoopState(), []
+    nodes = Lookup(steps, ["node_id"])
+    state = LoopState()
+    arrived = []
     while not arrived or not walks.isEmpty():
         at_node = state.advance(nodes.join(walks))
         arrived.append(materialize(at_node.where("is_leaf").select("_row", "node_id", "leaf_value")))

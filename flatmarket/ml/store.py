@@ -12,13 +12,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flatmarket import schemas
+from flatmarket import files, schemas
 from flatmarket.functions.numeric import nan_to_null
 from flatmarket.limits import collect_at_most
 from flatmarket.ml.model import Feature, Model
 from flatmarket.operators.reshape import empty_table, small_table, stack
 from flatmarket.session import run_together
-from flatmarket.sources import files
 from flatmarket.sources.tables import read_declared, store_table, table_path
 
 log = logging.getLogger(__name__)
@@ -34,7 +33,10 @@ class ModelStore:
     """The models in a set of the ``MODEL_TABLES``."""
 
     def __init__(self, models: DataFrame, features: DataFrame, categories: DataFrame, nodes: DataFrame):
-        self.models, self.features, self.categories, self.nodes = models, features, categories, nodes
+        self.models = models
+        self.features = features
+        self.categories = categories
+        self.nodes = nodes
 
     @classmethod
     def in_folders(cls, spark: SparkSession, *folders: str) -> "ModelStore":

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket import limits
+from flatmarket.scratch import materialize
 from flatmarket.session import shuffle_partitions
-from flatmarket.sources.scratch import materialize
 
 
 class Lookup:
     """A stored ``table`` that has one row, or a few, for each value of its ``keys``. It is measured once."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, self._keys = table, list(keys)
+        self.table = table
+        self._keys = list(keys)
         self.size = table.count()
 
     @classmethod

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flatmarket import limits
 from flatmarket.functions.numeric import double_array_sql
 from flatmarket.operators.joins import Lookup
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 # The first histogram has bins that are about 0.4 % wide at any magnitude. Later ones cut a bin evenly.
 BINS_PER_LOG_UNIT = 256
@@ -93,7 +93,8 @@ def _value_sql(column: str) -> str:
 
 def _interpolate_sql(ranked: str, position: str) -> str:
     """``ranked`` is an array or a map that gives the value at a zero-based rank."""
-    low, high = f"{ranked}[floor({position})]", f"{ranked}[ceil({position})]"
+    low = f"{ranked}[floor({position})]"
+    high = f"{ranked}[ceil({position})]"
     share = f"({position} - floor({position}))"
     return f"IF({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
 
@@ -107,7 +108,8 @@ def _from_sorted_sql(fractions: Sequence[float]) -> str:
 def _small_groups(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], others: Sequence[Column]
 ) -> DataFrame:
-    columns, fractions = _columns(wanted), _fractions(wanted)
+    columns = _columns(wanted)
+    fractions = _fractions(wanted)
     gather = F.expr(f"collect_list(array({', '.join(map(_value_sql, columns))})) AS _rows")
     one_column = "sort_array(array_compact(transform(_rows, entry -> entry[no])))"
     by_column = f"transform(sequence(0, {len(columns) - 1}), no -> {one_column})"
@@ -128,7 +130,8 @@ def _small_groups(
 def _large_groups(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], others: Sequence[Column]
 ) -> DataFrame:
-    columns, fractions = _columns(wanted), _fractions(wanted)
+    columns = _columns(wanted)
+    fractions = _fractions(wanted)
     picks = [
         F.expr(
             f"max(quantiles[{fractions.index(p)}]) FILTER (WHERE series % {len(columns)} = {columns.index(column)})"

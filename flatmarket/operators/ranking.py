@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatmarket.scratch import materialize
 from flatmarket.session import shuffle_partitions
-from flatmarket.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
 

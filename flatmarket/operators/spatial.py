@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from flatmarket.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from flatmarket.operators.reshape import stack
+from flatmarket.scratch import materialize
 from flatmarket.session import shuffle_partitions, side_by_side
-from flatmarket.sources.scratch import materialize
 
 POINT = ["longitude", "latitude"]
 SITE = ["site_longitude", "site_latitude"]
@@ -68,7 +68,9 @@ class SiteIndex:
         """
         if max(radii_km, default=0) > self._grid.reach_km:
             raise ValueError(f"The index reaches only {self._grid.reach_km} km")
-        points, covered_km, parts = _prepare(points), f"{max(radii_km, default=-1)}D", []
+        points = _prepare(points)
+        covered_km = f"{max(radii_km, default=-1)}D"
+        parts = []
         if radii_km and self._grid.has_crowds:
             groups = self._tree.groups_within(self._grid.points_in_crowds(points), radii_km)
             parts += [group.selectExpr(*POINT, "dist_km", "weight AS counted") for group in groups]
@@ -154,7 +156,9 @@ class _Tree:
     def groups_within(self, points: DataFrame, radii_km: Sequence[float]) -> list[DataFrame]:
         """Open only the cells that one of the circles runs through. Any other cell counts as one heavy site."""
         crossed = F.expr(" OR ".join(f"{km}D BETWEEN from_km AND to_km" for km in radii_km))
-        frontier, widest, groups = _at_octants(points), f"{max(radii_km)}D", []
+        frontier = _at_octants(points)
+        widest = f"{max(radii_km)}D"
+        groups = []
         for _ in self._levels:
             cells = materialize(self._open(frontier, widest))
             groups.append(cells.where(~crossed))

@@ -54,7 +54,8 @@ def chronological_split(rows: DataFrame, date: str, train_share: Fraction = Frac
     )
 
     boundary = {name: F.lit(first_test[name]).cast(data_type).alias(name) for name, data_type in rows.dtypes}
-    row, cut = F.struct(date, *others), F.struct(boundary[date], *[boundary[name] for name in others])
+    row = F.struct(date, *others)
+    cut = F.struct(boundary[date], *[boundary[name] for name in others])
     labelled = rows.select("*", _split(row < cut))
     if first_test["_train_copies"] == 0:
         return labelled

@@ -21,7 +21,7 @@ from flatmarket.functions.numeric import nan_to_null, zero_to_one
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, column_quantiles, exact_quantiles
 from flatmarket.operators.reshape import stack
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 from flatmarket.sources.tables import require_columns
 
 # What the register calls an apartment and a plain sale, and the start of the city's town names.
@@ -60,7 +60,8 @@ def select_candidates(register: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def postal_medians(candidates: DataFrame) -> Lookup:
     """The ``postal_median`` price of every postal code that has one."""
-    code, prices = ["code_postal"], candidates.select("code_postal", PRICE).dropna()
+    code = ["code_postal"]
+    prices = candidates.select("code_postal", PRICE).dropna()
     return Lookup.of(exact_quantiles(prices, code, {"postal_median": Quantile(PRICE, 0.5)}), code)
 
 
@@ -143,7 +144,8 @@ class Cleaning:
     """
 
     def __init__(self, register: DataFrame, read_once: bool = False):
-        self.register, self._read_once = register, read_once
+        self.register = register
+        self._read_once = read_once
         self.candidates = select_candidates(register)
 
     @cached_property
@@ -185,7 +187,8 @@ class Cleaning:
 
     def funnel(self) -> DataFrame:
         """Per postal code, null included: the rows that are left after each rule, and the prices filled."""
-        counts, passed = [F.count("*").alias("n_raw")], F.lit(True)
+        counts = [F.count("*").alias("n_raw")]
+        passed = F.lit(True)
         for name, rule in candidate_rules().items():
             passed &= rule
             counts.append(F.count_if(passed).alias(f"n_{name}"))

@@ -8,8 +8,8 @@ from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.cells import MONTH_KEY, MONTHLY_MEASURES, MONTHLY_SCHEMA, TARGET, monthly_means
 from flatmarket.plans.cleaning import Cleaning
+from flatmarket.scratch import materialize
 from flatmarket.sources.incremental import KeyedTable
-from flatmarket.sources.scratch import materialize
 
 DEED = "id_mutation"
 VERSION = [DEED, "published_at"]
@@ -63,7 +63,8 @@ class StoredMonthlyMeans:
         A correction moves the postal medians and the fence, and with them cells that have no corrected deed.
         So all cells are computed again, although only the differences are written.
         """
-        before, fresh = self.read(), materialize(_means_of(register))
+        before = self.read()
+        fresh = materialize(_means_of(register))
         changed = fresh.join(before, list(MONTHLY_SCHEMA), "left_anti")
         self._table.upsert(changed, clear=before.join(fresh, MONTH_KEY, "left_anti"))
 

@@ -18,7 +18,7 @@ from flatmarket.operators.reshape import stack
 from flatmarket.operators.sampling import SEED, sample_per_group
 from flatmarket.operators.splits import TEST, TRAIN, in_test
 from flatmarket.plans.cells import MONTH_KEY
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 MODEL = ["model_key"]
 CHART_SIZES = {"scatter": 5000, "residual": 3000}

@@ -12,8 +12,8 @@ from flatmarket.plans.cells import cell_counts, model_cells, postal_activity, po
 from flatmarket.plans.features import ORIGIN_SCHEMA, Origin, with_calendar_and_size
 from flatmarket.plans.metro import MetroNetwork, with_access
 from flatmarket.plans.station_context import StationContext
+from flatmarket.scratch import materialize
 from flatmarket.session import side_by_side
-from flatmarket.sources.scratch import materialize
 from flatmarket.sources.tables import read_table
 
 

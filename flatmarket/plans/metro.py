@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flatmarket.functions.numeric import flag, is_finite
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.spatial import POINT, SITE, SiteIndex, pairs_within
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 # Walking distances, in kilometres.
 VERY_CLOSE_KM = 0.1

@@ -15,7 +15,7 @@ from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.reshape import stack
 from flatmarket.operators.splits import in_train
 from flatmarket.plans.cells import CELL_KEY, MONTH_KEY, TARGET
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 # The two kinds of cell that a saved model can score, and the key of the model for the second kind.
 FULL_CELLS = "median"

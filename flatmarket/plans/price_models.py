@@ -21,8 +21,8 @@ from flatmarket.operators.splits import in_test, in_train
 from flatmarket.plans.cells import CELL_KEY, DESCRIPTORS, TARGET, with_folds
 from flatmarket.plans.error_tables import fit_by_split
 from flatmarket.plans.predictions import score_cells
+from flatmarket.scratch import materialize
 from flatmarket.session import run_together
-from flatmarket.sources.scratch import materialize
 
 _SHARED_INPUTS = ["code_postal", "year", "month", *DESCRIPTORS]
 FOREST_PROBLEM = Problem(

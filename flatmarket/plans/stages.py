@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatmarket import files
 from flatmarket.functions.errors import ACTUAL, PREDICTED
 from flatmarket.functions.numeric import repeatable_mean
 from flatmarket.ml.store import ModelStore, require_bundle
@@ -17,7 +18,6 @@ from flatmarket.plans.price_models import Trainer
 from flatmarket.plans.selection import export_predictions
 from flatmarket.plans.training import save_cell_model
 from flatmarket.session import run_together
-from flatmarket.sources import files
 from flatmarket.sources.csv_lines import open_lines
 from flatmarket.sources.tables import read_table, store_table
 
@@ -34,7 +34,10 @@ class StagedRun:
     """
 
     def __init__(self, spark: SparkSession, sale_files: str, station_files: str, output: str):
-        self._spark, self._sale_files, self._station_files, self._output = spark, sale_files, station_files, output
+        self._spark = spark
+        self._sale_files = sale_files
+        self._station_files = station_files
+        self._output = output
 
     def run(self) -> DataFrame:
         """Run each stage that is unfinished or older than its inputs. Returns the test errors by postal code."""

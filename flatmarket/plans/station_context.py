@@ -9,7 +9,7 @@ from flatmarket.functions.numeric import flag, repeatable_mean, repeatable_sum,
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.quantiles import Quantile, exact_quantiles
 from flatmarket.operators.splits import in_test, in_train
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 STATION = "nearest_metro_station"
 SURFACE = "surface_reelle_bati"

@@ -8,7 +8,7 @@ from flatmarket.plans.cleaning import PRICE, PRICE_M2, Fence, fill_prices
 from flatmarket.plans.loading import CLEAN_SALES, CLEAN_STATIONS
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
-from flatmarket.sources.scratch import output_folder
+from flatmarket.scratch import output_folder
 from flatmarket.sources.tables import store_table
 
 

@@ -11,8 +11,8 @@ from flatmarket.plans.price_models import BOOSTING_FOLDS, FOREST_FOLDS
 from flatmarket.plans.station_context import RELATIVE_FEATURES, ROOMS, STATION, STATISTICS, SURFACE, StationContext
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
+from flatmarket.scratch import materialize
 from flatmarket.session import run_together, side_by_side
-from flatmarket.sources.scratch import materialize
 
 
 @query

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatmarket import files
 from flatmarket.ml.clusters import Centers
 from flatmarket.ml.model import Model
 from flatmarket.ml.store import ModelStore
@@ -14,7 +15,6 @@ from flatmarket.plans.market import Market, split_by_date
 from flatmarket.plans.metro import MetroNetwork, with_access
 from flatmarket.plans.predictions import FULL_CELLS, MONTHLY_MODEL, score_months, score_sales
 from flatmarket.session import side_by_side
-from flatmarket.sources import files
 from flatmarket.sources.csv_lines import open_lines
 from flatmarket.sources.tables import read_declared, read_table, table_path
 
@@ -26,7 +26,9 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()):
-        self._spark, self.data_dir, self._bundles = spark, data_dir, bundles
+        self._spark = spark
+        self.data_dir = data_dir
+        self._bundles = bundles
 
     def files_of(self, kind: str) -> str:
         """Where the ``mutation`` or ``station`` files are: a folder of CSV files, or else the table of their lines."""

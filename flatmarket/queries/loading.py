@@ -16,7 +16,7 @@ from flatmarket.plans.loading import load_and_clean, postal_overview
 from flatmarket.plans.stages import StagedRun
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
-from flatmarket.sources.scratch import output_folder
+from flatmarket.scratch import output_folder
 
 
 @query
@@ -47,14 +47,16 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def load_and_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, profile and clean all files, then summarise the stored clean tables by postal code."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output_dir)
     return postal_overview(*load_and_clean(inputs.sale_lines(), inputs.station_lines(), folder))
 
 
 @query
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the files to a trained forest's test errors. With the same ``output_dir``, a stopped run resumes."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output_dir)
     return StagedRun(spark, inputs.files_of("mutation"), inputs.files_of("station"), folder).run()
 
 

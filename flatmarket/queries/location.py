@@ -8,8 +8,8 @@ from flatmarket.ml.clusters import fit_centers, weighted_positions
 from flatmarket.plans.metro import distinct_positions, stops_within
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
+from flatmarket.scratch import output_folder
 from flatmarket.session import side_by_side
-from flatmarket.sources.scratch import output_folder
 from flatmarket.sources.tables import store_table
 
 SALE_POSITION = ["id_mutation", "longitude", "latitude"]

@@ -23,8 +23,8 @@ from flatmarket.plans.predictions import prepared_inputs
 from flatmarket.plans.price_models import BOOSTING_PROBLEM, FOREST_PROBLEM
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
+from flatmarket.scratch import materialize
 from flatmarket.session import run_together
-from flatmarket.sources.scratch import materialize
 
 MEASUREMENTS = ["valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales", "longitude", "latitude"]
 
@@ -32,7 +32,8 @@ MEASUREMENTS = ["valeur_fonciere", "surface_reelle_bati", "nombre_pieces_princip
 @query
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's apartments with their gaps filled, once per strategy, by values learned from the register."""
-    inputs, is_apartment = Inputs(spark, data_dir), F.col("type_local") == APARTMENT
+    inputs = Inputs(spark, data_dir)
+    is_apartment = F.col("type_local") == APARTMENT
     past = inputs.register().where(is_apartment)
     published = inputs.table("mutation_feed").where(is_apartment).select("record_id", *MEASUREMENTS).distinct()
 

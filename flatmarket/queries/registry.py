@@ -6,7 +6,7 @@ from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
-from flatmarket.sources.scratch import scratch_scope
+from flatmarket.scratch import scratch_scope
 
 Arguments = ParamSpec("Arguments")
 

@@ -11,8 +11,8 @@ from flatmarket.plans.predictions import MONTHLY_MODEL, score_cells
 from flatmarket.plans.selection import DEFAULT_EXPORT_COLUMNS, EXPORT_COLUMNS, ExportLayout, ResultFilter
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
+from flatmarket.scratch import materialize, output_folder
 from flatmarket.sources.exports import read_csv_in_order
-from flatmarket.sources.scratch import materialize, output_folder
 
 
 @query
@@ -26,7 +26,8 @@ def monthly_comparison_report(
     bundles: Sequence[str] = (),
 ) -> DataFrame:
     """Report on the monthly model. The filters narrow the written tables, not the returned rows."""
-    inputs, filters = Inputs(spark, data_dir, bundles), ResultFilter(postal_codes, years, max_pct_error)
+    inputs = Inputs(spark, data_dir, bundles)
+    filters = ResultFilter(postal_codes, years, max_pct_error)
     return reports.monthly_report(inputs.cleaning.sales, inputs.store, output_folder(spark, output_dir), filters)
 
 
@@ -54,7 +55,8 @@ def filter_results(
     max_pct_error: float | None = None,
 ) -> DataFrame:
     """The scored months that pass the given filters. With none given, all three apply with their defaults."""
-    scored, filters = Inputs(spark, data_dir).scored_months(), ResultFilter(postal_codes, years, max_pct_error)
+    scored = Inputs(spark, data_dir).scored_months()
+    filters = ResultFilter(postal_codes, years, max_pct_error)
     if filters == ResultFilter():
         scored = materialize(scored)
         filters = ResultFilter.defaults_for(scored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmarket.queries.inputs import Inputs
 from flatmarket.queries.registry import query
-from flatmarket.sources.scratch import output_folder
+from flatmarket.scratch import output_folder
 from flatmarket.streaming import activity, deeds, records
 from flatmarket.streaming.runner import read_stream
 
@@ -14,21 +14,24 @@ FEED = "mutation_feed"
 @query
 def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean published sales as they arrive, by the register's medians and fence."""
-    feed, rules = read_stream(spark, data_dir, FEED), Inputs(spark, data_dir).cleaning.rules()
+    feed = read_stream(spark, data_dir, FEED)
+    rules = Inputs(spark, data_dir).cleaning.rules()
     return records.clean_feed(feed, rules, output_folder(spark, output_dir)).catch_up()
 
 
 @query
 def stream_station_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add metro access to published records as they arrive."""
-    feed, network = read_stream(spark, data_dir, FEED), Inputs(spark, data_dir).network()
+    feed = read_stream(spark, data_dir, FEED)
+    network = Inputs(spark, data_dir).network()
     return records.add_metro_access(feed, network, output_folder(spark, output_dir)).catch_up()
 
 
 @query
 def stream_score_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare published clean sales with the monthly model as they arrive."""
-    feed, inputs = read_stream(spark, data_dir, FEED), Inputs(spark, data_dir)
+    feed = read_stream(spark, data_dir, FEED)
+    inputs = Inputs(spark, data_dir)
     job = records.score_feed(feed, inputs.cleaning.rules(), inputs.monthly_model(), output_folder(spark, output_dir))
     return job.catch_up()
 
@@ -42,7 +45,8 @@ def stream_latest_deeds(spark: SparkSession, data_dir: str, output_dir: str | No
 @query
 def stream_monthly_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly means of the published sales, taking back those that a correction replaces."""
-    feed, rules = read_stream(spark, data_dir, FEED), Inputs(spark, data_dir).cleaning.rules()
+    feed = read_stream(spark, data_dir, FEED)
+    rules = Inputs(spark, data_dir).cleaning.rules()
     return deeds.keep_monthly_means(feed, rules, output_folder(spark, output_dir)).catch_up()
 
 

@@ -9,7 +9,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmarket.sources.files import TemporaryFolder
+from flatmarket.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,7 +45,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the rare reader that needs partitions and row order to stay as they are."""
-    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
@@ -57,7 +58,9 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     Gives a function ``keep``. The tables that a kept DataFrame reads are handed on to the enclosing scope.
     """
-    enclosing, folders, needed = _scope.get(), [], set()
+    enclosing = _scope.get()
+    folders = []
+    needed = set()
 
     def keep(rows: DataFrame) -> DataFrame:
         needed.update(PurePosixPath(file).parent.name for file in rows.inputFiles())
@@ -83,7 +86,8 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        previous, self._current = self._current, _new_folder(spark)
+        previous = self._current
+        self._current = _new_folder(spark)
         state = _write_and_read(rows, spark, self._current)
         if previous:
             previous.remove()

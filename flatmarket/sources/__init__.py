@@ -1 +1 @@
-"""Reading and writing: declared tables, CSV files, updatable tables and scratch space."""
+"""Reading and writing: declared tables, CSV files and updatable tables."""

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatmarket import files
 from flatmarket.functions.numeric import is_finite
 from flatmarket.operators.joins import Lookup
 from flatmarket.schemas import FILE_LINE, Schema, ddl
-from flatmarket.sources import files
-from flatmarket.sources.scratch import materialize
+from flatmarket.scratch import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 

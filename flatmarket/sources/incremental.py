@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatmarket import files
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import empty_table, stack
 from flatmarket.schemas import Schema, ddl
-from flatmarket.sources import files
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -17,7 +17,9 @@ class AppendTable:
     """One folder per numbered batch. A batch counts once its folder is marked as done, and is never added twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark = spark
+        self._path = path
+        self._schema = schema
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         folder = f"{self._path}/{batch_no:012d}"
@@ -40,7 +42,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: Schema, full_every: int = 16):
-        self._spark, self._path, self._keys, self._full_every = spark, path, list(keys), full_every
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._full_every = full_every
         self._schema = schema
 
     @property

@@ -4,8 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmarket import schemas
-from flatmarket.sources import files
+from flatmarket import files, schemas
 
 
 def table_path(folder: str, name: str) -> str:

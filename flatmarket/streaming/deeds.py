@@ -13,8 +13,8 @@ from flatmarket.operators.reshape import stack
 from flatmarket.plans.cells import MONTH_KEY, MONTHLY_MEASURES, MONTHLY_SCHEMA, with_month_label
 from flatmarket.plans.cleaning import APARTMENT, CleaningRules
 from flatmarket.plans.corrections import DEED, VERSION, latest_versions
+from flatmarket.scratch import materialize
 from flatmarket.sources.incremental import AppendTable, KeyedTable
-from flatmarket.sources.scratch import materialize
 from flatmarket.streaming.runner import StreamJob, first_deliveries
 
 _VERSION_SCHEMA = {DEED: "string", "published_at": "timestamp_ntz"}

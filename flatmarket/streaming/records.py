@@ -10,8 +10,8 @@ from flatmarket.ml.model import Model
 from flatmarket.plans.cleaning import CleaningRules
 from flatmarket.plans.metro import ACCESS_SCHEMA, MetroNetwork
 from flatmarket.plans.predictions import score_sales
+from flatmarket.scratch import materialize
 from flatmarket.sources.incremental import AppendTable
-from flatmarket.sources.scratch import materialize
 from flatmarket.streaming.runner import StreamJob, first_deliveries
 
 _RECORD = {"record_id": "bigint", "id_mutation": "string"}
@@ -25,7 +25,9 @@ def _clean_records(feed: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def clean_feed(feed: DataFrame, rules: CleaningRules, folder: str) -> StreamJob:
     """Append the clean sales in the feed. Medians and fence are the register's; the feed never moves them."""
-    spark, path, clean = feed.sparkSession, f"{folder}/clean_sales", _clean_records(feed, rules)
+    spark = feed.sparkSession
+    path = f"{folder}/clean_sales"
+    clean = _clean_records(feed, rules)
     writer = clean.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, folder, lambda: spark.read.schema(clean.schema).parquet(path))
 

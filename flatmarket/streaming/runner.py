@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flatmarket import schemas
-from flatmarket.sources import files
-from flatmarket.sources.scratch import materialize, scratch_scope
+from flatmarket import files, schemas
+from flatmarket.scratch import materialize, scratch_scope
 from flatmarket.sources.tables import table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

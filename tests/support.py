@@ -14,9 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmarket import schemas
+from flatmarket import files, schemas
 from flatmarket.operators.reshape import small_table
-from flatmarket.sources import files
 
 NAN = float("nan")
 MAX_STAGE_ATTEMPTS = 100
@@ -103,7 +102,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Stop(Exception):

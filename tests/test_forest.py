@@ -104,7 +104,7 @@ def test_samples_and_inputs_are_drawn_at_random_but_not_by_layout(spark, task_ro
 def test_tiny_and_empty_tables(spark):
     x, y = sample(30)
     rows = table(spark, x[:1], y[:1])
-    assert predict(rows, fit_forest(rows, PROBLEM, FEATURES, ForestSettings()), "p").first().p == pytest.approx(y[0])
+    assert predict(rows, fit_forest(rows, PROBLEM, FEATURES, ForestSettings()), "p").first().p == y[0]
     assert predict(rows, fit_forest(rows.limit(0), PROBLEM, FEATURES, ForestSettings()), "p").first().p is None
     never_drawn = [
         fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=1, seed=seed)).n_nodes for seed in range(6)

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmarket import limits
+from flatmarket import limits, scratch
 from flatmarket.operators.joins import Lookup
 from flatmarket.queries import QUERIES
 from flatmarket.queries.inputs import Inputs
-from flatmarket.sources import scratch
 from tests.support import assert_same_rows, data_dir, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_ROWS.key: 0}

@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 
 from flatmarket.operators.reshape import small_table
+from flatmarket.scratch import LoopState, materialize, scratch_scope
 from flatmarket.session import side_by_side
 from flatmarket.sources.incremental import AppendTable, KeyedTable
-from flatmarket.sources.scratch import LoopState, materialize, scratch_scope
 from tests.support import Stop, settings, stop_before_marking
 
 SCHEMA = {"key": "int", "value": "int"}

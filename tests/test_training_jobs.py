@@ -168,7 +168,8 @@ def test_a_staged_run_resumes_after_a_stop_in_every_stage(spark, tmp_path):
     assert not resumed.isEmpty() and list(tmp_path.glob("scores/forest_predictions/*.csv"))
     assert_same_rows(resumed, loading.run_all_stages(spark, folder), tolerance=0)
 
-    (tmp_path / "scores/_DONE").unlink()
+    # A model that is newer than the scores has them made again, which needs the cells.
+    (tmp_path / "model/_DONE").touch()
     shutil.rmtree(tmp_path / "cells/cells.parquet")
     with pytest.raises(FileNotFoundError, match="Missing input: .*cells.parquet"):
         loading.run_all_stages(spark, folder, str(tmp_path))
