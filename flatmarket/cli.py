@@ -4,18 +4,22 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 
 from flatmarket.queries import QUERIES
 from flatmarket.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    queries: Mapping[str, Callable] = QUERIES,
+    program: str = "flatmarket",
+    description: str = "Apartment price analytics on Spark.",
+) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its optional parameters."""
-    parser = argparse.ArgumentParser(prog="flatmarket", description="Apartment price analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         summary = inspect.getdoc(query)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(query=query)
@@ -37,8 +41,8 @@ def _how_to_read(annotation: type) -> dict:
     return {"action": argparse.BooleanOptionalAction} if annotation is bool else {"type": annotation}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     query = options.pop("query")
     save_to = options.pop("save_to")
     logging.basicConfig(format="%(levelname)s %(message)s")

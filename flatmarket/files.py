@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same to every process."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     file_system, location = _resolve(spark, pattern)
     return [PurePosixPath(found.getPath().toString()) for found in file_system.globStatus(location) or []]

@@ -1,25 +1,15 @@
 """What makes a function a query."""
 
 from collections.abc import Callable
-from functools import wraps
-from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
-from flatmarket.scratch import scratch_scope
-
-Arguments = ParamSpec("Arguments")
+from flatmarket.scratch import Arguments, frees_scratch
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {}
 
 
 def query(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """List the function in ``QUERIES``, and after each call free the scratch tables that its result does not read."""
-
-    @wraps(build)
-    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        with scratch_scope() as keep:
-            return keep(build(*args, **kwargs))
-
-    QUERIES[build.__name__] = run
-    return run
+    QUERIES[build.__name__] = frees_scratch(build)
+    return QUERIES[build.__name__]

@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import PurePosixPath
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmarket.files import TemporaryFolder
 
+Arguments = ParamSpec("Arguments")
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -78,6 +82,17 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
                 enclosing.append(folder)
 
 
+def frees_scratch(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """After each call of the function, free the scratch tables that its result does not read."""
+
+    @wraps(build)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(build(*args, **kwargs))
+
+    return run
+
+
 class LoopState:
     """Materializes the successive states of a loop and frees each once the next is written."""
 
