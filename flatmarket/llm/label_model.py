@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# What is believed before any data: how often a rule votes right, abstains and votes wrong, and the share of good
-# documents. The belief weighs as much as this share of the corpus, so the fit does not depend on the corpus size.
-_BELIEVED_VOTES = {1: 0.7, 0: 0.15, -1: 0.15}
+# What is believed before any data: the chance of each vote given the truth, and the share of good documents. A rule
+# looks for one kind of flaw, so it seldom objects to a good document but also passes most bad ones. The belief weighs
+# as much as a fixed share of the corpus, so the fit does not depend on the corpus size.
+_BELIEVED_VOTES = {GOOD: {GOOD: 0.93, ABSTAIN: 0.05, BAD: 0.02}, BAD: {GOOD: 0.6, ABSTAIN: 0.1, BAD: 0.3}}
 _BELIEVED_GOOD = 0.7
-_BELIEF_WEIGHT = 0.01
+_BELIEF_WEIGHT = 0.05
 
 Votes = tuple[int, ...]
 
@@ -41,7 +42,7 @@ class LabelModel:
     @classmethod
     def _maximise(cls, shares: Mapping[Votes, float], posteriors: Mapping[Votes, float], n_rules: int) -> "LabelModel":
         mass = {GOOD: _BELIEF_WEIGHT * _BELIEVED_GOOD, BAD: _BELIEF_WEIGHT * (1 - _BELIEVED_GOOD)}
-        believed = {(truth, v): mass[truth] * _BELIEVED_VOTES[truth * v] for truth in mass for v in _BELIEVED_VOTES}
+        believed = {(truth, vote): mass[truth] * p for truth in mass for vote, p in _BELIEVED_VOTES[truth].items()}
         tallies = [dict(believed) for _ in range(n_rules)]
         for votes, share in shares.items():
             for truth, chance in ((GOOD, posteriors[votes]), (BAD, 1 - posteriors[votes])):
