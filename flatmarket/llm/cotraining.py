@@ -1,6 +1,7 @@
 """Co-training of two linear classifiers that see different views of the same rows (Blum and Mitchell, 1998)."""
 
 from dataclasses import dataclass
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -26,38 +27,39 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class Views:
-    """A calibrated classifier for each view, by the name of its array column, and the log-odds without any evidence."""
+    """A calibrated classifier for each view, by the name of its array column, and the ``blend`` of their log-odds."""
 
     classifiers: dict[str, Linear]
-    prior: float
+    blend: Linear
 
     def log_odds(self) -> Column:
-        """The views are taken as independent given the class, so each adds its evidence to the prior."""
-        evidence = (classifier.log_odds_column(view) - self.prior for view, classifier in self.classifiers.items())
-        return sum(evidence, F.lit(self.prior))
+        opinions = (classifier.log_odds_column(view) for view, classifier in self.classifiers.items())
+        return sum(map(mul, opinions, self.blend.weights.tolist()), F.lit(self.blend.bias))
 
 
 def co_train(labelled: pa.Table, unlabelled: DataFrame, views: tuple[str, str], settings: CoTraining) -> Views:
     """Fit on a sample with the two views, a 0 or 1 ``label`` and ``held_out``, which marks the rows to calibrate on.
 
     In each round both classifiers score all unlabelled rows. From those that one of them is sure about, a repeatable
-    random draw joins the training rows of the other.
+    random draw joins the training rows of the other. At the end the true labels decide how much say each view gets, so
+    that a weak one cannot overrule a strong one.
     """
     labels, held_out = labelled["label"].to_numpy().astype(float), labelled["held_out"].to_numpy()
-    prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     if len(set(labels[~held_out])) < 2:
-        return Views({}, prior)
+        return Views({}, Linear(np.zeros(0), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))))
 
     inputs = {view: _matrix(labelled[view]) for view in views}
     lessons = {view: [(inputs[view][~held_out], labels[~held_out], np.ones((~held_out).sum()))] for view in views}
 
-    def fit(view: str) -> Linear:
-        classifier = fit_logistic(*map(np.concatenate, zip(*lessons[view])), settings.penalty)
+    def calibrated(classifier: Linear, labelled_inputs: np.ndarray) -> Linear:
         if len(set(labels[held_out])) < 2:
             return classifier
-        scores = classifier.log_odds(inputs[view][held_out])
+        scores = classifier.log_odds(labelled_inputs[held_out])
         return classifier.then(calibrate(scores, labels[held_out], np.ones(len(scores))))
 
+    def fit(view: str) -> Linear:
+        return calibrated(fit_logistic(*map(np.concatenate, zip(*lessons[view])), settings.penalty), inputs[view])
+
     classifiers = {view: fit(view) for view in views}
     sure = float(np.log(settings.confidence / (1 - settings.confidence)))
     for round_no in range(settings.rounds):
@@ -72,7 +74,9 @@ def co_train(labelled: pa.Table, unlabelled: DataFrame, views: tuple[str, str],
                 (seen[pupil][taught], opinion[taught] > 0, np.full(taught.sum(), settings.pseudo_weight))
             )
         classifiers = {view: fit(view) for view in views}
-    return Views(classifiers, prior)
+
+    opinions = np.column_stack([classifiers[view].log_odds(inputs[view]) for view in views])
+    return Views(classifiers, calibrated(fit_logistic(opinions, labels, np.ones(len(labels)), settings.penalty), opinions))
 
 
 def _confident_rows(
