@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket import limits
-from flatmarket.scratch import materialize
+from flatmarket.scratch import materialize, materialize_counted
 from flatmarket.session import shuffle_partitions
 
+STREAM_SALTS = 16
+
 
 class Lookup:
     """A stored ``table`` that has one row, or a few, for each value of its ``keys``. It is measured once."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
         self.table = table
         self._keys = list(keys)
-        self.size = table.count()
+        self.size = table.count() if size is None else size
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        return cls(materialize(rows), keys)
+        table, size = materialize_counted(rows)
+        return cls(table, keys, size)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -31,12 +34,15 @@ class Lookup:
 
         A table within ``limits.BROADCAST_ROWS`` is broadcast. Beyond that the rows are divided. A key is *hot* if
         it alone would overfill a shuffle partition, so there are fewer hot keys than partitions. Their rows stay
-        where they are and meet a broadcast of their part of the table. Only the other rows are shuffled.
+        where they are and meet a broadcast of their part of the table. Only the other rows are shuffled. A stream cannot
+        be counted in advance, so each of its keys is spread over ``STREAM_SALTS`` copies of the table.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, self._keys, how)
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(STREAM_SALTS)))
+            copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
         # Structs compare nulls as equal, so a flood of null keys is kept out of the shuffle too.
         key = F.struct(*self._keys)

@@ -9,7 +9,8 @@ from functools import wraps
 from pathlib import PurePosixPath
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from flatmarket.files import TemporaryFolder
 
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _write_and_read(rows, spark, _new_folder(spark))
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which the write counts on its way."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the rare reader that needs partitions and row order to stay as they are."""
     context = rows.sparkSession.sparkContext
