@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks. Texts stay where they are; nothing is shuffled."""
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.codepoints import codepoint_classes
 from flatmarket.llm.kernels.batches import PerWorker, bounded_slices
-from flatmarket.llm.kernels.byte_pairs import Codec, pack_ids
+from flatmarket.llm.kernels.byte_pairs import Codec, decode_rows, encode_rows
 from flatmarket.llm.text import or_empty
 
 Ranks = Mapping[bytes, int]
@@ -38,15 +39,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
     whole. Every row gives one row, also if it is repeated or its id is null. Other columns are ignored, and no rows
     give no rows.
     """
-    codec = PerWorker(docs.sparkSession, Codec, dict(ranks), codepoint_classes())
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text"):
-            ids, offsets = codec.get().encode(rows["text"])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids, "token_offsets": offsets})
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(encode, _ENCODED)
+    return _apply(_texts(docs), ranks, [encode_rows], _ENCODED)
 
 
 def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -55,14 +48,26 @@ def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Returns ``doc_id``, ``token_ids``, ``packed_ids`` (the same as little-endian unsigned 32-bit integers) and the
     ``decoded`` bytes. Null lists are empty. Ids or offsets that do not fit the vocabulary are an error.
     """
-    codec = PerWorker(encoded.sparkSession, Codec, dict(ranks), codepoint_classes())
+    return _apply(encoded.select("doc_id", "token_offsets", "token_ids"), ranks, [decode_rows], _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, with one Python worker per task in place of two."""
+    return _apply(_texts(docs), ranks, [encode_rows, decode_rows], _DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+
+
+def _apply(rows: DataFrame, ranks: Ranks, steps: Sequence[Callable], schema: str) -> DataFrame:
+    """Send slices of the rows, whose last column is the large one, through the steps."""
+    codec, large_column = PerWorker(rows.sparkSession, Codec, dict(ranks), codepoint_classes()), rows.columns[-1]
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "token_ids"):
-            ids = rows["token_ids"]
-            decoded = codec.get().decode(ids, rows["token_offsets"])
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "token_ids": ids, "packed_ids": pack_ids(ids), "decoded": decoded}
-            )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, large_column):
+            for step in steps:
+                batch = step(codec.get(), batch)
+            yield batch
 
-    return encoded.select("doc_id", "token_ids", "token_offsets").mapInArrow(decode, _DECODED)
+    return in_small_batches(rows).mapInArrow(run, schema)

@@ -74,7 +74,18 @@ def flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def pack_ids(id_lists: pa.Array) -> pa.Array:
-    """Each list as little-endian unsigned 32-bit integers."""
-    ids, first_ids = flatten(id_lists)
-    return cut_bytes(ids.astype("<u4").view(np.uint8), 4 * first_ids)
+def encode_rows(codec: Codec, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = codec.encode(rows["text"])
+    return pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids, "token_offsets": offsets})
+
+
+def decode_rows(codec: Codec, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids, first_ids = flatten(rows["token_ids"])
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"],
+            "token_ids": rows["token_ids"],
+            "packed_ids": cut_bytes(ids.astype("<u4").view(np.uint8), 4 * first_ids),
+            "decoded": codec.decode(rows["token_ids"], rows["token_offsets"]),
+        }
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.llm import groups
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.cotraining import CoTraining, co_train
 from flatmarket.llm.kernels.batches import bounded_slices
 from flatmarket.llm.kernels.features import bare_words, text_features
@@ -45,7 +46,8 @@ def classify_quality(
     Other columns are ignored, and no rows give no rows.
     """
     sample = F.broadcast(materialize(_sample_labels(labels, list(wanted), settings.max_labelled)))
-    described = docs.select(*groups.key_columns(), or_empty("text").cast("binary").alias("text"), _metadata_view())
+    text = or_empty("text").cast("binary").alias("text")
+    described = in_small_batches(docs).select(*groups.key_columns(), text, _metadata_view())
     vocabulary = _telling_words(described.join(sample.where("NOT held_out"), "doc_id"), len(wanted), words_per_label)
     rows = materialize(_with_content_view(described, vocabulary).join(sample, "doc_id", "left"))
 

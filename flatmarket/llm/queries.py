@@ -80,7 +80,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_ids`` of each document, with their number and the digests of the ids and of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         sha256("packed_ids").alias("ids_sha256"),

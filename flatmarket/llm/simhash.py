@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.llm import groups
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.components import EDGE, connected_components
 from flatmarket.llm.kernels.fingerprints import link_buckets, simhash
 from flatmarket.llm.text import or_empty
@@ -56,7 +57,7 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
             prints = pa.array([simhash(text.as_py(), shingle_words) for text in rows["text"]], pa.int64())
             yield rows.drop_columns("text").append_column("fingerprint", prints)
 
-    texts = docs.select(*groups.key_columns(), or_empty("text").cast("binary").alias("text"))
+    texts = in_small_batches(docs).select(*groups.key_columns(), or_empty("text").cast("binary").alias("text"))
     return texts.mapInArrow(fingerprint, "doc_id long, text_hash long, fingerprint long")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flatmarket import files
 from flatmarket.llm import groups
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.kernels import records
 from flatmarket.llm.text import or_empty, sha256
 from flatmarket.operators.joins import Lookup
@@ -46,7 +47,7 @@ def write_warc(
     """
     location = files.qualified(pages.sparkSession, folder)
     write = partial(records.write_archives, folder=location, archive_bytes=archive_bytes, level=gzip_level)
-    chunks = _chunks(_records(pages, captured_at, min_revisit_bytes), chunk_bytes)
+    chunks = _chunks(_records(in_small_batches(pages), captured_at, min_revisit_bytes), chunk_bytes)
     chunks.mapInArrow(write, from_arrow_schema(records.ARCHIVE)).write.parquet(f"{location}/{_MANIFEST}")
 
 
