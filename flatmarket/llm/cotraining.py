@@ -76,7 +76,8 @@ def co_train(labelled: pa.Table, unlabelled: DataFrame, views: tuple[str, str],
         classifiers = {view: fit(view) for view in views}
 
     opinions = np.column_stack([classifiers[view].log_odds(inputs[view]) for view in views])
-    return Views(classifiers, calibrated(fit_logistic(opinions, labels, np.ones(len(labels)), settings.penalty), opinions))
+    blend = fit_logistic(opinions, labels, np.ones(len(labels)), settings.penalty)
+    return Views(classifiers, calibrated(blend, opinions))
 
 
 def _confident_rows(

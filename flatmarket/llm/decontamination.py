@@ -51,7 +51,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     """
     windows = materialize(_windows(items, matching))
     shingle_length = F.least(F.size("window"), F.lit(matching.shingle_words))
-    n_entries, lengths = windows.agg(F.sum(F.size("window") + F.size("item_ids")), F.collect_set(shingle_length)).first()
+    entries = F.size("window") + F.size("item_ids")
+    n_entries, lengths = windows.agg(F.sum(entries), F.collect_set(shingle_length)).first()
     shingles = _document_shingles(docs, sorted(lengths) or [matching.shingle_words])
 
     # A benchmark too large for one broadcast is searched block by block, which is cheaper than shuffling the corpus.

@@ -38,7 +38,7 @@ def classify_quality(
 
     ``labels`` has a 0 or 1 in each of the ``wanted`` columns for some ``doc_id``. The classifiers are fitted on a
     repeatable sample of at most ``settings.max_labelled`` of them, plus pseudo-labels. Returns ``document`` (its key),
-    ``doc_id``, the chance of a 1 as ``<label>_probability``, and ``kept``: each wanted value is at least as likely as not.
+    ``doc_id``, the chance of a 1 as ``<label>_probability``, and ``kept``: no unwanted value is more likely than not.
 
     A null text is empty, and null metadata is a value of its own. Null labels, labels of unknown or null ids, and
     labels that contradict each other are not used. If all labels are alike, every document gets their smoothed share;
@@ -63,9 +63,8 @@ def classify_quality(
 
     names = [f"{label}_probability" for label in wanted]
     chances = run_together(docs.sparkSession, chance_of_one, range(len(wanted)))
-    scored = rows.select(
-        F.struct("doc_id", "text_hash").alias("document"), "doc_id", *[chance.alias(name) for chance, name in zip(chances, names)]
-    )
+    scored = rows.withColumns(dict(zip(names, chances)))
+    scored = scored.select(F.struct("doc_id", "text_hash").alias("document"), "doc_id", *names)
     likely = [F.col(name) >= 0.5 if value else F.col(name) <= 0.5 for name, value in zip(names, wanted.values())]
     return scored.withColumn("kept", F.array_min(F.array(*likely)))
 
@@ -101,8 +100,8 @@ def _telling_words(training: DataFrame, n_labels: int, words_per_label: int) ->
         # Every text has the empty word, whose counts are therefore those of all texts.
         return pa.array(([b"", *set(bare_words(text.as_py()))] for text in texts), pa.list_(pa.binary()))
 
-    label_nos = range(n_labels)
-    tallies = [F.struct(F.count(F.col("labels")[n]).alias("n"), F.sum(F.col("labels")[n]).alias("ones")) for n in label_nos]
+    labels = [F.col("labels")[label_no] for label_no in range(n_labels)]
+    tallies = [F.struct(F.count(label).alias("n"), F.sum(label).alias("ones")) for label in labels]
     words = training.select("labels", F.explode_outer(distinct_words("text")).alias("word"))
     counts = materialize(words.groupBy("word").agg(F.array(*tallies).alias("tallies")))
     is_total = F.col("word") == F.lit(b"")

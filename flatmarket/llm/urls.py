@@ -58,7 +58,10 @@ class MarkovSettings:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], settings: MarkovSettings = MarkovSettings(), min_probability: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    settings: MarkovSettings = MarkovSettings(),
+    min_probability: float = 0.5,
 ) -> DataFrame:
     """Judge each row of ``page_id`` and ``url``.
 

@@ -70,8 +70,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
 
 def describe_pages(chunks: DataFrame) -> DataFrame:
-    """Per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
+    """A row for each response and revisit.
 
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url``.
     Size and digest are those of the bytes that were read. A revisit takes them, and the page id in ``refers_to``, from
     the response that it names; they are null if that is missing.
     """
@@ -103,11 +104,12 @@ def _records(pages: DataFrame, captured_at: str, min_revisit_bytes: int) -> Data
         F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
         or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", sha256("payload"))
-    captures = captures.withColumn("record_id", _record_id(F.concat_ws(" ", "digest", "page_id", "url", F.lit(captured_at))))
+    identity = F.concat_ws(" ", "digest", "page_id", "url", F.lit(captured_at))
+    captures = captures.withColumn("record_id", _record_id(identity))
 
-    sizeable = captures.where((F.length("payload") >= min_revisit_bytes))
+    sizeable = captures.where(F.length("payload") >= min_revisit_bytes)
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "record_id"))).alias("first")
-    repeated = groups.summarize(sizeable, ["digest"], first).where((F.col("group_rows") > 1) & F.col("first").isNotNull())
+    repeated = groups.summarize(sizeable, ["digest"], first).where("group_rows > 1").dropna(subset="first")
     captures = Lookup.of(repeated.select("digest", "first"), ["digest"]).join(captures, "left")
 
     is_revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))

@@ -27,7 +27,7 @@ def prose(seed: object, n_words: int) -> str:
     chance = random.Random(str(seed))
     syllables = "an ber co da el fi gor hu is jo ka lé mi nu or pa".split()
     words = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(f"{word}." if number % 11 == 0 or number == n_words else word for number, word in enumerate(words, 1))
+    return " ".join(f"{word}." if no % 11 == 0 or no == n_words else word for no, word in enumerate(words, 1))
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: dict[str, str] = TEXTS) -> DataFrame:

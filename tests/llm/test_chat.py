@@ -50,7 +50,7 @@ def test_any_text_and_role_reads_back_and_parts_add_up_to_the_whole(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     for part_turns in (512, 2):
         (chat,) = read_chats(format_chats(table(spark, turns, TURNS), part_turns=part_turns)).collect()
         assert chat.turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]

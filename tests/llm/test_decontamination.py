@@ -61,7 +61,7 @@ def test_a_leak_at_the_end_of_a_very_long_text(spark):
 
 
 def test_only_the_contaminated_rows_are_dropped(spark):
-    docs = table(spark, [(1, "a secret answer"), (1, "clean"), (None, "secret answer"), (None, None), (2, "x"), (2, "x")])
+    docs = table(spark, [(1, "a secret answer"), (1, "clean"), (None, "secret answer"), (None, None), *[(2, "x")] * 2])
     kept = drop_contaminated(docs, table(spark, [(1, "Secret answer.")], ITEMS))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == in_any_order([(1, "clean"), (None, None), (2, "x"), (2, "x")])

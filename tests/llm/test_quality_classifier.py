@@ -55,7 +55,8 @@ def test_odd_rows_and_labels(spark):
     # The junk is made up for the test.
     texts = [prose(n, 80) if n % 3 else prose(n, 80).upper().replace(" ", "!!! ") for n in range(150)]
     rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
-    rows += [rows[148], (None, texts[1], None, None, None), (200, None, "", "", -1), (201, prose(0, 150_000), "en", "", 9)]
+    rows += [rows[148], (None, texts[1], None, None, None), (200, None, "", "", -1)]
+    rows += [(201, prose(0, 150_000), "en", "", 9)]
     labels = [(n, int(n % 3 > 0), 0) for n in range(120)]
     labels += [labels[1], (2, 0, 0), (None, 0, 1), (999, 0, 1), (121, None, None)]
     docs, labels = table(spark, rows, DOCUMENTS), table(spark, labels, LABELS)

@@ -18,7 +18,8 @@ def signed(bits):
 
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
+    starts = range(max(len(words) - 2, bool(words)))
+    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in starts]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -52,7 +53,7 @@ def test_links_equal_those_of_all_pairs(spark, bucket_size):
         near = chance.choice(prints[-20:]) if prints and chance.random() < 0.95 else chance.getrandbits(64)
         prints.append(near ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
     prints = dict(zip(chance.sample(range(-500, 5000), 1400), prints + [prints[0]] * 500))
-    rows = small_table(spark, [(n, signed(bits)) for n, bits in prints.items()], {"doc_id": "long", "fingerprint": "long"})
+    rows = small_table(spark, zip(prints, map(signed, prints.values())), {"doc_id": "long", "fingerprint": "long"})
     linked = link_fingerprints(rows, 3, bucket_size)
     assert dict(rows_of(linked, "doc_id", "component_id")) == all_pairs_components(prints)
 
@@ -61,7 +62,8 @@ def test_components_of_paths_stars_and_random_graphs(spark):
     chance = random.Random(7)
     shuffled = chance.sample(range(1000, 1300), 300)
     edges = [(n + 1, n) for n in range(300)] + list(zip(shuffled, shuffled[1:]))
-    edges += [(2500, n) for n in range(2000, 2900) if n != 2500] + [chance.sample(range(3000, 3600), 2) for _ in range(400)]
+    edges += [(2500, n) for n in range(2000, 2900) if n != 2500]
+    edges += [chance.sample(range(3000, 3600), 2) for _ in range(400)]
     rows = small_table(spark, [(max(edge), min(edge)) for edge in edges], {"child": "long", "parent": "long"})
     with settings(spark, {limits.TASK_ROWS.key: 60}):
         found = rows_of(connected_components(rows), "node", "component")
@@ -71,7 +73,8 @@ def test_components_of_paths_stars_and_random_graphs(spark):
 
 def test_texts_get_their_fingerprints_and_groups(spark):
     long = prose("long", 60_000)
-    texts = [None, "", " \n", "one", "ONE", "É a", "é\ta", "a\xa0b c", long, f"{long} more", prose(1, 300), prose(2, 300)]
+    texts = [None, "", " \n", "one", "ONE", "É a", "é\ta", "a\xa0b c", long, f"{long} more"]
+    texts += [prose(1, 300), prose(2, 300)]
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in enumerate(texts)}
     components = all_pairs_components(prints)
     expected = [(doc_id, signed(bits), components[doc_id]) for doc_id, bits in prints.items()]

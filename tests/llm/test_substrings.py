@@ -35,7 +35,7 @@ def outcome(shortened):
 def test_matching_statistics_count_only_earlier_documents(references, text, doc_id):
     automaton = build_automaton((n, " ".join(reference).encode()) for n, reference in enumerate(references))
     expected = [
-        max(n for n in range(stop + 1) if n == 0 or any(text[stop - n : stop] in other for other in references[:doc_id]))
+        max(n for n in range(stop + 1) if text[stop - n : stop] in " ".join(references[:doc_id]))
         for stop in range(1, len(text) + 1)
     ]
     assert list(matching_statistics(automaton, [letter.encode() for letter in text], doc_id)) == expected
@@ -68,7 +68,8 @@ def test_kept_text_and_other_columns_stay_as_they_are(spark):
     docs = table(spark, [(1, "a b c a b c"), (2, " x\n\ny  a\tb c\n z "), (3, "A b c"), (4, None), (5, "a b c")])
     shortened = remove_repeats(docs, min_words=3)
     assert shortened.columns == [*docs.columns, "removed_spans"]
-    assert rows_of(shortened, "doc_id", "text") == [(1, "a b c a b c"), (2, " x\n\ny  z "), (3, "A b c"), (4, None), (5, "")]
+    expected = [(1, "a b c a b c"), (2, " x\n\ny  z "), (3, "A b c"), (4, None), (5, "")]
+    assert rows_of(shortened, "doc_id", "text") == expected
 
 
 def test_a_very_long_repeat_is_one_span(spark):

@@ -29,7 +29,7 @@ def tokenizer_and_encoder(request):
 
 
 @given(texts=st.lists(st.text("   \n\t\xa0'slé9!😀", max_size=15) | st.text() | st.just("a <|endoftext|>"), max_size=5))
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))

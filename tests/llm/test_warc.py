@@ -40,7 +40,8 @@ def test_pages_read_back_and_repeats_become_revisits(spark, tmp_path, broadcast_
 
     def expected(page, original):
         payload = (page[2] or "").encode()
-        return page[0], len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if original else "response", original
+        record_type = "revisit" if original else "response"
+        return page[0], len(payload), hashlib.sha256(payload).hexdigest(), record_type, original
 
     found = rows_of(described, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert found == in_any_order(expected(*entry) for entry in pages_and_originals)
