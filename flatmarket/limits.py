@@ -26,8 +26,10 @@ GROUP_ROWS = Limit("spark.flatmarket.maxGroupRows", 250_000)
 BROADCAST_ROWS = Limit("spark.flatmarket.maxBroadcastRows", 1_000_000)
 # Rows that one task holds while it grows or walks trees.
 TASK_ROWS = Limit("spark.flatmarket.maxTaskRows", 400_000)
-# Binned rows, of one byte per input, that one task holds while it boosts.
-BINNED_ROWS = Limit("spark.flatmarket.maxBinnedRows", 1_000_000)
+# Train rows in one of the blocks that histograms are made from.
+BLOCK_ROWS = Limit("spark.flatmarket.maxBlockRows", 50_000)
+# Rows in an average bucket of an updatable table.
+BUCKET_ROWS = Limit("spark.flatmarket.maxBucketRows", 250_000)
 # Tree nodes that one task holds while it scores.
 TASK_NODES = Limit("spark.flatmarket.maxTaskNodes", 4_000_000)
 

@@ -1,104 +1,137 @@
-"""Random forests under absolute or squared error, for training tables of any size.
+"""Random forests under absolute or squared error, divided by rows at every size.
 
-Spark ML's forests know only squared error, stop at depth 30 and have no smallest size for a split, so
-trees are grown here in the manner of PLANET (Panda et al., VLDB 2009). Spark draws the bootstrap samples.
-Nodes with more than ``limits.TASK_ROWS`` rows are split by aggregation over the cluster, level by level.
-The rows of each smaller node are shuffled to one task, which finishes the tree below it.
+Spark ML's forests know only squared error, stop at depth 30 and have no smallest size for a split, so trees are grown
+here in the manner of PLANET (Panda et al., VLDB 2009). The rows are stored once, in blocks, and each tree's sample is
+derived from their hashes. Every root, and every node too large for a task, is split by aggregation over the blocks, for
+all trees in the same few jobs. Only the rows of each smaller node go to one task, which finishes the tree below it.
 """
 
 import math
+import pickle
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket import limits, schemas
 from flatmarket.ml import nodes
-from flatmarket.ml.kernels.subtrees import MAX_ROWS, NODE_SCHEMA, ForestSettings, grow
-from flatmarket.ml.kernels.walk import to_matrix
-from flatmarket.ml.large_nodes import split_large_nodes
+from flatmarket.ml.kernels import tree_tops
+from flatmarket.ml.kernels.node_search import DONE, Search
+from flatmarket.ml.kernels.subtrees import MAX_ROWS, NODE_SCHEMA, TREE_SPAN, ForestSettings
+from flatmarket.ml.kernels.tree_tops import MESSAGE, TreeTops
 from flatmarket.ml.model import Feature, Model, Problem, input_array
-from flatmarket.operators.reshape import stack
-from flatmarket.operators.sampling import lot, uniform
-from flatmarket.scratch import materialize, scratch_scope
-from flatmarket.session import shuffle_partitions
-
-# The chances of drawing a row at most 0, 1, 2, ... times: Poisson with mean 1.
-_DRAWN_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(16)))
+from flatmarket.operators.joins import Lookup
+from flatmarket.operators.ranking import with_row_number
+from flatmarket.operators.reshape import empty_table, small_table, stack
+from flatmarket.operators.sampling import SEED, lot
+from flatmarket.scratch import materialize, materialize_counted, scratch_scope
+
+MIN_BLOCKS = 4
+# The searches that take a step in one job. Each takes some 30 kB.
+SEARCHES_AT_ONCE = 1024
+# A task finishes a node of this size sooner than a job could split it, however many cores are idle.
+QUICK_NODE_ROWS = 5_000
+
+
+class RankedRows:
+    """Train rows in blocks, with the rank of each prepared value. They serve any number of fits."""
+
+    def __init__(self, train: DataFrame, problem: Problem, features: Sequence[Feature]):
+        self._spark = train.sparkSession
+        self._features = features
+        # After filling, an input is null only where it has no train value at all. It is then a constant.
+        inputs = F.transform(input_array(train, features), lambda value: F.coalesce(value, F.lit(0.0)))
+        target = F.col(problem.target).cast("double")
+        examples = train.select(
+            target.alias("target"),
+            lot(SEED, *problem.identity).alias("lot"),
+            F.monotonically_increasing_id().alias("row_no"),
+            F.array_append(inputs, target).alias("values"),
+        )
+        with scratch_scope() as keep:
+            examples, self._n_rows = materialize_counted(examples)
+            self._n_blocks = max(MIN_BLOCKS, math.ceil(self._n_rows / limits.BLOCK_ROWS.of(self._spark)))
+            entries = examples.select("target", "lot", "row_no", F.posexplode("values").alias("column_no", "value"))
+            pair = ["column_no", "value"]
+            ranks = Lookup.of(with_row_number(entries.select(*pair).distinct(), pair, "rank"), pair)
+            lowest = sorted(ranks.table.groupBy("column_no").agg(F.min("rank"), F.min("value")).collect())
+            self._rank_bounds = np.array([rank for _, rank, _ in lowest] + [ranks.size + 1])
+            self._lowest_target = lowest[-1][-1] if lowest else 0.0
+            self._blocks = keep(materialize(self._in_blocks(ranks.join(entries))))
+
+    def fit(self, settings: ForestSettings) -> Model:
+        """Grow a forest. Neither the partitioning of the rows nor a size limit changes its trees.
+
+        Inner nodes keep the value that they would have as leaves, so the forest can be cut back later.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        task_rows = min(limits.TASK_ROWS.of(self._spark), MAX_ROWS)
+        # The rows are dealt out once per tree, so only enough trees to keep the cluster busy grow at a time.
+        trees = range(settings.n_trees if self._n_rows else 0)
+        at_once = math.ceil(2 * max(task_rows, QUICK_NODE_ROWS) * cores / max(self._n_rows, 1))
+        grown = [empty_table(self._spark, NODE_SCHEMA)]
+        for group in (trees[first : first + at_once] for first in trees[::at_once]):
+            node_rows = min(task_rows, max(self._n_rows * len(group) // cores, QUICK_NODE_ROWS))
+            part = self._grow(TreeTops(settings, dict.fromkeys(group, 0)), node_rows)
+            grown.append(part if group.stop == trees.stop else materialize(part))
+        names = [feature.name for feature in self._features]
+        return Model(self._features, *materialize_counted(nodes.describe(stack(grown), names)))
+
+    def _in_blocks(self, entries: DataFrame) -> DataFrame:
+        dealt = entries.withColumn("block", F.pmod("lot", F.lit(self._n_blocks)).cast("int"))
+        in_order = ["target", "lot", "row_no", "column_no"]
+        dealt = dealt.repartitionById(self._n_blocks, "block").sortWithinPartitions(*in_order)
+        pack = partial(tree_tops.make_block, n_columns=len(self._features) + 1)
+        return dealt.mapInArrow(pack, "block int, data binary")
+
+    def _grow(self, tops: TreeTops, node_rows: int) -> DataFrame:
+        """Split the roots and all nodes of more than ``node_rows`` rows, then deal out the others."""
+        settings = tops.settings
+        begin = partial(Search.begin, rank_bounds=self._rank_bounds, settings=settings)
+        searches = [begin(tree_no * TREE_SPAN + 1, center=self._lowest_target) for tree_no in tops.attempts]
+        large_nodes, small_nodes = [], {}
+        while searches:
+            stepped, searches = self._step(tops, searches[:SEARCHES_AT_ONCE]), searches[SEARCHES_AT_ONCE:]
+            for node in stepped:
+                if node.step != DONE:
+                    searches.append(node)
+                elif node.size == 0:
+                    tops.attempts[node.node_id // TREE_SPAN] += 1
+                    searches.append(begin(node.node_id, center=node.center))
+                elif len(node.tests) == 0:
+                    large_nodes.append((node.node_id, node.size, node.value, None, None, None))
+                else:
+                    input_no, cut, n_left, _ = node.tests[0].tolist()
+                    large_nodes.append((node.node_id, node.size, node.value, input_no, node.threshold, node.gain))
+                    tops.splits[node.node_id] = input_no, cut
+                    for child, size in zip(tree_tops.children(node.node_id), (n_left, node.size - n_left)):
+                        if size > node_rows:
+                            searches.append(begin(child, center=node.value))
+                        else:
+                            small_nodes[child] = size
+        return small_table(self._spark, large_nodes, NODE_SCHEMA).coalesce(1).union(self._finish(tops, small_nodes))
+
+    def _step(self, tops: TreeTops, searches: Sequence[Search]) -> list[Search]:
+        """One pass over the blocks, in which all the searches advance."""
+        by_node = {search.node_id: search for search in searches}
+        tallies = self._blocks.mapInArrow(partial(tree_tops.tally_blocks, tops=tops, searches=by_node), MESSAGE)
+        n_tasks = min(len(searches), math.ceil(len(searches) * self._n_blocks / 256))
+        gathered = tallies.repartition(n_tasks, "node_id").sortWithinPartitions("node_id", "block")
+        advance = partial(tree_tops.advance_searches, searches=by_node, settings=tops.settings)
+        return [Search(**pickle.loads(row.data)) for row in gathered.mapInArrow(advance, "data binary").collect()]
+
+    def _finish(self, tops: TreeTops, sizes: dict[int, int]) -> DataFrame:
+        """The subtrees of the nodes with these sizes. They are dealt round by size, so all tasks get about as much."""
+        by_rows = math.ceil(sum(sizes.values()) / max(limits.TASK_ROWS.of(self._spark), QUICK_NODE_ROWS))
+        n_tasks = max(1, by_rows, min(len(sizes), self._spark.sparkContext.defaultParallelism))
+        turns = {node_id: turn for turn, node_id in enumerate(sorted(sizes, key=lambda n: (sizes[n], n)))}
+        dealt = self._blocks.mapInArrow(partial(tree_tops.deal_rows, tops=tops, turns=turns), f"{MESSAGE}, turn int")
+        gathered = dealt.repartitionById(n_tasks, "turn").sortWithinPartitions("node_id", "block")
+        return gathered.mapInArrow(partial(tree_tops.grow_subtrees, settings=tops.settings), schemas.ddl(NODE_SCHEMA))
 
 
 def fit_forest(train: DataFrame, problem: Problem, features: Sequence[Feature], settings: ForestSettings) -> Model:
-    """Grow a forest on the prepared ``features``. It does not depend on how ``train`` is partitioned.
-
-    Inner nodes keep the value that they would have as leaves, so the forest can be cut back later.
-    """
-    # After filling, an input is null only where it has no train value at all. It is then a constant.
-    inputs = F.transform(input_array(train, features), lambda value: F.coalesce(value, F.lit(0.0)))
-    examples = train.select(
-        lot(settings.seed, *problem.identity).alias("lot"), inputs.alias("x"), F.col(problem.target).alias("y")
-    )
-    n_rows = train.count()
-    task_rows = min(limits.TASK_ROWS.of(train.sparkSession), MAX_ROWS)
-    if n_rows <= task_rows:
-        grown = _grow_whole_trees(examples, settings)
-    else:
-        # Each tree needs its own copy of the rows, so only enough trees to keep the cluster busy grow at a time.
-        trees = range(settings.n_trees)
-        at_once = math.ceil(2 * task_rows * shuffle_partitions(train.sparkSession) / n_rows)
-        groups = [trees[first : first + at_once] for first in trees[::at_once]]
-        grown = stack(_grow_in_stages(examples, group, len(features), task_rows, settings) for group in groups)
-    table = materialize(nodes.describe(grown, [feature.name for feature in features]))
-    return Model(features, table, table.count())
-
-
-def _times_drawn(tree_no: Column, settings: ForestSettings) -> Column:
-    """How often a tree's bootstrap sample holds the row. Rows are drawn independently, so any task can tell."""
-    if not settings.bootstrap:
-        return F.lit(1)
-    chance = uniform(settings.seed, "lot", tree_no)
-    return F.coalesce(
-        *[F.when(chance < bound, times) for times, bound in enumerate(_DRAWN_AT_MOST)], F.lit(len(_DRAWN_AT_MOST))
-    )
-
-
-def _grow_whole_trees(examples: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Deal the trees out to the tasks. Each task gets the rows once, with the draws for all its trees."""
-    per_task = math.ceil(settings.n_trees / examples.sparkSession.sparkContext.defaultParallelism)
-    n_tasks = math.ceil(settings.n_trees / per_task)
-    first_tree = F.col("task") * per_task
-    trees = F.sequence(first_tree, F.least(first_tree + per_task, F.lit(settings.n_trees)) - 1)
-    work = (
-        examples.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-        .repartitionById(n_tasks, "task")
-        .withColumn("node_id", nodes.node_at(first_tree))
-        .withColumn("draws", F.transform(trees, lambda tree_no: _times_drawn(tree_no, settings)))
-    )
-    return _finish_in_tasks(work, "task", settings)
-
-
-def _grow_in_stages(
-    examples: DataFrame, trees: range, n_inputs: int, task_rows: int, settings: ForestSettings
-) -> DataFrame:
-    drawn = (
-        examples.withColumn("tree_no", F.explode(F.lit(list(trees))))
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), _times_drawn(F.col("tree_no"), settings))))
-        .select(nodes.node_at(F.col("tree_no")), *examples.columns)
-    )
-    with scratch_scope() as keep:
-        large_nodes, rest = split_large_nodes(drawn, n_inputs, task_rows, settings)
-        work = rest.repartition(shuffle_partitions(examples.sparkSession), "node_id").withColumn("draws", F.lit([1]))
-        return keep(materialize(stack([*large_nodes, _finish_in_tasks(work, "node_id", settings)])))
-
-
-def _finish_in_tasks(work: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
-    def finish(group: pa.Table) -> pa.Table:
-        group = group.take(np.lexsort([group["lot"], group["y"]]))
-        x = to_matrix(group["x"])
-        y = group["y"].to_numpy()
-        draws = to_matrix(group["draws"])
-        return grow(x, y, draws, group["node_id"][0].as_py(), settings)
-
-    return work.groupBy(key).applyInArrow(finish, schemas.ddl(NODE_SCHEMA))
+    """Grow one forest on the prepared ``features``."""
+    return RankedRows(train, problem, features).fit(settings)

@@ -9,6 +9,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
+from flatmarket.ml.kernels.draws import offered_inputs
+
 # The thresholds tried for an input with more distinct values than this many: percentiles 5 to 95.
 FRACTIONS = np.linspace(5, 95, 20) / 100
 # A node's id is its tree's number times TREE_SPAN plus its place: 1 at the root, 2p and 2p + 1 below place p.
@@ -24,8 +26,6 @@ NODE_SCHEMA = {
     "gain": "double",
 }
 
-# Small trees grow together until they hold about this many rows, which spreads the cost of each NumPy call.
-_ROWS_AT_ONCE = 50_000
 _KEY_BITS = 21
 # The most rows that ``grow`` can take at once.
 MAX_ROWS = 2**_KEY_BITS
@@ -55,35 +55,31 @@ class ForestSettings:
             raise ValueError(f"Need at least one tree, one row per leaf and a depth from 0 to {MAX_DEPTH}")
 
 
-def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, settings: ForestSettings) -> pa.Table:
-    """All nodes from ``first_id`` down, and from the same place in the following trees.
+def may_split(node_ids: np.ndarray | int, sizes: np.ndarray | int, settings: ForestSettings) -> np.ndarray | bool:
+    return (sizes >= settings.min_split) & (node_ids % TREE_SPAN < 2**settings.max_depth)
 
-    ``y`` must be sorted. Column t of ``draws`` says how often the t-th of these trees holds each row.
-    """
-    ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T]).astype(np.int32)
-    at_once = max(1, _ROWS_AT_ONCE // len(y))
-    return pa.concat_tables(
-        _grow_together(x, ranks, y, draws[:, first : first + at_once], first_id + first * TREE_SPAN, settings)
-        for first in range(0, draws.shape[1], at_once)
-    ).combine_chunks()
+
+def interpolate(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """A threshold that lies a share of the way from ``low`` to ``high``, and lets only ``low`` go left."""
+    between = low + (high - low) * share
+    return np.where(between < high, between, low)
 
 
-def _grow_together(
-    x: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, first_id: int, settings: ForestSettings
-) -> pa.Table:
-    trees, rows = np.nonzero(draws.T)
-    weights = draws[rows, trees].astype(np.int32)
-    node_ids = first_id + TREE_SPAN * trees
+def grow(node_ids: np.ndarray, values: np.ndarray, weights: np.ndarray, settings: ForestSettings) -> pa.Table:
+    """The given nodes and all below them, from rows in order of node and target, which is their last value."""
+    x, y = values[:, :-1], values[:, -1].copy()
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T]).astype(np.int32)
+    rows, weights = np.arange(len(y)), weights.astype(np.int32)
 
     grown = []
-    while not grown or len(rows):
+    while len(rows):
         level = _Level(node_ids, rows, weights, y, settings.loss)
-        tried = level.varies & (level.sizes >= settings.min_split) & (level.ids % TREE_SPAN < 2**settings.max_depth)
+        tried = level.varies & may_split(level.ids, level.sizes, settings)
         input_no = np.full(len(tried), -1, np.int32)
         threshold = np.zeros(len(tried))
         gain = np.zeros(len(tried))
         if tried.any():
-            offered = _offered_inputs(level.ids[tried], len(ranks), settings)
+            offered = offered_inputs(level.ids[tried], len(ranks), settings.inputs_per_node, settings.seed)
             kept = tried[level.node]
             open_nodes = _Level(node_ids[kept], rows[kept], weights[kept], y, settings.loss)
             input_no[tried], threshold[tried], gain[tried] = open_nodes.best_tests(x, ranks, offered, settings.min_leaf)
@@ -97,18 +93,7 @@ def _grow_together(
         node_ids = children[order]
         rows = rows[moving[order]]
         weights = weights[moving[order]]
-    return pa.concat_tables(grown)
-
-
-def _offered_inputs(node_ids: np.ndarray, n_inputs: int, settings: ForestSettings) -> np.ndarray:
-    """The inputs that each node tries. A random choice depends on the seed and the node alone."""
-    if not settings.inputs_per_node:
-        return np.tile(np.arange(n_inputs), (len(node_ids), 1))
-    # Each input has its own hash function of the node id, made of random odd multipliers.
-    lots = node_ids.astype(np.uint64)[:, None]
-    for multipliers in np.random.default_rng(settings.seed).integers(2**64, size=(3, n_inputs), dtype=np.uint64):
-        lots = (lots ^ lots >> 32) * (multipliers | 1)
-    return lots.argsort(axis=1)[:, : settings.inputs_per_node]
+    return pa.concat_tables(grown).combine_chunks()
 
 
 class _Level:
@@ -188,8 +173,7 @@ class _Level:
 
         best = left_over.argmin(axis=0), np.arange(len(self.ids))
         low, high = x[self._rows[order[[cuts[best], run_ends[run_at[places[best] + 1]]]]], inputs]
-        between = low + (high - low) * shares[best]
-        return np.where(~few_runs & (between < high), between, low), left_over[best]
+        return interpolate(low, high, shares[best] * ~few_runs), left_over[best]
 
     @cached_property
     def _percentiles(self) -> tuple[np.ndarray, np.ndarray]:

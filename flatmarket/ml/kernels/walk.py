@@ -3,20 +3,16 @@
 import numpy as np
 import pyarrow as pa
 
+from flatmarket.ml.kernels.arrays import to_matrix
+
 # Pairs of a row and a tree that move together. More would fall out of the processor's cache.
 _WALKS_AT_ONCE = 32_768
-
-
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix, with NaN for null."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+_NODE_ORDER = [("node_id", "ascending"), ("is_leaf", "ascending")]
 
 
 def pack(nodes: pa.Table) -> dict[str, np.ndarray]:
     """A node table as flat arrays in which children are positions. The last position is the dead end."""
-    nodes = nodes.sort_by("node_id")
+    nodes = nodes.sort_by(_NODE_ORDER)
     ids = nodes["node_id"].to_numpy()
     dead_end = len(ids)
 
@@ -37,13 +33,16 @@ def pack(nodes: pa.Table) -> dict[str, np.ndarray]:
 
 
 def _walk(trees: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    """Where each walk ends, by tree and row. A comparison with NaN fails, so it leads right."""
+    """Where the walk from each root ends, by tree and row."""
+    return _descend(trees, inputs, np.repeat(trees["roots"], len(inputs)))
+
+
+def _descend(trees: dict[str, np.ndarray], inputs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Move walks, which take the rows in turn, from their places to their ends. A comparison with NaN leads right."""
     n_rows, width = inputs.shape
     values = inputs.ravel()
-    trees_at_once = max(1, _WALKS_AT_ONCE // n_rows)
-    ends = np.repeat(trees["roots"], n_rows)
-    for first in range(0, len(ends), trees_at_once * n_rows):
-        walks = first + np.flatnonzero(trees["is_inner"][ends[first : first + trees_at_once * n_rows]])
+    for first in range(0, len(ends), _WALKS_AT_ONCE):
+        walks = first + np.flatnonzero(trees["is_inner"][ends[first : first + _WALKS_AT_ONCE]])
         at = ends[walks]
         row_start = walks % n_rows * width
         while len(walks):
@@ -76,11 +75,21 @@ def leaf_ids(trees: dict[str, np.ndarray], inputs: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, trees["node_id"][ends[at_leaf]])
 
 
-def arrivals(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    """For rows numbered in ``_row``: the ``node_id`` and ``leaf_value`` of each leaf that their ``_inputs`` reach."""
-    trees = pack(nodes)
-    ends = _walk(trees, to_matrix(rows["_inputs"])) if rows.num_rows else np.zeros((0, 0), int)
-    tree_no, row_no = np.nonzero(ends < len(trees["node_id"]) - 1)
-    leaves = ends[tree_no, row_no]
-    values = pa.array(trees["leaf_value"][leaves], from_pandas=True)
-    return pa.table({"_row": rows["_row"].take(row_no), "node_id": trees["node_id"][leaves], "leaf_value": values})
+def stops(walks: pa.Table, nodes: pa.Table) -> pa.Table:
+    """Take each walk from its ``node_id`` to a leaf of these nodes. It keeps its ``_inputs`` if that ``goes_on``."""
+    nodes = nodes.sort_by(_NODE_ORDER)
+    ids = nodes["node_id"].to_numpy()
+    walks = walks.filter(np.isin(walks["node_id"].to_numpy(), ids))
+    ends = np.searchsorted(ids, walks["node_id"].to_numpy())
+    if len(ends):
+        (ends,) = _descend(pack(nodes), to_matrix(walks["_inputs"]), ends)
+    arriving = np.flatnonzero(ends < len(ids))
+    leaves = nodes.take(ends[arriving])
+    return pa.table(
+        {
+            "_row": walks["_row"].take(arriving),
+            "node_id": leaves["node_id"],
+            "leaf_value": leaves["leaf_value"],
+            "_inputs": walks["_inputs"].take(pa.array(arriving, mask=~leaves["goes_on"].to_numpy())),
+        }
+    )

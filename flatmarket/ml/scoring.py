@@ -3,9 +3,9 @@
 A walk starts at each root. It goes left where the input is at most the threshold, and right otherwise,
 also when either is missing. It ends at a leaf, or without a value where a child is missing.
 
-A model within ``limits.BROADCAST_ROWS`` is broadcast, and the rows are not shuffled. A larger one stays a
-table, and blocks of rows meet blocks of whole trees. If even one tree is too large for that, the walks
-advance by one join per level.
+A model within ``limits.BROADCAST_ROWS`` is broadcast, and the rows are not shuffled. Of a larger one only the upper
+levels are. Each walk then meets the subtree that it has reached, by that subtree's key. So what is shuffled grows with
+the walks plus the nodes, not with their product.
 """
 
 import math
@@ -23,27 +23,32 @@ from flatmarket.functions.numeric import nan_to_null, repeatable_mean, repeatabl
 from flatmarket.ml.kernels import walk
 from flatmarket.ml.model import LEAF, Model, input_array
 from flatmarket.operators.joins import Lookup
-from flatmarket.operators.reshape import small_table, stack
-from flatmarket.scratch import LoopState, materialize
+from flatmarket.operators.reshape import stack
+from flatmarket.scratch import frees_scratch, materialize, materialize_counted
+from flatmarket.session import shuffle_partitions
 
 MAX_TREES = 100_000
-# A task returns one row per walk, so a block has few trees even if they are small.
-TREES_PER_BLOCK = 20
+
+_STOP = "_row bigint, node_id bigint, leaf_value double, _inputs array<double>"
 
 # A stream scores batch after batch with one model, which is sent to the executors only once.
 _broadcasts: WeakKeyDictionary[Model, Broadcast] = WeakKeyDictionary()
 
 
 def predict(rows: DataFrame, model: Model, name: str, offered: Sequence[str] | None = None) -> DataFrame:
-    """Add the prediction as ``name``; it is null if no tree gives a value. The model sees only ``offered`` columns."""
+    """Add the prediction as ``name``; it is null if no tree gives a value. The model sees only ``offered`` columns.
+
+    A mean is kept within the range of its leaf values, which rounding could otherwise leave.
+    """
     inputs = input_array(rows, model.features, offered)
     average = model.combine_rule != "sum"
     if _fits_broadcast(model):
-        combine = _broadcast_udf(model, partial(walk.combined_values, average=average), "double")
+        combine = _walk_udf(_whole(model), partial(walk.combined_values, average=average), "double")
         return rows.withColumn(name, combine(inputs) + model.base_value)
 
     numbered = _numbered(rows, inputs)
-    combined = (repeatable_mean if average else repeatable_sum)("leaf_value")
+    mean = F.least(F.greatest(repeatable_mean("leaf_value"), F.min("leaf_value")), F.max("leaf_value"))
+    combined = mean if average else repeatable_sum("leaf_value")
     values = _arrivals(numbered, model).groupBy("_row").agg((combined + model.base_value).alias(name))
     return numbered.join(values, "_row", "left").select(*rows.columns, name)
 
@@ -52,8 +57,7 @@ def leaves_reached(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFr
     """The columns to ``keep`` and the leaf's ``node_id``, for each row and each tree in which it reaches a leaf."""
     inputs = input_array(rows, model.features)
     if _fits_broadcast(model):
-        leaf_ids = _broadcast_udf(model, walk.leaf_ids, "array<bigint>")
-        return rows.select(*keep, F.explode(leaf_ids(inputs)).alias("node_id"))
+        return rows.select(*keep, _each_leaf(_whole(model), inputs))
 
     numbered = _numbered(rows, inputs)
     return numbered.join(_arrivals(numbered, model), "_row").select(*keep, "node_id")
@@ -68,7 +72,6 @@ def _steps(model: Model) -> DataFrame:
     place = F.array_position(F.lit(model.feature_names), F.col("feature_name"))
     return model.nodes.select(
         "node_id",
-        "tree_no",
         (F.col("node_depth") == 0).alias("is_root"),
         (F.col("node_type") == LEAF).alias("is_leaf"),
         F.greatest(place - 1, F.lit(0)).cast("int").alias("input_no"),
@@ -79,11 +82,17 @@ def _steps(model: Model) -> DataFrame:
     )
 
 
-def _broadcast_udf(model: Model, kernel: Callable, data_type: str) -> Callable[[Column], Column]:
+def _broadcast(steps: DataFrame) -> Broadcast:
+    return steps.sparkSession.sparkContext.broadcast(walk.pack(steps.toArrow()))
+
+
+def _whole(model: Model) -> Broadcast:
     if model not in _broadcasts:
-        _broadcasts[model] = model.nodes.sparkSession.sparkContext.broadcast(walk.pack(_steps(model).toArrow()))
-    trees = _broadcasts[model]
+        _broadcasts[model] = _broadcast(_steps(model))
+    return _broadcasts[model]
 
+
+def _walk_udf(trees: Broadcast, kernel: Callable, data_type: str) -> Callable[[Column], Column]:
     @F.arrow_udf(data_type)
     def walk_trees(inputs: pa.Array) -> pa.Array:
         return kernel(trees.value, inputs)
@@ -92,47 +101,71 @@ def _broadcast_udf(model: Model, kernel: Callable, data_type: str) -> Callable[[
     return walk_trees.asNondeterministic()
 
 
+def _each_leaf(trees: Broadcast, inputs: Column) -> Column:
+    return F.explode(_walk_udf(trees, walk.leaf_ids, "array<bigint>")(inputs)).alias("node_id")
+
+
 def _numbered(rows: DataFrame, inputs: Column) -> DataFrame:
     return materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_inputs": inputs}))
 
 
+@frees_scratch
 def _arrivals(numbered: DataFrame, model: Model) -> DataFrame:
     """``_row``, ``node_id`` and ``leaf_value`` of every walk that ends at a leaf."""
-    steps = _steps(model)
-    sizes = dict(limits.collect_at_most(steps.groupBy("tree_no").count(), MAX_TREES, "trees"))
-    trees_that_fit = limits.TASK_NODES.of(steps.sparkSession) // max(sizes.values())
-    if trees_that_fit == 0:
-        return _walk_by_joins(numbered, steps)
-    return _walk_in_blocks(numbered, steps, sorted(sizes), min(trees_that_fit, TREES_PER_BLOCK))
-
-
-def _walk_in_blocks(numbered: DataFrame, steps: DataFrame, trees: list[int], trees_per_block: int) -> DataFrame:
-    n_row_blocks = max(1, math.ceil(numbered.count() / limits.TASK_ROWS.of(steps.sparkSession)))
-    rows = numbered.selectExpr(
-        "_row",
-        "_inputs",
-        f"pmod(xxhash64(_row), {n_row_blocks}) AS row_block",
-        f"explode(sequence(0L, {(len(trees) - 1) // trees_per_block})) AS tree_block",
-    )
-    blocks = [(tree_no, place // trees_per_block) for place, tree_no in enumerate(trees)]
-    block_of_tree = small_table(steps.sparkSession, blocks, {"tree_no": "bigint", "tree_block": "bigint"})
-    nodes = steps.join(F.broadcast(block_of_tree), "tree_no").selectExpr(
-        "*", f"explode(sequence(0L, {n_row_blocks - 1})) AS row_block"
-    )
-    pairs = rows.groupBy("row_block", "tree_block").cogroup(nodes.groupBy("row_block", "tree_block"))
-    return pairs.applyInArrow(walk.arrivals, "_row bigint, node_id bigint, leaf_value double")
-
-
-def _walk_by_joins(numbered: DataFrame, steps: DataFrame) -> DataFrame:
-    roots = [row.node_id for row in limits.collect_at_most(steps.where("is_root"), MAX_TREES, "trees")]
-    walks = numbered.select("_row", "_inputs", F.explode(F.lit(roots).cast("array<bigint>")).alias("node_id"))
-    nodes = Lookup(steps, ["node_id"])
-    state = LoopState()
+    spark, steps = numbered.sparkSession, _steps(model)
+    roots, n_trees = materialize_counted(steps.where("is_root").select("node_id"))
+    if n_trees > MAX_TREES:
+        raise ValueError(f"Expected at most {MAX_TREES} trees")
+    tops, _ = _subtrees(steps, roots, _levels_within(limits.BROADCAST_ROWS.of(spark) // max(n_trees, 1)))
+    walks = numbered.select("_row", "_inputs", _each_leaf(_broadcast(tops), F.col("_inputs")))
     arrived = []
     while not arrived or not walks.isEmpty():
-        at_node = state.advance(nodes.join(walks))
-        arrived.append(materialize(at_node.where("is_leaf").select("_row", "node_id", "leaf_value")))
-        walks = at_node.where("NOT is_leaf").selectExpr(
-            "_row", "_inputs", "IF(_inputs[input_no] <= threshold, left_id, right_id) AS node_id"
-        )
+        stops = materialize(_through_subtrees(walks, steps))
+        arrived.append(stops.where("_inputs IS NULL").drop("_inputs"))
+        walks = stops.where("_inputs IS NOT NULL").drop("leaf_value")
     return stack(arrived)
+
+
+def _levels_within(n_nodes: int) -> int:
+    """The number of tests on a path down a full tree of at most this size."""
+    return max((n_nodes + 1).bit_length() - 2, 0)
+
+
+def _subtrees(steps: DataFrame, starts: DataFrame, n_levels: int) -> tuple[DataFrame, int]:
+    """The nodes down to ``n_levels`` below each start, with the start's columns, and their number.
+
+    A walk stops at the last level as if at a leaf; ``goes_on`` says where that is none.
+    """
+    carried = [name for name in starts.columns if name != "node_id"]
+    levels, n_nodes = [], 0
+    for level_no in range(n_levels + 1):
+        level, size = materialize_counted(starts.join(steps, "node_id"))
+        goes_on = ~F.col("is_leaf") & (level_no == n_levels)
+        levels.append(level.withColumns({"goes_on": goes_on, "is_leaf": F.col("is_leaf") | goes_on}))
+        n_nodes += size
+        if size == 0:
+            break
+        children = F.explode(F.array_distinct(F.array("left_id", "right_id"))).alias("node_id")
+        starts = level.where("NOT is_leaf").select(*carried, children)
+    return stack(levels), n_nodes
+
+
+def _through_subtrees(walks: DataFrame, steps: DataFrame) -> DataFrame:
+    """Take each walk as far down from its ``node_id`` as the nodes that one task may hold reach.
+
+    A subtree is sent once for every ``limits.TASK_ROWS`` walks that want it, so a popular one makes no large group.
+    """
+    spark = walks.sparkSession
+    task_rows, task_nodes = limits.TASK_ROWS.of(spark), max(limits.TASK_NODES.of(spark), 3)
+    demand = materialize(walks.groupBy("node_id").count().withColumn("copies", F.ceil(F.col("count") / task_rows)))
+    starts = demand.select("node_id", F.col("node_id").alias("start_id"), "copies")
+    subtrees, n_nodes = _subtrees(steps, starts, _levels_within(task_nodes))
+
+    n_walks = demand.agg(F.sum("count")).first()[0] or 0
+    n_groups = F.lit(max(shuffle_partitions(spark), math.ceil(n_walks / task_rows + n_nodes / task_nodes)))
+    sent = subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    sent = sent.withColumn("group", F.pmod(F.xxhash64("start_id", "copy"), n_groups))
+    dealt = Lookup(demand.where("copies > 1").drop("count"), ["node_id"]).join(walks, "left")
+    copy = F.pmod(F.xxhash64("_row"), F.coalesce("copies", F.lit(1)))
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("node_id", copy), n_groups))
+    return dealt.groupBy("group").cogroup(sent.groupBy("group")).applyInArrow(walk.stops, _STOP)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.errors import ACTUAL, PREDICTED
-from flatmarket.ml.boosting import BinnedRows, BoostedFit
-from flatmarket.ml.forest import fit_forest
-from flatmarket.ml.kernels.boost import BoostingSettings
+from flatmarket.ml.boosting import BinnedRows, BoostedFit, BoostingSettings
+from flatmarket.ml.forest import RankedRows
 from flatmarket.ml.kernels.subtrees import ForestSettings
 from flatmarket.ml.model import Feature, Model, Problem
 from flatmarket.ml.preparation import learn_standardization
@@ -37,6 +36,7 @@ SINGLE_TREE = replace(BASELINE_FOREST, n_trees=1, bootstrap=False)
 # Five inputs are the square root of the 31, rounded down.
 BASELINE_MEDIAN_FOREST = replace(BASELINE_FOREST, inputs_per_node=5)
 TUNED_MEDIAN_FOREST = replace(BASELINE_MEDIAN_FOREST, n_trees=250, max_depth=25, min_split=25)
+MONTHLY_FOREST = ForestSettings(n_trees=250, max_depth=25, min_split=25, min_leaf=1, loss="squared")
 BASELINE_BOOSTING = BoostingSettings(n_rounds=1000, learning_rate=0.1, max_depth=6, l2_penalty=3.0, patience=50)
 
 FOREST_FOLDS = 5
@@ -58,12 +58,16 @@ class Trainer:
     def forest_features(self) -> list[Feature]:
         return learn_standardization(self.train, FOREST_PROBLEM.inputs)
 
+    @cached_property
+    def _ranked(self) -> RankedRows:
+        return RankedRows(self.train, FOREST_PROBLEM, self.forest_features)
+
     @cached_property
     def _binned(self) -> BinnedRows:
         return BinnedRows(self.train, BOOSTING_PROBLEM, watch=self.cells.where(in_test()))
 
     def forest(self, settings: ForestSettings = BASELINE_FOREST) -> Model:
-        return fit_forest(self.train, FOREST_PROBLEM, self.forest_features, settings)
+        return self._ranked.fit(settings)
 
     def boosted(self, settings: BoostingSettings = BASELINE_BOOSTING) -> BoostedFit:
         """Test cells decide the number of rounds and nothing else."""

@@ -3,7 +3,8 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from fnmatch import fnmatch
 from pathlib import Path
@@ -108,6 +109,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many Spark jobs the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

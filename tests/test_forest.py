@@ -1,4 +1,4 @@
-"""Forests against a plain recursive statement of the rules, on both routes."""
+"""Forests against a plain recursive statement of the rules, under low and high size limits."""
 
 from dataclasses import replace
 
@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatmarket import limits
-from flatmarket.ml.forest import ForestSettings, fit_forest
+from flatmarket.ml.forest import ForestSettings, RankedRows, fit_forest
 from flatmarket.ml.model import Feature, Problem
 from flatmarket.ml.scoring import leaves_reached, predict
 from flatmarket.ml.tuning import ForestGrid, search_forests
 from flatmarket.operators.reshape import small_table
+from flatmarket.session import run_together
 from tests.support import assert_same_rows, settings
 
 INPUTS = ["smooth", "steps", "twin_of_steps", "mostly_zero", "constant", "noise"]
@@ -82,11 +83,14 @@ def test_a_large_node_that_cannot_split_becomes_a_leaf(spark):
     assert (leaf.node_type, leaf.leaf_value, leaf.n_samples) == ("leaf", 29.5, 60)
 
 
-def test_both_routes_grow_the_same_forest(spark):
-    rows, rules = table(spark, *sample(300)), ForestSettings(n_trees=4)
-    with settings(spark, {limits.TASK_ROWS.key: 200}):
+@pytest.mark.parametrize("inputs_per_node", [None, 3])
+def test_size_limits_change_neither_nodes_nor_predictions(spark, inputs_per_node):
+    rows, rules = table(spark, *sample(300)), ForestSettings(n_trees=4, inputs_per_node=inputs_per_node)
+    with settings(spark, {limits.TASK_ROWS.key: 150, limits.BLOCK_ROWS.key: 50}):
         staged = fit_forest(rows, PROBLEM, FEATURES, rules)
-    assert_same_rows(staged.nodes.drop("gain"), fit_forest(rows, PROBLEM, FEATURES, rules).nodes.drop("gain"))
+    direct = fit_forest(rows, PROBLEM, FEATURES, rules)
+    assert_same_rows(staged.nodes.drop("gain"), direct.nodes.drop("gain"))
+    assert_same_rows(predict(rows, staged, "p"), predict(rows, direct, "p"), tolerance=0)
 
 
 @pytest.mark.parametrize("task_rows", [10**6, 200], ids=["in tasks", "in stages"])
@@ -104,15 +108,12 @@ def test_samples_and_inputs_are_drawn_at_random_but_not_by_layout(spark, task_ro
 def test_tiny_and_empty_tables(spark):
     x, y = sample(30)
     rows = table(spark, x[:1], y[:1])
-    assert predict(rows, fit_forest(rows, PROBLEM, FEATURES, ForestSettings()), "p").first().p == y[0]
+    forest = fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=200))
+    assert forest.n_nodes == 200 and predict(rows, forest, "p").first().p == y[0]
     assert predict(rows, fit_forest(rows.limit(0), PROBLEM, FEATURES, ForestSettings()), "p").first().p is None
-    never_drawn = [
-        fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=1, seed=seed)).n_nodes for seed in range(6)
-    ]
-    assert set(never_drawn) == {0, 1}
 
 
-@pytest.mark.parametrize("max_nodes", [70, 0], ids=["in blocks", "by joins"])
+@pytest.mark.parametrize("max_nodes", [70, 0], ids=["whole subtrees", "level by level"])
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, max_nodes):
     rows = table(spark, *sample(200))
     forest = fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=5, max_depth=4))
@@ -124,6 +125,15 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, max_nodes):
     assert_same_rows(reached, leaves_reached(rows, forest, ["id"]))
 
 
+def test_a_constant_target_comes_back_exactly_on_every_scoring_route(spark):
+    price = 10674.821253753064
+    rows = table(spark, sample(30)[0], np.full(30, price))
+    forest = fit_forest(rows, PROBLEM, FEATURES, ForestSettings(n_trees=200))
+    for lowered in ([], [limits.BROADCAST_ROWS], [limits.BROADCAST_ROWS, limits.TASK_NODES]):
+        with settings(spark, {limit.key: 0 for limit in lowered}):
+            assert {row.p for row in predict(rows, forest, "p").collect()} == {price}
+
+
 def test_grid_search_by_cutting_back_equals_fitting_each_setting(spark):
     rows = table(spark, *sample(360)).withColumn("fold", F.expr("int(id DIV 120)"))
     grid = ForestGrid(max_depth=(2, 35), min_leaf=(1, 8), min_split=(5, 40), n_trees=(2, 5))
@@ -131,8 +141,9 @@ def test_grid_search_by_cutting_back_equals_fitting_each_setting(spark):
 
     assert [fold[:3] for fold in search.folds] == [(1, 120, 120), (2, 240, 120)]
     assert len(search.errors) == 16 and search.mean_mae(search.best) == min(map(search.mean_mae, search.errors))
-    for candidate, errors in search.errors.items():
-        scored = predict(rows.where("fold = 2"), fit_forest(rows.where("fold < 2"), PROBLEM, FEATURES, candidate), "p")
+    ranked = RankedRows(rows.where("fold < 2"), PROBLEM, FEATURES)
+    for (candidate, errors), forest in zip(search.errors.items(), run_together(spark, ranked.fit, search.errors)):
+        scored = predict(rows.where("fold = 2"), forest, "p")
         assert errors[1] == pytest.approx(scored.selectExpr("avg(abs(p - target))").first()[0]), candidate
 
 
