@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrames do not offer, for any location Spark can reach."""
 
+import hashlib
 import uuid
+from contextlib import closing
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,34 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and time of every file at or below a path, which must exist."""
+    file_system, location = _resolve(spark, require(spark, path))
+    listing, entries = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next()
+        entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     file_system, location = _resolve(spark, f"{folder}/{DONE_MARKER}")

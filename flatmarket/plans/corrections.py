@@ -38,8 +38,7 @@ class StoredRegister:
         The records already stored for these deeds compete with the new ones. So a late older version changes
         nothing, and a version that comes in several deliveries ends up whole.
         """
-        published = self._table.read().where("record_id IS NOT NULL")
-        stored = Lookup.of(feed.select(DEED).distinct(), [DEED]).join(published, "left_semi")
+        stored = self._table.matching(feed).where("record_id IS NOT NULL")
         self._table.upsert(latest_versions(materialize(stack([feed.select(*schemas.FEED), stored]).distinct())))
 
     def read(self) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Parquet tables that take batch after batch, safely and without rewriting what they already hold."""
+"""Parquet tables that take batch after batch, safely and at the cost of what each batch touches."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections import deque
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatmarket import files
+from flatmarket import files, limits
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import empty_table, stack
 from flatmarket.schemas import Schema, ddl
+from flatmarket.scratch import materialize_counted, scratch_scope
 
-_FULL, _CHANGES = "full", "changes"
+MIN_BUCKETS = 8
+
+_LAYOUT_FILE = "_layout.json"
 
 
 class AppendTable:
@@ -24,29 +31,50 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_no: int) -> None:
         folder = f"{self._path}/{batch_no:012d}"
         if not files.is_done(self._spark, folder):
-            _commit(rows.select(*self._schema), folder)
+            rows.select(*self._schema).write.mode("overwrite").parquet(folder)
+            files.mark_done(self._spark, folder)
 
     def read(self) -> DataFrame:
-        folders = [f"{self._path}/{name}" for name in files.done_subfolders(self._spark, self._path)]
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(ddl(self._schema)).parquet(*folders)
+        return _read_folders(self._spark, self._path, files.done_subfolders(self._spark, self._path), self._schema)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """For each bucket of one version, its number of rows and its folder, which is None without rows."""
+
+    sizes: list[int] = field(default_factory=list)
+    folders: list[str | None] = field(default_factory=list)
 
 
 class KeyedTable:
-    """Numbered versions in folders under ``path``: now and then the full table, otherwise only changes.
+    """Rows in buckets by a hash of their key. A write replaces the buckets that it touches; a read is a plain scan.
 
-    A version counts once its folder is marked as done. A write that was stopped is therefore invisible,
-    and is simply made again. Nothing is ever removed; folders older than the latest full version that
-    any reader needs can be archived. Keys must not be null, and many rows may share one.
+    Each numbered version is a folder with the buckets that it wrote and a list of where all current ones lie. It counts
+    once it is marked as done, so a write that was stopped is invisible and is simply made again. The buckets double in
+    number when they outgrow ``limits.BUCKET_ROWS``. A bucket that this writer made itself is freed ``keep_versions``
+    versions after it was replaced.
+
+    Keys must not be null, and many rows may share one. ``bucket_by`` may name some of the keys to hash on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: Schema, full_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: Schema,
+        bucket_by: Sequence[str] | None = None,
+        keep_versions: int = 8,
+    ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._full_every = full_every
         self._schema = schema
+        self._bucket_by = list(bucket_by or keys)
+        self._keep_versions = keep_versions
+        self._known_versions: list[int] = []
+        self._own_folders: set[str] = set()
+        self._replaced: deque[set[str]] = deque()
 
     @property
     def latest_version(self) -> int | None:
@@ -54,18 +82,16 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current just before a version was written."""
-        full, changes = self._live_folders(before)
-        if full is None:
-            return empty_table(self._spark, self._schema)
-        base = self._spark.read.schema(ddl(self._schema)).parquet(full)
-        if not changes:
-            return base
-
-        change_schema = ddl({**self._schema, "_version": "bigint", "_deleted": "boolean"})
-        changed = self._spark.read.schema(change_schema).parquet(*changes)
-        newest = Lookup.of(changed.groupBy(*self._keys).agg(F.max("_version").alias("_newest")), self._keys)
-        current = newest.join(changed.where("NOT _deleted")).where("_version = _newest")
-        return stack([newest.join(base, "left_anti"), current]).select(*self._schema)
+        return self._scan(self._layout(before).folders)
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose bucketing keys occur in ``wanted``. Only their buckets are opened."""
+        layout = self._layout(before)
+        if not any(layout.sizes):
+            return self._scan([])
+        keys = Lookup.of(wanted.select(*self._bucket_by).distinct(), self._bucket_by)
+        buckets = self._buckets_of(keys.table, len(layout.sizes))
+        return keys.join(self._scan(layout.folders[no] for no in buckets), "left_semi").select(*self._schema)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """In one step, replace all rows of the keys in ``rows``, and remove those of the other keys in ``clear``.
@@ -78,37 +104,85 @@ class KeyedTable:
         elif latest is not None and version <= latest:
             return
 
-        rows = rows.select(*self._schema)
-        cleared = [] if clear is None else [clear.select(*self._keys)]
-        if latest is None:
-            self._write(rows, version, _FULL)
-        elif len(self._live_folders()[1]) + 1 >= self._full_every:
-            replaced = Lookup.of(stack([rows.select(*self._keys), *cleared]).distinct(), self._keys)
-            self._write(stack([rows, replaced.join(self.read(), "left_anti")]), version, _FULL)
-        else:
-            marks = [keys.withColumn("_deleted", F.lit(True)) for keys in cleared]
-            changes = stack([rows.withColumn("_deleted", F.lit(False)), *marks])
-            self._write(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        _commit(rows, f"{self._path}/{version:012d}-{kind}")
-
-    def _versions(self) -> dict[int, str]:
-        return {int(name.split("-")[0]): name for name in files.done_subfolders(self._spark, self._path)}
-
-    def _live_folders(self, before: int | None = None) -> tuple[str | None, list[str]]:
-        """The latest full version and the changes since."""
-        full, changes = None, []
-        for version, name in self._versions().items():
-            if before is not None and version >= before:
-                break
-            if name.endswith(_FULL):
-                full, changes = f"{self._path}/{name}", []
+        old, rows = self._layout(), rows.select(*self._schema)
+        with scratch_scope():
+            if any(old.sizes):
+                new = self._merge(rows, clear, old, version)
             else:
-                changes.append(f"{self._path}/{name}")
-        return full, changes
+                new = self._write(rows, self._empty_layout(rows.count()), version)
+        folder = f"{self._path}/{version:012d}"
+        files.write_text(self._spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(new)))
+        files.mark_done(self._spark, folder)
+        self._known_versions.append(version)
+        self._retire(self._own_folders.intersection(old.folders).difference(new.folders))
+
+    def _merge(self, rows: DataFrame, clear: DataFrame | None, old: _Layout, version: int) -> _Layout:
+        rows, n_rows = materialize_counted(rows)
+        changes = [rows] if clear is None else [rows, clear]
+        replaced = Lookup.of(stack(part.select(*self._keys) for part in changes).distinct(), self._keys)
+        if replaced.size == 0:
+            return old
+
+        rest = self._empty_layout(sum(old.sizes) + n_rows)
+        touched = set(range(len(old.sizes)))
+        if len(rest.sizes) <= len(old.sizes):
+            touched = self._buckets_of(replaced.table, len(old.sizes))
+            rest = _Layout(
+                [0 if no in touched else size for no, size in enumerate(old.sizes)],
+                [None if no in touched else folder for no, folder in enumerate(old.folders)],
+            )
+        unchanged = replaced.join(self._scan(old.folders[no] for no in touched), "left_anti")
+        return self._write(stack([rows, unchanged]), rest, version)
+
+    def _write(self, rows: DataFrame, rest: _Layout, version: int) -> _Layout:
+        """Store rows whose buckets are empty in ``rest``, and return the layout with both."""
+        part = f"{version:012d}/{uuid.uuid4().hex}"
+        bucketed = rows.withColumn("_bucket", self._bucket(len(rest.sizes)))
+        bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self._path}/{part}")
+        written = self._spark.read.schema(bucketed.schema).parquet(f"{self._path}/{part}")
+        sizes, folders = list(rest.sizes), list(rest.folders)
+        for no, size in written.groupBy("_bucket").count().collect():
+            sizes[no], folders[no] = size, f"{part}/_bucket={no}"
+            self._own_folders.add(folders[no])
+        return _Layout(sizes, folders)
+
+    def _retire(self, folders: set[str]) -> None:
+        self._own_folders -= folders
+        self._replaced.append(folders)
+        while len(self._replaced) > self._keep_versions:
+            for folder in self._replaced.popleft():
+                files.remove_own(self._spark, f"{self._path}/{folder}")
+
+    def _empty_layout(self, n_rows: int) -> _Layout:
+        n_buckets = max(MIN_BUCKETS, 1 << (n_rows // limits.BUCKET_ROWS.of(self._spark)).bit_length())
+        return _Layout([0] * n_buckets, [None] * n_buckets)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        keys = [F.col(name).cast(self._schema[name]) for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+
+    def _buckets_of(self, keys: DataFrame, n_buckets: int) -> set[int]:
+        return {no for (no,) in keys.select(self._bucket(n_buckets)).distinct().collect()}
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        return _read_folders(self._spark, self._path, filter(None, folders), self._schema)
+
+    def _versions(self) -> list[int]:
+        """The whole history is listed only until a version is known. From then on, only the next one is looked for."""
+        known = self._known_versions
+        if not known:
+            known += map(int, files.done_subfolders(self._spark, self._path))
+        while known and files.is_done(self._spark, f"{self._path}/{known[-1] + 1:012d}"):
+            known.append(known[-1] + 1)
+        return known
+
+    def _layout(self, before: int | None = None) -> _Layout:
+        version = next((no for no in reversed(self._versions()) if before is None or no < before), None)
+        if version is None:
+            return _Layout()
+        return _Layout(**json.loads(files.read_text(self._spark, f"{self._path}/{version:012d}/{_LAYOUT_FILE}")))
 
 
-def _commit(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").parquet(folder)
-    files.mark_done(rows.sparkSession, folder)
+def _read_folders(spark: SparkSession, path: str, names: Iterable[str], schema: Schema) -> DataFrame:
+    folders = [f"{path}/{name}" for name in names]
+    return spark.read.schema(ddl(schema)).parquet(*folders) if folders else empty_table(spark, schema)

@@ -37,7 +37,7 @@ def keep_market_activity(register: DataFrame, folder: str) -> StreamJob:
     )
 
     def update(changed: DataFrame, batch_no: int) -> None:
-        unchanged = table.read().join(changed, "code_postal", "left_semi").join(changed, _MONTH, "left_anti")
+        unchanged = table.matching(changed).join(changed, _MONTH, "left_anti")
         months = changed.unionByName(unchanged.select(*changed.columns))
         total = F.sum("transaction_count").over(Window.partitionBy("code_postal"))
         shares = {"postal_total": total, "market_activity_ratio": F.col("transaction_count") / total}

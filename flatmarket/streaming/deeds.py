@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmarket.functions.numeric import nan_to_null
-from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
 from flatmarket.plans.cells import MONTH_KEY, MONTHLY_MEASURES, MONTHLY_SCHEMA, with_month_label
 from flatmarket.plans.cleaning import APARTMENT, CleaningRules
 from flatmarket.plans.corrections import DEED, VERSION, latest_versions
 from flatmarket.scratch import materialize
-from flatmarket.sources.incremental import AppendTable, KeyedTable
+from flatmarket.sources.incremental import KeyedTable
 from flatmarket.streaming.runner import StreamJob, first_deliveries
 
 _VERSION_SCHEMA = {DEED: "string", "published_at": "timestamp_ntz"}
@@ -30,13 +29,13 @@ _DEED_SCHEMA = {DEED: "string", "n_versions": "bigint", "published_on": "date",
 def keep_latest_deeds(feed: DataFrame, folder: str) -> StreamJob:
     """One row per deed: how many versions it has, and the totals of the latest."""
     spark = feed.sparkSession
-    arrivals = AppendTable(spark, f"{folder}/version_parts", {**_VERSION_SCHEMA, **_DEED_TOTALS})
+    versions = KeyedTable(spark, f"{folder}/version_totals", [DEED], {**_VERSION_SCHEMA, **_DEED_TOTALS})
     deeds = KeyedTable(spark, f"{folder}/latest_deeds", [DEED], _DEED_SCHEMA)
 
     def update(records: DataFrame, batch_no: int) -> None:
-        arrivals.append(_version_totals(records), batch_no)
-        touched = Lookup.of(records.select(DEED).distinct(), [DEED])
-        deeds.upsert(_latest_totals(touched.join(arrivals.read(), "left_semi")), version=batch_no)
+        totals = materialize(_added_up(stack([_version_totals(records), versions.matching(records, before=batch_no)])))
+        versions.upsert(totals, version=batch_no)
+        deeds.upsert(_latest_totals(totals), version=batch_no)
 
     records = feed.select("record_id", *VERSION, "type_local", "surface_reelle_bati", "valeur_fonciere")
     return StreamJob.per_batch(first_deliveries(records), update, folder, deeds.read)
@@ -52,12 +51,15 @@ def _version_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _latest_totals(parts: DataFrame) -> DataFrame:
-    """Add up the parts in which each version arrived, and keep each deed's last version."""
-    versions = parts.groupBy(*VERSION).agg(
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row per version, from the parts in which it arrived."""
+    return parts.groupBy(*VERSION).agg(
         *[F.sum(name).alias(name) for name in ("n_records", "n_apartments", "apartment_surface")],
         F.max("valeur_fonciere").alias("valeur_fonciere"),
     )
+
+
+def _latest_totals(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy(DEED)
         .agg(F.count("*").alias("n_versions"), F.max(F.struct("published_at", *_DEED_TOTALS)).alias("latest"))
@@ -68,23 +70,25 @@ def _latest_totals(parts: DataFrame) -> DataFrame:
 def keep_monthly_means(feed: DataFrame, rules: CleaningRules, folder: str) -> StreamJob:
     """Monthly means of the clean sales in each deed's latest version.
 
-    A side table holds what each deed adds to each cell. Cells that a batch touches are summed again from it
-    rather than adjusted by differences, so taking a sale back leaves no rounding residue.
+    Two side tables hold what each deed adds to each cell, one to be found by deed and one by cell. Cells that a batch
+    touches are summed again rather than adjusted by differences, so taking a sale back leaves no rounding residue.
     """
     spark = feed.sparkSession
-    shares = KeyedTable(spark, f"{folder}/deed_shares", [DEED], {**_VERSION_SCHEMA, **MONTHLY_SCHEMA})
+    share = {**_VERSION_SCHEMA, **MONTHLY_SCHEMA}
+    by_deed = KeyedTable(spark, f"{folder}/deed_shares", [DEED], share)
+    by_cell = KeyedTable(spark, f"{folder}/cell_shares", [*MONTH_KEY, DEED], share, bucket_by=MONTH_KEY)
     means = KeyedTable(spark, f"{folder}/monthly_means", MONTH_KEY, MONTHLY_SCHEMA)
 
     def update(records: DataFrame, batch_no: int) -> None:
-        earlier = Lookup.of(records.select(DEED).distinct(), [DEED]).join(shares.read(before=batch_no), "left_semi")
-        rivals = materialize(stack([_cell_shares(records, rules), earlier]))
-        shares.upsert(latest_versions(rivals), version=batch_no)
+        rivals = materialize(stack([_cell_shares(records, rules), by_deed.matching(records, before=batch_no)]))
+        latest, touched = latest_versions(rivals), rivals.dropna(subset=MONTH_KEY)
+        by_deed.upsert(latest, version=batch_no)
+        by_cell.upsert(latest.dropna(subset=MONTH_KEY), clear=touched, version=batch_no)
 
-        touched = Lookup.of(rivals.select(*MONTH_KEY).dropna().distinct(), MONTH_KEY)
-        cells = touched.join(shares.read(), "left_semi").groupBy(*MONTH_KEY)
+        cells = by_cell.matching(touched).groupBy(*MONTH_KEY)
         averages = [(F.sum(name) / F.sum("n_sales")).alias(name) for name in MONTHLY_MEASURES]
         current = cells.agg(F.sum("n_sales").alias("n_sales"), *averages)
-        means.upsert(current, clear=touched.table, version=batch_no)
+        means.upsert(current, clear=touched, version=batch_no)
 
     return StreamJob.per_batch(first_deliveries(feed), update, folder, means.read)
 

@@ -20,7 +20,7 @@ def test_merging_in_any_order_and_after_a_stop_gives_the_same_register(spark, od
     stored.initialize(read_table(spark, odd_dir, "mutations"))
     untouched = stored.read().toArrow()
 
-    with stop_before_marking("changes"), pytest.raises(Stop):
+    with stop_before_marking("0001"), pytest.raises(Stop):
         stored.merge(deliveries[0])
     assert_same_rows(stored.read(), untouched)
 
@@ -51,4 +51,4 @@ def test_a_refresh_inserts_updates_and_deletes_and_a_second_one_writes_nothing(s
 
     assert refresh() == [(75001, "kept", 1, 2), (75002, "deleted", 1, 0), (75003, "inserted", 0, 1)]
     assert refresh() == [(75001, "kept", 2, 2), (75003, "kept", 1, 1)]
-    assert spark.read.parquet(str(max(output.glob("monthly_means/*")))).isEmpty()
+    assert not list(max(output.glob("monthly_means/*")).rglob("*.parquet"))

@@ -4,10 +4,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from flatmarket import limits
 from flatmarket.operators.reshape import small_table
 from flatmarket.scratch import LoopState, materialize, scratch_scope
 from flatmarket.session import side_by_side
-from flatmarket.sources.incremental import AppendTable, KeyedTable
+from flatmarket.sources.incremental import MIN_BUCKETS, AppendTable, KeyedTable
 from tests.support import Stop, settings, stop_before_marking
 
 SCHEMA = {"key": "int", "value": "int"}
@@ -53,19 +54,45 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not folder_of(first).exists() and second.count() == 2
 
 
-def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_path):
-    rng, table = random.Random(2), KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, full_every=3)
+def test_keyed_table_behaves_like_a_dictionary_while_its_buckets_multiply(spark, tmp_path):
+    rng, table = random.Random(2), KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     states = [[]]
     for version in range(8):
         rows, cleared = [(rng.randint(0, 7), version) for _ in range(rng.randint(0, 6))], rng.sample(range(8), 2)
-        table.upsert(small_table(spark, rows, SCHEMA), clear=small_table(spark, zip(cleared), {"key": "int"}))
+        with settings(spark, {limits.BUCKET_ROWS.key: 1}):
+            table.upsert(small_table(spark, rows, SCHEMA), clear=small_table(spark, zip(cleared), {"key": "int"}))
         replaced = {*cleared, *(key for key, _ in rows)}
         states.append(sorted([row for row in states[-1] if row[0] not in replaced] + rows))
         assert contents(table.read()) == states[-1]
-    assert len(list(tmp_path.glob("*-full"))) == 3
+    assert max(int(path.name.split("=")[1]) for path in tmp_path.glob("*/*/_bucket=*")) >= MIN_BUCKETS
     assert [contents(table.read(before=version)) for version in (0, 2, 5)] == [states[0], states[2], states[5]]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA), small_table(spark, [(7, -1)], SCHEMA)
+    with settings(spark, {limits.BUCKET_ROWS.key: 100}):
+        table.upsert(spark.range(3000).selectExpr("int(id) AS key", "0 AS value"))
+        (own_file,) = [path for path in table.matching(batch).inputFiles() if str(tmp_path) in path]
+        others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if not own_file.endswith(str(path))}
+        # The other buckets are corrupted on purpose, so that opening one would fail.
+        for path in others:
+            path.write_bytes(b"unreadable")
+        table.upsert(batch)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 31 and len(list(tmp_path.glob("*1/*/_bucket=*"))) == 1
+    assert contents(table.read()) == [(key, -(key == 7)) for key in range(3000)]
+
+
+def test_a_writer_frees_only_the_replaced_buckets_that_it_made(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"], SCHEMA).upsert(small_table(spark, [(1, 0)], SCHEMA))
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, keep_versions=1)
+    for value in (1, 2, 3):
+        table.upsert(small_table(spark, [(1, value)], SCHEMA))
+    assert sorted(int(path.parents[1].name) for path in tmp_path.glob("*/*/_bucket=*")) == [0, 2, 3]
+    assert (contents(table.read(before=3)), contents(table.read())) == ([(1, 2)], [(1, 3)])
+
+
 def test_a_batch_is_stored_once_and_only_when_finished(spark, tmp_path):
     table, rows = AppendTable(spark, str(tmp_path), SCHEMA), small_table(spark, [(1, 1), (1, 1)], SCHEMA)
     with stop_before_marking("0"), pytest.raises(Stop):
