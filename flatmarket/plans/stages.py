@@ -24,6 +24,8 @@ from flatmarket.sources.tables import read_table, store_table
 log = logging.getLogger(__name__)
 
 MODEL_KEY = "forest"
+# Says what a stage was made from: the input files, and when each stage before it had finished.
+_SOURCE_NOTE = "_SOURCE"
 
 
 class StagedRun:
@@ -40,17 +42,22 @@ class StagedRun:
         self._output = output
 
     def run(self) -> DataFrame:
-        """Run each stage that is unfinished or older than its inputs. Returns the test errors by postal code."""
+        """Run each stage that is unfinished or whose input has changed. Returns the test errors by postal code."""
+        spark = self._spark
         stages = {"clean": self._clean, "cells": self._build_cells, "model": self._train, "scores": self._score}
-        inputs_since = 0
+        source = " ".join(files.signature(spark, path) for path in (self._sale_files, self._station_files))
         for name, stage in stages.items():
             folder = self._folder(name)
-            finished = files.is_done(self._spark, folder) and files.done_since(self._spark, folder) >= inputs_since
+            note = f"{folder}/{_SOURCE_NOTE}"
+            is_current = files.exists(spark, note) and files.read_text(spark, note) == source
+            finished = is_current and files.is_done(spark, folder)
             log.info("Stage %s: %s", name, "already finished" if finished else "running")
             if not finished:
+                files.write_text(spark, note, "")
                 stage(folder)
-                files.mark_done(self._spark, folder)
-            inputs_since = files.done_since(self._spark, folder)
+                files.mark_done(spark, folder)
+                files.write_text(spark, note, source)
+            source = f"{source} {files.done_since(spark, folder)}"
 
         means = {"mean_actual": ACTUAL, "mean_predicted": PREDICTED, "mean_abs_error": "abs_error"}
         return (

@@ -1,12 +1,14 @@
 """The training jobs with their real settings, checked on held-out cells and by exact round trips."""
 
 import shutil
+from unittest import mock
 
 import pytest
 
 from flatmarket.ml.scoring import predict
 from flatmarket.ml.store import ModelStore
 from flatmarket.plans.market import CellRecipe
+from flatmarket.plans.stages import StagedRun
 from flatmarket.plans.training import save_cell_model
 from flatmarket.queries import loading, preparation, reporting, sql, training
 from flatmarket.queries.inputs import Inputs
@@ -179,3 +181,23 @@ def test_a_staged_run_needs_its_files_but_not_any_sales(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Missing input: .*mutation_file_lines"):
         loading.run_all_stages(spark, str(tmp_path))
     assert loading.run_all_stages(spark, odd_tables.write(tmp_path, mutation_file_lines=[])).collect() == []
+
+
+def test_a_finished_run_notices_new_and_missing_input(spark, tmp_path, monkeypatch):
+    done = []
+    for stage in ("_clean", "_build_cells", "_train", "_score"):
+        monkeypatch.setattr(StagedRun, stage, lambda self, folder: done.append(folder))
+    monkeypatch.setattr(StagedRun, "_stored", mock.Mock())
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "stations.csv").write_text("header")
+
+    def stages_run(sale_files: str) -> int:
+        done.clear()
+        StagedRun(spark, f"{tmp_path}/{sale_files}", f"{tmp_path}/stations.csv", f"{tmp_path}/out").run()
+        return len(done)
+
+    assert (stages_run("sales"), stages_run("sales")) == (4, 0)
+    (tmp_path / "sales/2026.csv").write_text("header")
+    assert (stages_run("sales"), stages_run("sales")) == (4, 0)
+    with pytest.raises(FileNotFoundError, match="Missing input: .*elsewhere"):
+        stages_run("elsewhere")
