@@ -33,9 +33,9 @@ class Lookup:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
 
         A table within ``limits.BROADCAST_ROWS`` is broadcast. Beyond that the rows are divided. A key is *hot* if
-        it alone would overfill a shuffle partition, so there are fewer hot keys than partitions. Their rows stay
-        where they are and meet a broadcast of their part of the table. Only the other rows are shuffled. A stream cannot
-        be counted in advance, so each of its keys is spread over ``STREAM_SALTS`` copies of the table.
+        it alone would fill over half a shuffle partition, so there are fewer than two hot keys per partition. Their
+        rows stay where they are and meet a broadcast of their part of the table. Only the other rows are shuffled.
+        A stream cannot be counted in advance, so each of its keys is spread over ``STREAM_SALTS`` copies of the table.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
@@ -48,7 +48,7 @@ class Lookup:
         key = F.struct(*self._keys)
         counts = materialize(rows.groupBy(key.alias("_hot_key")).count())
         fair_share = (counts.agg(F.sum("count")).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
-        hot_keys = F.broadcast(counts.where(F.col("count") > fair_share).drop("count"))
+        hot_keys = F.broadcast(counts.where(F.col("count") > fair_share / 2).drop("count"))
         if hot_keys.isEmpty():
             return rows.join(self.table, self._keys, how)
 

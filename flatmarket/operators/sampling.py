@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.ranking import top_per_group
 
 SEED = 42
@@ -25,23 +26,23 @@ def sample_rows(rows: DataFrame, n: int, seed: int = SEED) -> DataFrame:
 
     Each row waits a random exponential time, and the first ``n`` to finish are drawn. Copies cannot be
     told apart, so they are counted, and only the ``n`` shortest of their times are generated: while m
-    copies are still waiting, the next finishes after an exponential time divided by m.
+    copies are still waiting, the next finishes after an exponential time divided by m. Only hashes are
+    shuffled; the winners are fetched afterwards.
     """
     columns = rows.columns
     copies = F.col("_copies")
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     # A hash passes over nulls, so the positions of the nulls are part of a row's identity.
-    identity = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    entrants = distinct.withColumn("_identity", identity).withColumn(
-        "_place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(n))))
-    )
+    identified = rows.withColumn("_identity", F.xxhash64(*columns, *[F.isnull(name) for name in columns]))
+    distinct = identified.groupBy("_identity").agg(F.count("*").alias("_copies"))
+    entrants = distinct.withColumn("_place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(n)))))
     finish = F.aggregate(
         F.sequence(F.lit(1), "_place"),
         F.lit(0.0),
         lambda time, place: time - F.log(uniform(seed, "_identity", place)) / (copies - place + 1),
     )
-    drawn = top_per_group(entrants.withColumn("_finish", finish), [], ["_finish", *columns], n, "sample_no")
-    return drawn.select("sample_no", *columns)
+    drawn = top_per_group(entrants.withColumn("_finish", finish), [], ["_finish", "_identity"], n, "sample_no")
+    winners = Lookup.of(drawn.select("_identity", "sample_no"), ["_identity"]).join(identified)
+    return winners.groupBy("sample_no").agg(F.min(F.struct(*columns)).alias("_row")).select("sample_no", "_row.*")
 
 
 def sample_per_group(

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flatmarket.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from flatmarket.operators.joins import Lookup
 from flatmarket.operators.reshape import stack
-from flatmarket.scratch import materialize
+from flatmarket.scratch import materialize, materialize_counted
 from flatmarket.session import shuffle_partitions, side_by_side
 
 POINT = ["longitude", "latitude"]
@@ -54,9 +55,9 @@ class SiteIndex:
 
     def __init__(self, sites: DataFrame, reach_km: float):
         self._pair_columns = [*POINT, *sites.columns, "dist_km"]
-        stored = materialize(_with_site_vector(sites))
+        stored, n_sites = materialize_counted(_with_site_vector(sites))
         self._grid, self._tree = side_by_side(
-            sites.sparkSession, lambda: _Grid(stored, reach_km), lambda: _Tree(stored)
+            sites.sparkSession, lambda: _Grid(stored, reach_km), lambda: _Tree(stored, n_sites)
         )
 
     def neighbours(self, points: DataFrame, k: int = 0, radii_km: Sequence[float] = ()) -> DataFrame:
@@ -133,10 +134,14 @@ def _is_in_grid_cell(reach_km: float) -> Column:
 class _Tree:
     """Nested cells, each with its weight and a circle on the sphere that holds all its sites."""
 
-    def __init__(self, sites: DataFrame):
+    def __init__(self, sites: DataFrame, n_sites: int):
         self._sites = sites
-        self._levels = self._choose_levels()
-        self._cells = materialize(self._describe_cells()) if self._levels else None
+        self._levels, n_cells = self._choose_levels()
+        cells = materialize(self._describe_cells()) if self._levels else None
+        # Most points of a city open the same few cells, so every join must withstand hot keys.
+        self._cells = {no: Lookup(cells.where(f"level = {no}"), ["parent"], n_cells[no]) for no in self._levels}
+        in_leaves = sites.withColumn("parent", _tree_cell(str(self._levels.stop - 1)))
+        self._leaf_sites = Lookup(in_leaves, ["parent"], n_sites)
 
     def nearest(self, points: DataFrame, k: int) -> DataFrame:
         """At each level, find a distance within which ``k`` sites are certain, and drop the cells beyond it."""
@@ -144,9 +149,9 @@ class _Tree:
         all_cells = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         kth_cell_km = F.nth_value("to_km", k).over(all_cells)
         frontier = _at_octants(points).withColumn("bound_km", F.lit(math.inf))
-        for _ in self._levels:
+        for level in self._levels:
             frontier = (
-                self._open(frontier, "bound_km")
+                self._open(frontier, level, "bound_km")
                 .withColumn("bound_km", F.least("bound_km", kth_cell_km))
                 .where("from_km <= bound_km")
                 .selectExpr(*points.columns, "bound_km", "cell AS parent")
@@ -159,27 +164,26 @@ class _Tree:
         frontier = _at_octants(points)
         widest = f"{max(radii_km)}D"
         groups = []
-        for _ in self._levels:
-            cells = materialize(self._open(frontier, widest))
+        for level in self._levels:
+            cells = materialize(self._open(frontier, level, widest))
             groups.append(cells.where(~crossed))
             frontier = cells.where(crossed).selectExpr(*points.columns, "cell AS parent")
         return [*groups, self._open_to_sites(frontier, widest)]
 
-    def _open(self, frontier: DataFrame, km_sql: str) -> DataFrame:
+    def _open(self, frontier: DataFrame, level: int, km_sql: str) -> DataFrame:
         """Pair points with the near enough cells under ``parent``. A cell's sites lie from ``from_km`` to ``to_km``."""
         return (
-            frontier.join(self._cells, "parent")
+            self._cells[level].join(frontier)
             .where(f"{_chord_km_sql('cell')} - radius_km <= {km_sql}")
             .selectExpr("*", f"asin(least({_chord_km_sql('cell')} / {_DIAMETER_KM}, 1D)) * {_DIAMETER_KM} AS dist_km")
             .selectExpr("*", "dist_km - radius_km AS from_km", "dist_km + radius_km AS to_km")
         )
 
     def _open_to_sites(self, frontier: DataFrame, km_sql: str) -> DataFrame:
-        sites = self._sites.withColumn("parent", _tree_cell(str(self._levels.stop - 1)))
-        return _measured(frontier.join(sites, "parent"), km_sql)
+        return _measured(self._leaf_sites.join(frontier), km_sql)
 
-    def _choose_levels(self) -> range:
-        """The levels that a walk visits between the octants and the sites. A few sites need none."""
+    def _choose_levels(self) -> tuple[range, dict[int, int]]:
+        """The levels that a walk visits between the octants and the sites, and the number of cells at each level."""
 
         def census(first: int, last: int) -> list[Row]:
             cells = self._sites_by_level(first, last).groupBy("level", _tree_cell("level")).count()
@@ -190,7 +194,7 @@ class _Tree:
             levels += census(STREET_LEVEL + 1, FINEST_LEVEL)
         bottom = min((row.level for row in levels if row.fullest <= LEAF_SITES or row.level == FINEST_LEVEL), default=0)
         top = max((row.level for row in levels if row.n_cells <= TOP_CELLS), default=0)
-        return range(max(min(top, bottom), 1), bottom + 1)
+        return range(max(min(top, bottom), 1), bottom + 1), {row.level: row.n_cells for row in levels}
 
     def _describe_cells(self) -> DataFrame:
         parent = _tree_cell(f"IF(level = {self._levels[0]}, 0, level - 1)")
@@ -199,7 +203,7 @@ class _Tree:
         half_diagonal = f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in _SITE_AXES)}) / 2"
         return (
             self._sites_by_level(self._levels[0], self._levels[-1])
-            .groupBy(parent.alias("parent"), _tree_cell("level").alias("cell"))
+            .groupBy("level", parent.alias("parent"), _tree_cell("level").alias("cell"))
             .agg(
                 F.sum("weight").alias("weight"),
                 F.expr(f"asin({half_diagonal}) * {EARTH_RADIUS_KM} + {SLACK_KM} AS radius_km"),

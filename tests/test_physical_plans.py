@@ -5,14 +5,18 @@ import io
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flatmarket import limits, scratch
+from flatmarket.ml.forest import ForestSettings, RankedRows
+from flatmarket.ml.scoring import predict
 from flatmarket.operators.joins import Lookup
+from flatmarket.operators.spatial import SiteIndex
 from flatmarket.queries import QUERIES
 from flatmarket.queries.inputs import Inputs
-from tests.support import assert_same_rows, data_dir, settings
+from tests.support import assert_same_rows, counting_jobs, data_dir, settings
+from tests.test_forest import FEATURES, PROBLEM, sample, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, limits.BROADCAST_ROWS.key: 0}
 
@@ -41,9 +45,53 @@ def test_jobs_need_no_cross_join_no_python_and_no_single_partition(spark, name):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_keys_stay_spread_when_the_lookup_table_is_too_large_to_broadcast(spark, how):
     rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN id END AS key")
-    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    values = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        joined = Lookup.of(table, ["key"]).join(rows, how)
+        joined = Lookup.of(values, ["key"]).join(rows, how)
         fullest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert fullest < 1000
-    assert_same_rows(joined, rows.join(table, "key", how))
+    assert_same_rows(joined, rows.join(values, "key", how))
+
+
+def test_far_points_stay_spread_without_any_broadcast(spark):
+    sites = spark.range(2000).selectExpr(
+        "2.3 + id % 50 / 500D AS site_longitude", "48.8 + id DIV 50 / 500D AS site_latitude", "1L AS weight"
+    )
+    points = spark.range(4000).selectExpr("48 + id / 4000D AS longitude", "2D AS latitude")
+    joined, join = [], Lookup.join
+
+    def noting_join(lookup: Lookup, rows: DataFrame) -> DataFrame:
+        joined.append(join(lookup, rows))
+        return joined[-1]
+
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        with mock.patch.object(Lookup, "join", noting_join):
+            SiteIndex(sites, reach_km=1.0).neighbours(points, k=1)
+        loads = [[row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()] for pairs in joined]
+    assert len(loads) > 1 and all(max(load) < sum(load) / 4 for load in loads)
+
+
+@pytest.mark.parametrize("n_trees", [1, 40])
+def test_a_level_of_a_forest_takes_few_jobs_and_no_group_gets_the_whole_table(spark, n_trees):
+    ranked = RankedRows(table(spark, *sample(400)), PROBLEM, FEATURES)
+    with mock.patch.object(ranked, "_finish", wraps=ranked._finish) as finish, counting_jobs(spark) as jobs:
+        ranked.fit(ForestSettings(n_trees=n_trees, bootstrap=False))
+    handed_to_tasks = finish.call_args.args[1]
+    assert len(handed_to_tasks) == 2 * n_trees and max(handed_to_tasks.values()) < 400
+    assert jobs() <= 15
+
+
+def test_a_large_model_is_scored_with_a_shuffle_of_walks_plus_nodes(spark):
+    rows = table(spark, *sample(600))
+    forest = RankedRows(rows, PROBLEM, FEATURES).fit(ForestSettings(n_trees=40, max_depth=5))
+    shuffled, cogroup = [], GroupedData.cogroup
+
+    def counting_cogroup(walks: GroupedData, nodes: GroupedData):
+        shuffled.append([side.count().agg(F.sum("count")).first()[0] for side in (walks, nodes)])
+        return cogroup(walks, nodes)
+
+    small_tasks = {**NO_BROADCAST, limits.BROADCAST_ROWS.key: 40 * 15, limits.TASK_ROWS.key: 200}
+    with settings(spark, small_tasks), mock.patch.object(GroupedData, "cogroup", counting_cogroup):
+        predict(rows, forest, "p")
+    ((n_walks, n_nodes),) = shuffled
+    assert n_walks == 600 * 40 and n_nodes < 1.2 * forest.n_nodes
