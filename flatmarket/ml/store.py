@@ -1,15 +1,15 @@
 """Saved models: plain Parquet tables of models, features, category encodings and nodes.
 
-A *bundle* is a folder with these tables for one model, any further tables that scoring needs, and a
+A *bundle* is a folder with these tables, any further tables that scoring needs, and a
 manifest of all their files. The manifest is written last, so a bundle is either whole or unavailable.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatmarket import files, schemas
@@ -38,25 +38,47 @@ class ModelStore:
         self.categories = categories
         self.nodes = nodes
 
+    @classmethod
+    def together(cls, spark: SparkSession, stores: Sequence["ModelStore"]) -> "ModelStore":
+        """The models of several stores. Two models under one key would merge into a wrong one, so they are refused."""
+        if len(stores) <= 1:
+            return stores[0] if stores else cls(*(empty_table(spark, schemas.TABLES[name]) for name in MODEL_TABLES))
+        repeated = sorted(key for key, n in Counter(key for store in stores for key in store.keys).items() if n > 1)
+        if repeated:
+            raise ValueError(f"More than one bundle holds a model with the key {', '.join(map(repr, repeated))}")
+        parts = [store._where(F.col("model_key").isin(store.keys))._tables.values() for store in stores]
+        return cls(*map(stack, zip(*parts)))
+
     @classmethod
     def in_folders(cls, spark: SparkSession, *folders: str) -> "ModelStore":
         """The tables of all the folders together. A missing table is empty, so its models are not available."""
 
-        def table(name: str) -> DataFrame:
-            found = [
-                read_declared(spark, folder, name)
-                for folder in folders
-                if files.exists(spark, table_path(folder, name))
-            ]
-            return stack(found) if found else empty_table(spark, schemas.TABLES[name])
+        def table(folder: str, name: str) -> DataFrame:
+            if files.exists(spark, table_path(folder, name)):
+                return read_declared(spark, folder, name)
+            return empty_table(spark, schemas.TABLES[name])
 
-        return cls(*map(table, MODEL_TABLES))
+        return cls.together(spark, [cls(*(table(folder, name) for name in MODEL_TABLES)) for folder in folders])
 
     @classmethod
     def in_bundles(cls, spark: SparkSession, *folders: str) -> "ModelStore":
         """The models of those bundles that are whole."""
         return cls.in_folders(spark, *[folder for folder in folders if bundle_is_whole(spark, folder)])
 
+    @cached_property
+    def keys(self) -> list[str]:
+        return [row.model_key for row in collect_at_most(self.models, MAX_PARAMETER_ROWS, "models")]
+
+    def without(self, model_keys: Iterable[str]) -> "ModelStore":
+        return self._where(~F.col("model_key").isin(list(model_keys)))
+
+    def save(self, folder: str, extra_tables: Mapping[str, DataFrame] | None = None) -> None:
+        """Save the models as a bundle, in place of an earlier one."""
+        spark, tables = self.models.sparkSession, {**self._tables, **(extra_tables or {})}
+        run_together(spark, lambda name: store_table(tables[name], folder, name), tables)
+        listing = [(name, file_name) for name in tables for file_name in _file_names(spark, folder, name)]
+        store_table(small_table(spark, listing, _MANIFEST_SCHEMA).coalesce(1), folder, _MANIFEST)
+
     def registry(self) -> DataFrame:
         """Each model with its size. It is ``available`` if it has both features and trees."""
         parts = [
@@ -93,6 +115,13 @@ class ModelStore:
             log.warning("No model for %r cells is available", cell_kind)
         return {key: model for key, model in models.items() if model}
 
+    @property
+    def _tables(self) -> dict[str, DataFrame]:
+        return dict(zip(MODEL_TABLES, (self.models, self.features, self.categories, self.nodes)))
+
+    def _where(self, condition: Column) -> "ModelStore":
+        return ModelStore(*(table.where(condition) for table in self._tables.values()))
+
     @cached_property
     def _entries(self) -> dict[str, Row]:
         return {row.model_key: row for row in sorted(collect_at_most(self.registry(), MAX_PARAMETER_ROWS, "models"))}
@@ -132,14 +161,8 @@ def save_bundle(
             (model_key, feature.name, *pair) for feature in model.features for pair in feature.encoding.items()
         ],
     }
-    tables = {
-        **{name: small_table(spark, rows, schemas.TABLES[name]).coalesce(1) for name, rows in parameters.items()},
-        "saved_nodes": model.nodes.withColumn("model_key", F.lit(model_key)),
-        **(extra_tables or {}),
-    }
-    run_together(spark, lambda name: store_table(tables[name], folder, name), tables)
-    listing = [(name, file_name) for name in tables for file_name in _file_names(spark, folder, name)]
-    store_table(small_table(spark, listing, _MANIFEST_SCHEMA).coalesce(1), folder, _MANIFEST)
+    tables = [small_table(spark, rows, schemas.TABLES[name]).coalesce(1) for name, rows in parameters.items()]
+    ModelStore(*tables, model.nodes.withColumn("model_key", F.lit(model_key))).save(folder, extra_tables)
 
 
 def bundle_is_whole(spark: SparkSession, folder: str) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatmarket import files
 from flatmarket.ml.clusters import Centers
 from flatmarket.ml.model import Model
+from flatmarket.ml.releases import models_at
 from flatmarket.ml.store import ModelStore
 from flatmarket.plans.cells import monthly_means
 from flatmarket.plans.cleaning import Cleaning, city_stations
@@ -22,13 +23,14 @@ from flatmarket.sources.tables import read_declared, read_table, table_path
 class Inputs:
     """A table is read only if a query asks for it. Nothing is kept from one query to the next.
 
-    Models come from the folder's own ``saved_`` tables, or from the given ``bundles`` instead.
+    Models come from the folder's own ``saved_`` tables, or instead from the given ``bundles``: folders that training
+    jobs saved, or folders of published releases.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()):
         self._spark = spark
         self.data_dir = data_dir
-        self._bundles = bundles
+        self.bundles = bundles
 
     def files_of(self, kind: str) -> str:
         """Where the ``mutation`` or ``station`` files are: a folder of CSV files, or else the table of their lines."""
@@ -85,8 +87,8 @@ class Inputs:
 
     @cached_property
     def store(self) -> ModelStore:
-        if self._bundles:
-            return ModelStore.in_bundles(self._spark, *self._bundles)
+        if self.bundles:
+            return models_at(self._spark, self.bundles)
         return ModelStore.in_folders(self._spark, self.data_dir)
 
     def monthly_model(self) -> Model | None:

@@ -1,5 +1,7 @@
 """Model inputs after filling, scaling and encoding."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +89,9 @@ def boosted_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def saved_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_inputs(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """What each saved model's trees see of each cell, under the model's own stored preparation."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, bundles)
     cells, models = inputs.cells_and_models()
     values = [prepared_inputs(cells, models[key].features).withColumn("model_key", F.lit(key)) for key in models]
     if not values:

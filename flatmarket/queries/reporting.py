@@ -41,9 +41,10 @@ def model_comparison_report(
 
 
 @query
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """The postal codes and years by which the monthly report can be filtered."""
-    return selection.filter_choices(materialize(Inputs(spark, data_dir).scored_months().select("code_postal", "year")))
+    scored = Inputs(spark, data_dir, bundles).scored_months()
+    return selection.filter_choices(materialize(scored.select("code_postal", "year")))
 
 
 @query
@@ -53,9 +54,10 @@ def filter_results(
     postal_codes: Sequence[int] | None = None,
     years: Sequence[int] | None = None,
     max_pct_error: float | None = None,
+    bundles: Sequence[str] = (),
 ) -> DataFrame:
     """The scored months that pass the given filters. With none given, all three apply with their defaults."""
-    scored = Inputs(spark, data_dir).scored_months()
+    scored = Inputs(spark, data_dir, bundles).scored_months()
     filters = ResultFilter(postal_codes, years, max_pct_error)
     if filters == ResultFilter():
         scored = materialize(scored)
@@ -64,52 +66,52 @@ def filter_results(
 
 
 @query
-def error_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_period(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """The monthly model's mean prices and errors, month by month."""
-    scored = Inputs(spark, data_dir).scored_months().withColumn("model_key", F.lit(MONTHLY_MODEL))
+    scored = Inputs(spark, data_dir, bundles).scored_months().withColumn("model_key", F.lit(MONTHLY_MODEL))
     return error_tables.by_month(scored).drop("model_key")
 
 
-def _test_scores(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
-    cells, models = Inputs(spark, data_dir).cells_and_models()
+def _test_scores(spark: SparkSession, data_dir: str, bundles: Sequence[str], only: str | None = None) -> DataFrame:
+    cells, models = Inputs(spark, data_dir, bundles).cells_and_models()
     chosen = {key: model for key, model in models.items() if only in (None, key)}
     return materialize(score_cells(cells.where(in_test()), chosen).select("model_key", *EXPORT_COLUMNS))
 
 
 @query
-def error_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_kpis(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """The key figures of each saved model's test errors."""
-    return error_tables.key_figures(_test_scores(spark, data_dir))
+    return error_tables.key_figures(_test_scores(spark, data_dir, bundles))
 
 
 @query
-def error_by_postal(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_postal(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """Each saved model's mean test prices and errors by postal code."""
-    return error_tables.by_postal_code(_test_scores(spark, data_dir))
+    return error_tables.by_postal_code(_test_scores(spark, data_dir, bundles))
 
 
 @query
-def error_histogram(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
+def error_histogram(spark: SparkSession, data_dir: str, n_bins: int = 50, bundles: Sequence[str] = ()) -> DataFrame:
     """The distribution of each saved model's signed test errors."""
-    return error_tables.histogram(_test_scores(spark, data_dir), n_bins)
+    return error_tables.histogram(_test_scores(spark, data_dir, bundles), n_bins)
 
 
 @query
-def best_worst_predictions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def best_worst_predictions(spark: SparkSession, data_dir: str, k: int = 10, bundles: Sequence[str] = ()) -> DataFrame:
     """The test cells that each saved model predicts best and worst."""
-    return error_tables.extremes(_test_scores(spark, data_dir), k, reports.CELL_SIZE_COLUMNS)
+    return error_tables.extremes(_test_scores(spark, data_dir, bundles), k, reports.CELL_SIZE_COLUMNS)
 
 
 @query
-def top_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_postal_codes(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """For each saved model, the dearest, the worst predicted and the best covered postal codes."""
-    return error_tables.postal_rankings(error_by_postal(spark, data_dir))
+    return error_tables.postal_rankings(error_by_postal(spark, data_dir, bundles))
 
 
 @query
-def chart_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_samples(spark: SparkSession, data_dir: str, bundles: Sequence[str] = ()) -> DataFrame:
     """The points of each saved model's scatter and residual charts."""
-    return error_tables.chart_points(_test_scores(spark, data_dir))
+    return error_tables.chart_points(_test_scores(spark, data_dir, bundles))
 
 
 @query
@@ -121,9 +123,10 @@ def export_predictions(
     columns: Sequence[str] = DEFAULT_EXPORT_COLUMNS,
     sort_by: str = "abs_error",
     descending: bool = True,
+    bundles: Sequence[str] = (),
 ) -> DataFrame:
     """Write a saved model's test predictions as a sorted CSV, and return the rows as read back from it."""
     layout = ExportLayout(columns, sort_by, descending)
-    scored = _test_scores(spark, data_dir, only=model_key)
+    scored = _test_scores(spark, data_dir, bundles, only=model_key)
     path = selection.export_predictions(scored, model_key, output_folder(spark, output_dir), layout)
     return read_csv_in_order(spark, path, scored.select(*columns).schema)

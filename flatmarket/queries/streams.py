@@ -1,5 +1,7 @@
 """The streaming jobs, run until they have caught up. With the same ``output_dir`` they resume where they were."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmarket.queries.inputs import Inputs
@@ -28,10 +30,12 @@ def stream_station_features(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @query
-def stream_score_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundles: Sequence[str] = ()
+) -> DataFrame:
     """Compare published clean sales with the monthly model as they arrive."""
     feed = read_stream(spark, data_dir, FEED)
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, bundles)
     job = records.score_feed(feed, inputs.cleaning.rules(), inputs.monthly_model(), output_folder(spark, output_dir))
     return job.catch_up()
 
