@@ -14,7 +14,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # as much as a fixed share of the corpus, so the fit does not depend on the corpus size.
 _BELIEVED_VOTES = {GOOD: {GOOD: 0.93, ABSTAIN: 0.05, BAD: 0.02}, BAD: {GOOD: 0.6, ABSTAIN: 0.1, BAD: 0.3}}
 _BELIEVED_GOOD = 0.7
-_BELIEF_WEIGHT = 0.05
+_BELIEF_WEIGHT = 0.02
 
 Votes = tuple[int, ...]
 
