@@ -48,33 +48,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-class PieceCache:
-    """Encodes each distinct piece of text once. It holds short pieces only, and starts afresh when it is full."""
-
-    MAX_PIECES = 400_000
-    MAX_PIECE_BYTES = 64
-
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]]):
-        self._encode = encode
-        self._packed: dict[bytes, bytes] = {}
-
-    def encode(self, data: np.ndarray, cuts: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pieces between ``cuts``, and where among them each text begins. Texts begin at cuts."""
-        if len(self._packed) > self.MAX_PIECES:
-            self._packed.clear()
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._packed.get, distinct))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(unknown, self._encode([distinct[number] for number in unknown]), strict=True):
-            packed[number] = np.array(ids, np.int32).tobytes()
-            if len(distinct[number]) <= self.MAX_PIECE_BYTES:
-                self._packed[distinct[number]] = packed[number]
-
-        id_bytes, piece_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(pieces.indices))
-        return id_bytes.view(np.int32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4
-
-
 class PerWorker[Tool]:
     """Broadcasts plain data, from which each Python worker builds a tool once and keeps it for its later tasks."""
 

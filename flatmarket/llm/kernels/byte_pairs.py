@@ -6,7 +6,8 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from flatmarket.llm.kernels.batches import PieceCache, bytes_of, cut_bytes, offsets_of
+from flatmarket.llm.kernels.batches import bytes_of, cut_bytes, offsets_of
+from flatmarket.llm.kernels.piece_cache import PieceCache
 from flatmarket.llm.kernels.pretokenize import Pretokenizer
 
 
@@ -40,7 +41,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], class_of: np.ndarray):
         self._pretokenizer = Pretokenizer(class_of)
-        self._cache = PieceCache(lambda pieces: (merge_pairs(piece, ranks) for piece in pieces))
+        self._cache = PieceCache(lambda piece: merge_pairs(piece, ranks))
         tokens = {rank: token for token, rank in ranks.items()}
         spellings = pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
         self._spellings, self._spelling_offsets = bytes_of(spellings)

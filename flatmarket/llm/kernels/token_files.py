@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from flatmarket.llm.kernels import storage
-from flatmarket.llm.kernels.batches import SLICE_BYTES, PieceCache, bounded_slices, bytes_of, cut_bytes, offsets_of
+from flatmarket.llm.kernels.batches import SLICE_BYTES, bounded_slices, bytes_of, cut_bytes, offsets_of
 from flatmarket.llm.kernels.perfect_hash import PerfectHash, scramble
+from flatmarket.llm.kernels.piece_cache import PieceCache
 
 MAGIC = b"TOKMPH01"
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
@@ -23,8 +24,8 @@ SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("
 class TextEncoder:
     """Encodes with a tokenizer of the tokenizers library. The names of special tokens are ordinary text.
 
-    A plain byte-level tokenizer never joins a visible character with white space after it. Texts are then cut at
-    those places, and the library sees each distinct piece once.
+    For a plain byte-level tokenizer, texts are first cut where it is sure to split them, and the library sees each
+    distinct piece once.
     """
 
     def __init__(self, definition: str):
@@ -32,10 +33,10 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache(self._encode_piece)
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
-        self._splits_at_spaces = (
+        self._is_plain_byte_level = (
             parts["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -47,13 +48,28 @@ class TextEncoder:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces:
-            is_cut[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+        if self._is_plain_byte_level:
+            is_cut[1:-1] = _sure_boundaries(data, text_offsets)
         is_cut[text_offsets] = True
         return self._cache.encode(data, np.flatnonzero(is_cut), text_offsets)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[list[int]]:
-        return (self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids for piece in pieces)
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        return self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
+
+def _sure_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes, whether the byte-level pre-tokenizer splits there in any context.
+
+    It does after an ASCII letter that other ASCII follows, on both sides of a line break before a visible ASCII
+    character, and before a blank that stands next to one.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = data - np.uint8(0x21) < 0x5E
+    goes_on_visibly = np.append(is_visible, False)
+    goes_on_visibly[text_offsets] = False
+    is_gap = (data == 0x20) | (data == 0x0A)
+    ends_word = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return ends_word | is_gap[1:] & (is_visible[:-1] | goes_on_visibly[2:]) | (data[:-1] == 0x0A) & is_visible[1:]
 
 
 def write_shard(

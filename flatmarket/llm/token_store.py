@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flatmarket import files, limits, schemas
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.kernels import token_files
 from flatmarket.llm.kernels.batches import PerWorker
 from flatmarket.llm.text import or_empty
@@ -115,7 +116,7 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
         return token_files.write_shard(batches, encoder.get(), folder, end_id, id_type)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).dropna(subset="doc_id")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(texts).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     return ordered.mapInArrow(write, "doc_id long, file string, offset long, n_tokens long")
 
