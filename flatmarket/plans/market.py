@@ -55,7 +55,11 @@ class CellRecipe:
 
     def cells_of(self, new_sales: DataFrame, network: MetroNetwork) -> DataFrame:
         """The cells of other clean sales, which count as test sales: nothing is learned from them."""
-        located = materialize(network.locate(new_sales.withColumn("split", F.lit(TEST))))
+        return self.cells_of_located(materialize(network.locate(new_sales)))
+
+    def cells_of_located(self, new_sales: DataFrame) -> DataFrame:
+        """``cells_of`` for stored sales that have their metro access."""
+        located = new_sales.withColumn("split", F.lit(TEST))
         activity = materialize(postal_activity(cell_counts(located), self.postal_history))
         return model_cells(self.describe(located), activity)
 

@@ -105,6 +105,28 @@ SAVED_NODE: Schema = {
 
 SAVED_CENTER: Schema = {"geo_cluster": "bigint", "longitude": "double", "latitude": "double"}
 
+SAVED_STATION_STATISTICS: Schema = {
+    "stats_id": "bigint",
+    "nearest_metro_station": "string",
+    "station_avg_surface": "double",
+    "station_surface_std": "double",
+    "station_median_surface": "double",
+    "station_tx_count": "bigint",
+    "station_avg_rooms": "double",
+    "station_rooms_std": "double",
+    "station_median_rooms": "double",
+    "station_surface_range": "double",
+}
+
+SAVED_POSTAL_HISTORY: Schema = {"code_postal": "bigint", "historical_tx_count": "bigint", "median_value": "double"}
+
+SAVED_SETTINGS: Schema = {
+    "model_key": "string",
+    "first_sale_date": "date",
+    "lower_bound": "double",
+    "upper_bound": "double",
+}
+
 TABLES: Mapping[str, Schema] = {
     "mutations": REGISTER,
     "mutation_feed": FEED,
@@ -116,6 +138,9 @@ TABLES: Mapping[str, Schema] = {
     "saved_categories": SAVED_CATEGORY,
     "saved_nodes": SAVED_NODE,
     "saved_centers": SAVED_CENTER,
+    "saved_station_stats": SAVED_STATION_STATISTICS,
+    "saved_postal_history": SAVED_POSTAL_HISTORY,
+    "saved_settings": SAVED_SETTINGS,
 }
 
 
