@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -32,25 +34,33 @@ def probability(log_odds: Column) -> Column:
 
 
 def fit_logistic(inputs: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, penalty: float) -> Linear:
-    """Minimise the weighted log loss plus an L2 penalty, by Newton steps that are halved until the loss falls."""
-    design = np.column_stack((inputs, np.ones(len(inputs))))
-    penalties = np.append(np.full(inputs.shape[1], penalty), 1e-6)
+    """Minimise the weighted log loss plus an L2 penalty, by Newton steps that are halved until the loss falls.
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        return row_weights @ (np.logaddexp(0, log_odds) - targets * log_odds) + penalties @ weights**2 / 2
+    The inputs are never copied whole; sums over them are taken ``_CHUNK_ROWS`` rows at a time.
+    """
+    penalties = np.append(np.full(inputs.shape[1], penalty), 1e-6)
 
-    weights = np.zeros(design.shape[1])
+    def loss_and_derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, hessian = penalties @ weights**2 / 2, penalties * weights, np.diag(penalties)
+        for rows in (slice(start, start + _CHUNK_ROWS) for start in range(0, len(inputs), _CHUNK_ROWS)):
+            design = np.column_stack((inputs[rows], np.ones(len(inputs[rows]))))
+            log_odds = design @ weights
+            chances = (1 + np.tanh(log_odds / 2)) / 2
+            loss += row_weights[rows] @ (np.logaddexp(0, log_odds) - targets[rows] * log_odds)
+            gradient += design.T @ (row_weights[rows] * (chances - targets[rows]))
+            design *= np.sqrt(row_weights[rows] * chances * (1 - chances))[:, None]
+            hessian += design.T @ design
+        return loss, gradient, hessian
+
+    weights = np.zeros(len(penalties))
+    loss, gradient, hessian = loss_and_derivatives(weights)
     for _ in range(50):
-        chances = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (row_weights * (chances - targets)) + penalties * weights
-        scaled = design * np.sqrt(row_weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
+        step = np.linalg.solve(hessian, gradient)
         if step @ gradient < 1e-6:
             break
-        while loss(weights - step) > loss(weights):
+        while (after_step := loss_and_derivatives(weights - step))[0] > loss:
             step /= 2
-        weights = weights - step
+        weights, (loss, gradient, hessian) = weights - step, after_step
     return Linear(weights[:-1], float(weights[-1]))
 
 

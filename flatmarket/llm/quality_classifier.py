@@ -16,7 +16,6 @@ from flatmarket.llm.kernels.features import bare_words, text_features
 from flatmarket.llm.logistic import probability
 from flatmarket.llm.text import or_empty
 from flatmarket.scratch import materialize
-from flatmarket.session import run_together
 
 # The label columns to learn, each with the value that a document should have.
 WANTED_LABELS = MappingProxyType({"quality": 1, "toxic": 0})
@@ -51,18 +50,15 @@ def classify_quality(
     vocabulary = _telling_words(described.join(sample.where("NOT held_out"), "doc_id"), len(wanted), words_per_label)
     rows = materialize(_with_content_view(described, vocabulary).join(sample, "doc_id", "left"))
 
-    # The limit holds the bound even where many rows have one labelled id.
-    examples = rows.where(F.col("labels").isNotNull()).limit(settings.max_labelled)
-    examples = examples.toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-
-    def chance_of_one(label_no: int) -> Column:
-        label = pa.array([values[label_no] for values in examples["labels"].to_pylist()], pa.int32())
-        labelled = examples.append_column("label", label).filter(label.is_valid())
-        unlabelled = rows.where(F.col("labels")[label_no].isNull()).select("doc_id", *_VIEWS)
-        return probability(co_train(labelled, unlabelled, _VIEWS, settings).log_odds())
+    def chance_of_one(label: Column) -> Column:
+        labelled = rows.where(label.isNotNull()).withColumn("label", label)
+        # The limit holds the bound even where many rows have one labelled id.
+        examples = labelled.orderBy("text_hash", "doc_id").limit(settings.max_labelled).toArrow()
+        unlabelled = rows.where(label.isNull()).select("doc_id", *_VIEWS)
+        return probability(co_train(examples, unlabelled, _VIEWS, settings).log_odds())
 
     names = [f"{label}_probability" for label in wanted]
-    chances = run_together(docs.sparkSession, chance_of_one, range(len(wanted)))
+    chances = [chance_of_one(F.col("labels")[label_no]) for label_no in range(len(wanted))]
     scored = rows.withColumns(dict(zip(names, chances)))
     scored = scored.select(F.struct("doc_id", "text_hash").alias("document"), "doc_id", *names)
     likely = [F.col(name) >= 0.5 if value else F.col(name) <= 0.5 for name, value in zip(names, wanted.values())]
