@@ -1,9 +1,10 @@
 """A suffix automaton over the words of one shard of reference passages (Blumer et al., 1985)."""
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 # Per state: its transitions, its suffix link, the length of its longest string, and the first document with that.
-Automaton = tuple[list[dict[bytes, int]], list[int], list[int], list[int]]
+Automaton = tuple[list[dict[bytes, int]], array, array, array]
 
 # Stands between passages. It is no word, so no match runs across it.
 _GAP = b""
@@ -11,10 +12,11 @@ _GAP = b""
 
 def build_automaton(passages: Iterable[tuple[int, bytes]]) -> Automaton:
     """Passages are added by rising document id, so the one that creates a state is the first to hold its strings."""
-    moves, links, lengths, first_docs = automaton = [{}], [-1], [0], [0]
-    last = 0
+    moves, links, lengths, first_docs = automaton = [{}], array("i", [-1]), array("i", [0]), array("q", [0])
+    last, spellings = 0, {}
     for doc_id, passage in sorted(passages):
-        for word in (*passage.split(), _GAP):
+        words = [*passage.split(), _GAP]
+        for word in map(spellings.setdefault, words, words):
             state, last = last, len(moves)
             moves.append({})
             links.append(0)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flatmarket.llm import groups
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.kernels import anchors, passages
 from flatmarket.llm.kernels.automaton import Automaton
 from flatmarket.llm.kernels.batches import PerWorker, bounded_slices
@@ -55,13 +56,14 @@ def remove_repeats(
     rows.
     """
     key, spans = groups.unused_name(docs, "document"), F.col(spans_column)
-    found = Lookup(find_repeats(docs, min_words, sharding).toDF(key, spans_column), [key])
+    found = _list_lookup(find_repeats(docs, min_words, sharding).toDF(key, spans_column))
     marked = found.join(docs.drop(spans_column).withColumn(key, groups.document_key()), "left").drop(key)
 
     @F.arrow_udf("binary")
     def shortened(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), span_lists.to_pylist())
-        return pa.array((text and passages.remove_spans(text, map(dict.values, cut)) for text, cut in rows), pa.binary())
+        kept = (text and passages.remove_spans(text, map(dict.values, cut)) for text, cut in rows)
+        return pa.array(kept, pa.binary())
 
     changed = shortened(F.when(spans.isNotNull(), F.col("text").cast("binary")), spans).cast("string")
     return marked.withColumns(
@@ -74,7 +76,7 @@ def find_repeats(docs: DataFrame, min_words: int, sharding: Sharding) -> DataFra
     """A stored table of ``document`` (its key) and ``removed_spans``, for the documents that have any."""
     if min_words < 1:
         raise ValueError("Expected min_words >= 1")
-    texts = docs.select(*groups.key_columns(), F.col("text").cast("binary")).dropna()
+    texts = in_small_batches(docs).select(*groups.key_columns(), F.col("text").cast("binary")).dropna()
     routed = _route_passages(texts, min_words, sharding.shard_words)
     spans = _stream_suspects(routed, min_words, sharding)
     per_document = spans.groupBy(F.struct("doc_id", "text_hash").alias("document"))
@@ -130,7 +132,13 @@ def _shared_marks(marks: DataFrame, keys: list[str]) -> DataFrame:
 def _texts_with(texts: DataFrame, places: DataFrame, place: Column, name: str) -> DataFrame:
     """The texts that have any of the places, each with the list of its own."""
     listed = places.groupBy("doc_id").agg(F.collect_set(place).alias(name))
-    return Lookup.of(listed, ["doc_id"]).join(texts)
+    return _list_lookup(materialize(listed)).join(texts)
+
+
+def _list_lookup(table: DataFrame) -> Lookup:
+    """Whether a stored table of a key and a list may be broadcast depends on its elements, not on its rows."""
+    key, elements = table.columns
+    return Lookup(table, [key], table.agg(F.sum(F.size(elements))).first()[0] or 0)
 
 
 def _stream_suspects(routed: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
