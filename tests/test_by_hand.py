@@ -7,7 +7,9 @@ from flatmarket.functions.errors import ACTUAL, PREDICTED, error_columns
 from flatmarket.ml import importance
 from flatmarket.operators.reshape import small_table
 from flatmarket.plans import error_tables
+from flatmarket.plans.cleaning import Cleaning
 from flatmarket.plans.station_context import ROOMS, STATION, SURFACE, StationContext
+from tests.support import frame, sale
 
 
 def listed(rows, *columns: str) -> list[tuple]:
@@ -49,6 +51,14 @@ def test_top_postal_codes(scored):
     assert codes == by_count + by_error + by_price
 
 
+def test_cleaning_funnel(spark):
+    # One row fails each rule. The missing price gets the median, and the hundredfold one lies outside the fence.
+    changes = [{}] * 4 + [{"type_local": "Maison"}, {"nature_mutation": "Echange"}, {"surface_reelle_bati": 9.0}]
+    changes += [{"valeur_fonciere": None}, {"latitude": None}, {"valeur_fonciere": 5e7}]
+    funnel = Cleaning(frame(spark, [sale(**change) for change in changes], schemas.SALE)).funnel()
+    assert funnel.collect() == [(75001, 10, 9, 8, 7, 1, 6, 5)]
+
+
 def test_station_fill_audit(spark):
     # A has surfaces with mean 30 and deviation 10. B has one train sale and so no deviation, and C has none.
     sales = [("train", "A", 20.0), ("train", "A", 30.0), ("train", "A", 40.0), ("train", "B", 70.0)]
