@@ -85,7 +85,7 @@ def test_a_redelivered_file_replaces_its_rows_and_a_stop_changes_nothing(spark,
     archive.deliver(first)
     archive.deliver(other)
 
-    with stop_before_marking("changes"), pytest.raises(Stop):
+    with stop_before_marking("0002"), pytest.raises(Stop):
         archive.deliver(again)
     assert_same_rows(archive.contents().accepted, parse_sale_lines(first.union(other)).accepted)
     assert archive.contents().rejected.count() == 1

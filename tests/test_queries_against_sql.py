@@ -25,7 +25,15 @@ def test_on_odd_rows(spark, shared_first_steps, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["model_cells", "price_fence", "score_transactions", "profile_stations", "merge_feed_corrections"]
+    "name",
+    [
+        "model_cells",
+        "price_fence",
+        "score_transactions",
+        "profile_stations",
+        "merge_feed_corrections",
+        "stream_clean_feed",
+    ],
 )
 def test_on_the_routes_for_large_data(spark, odd_dir, name):
     nothing_fits = {
