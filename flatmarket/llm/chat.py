@@ -15,7 +15,7 @@ from flatmarket.llm import groups
 from flatmarket.llm.text import or_empty
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.ranking import with_row_number
-from flatmarket.scratch import materialize
+from flatmarket.scratch import frees_scratch, materialize
 
 START = "<|im_start|>"
 SEPARATOR = "<|im_sep|>"
@@ -29,9 +29,10 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_chats(turns: DataFrame, trained_role: str = "assistant", part_turns: int = 512) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the start (from 0) and length, in code points of
-    ``formatted``, of each text of the trained role. A conversation is one row, part 0, unless it has more than
-    ``part_turns`` turns. Then it comes in parts whose concatenation is the very same text, so no task holds all of it.
+    Returns ``conv_id``, ``part``, ``divided``, ``formatted`` and ``loss_spans``: the start (from 0) and length, in code
+    points of ``formatted``, of each text of the trained role. A conversation is one row, part 0, unless it has more
+    than ``part_turns`` turns. Then it is divided into parts whose concatenation is the very same text, so no task holds
+    all of it.
 
     A null role or text is empty. Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows
     are repeated turns. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and no rows give
@@ -44,7 +45,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_turns:
         or_empty("text").alias("text"),
     )
     rows = _deal_into_parts(turns.select(F.struct("conv_id").alias("chat"), entry.alias("entry")), part_turns)
-    parts = rows.groupBy("chat", "part").agg(
+    # With ``divided`` among the keys, a filter on it is applied before the shuffle.
+    parts = rows.groupBy("chat", "part", "divided").agg(
         _merge_same_role(F.sort_array(F.collect_list("entry"))).alias("messages"),
         F.max("role_before").alias("role_before"),
         F.max("role_after").alias("role_after"),
@@ -52,20 +54,22 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_turns:
     return parts.withColumn("pieces", _pieces(trained_role)).select(
         "chat.conv_id",
         "part",
+        "divided",
         F.array_join(F.transform("pieces", lambda p: F.concat(p.opening, p.body, p.closing)), "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
 def read_chats(parts: DataFrame) -> DataFrame:
-    """Undo ``format_chats``, to audit it. Each conversation must fit in a row here.
+    """Undo ``format_chats``, to audit it. Each conversation must fit in a row here. Only divided ones are shuffled.
 
     Returns ``conv_id``, ``turns`` (role and text), ``loss_text`` (all that the mask covers) and ``formatted_chars``.
     """
     masked = F.transform("loss_spans", lambda span: unescape(F.substring("formatted", span.start + 1, span.length)))
     part = F.struct("part", "formatted", F.array_join(masked, "").alias("loss_text"))
-    whole = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    whole = whole.withColumn("formatted", F.array_join("parts.formatted", ""))
+    undivided = parts.where("NOT divided").select("conv_id", F.array(part).alias("parts"))
+    gathered = parts.where("divided").groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    whole = undivided.union(gathered).withColumn("formatted", F.array_join("parts.formatted", ""))
 
     def turns_of(role_and_body: Column) -> Column:
         role = unescape(F.replace(role_and_body[0], F.lit(LINE_BREAK_IN_ROLE), F.lit("\n")))
@@ -94,12 +98,13 @@ def _split_at(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")
 
 
+@frees_scratch
 def _deal_into_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Add each turn's ``part``. Extra rows without an entry tell a part the roles on both sides of it."""
     sizes = groups.summarize(rows, ["chat"])
     long_chats = Lookup.of(sizes.where(F.col("group_rows") > part_turns).select("chat"), ["chat"])
     no_role = F.lit(None).cast("string")
-    undivided = {"part": F.lit(0).cast("long"), "role_before": no_role, "role_after": no_role}
+    undivided = {"part": F.lit(0).cast("long"), "divided": F.lit(False), "role_before": no_role, "role_after": no_role}
     if not long_chats.size:
         return rows.withColumns(undivided)
 
@@ -112,13 +117,13 @@ def _deal_into_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     place, role, part = F.col("place"), F.col("entry.role"), F.expr(f"place div {part_turns}")
     opens = placed.where((place % part_turns == 0) & (place > 0))
     closes = placed.where(((place + 1) % part_turns == 0) & (place + 1 < F.col("group_rows")))
-    return (
-        long_chats.join(rows, "left_anti")
-        .withColumns(undivided)
-        .unionByName(placed.select("chat", "entry", part.alias("part")), allowMissingColumns=True)
+    divided = (
+        placed.select("chat", "entry", part.alias("part"))
         .unionByName(opens.select("chat", (part - 1).alias("part"), role.alias("role_after")), True)
         .unionByName(closes.select("chat", (part + 1).alias("part"), role.alias("role_before")), True)
+        .withColumn("divided", F.lit(True))
     )
+    return long_chats.join(rows, "left_anti").withColumns(undivided).unionByName(divided)
 
 
 def _merge_same_role(entries: Column) -> Column:

@@ -57,5 +57,11 @@ def test_nulls_ties_and_repeated_rows(spark):
         assert chat.loss_text == ""
 
 
+def test_undivided_conversations_are_shuffled_once_on_a_round_trip(spark, capsys):
+    turns = [(conv_id, turn, "user", "hello") for conv_id in range(3) for turn in range(2)]
+    read_chats(format_chats(table(spark, turns, TURNS))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns(spark):
     assert rows_of(read_chats(format_chats(table(spark, [], TURNS))), "conv_id") == []
