@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatmarket import limits
 from flatmarket.operators.joins import Lookup
+from flatmarket.scratch import materialize
 from flatmarket.session import shuffle_partitions
 
 
@@ -51,4 +53,33 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in the ``document`` column of ``unwanted``."""
     key = unused_name(docs, "document")
     keys = Lookup.of(unwanted.select(F.col("document").alias(key)), [key])
-    return keys.join(docs.withColumn(key, document_key()), "left_anti").drop(key)
+    return join_few(docs.withColumn(key, document_key()), keys, key, "left_anti").drop(key)
+
+
+def join_few(rows: DataFrame, lookup: Lookup, key: str, how: str = "inner") -> DataFrame:
+    """``lookup.join(rows, how)`` for wide rows, such as texts, of which few have a partner.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast in its place, and the rows that
+    the filter rules out are not shuffled. ``key`` must have the same type on both sides.
+    """
+    if lookup.fits_broadcast:
+        return lookup.join(rows, how)
+    candidates, ruled_out = sift(rows, lookup.table, key)
+    joined = lookup.join(candidates, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(ruled_out, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those whose ``key`` may be in the table, and those whose key is surely not.
+
+    The Bloom filter has at most ``limits.BROADCAST_ROWS`` blocks of 64 bits, and a key sets three bits of one block.
+    With ten keys to a block it lets about 6 percent of the other rows through. A fuller one lets more through, but
+    never loses a partner.
+    """
+    block_name, bits_name = unused_name(rows, "block"), unused_name(rows, "bits")
+    n_blocks = max(limits.BROADCAST_ROWS.of(rows.sparkSession), 1)
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(pmod(xxhash64(`{key}`, {draw}), 64)))" for draw in range(3)))
+    blocks = F.broadcast(materialize(table.groupBy(block.alias(block_name)).agg(F.bit_or(bits).alias(bits_name))))
+    passes = (block == F.col(block_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
+    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")

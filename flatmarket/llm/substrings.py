@@ -57,7 +57,8 @@ def remove_repeats(
     """
     key, spans = groups.unused_name(docs, "document"), F.col(spans_column)
     found = _list_lookup(find_repeats(docs, min_words, sharding).toDF(key, spans_column))
-    marked = found.join(docs.drop(spans_column).withColumn(key, groups.document_key()), "left").drop(key)
+    keyed = docs.drop(spans_column).withColumn(key, groups.document_key())
+    marked = groups.join_few(keyed, found, key, "left").drop(key)
 
     @F.arrow_udf("binary")
     def shortened(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
@@ -132,7 +133,7 @@ def _shared_marks(marks: DataFrame, keys: list[str]) -> DataFrame:
 def _texts_with(texts: DataFrame, places: DataFrame, place: Column, name: str) -> DataFrame:
     """The texts that have any of the places, each with the list of its own."""
     listed = places.groupBy("doc_id").agg(F.collect_set(place).alias(name))
-    return _list_lookup(materialize(listed)).join(texts)
+    return groups.join_few(texts, _list_lookup(materialize(listed)), "doc_id")
 
 
 def _list_lookup(table: DataFrame) -> Lookup:

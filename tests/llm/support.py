@@ -19,6 +19,7 @@ DOCUMENTS = TEXTS | {"lang": "string", "source": "string", "n_chars": "bigint"}
 CLASHING_NAMES = """
     document document_ text_hash words word position shingle window token count group_rows first node bucket mask part
     chat entry rank shard start stop digest payload labels content metadata votes lines score rule host fingerprint kept
+    block bits divided
 """.split()
 
 
