@@ -18,6 +18,7 @@ from flatmarket.limits import collect_at_most
 from flatmarket.ml.model import Feature, Model
 from flatmarket.operators.reshape import empty_table, small_table, stack
 from flatmarket.session import run_together
+from flatmarket.sources import versions
 from flatmarket.sources.tables import read_declared, store_table, table_path
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ class ModelStore:
         """The tables of all the folders together. A missing table is empty, so its models are not available."""
 
         def table(folder: str, name: str) -> DataFrame:
-            if files.exists(spark, table_path(folder, name)):
+            if versions.find_current(spark, table_path(folder, name)):
                 return read_declared(spark, folder, name)
             return empty_table(spark, schemas.TABLES[name])
 
@@ -169,8 +170,8 @@ def bundle_is_whole(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds exactly the files that were saved."""
     listed = defaultdict(set)
     if _file_names(spark, folder, _MANIFEST):
-        manifest = spark.read.schema(schemas.ddl(_MANIFEST_SCHEMA)).parquet(table_path(folder, _MANIFEST))
-        for name, file_name in manifest.collect():
+        manifest = versions.current(spark, table_path(folder, _MANIFEST))
+        for name, file_name in spark.read.schema(schemas.ddl(_MANIFEST_SCHEMA)).parquet(manifest).collect():
             listed[name].add(file_name)
     whole = bool(listed) and all(_file_names(spark, folder, name) == names for name, names in listed.items())
     if not whole:
@@ -186,4 +187,5 @@ def require_bundle(spark: SparkSession, folder: str) -> str:
 
 
 def _file_names(spark: SparkSession, folder: str, name: str) -> set[str]:
-    return {path.name for path in files.matching(spark, f"{table_path(folder, name)}/*.parquet")}
+    table = versions.find_current(spark, table_path(folder, name))
+    return {path.name for path in files.matching(spark, f"{table}/*.parquet")} if table else set()

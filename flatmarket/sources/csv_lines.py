@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatmarket import files
 from flatmarket.functions.numeric import is_finite
 from flatmarket.operators.joins import Lookup
 from flatmarket.schemas import FILE_LINE, Schema, ddl
 from flatmarket.scratch import materialize
+from flatmarket.sources import versions
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -31,10 +31,10 @@ _PLAIN_NUMBER = {"bigint": r"^-?[0-9]+\z", "int": r"^-?[0-9]+\z", "double": r"^-
 
 def open_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a CSV file, of a folder of them, or of a ``.parquet`` table that already holds lines."""
-    files.require(spark, location)
+    path = versions.current(spark, location)
     if location.endswith(".parquet"):
-        return spark.read.schema(ddl(FILE_LINE)).parquet(location)
-    return read_lines(spark, location)
+        return spark.read.schema(ddl(FILE_LINE)).parquet(path)
+    return read_lines(spark, path)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

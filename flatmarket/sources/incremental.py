@@ -5,6 +5,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ class AppendTable:
         self._schema = schema
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        folder = f"{self._path}/{batch_no:012d}"
-        if not files.is_done(self._spark, folder):
-            rows.select(*self._schema).write.mode("overwrite").parquet(folder)
-            files.mark_done(self._spark, folder)
+        """What a stopped attempt left is never read, and the next attempt takes a folder of its own."""
+        first = f"{self._path}/{batch_no:012d}"
+        for folder in chain([first], (f"{first}-{attempt}" for attempt in count(2))):
+            if not files.exists(self._spark, folder):
+                rows.select(*self._schema).write.parquet(folder)
+                files.mark_done(self._spark, folder)
+            if files.is_done(self._spark, folder):
+                return
 
     def read(self) -> DataFrame:
         return _read_folders(self._spark, self._path, files.done_subfolders(self._spark, self._path), self._schema)

@@ -1,10 +1,11 @@
-"""Parquet tables in a folder, each stored as ``<folder>/<name>.parquet``."""
+"""Parquet tables in a folder. Each is ``<folder>/<name>.parquet``: a file, a folder of files, or one of versions."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmarket import files, schemas
+from flatmarket import schemas
+from flatmarket.sources import versions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -13,19 +14,19 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with the columns that its files really hold, so that a missing one is noticed."""
-    return spark.read.parquet(files.require(spark, table_path(folder, name)))
+    return spark.read.parquet(versions.current(spark, table_path(folder, name)))
 
 
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES`` under its declared schema, which saves a look at the files."""
-    path = files.require(spark, table_path(folder, name))
+    path = versions.current(spark, table_path(folder, name))
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table in place of an earlier one and return what is now stored."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    """Write the next version of a table and return what is now stored."""
+    with versions.next_version(rows.sparkSession, table_path(folder, name)) as path:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

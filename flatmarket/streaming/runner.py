@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flatmarket import files, schemas
+from flatmarket import schemas
 from flatmarket.scratch import materialize, scratch_scope
+from flatmarket.sources import versions
 from flatmarket.sources.tables import table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -17,12 +18,12 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One of ``schemas.TABLES`` as a stream of its Parquet files, present and future."""
-    files.require(spark, table_path(folder, name))
+    parent, table = versions.current(spark, table_path(folder, name)).rsplit("/", 1)
     reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise pass over a file that is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     # A plain path must be a folder. A pattern also matches a table that is a single file.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(f"{parent}/{{{table}}}")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

@@ -82,6 +82,11 @@ def write_rows(path: Path, rows: Iterable[Mapping], schema: schemas.Schema) -> N
     pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema), path)
 
 
+def newest(output: Path) -> Path:
+    """The last finished version of a stored table or export."""
+    return max(output.glob(f"v*/{files.DONE_MARKER}")).parent
+
+
 def run_sql(folder: str, statement: str, **views: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder. ``views`` replace tables by the result of a statement."""
     with duckdb.connect() as connection:

@@ -3,7 +3,8 @@ import pytest
 from flatmarket import schemas
 from flatmarket.plans.cleaning import Cleaning
 from flatmarket.queries import cleaning, inspection, loading, sql
-from tests.support import NAN, assert_same_rows, data_dir, frame, run_sql, sale
+from flatmarket.sources.tables import read_table
+from tests.support import NAN, assert_same_rows, data_dir, frame, newest, run_sql, sale
 
 PARSED_FILES = {
     "mutations": sql.statement("ingest_yearly_files"),
@@ -44,9 +45,9 @@ def test_the_loading_job_stores_clean_tables_and_a_rerun_replaces_them(spark, od
 
     assert_same_rows(overview, run_sql(folder, sql.statement("postal_overview"), **PARSED_FILES))
     for table, statement in (("clean_sales", "clean_transactions"), ("clean_stations", "clean_stations")):
-        stored = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+        stored = read_table(spark, str(tmp_path), table)
         assert_same_rows(stored, run_sql(folder, sql.statement(statement), **PARSED_FILES))
-    sizes = {path.name: spark.read.csv(str(path), header=True).count() for path in tmp_path.glob("reports/*")}
+    sizes = {path.name: spark.read.csv(str(newest(path)), header=True).count() for path in tmp_path.glob("reports/*")}
     assert sizes == {
         "raw_sales_profile": 11,
         "raw_sales_missing": 12,

@@ -4,6 +4,7 @@ import pytest
 from flatmarket.ml.clusters import Centers, fit_centers, weighted_positions
 from flatmarket.operators.reshape import small_table
 from flatmarket.queries import location, sql
+from flatmarket.sources.tables import read_table
 from tests.support import data_dir, run_sql
 
 
@@ -25,7 +26,7 @@ def test_centers_are_the_means_of_their_sales(spark, odd_dir, tmp_path, source):
         assert (row.n_sales, row.inertia) == (members.sum(), pytest.approx(distances.min(axis=1)[members].sum()))
         assert np.linalg.norm(points[members].mean(axis=0) - centers[row.geo_cluster]) < 1e-3
         assert 1 <= row.n_rounds < 300
-    saved = Centers.from_table(spark.read.parquet(f"{tmp_path}/saved_centers.parquet"))
+    saved = Centers.from_table(read_table(spark, str(tmp_path), "saved_centers"))
     assert list(saved.centers) == [row[:3] for row in clusters]
 
 

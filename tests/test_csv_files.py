@@ -10,7 +10,7 @@ from flatmarket.plans.ingestion import SaleFileArchive, parse_sale_lines
 from flatmarket.queries import loading
 from flatmarket.sources.csv_lines import parse_lines, read_lines
 from flatmarket.sources.exports import read_csv_in_order, write_csv
-from flatmarket.sources.tables import read_declared
+from flatmarket.sources.tables import read_declared, read_table
 from tests.odd_tables import SALE_HEADER
 from tests.support import Stop, assert_same_rows, data_dir, settings, stop_before_marking
 
@@ -63,7 +63,7 @@ def test_a_folder_of_files_loads_like_the_table_of_its_lines(spark, tmp_path):
 def test_ingestion_stores_the_quarantine(spark, odd_dir, tmp_path):
     loading.ingest_yearly_files(spark, odd_dir, str(tmp_path))
     refused = loading.rejected_lines(spark, odd_dir).where("source = 'mutations'").drop("source")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/raw_sales_quarantine.parquet"), refused)
+    assert_same_rows(read_table(spark, str(tmp_path), "raw_sales_quarantine"), refused)
     assert {row.reason for row in refused.collect()} == {"no_header", "open_quote", "field_count", "bad_number"}
 
 
@@ -71,7 +71,7 @@ def test_a_sorted_export_keeps_its_order_across_parts(spark, tmp_path):
     rows = spark.range(500).selectExpr("id", "nullif(id, 7) * 1e6 AS value", "concat(' é,\"', id) AS text")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(rows.repartition(3).orderBy(rows.id.desc()), str(tmp_path / "export"))
-    assert len(list(tmp_path.glob("export/*.csv"))) > 1
+    assert len(list(tmp_path.glob("export/v*/*.csv"))) > 1
     read_back = read_csv_in_order(spark, str(tmp_path / "export"), rows.schema)
     assert_same_rows(read_back, rows.selectExpr("500 - id AS row_no", "*"))
 

@@ -8,13 +8,13 @@ from flatmarket.plans.error_tables import chart_points
 from flatmarket.plans.selection import ExportLayout
 from flatmarket.queries import features, reporting, sql
 from tests import odd_tables
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, newest, run_sql
 
 pytestmark = pytest.mark.usefixtures("shared_first_steps")
 
 
 def read_export(folder: Path) -> list[dict[str, str]]:
-    parts = sorted(folder.glob("*.csv"))
+    parts = sorted(newest(folder).glob("*.csv"))
     return [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
 
 

@@ -8,7 +8,9 @@ from flatmarket import limits
 from flatmarket.operators.reshape import small_table
 from flatmarket.scratch import LoopState, materialize, scratch_scope
 from flatmarket.session import side_by_side
+from flatmarket.sources.exports import read_csv_in_order, write_csv
 from flatmarket.sources.incremental import MIN_BUCKETS, AppendTable, KeyedTable
+from flatmarket.sources.tables import read_table, store_table
 from tests.support import Stop, settings, stop_before_marking
 
 SCHEMA = {"key": "int", "value": "int"}
@@ -98,6 +100,43 @@ def test_a_batch_is_stored_once_and_only_when_finished(spark, tmp_path):
     with stop_before_marking("0"), pytest.raises(Stop):
         table.append(rows, 0)
     assert contents(table.read()) == []
+    left_behind = set(tmp_path.rglob("*"))
     table.append(rows, 0)
     table.append(rows, 0)
     assert contents(table.read()) == [(1, 1), (1, 1)]
+    assert left_behind < set(tmp_path.rglob("*"))
+
+
+def test_a_table_can_be_replaced_from_itself_and_its_readers_keep_their_rows(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    first = read_table(spark, str(tmp_path), "numbers")
+    second = store_table(first.where("id > 0"), str(tmp_path), "numbers")
+    store_table(second.where("id > 1"), str(tmp_path), "numbers")
+    assert contents(read_table(spark, str(tmp_path), "numbers")) == [(2,)]
+    assert (contents(first), contents(second)) == ([(0,), (1,), (2,)], [(1,), (2,)])
+
+
+@pytest.mark.parametrize("stored_before", ["plain", "version", None])
+def test_a_stopped_write_leaves_a_table_as_it_was(spark, tmp_path, stored_before):
+    if stored_before == "plain":
+        spark.range(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    elif stored_before == "version":
+        store_table(spark.range(1), str(tmp_path), "numbers")
+    with stop_before_marking("/numbers.parquet/*"), pytest.raises(Stop):
+        store_table(spark.range(5), str(tmp_path), "numbers")
+
+    if stored_before:
+        assert contents(read_table(spark, str(tmp_path), "numbers")) == [(0,)]
+    else:
+        with pytest.raises(FileNotFoundError, match="Missing input: .*numbers.parquet"):
+            read_table(spark, str(tmp_path), "numbers")
+    store_table(spark.range(2), str(tmp_path), "numbers")
+    assert contents(read_table(spark, str(tmp_path), "numbers")) == [(0,), (1,)]
+
+
+def test_an_export_leaves_other_files_in_its_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id\n99\n")
+    for rows in (spark.range(3), spark.range(7, 8)):
+        write_csv(rows, str(tmp_path))
+    assert contents(read_csv_in_order(spark, str(tmp_path), rows.schema)) == [(1, 7)]
+    assert (tmp_path / "notes.csv").read_text() == "id\n99\n"

@@ -36,8 +36,8 @@ def test_a_job_learns_and_its_bundle_alone_reproduces_the_test_predictions(spark
     folder, bundle = data_dir("sf0.01"), f"{tmp_path}/model"
     result = getattr(training, f"train_{key}_model")(spark, folder, str(tmp_path))
     assert_beats_the_train_mean(result, "baseline_price_m2", "tuned_price_m2", within_train_range=key != "boosted")
-    assert spark.read.csv(f"{tmp_path}/reports/fit_by_split", header=True).count() == 4
-    importances = spark.read.csv(f"{tmp_path}/reports/feature_importance", header=True)
+    assert spark.read.csv(f"{tmp_path}/reports/fit_by_split/v*", header=True).count() == 4
+    importances = spark.read.csv(f"{tmp_path}/reports/feature_importance/v*", header=True)
     assert importances.count() == (20 if key == "boosted" else 31)
 
     inputs = Inputs(spark, folder)
@@ -138,7 +138,7 @@ def test_the_feeds_cells_are_scored_from_a_bundle(spark):
 def test_a_bundle_with_a_missing_file_is_unavailable(spark, odd_dir, tmp_path, lost):
     save_cell_model(Inputs(spark, odd_dir).store.get("forest"), "forest", str(tmp_path))
     assert ModelStore.in_bundles(spark, str(tmp_path)).get("forest") is not None
-    next(tmp_path.glob(f"{lost}.parquet/*.parquet")).unlink()
+    next(tmp_path.glob(f"{lost}.parquet/v*/*.parquet")).unlink()
     assert ModelStore.in_bundles(spark, str(tmp_path)).get("forest") is None
 
 
@@ -167,7 +167,7 @@ def test_a_staged_run_resumes_after_a_stop_in_every_stage(spark, tmp_path):
 
     resumed = loading.run_all_stages(spark, folder, str(tmp_path))
     assert finished and all(path.exists() for path in finished)
-    assert not resumed.isEmpty() and list(tmp_path.glob("scores/forest_predictions/*.csv"))
+    assert not resumed.isEmpty() and list(tmp_path.glob("scores/forest_predictions/v*/*.csv"))
     assert_same_rows(resumed, loading.run_all_stages(spark, folder), tolerance=0)
 
     # A model that is newer than the scores has them made again, which needs the cells.
