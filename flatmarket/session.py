@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -40,6 +41,8 @@ def local_settings(cores: int | str = "*", memory: str = "8g") -> dict[str, str]
         "spark.driver.extraJavaOptions": (
             "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
+        # Over TCP, every job with Python tasks stalls for some 40 ms, and boosting runs a job per round.
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.sql.ui.explainMode": "simple",
