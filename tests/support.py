@@ -3,6 +3,7 @@
 import datetime
 import math
 import os
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -125,6 +126,35 @@ def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession, label: str) -> Iterator[None]:
+    """Tell the scheduler again and again that all shuffle output is gone, and see that it had to redo a stage."""
+    context, done = spark.sparkContext, threading.Event()
+    scheduler = context._jsc.sc().dagScheduler()
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def lose_everything_repeatedly() -> None:
+        for _ in range(MAX_STAGE_ATTEMPTS - 1):
+            if done.wait(0.25):
+                return
+            scheduler.workerRemoved("worker", host, "made up for the test")
+
+    thread = threading.Thread(target=lose_everything_repeatedly)
+    thread.start()
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        done.set()
+        thread.join()
+
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(label)))
+    stages = filter(None, [tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds])
+    assert any(stage.currentAttemptId > 0 for stage in stages), "no stage had to be run again"
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

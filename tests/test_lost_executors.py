@@ -1,42 +1,10 @@
 """Results do not change when the scheduler is told, again and again, that all shuffle output is gone."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
 
 from flatmarket import limits
 from flatmarket.queries import QUERIES, sql
-from tests.support import MAX_STAGE_ATTEMPTS, assert_same_rows, run_sql, settings
-
-
-@contextmanager
-def losing_executors(spark, label: str) -> Iterator[None]:
-    context, done = spark.sparkContext, threading.Event()
-    scheduler = context._jsc.sc().dagScheduler()
-    host = context._jsc.sc().env().blockManager().blockManagerId().host()
-
-    def lose_everything_repeatedly() -> None:
-        for _ in range(MAX_STAGE_ATTEMPTS - 1):
-            if done.wait(0.25):
-                return
-            scheduler.workerRemoved("worker", host, "made up for the test")
-
-    thread = threading.Thread(target=lose_everything_repeatedly)
-    thread.start()
-    context.setLocalProperty("spark.jobGroup.id", label)
-    try:
-        yield
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-        done.set()
-        thread.join()
-
-    tracker = context.statusTracker()
-    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(label)))
-    stages = filter(None, [tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds])
-    assert any(stage.currentAttemptId > 0 for stage in stages), "no stage had to be run again"
+from tests.support import assert_same_rows, losing_executors, run_sql, settings
 
 
 @pytest.mark.parametrize("name", ["model_cells", "expanding_folds"])
