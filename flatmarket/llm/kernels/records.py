@@ -29,6 +29,7 @@ CHUNK = pa.schema(
 _RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_VERSION_LINE_BYTES = 40
 
 
 def write_archives(
@@ -78,15 +79,17 @@ def read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterat
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     """Rows of ``CHUNK``. The payload of an HTTP message is what follows its header; that of other blocks is all."""
-    for version in stream:
+    while version := stream.readline(_VERSION_LINE_BYTES):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
-            raise ValueError(f"Expected a WARC record, found {version[:40]!r}")
+            raise ValueError(f"Expected a WARC record, found {version!r}")
         headers = _read_headers(stream)
+        if not headers.get("content-length", "").isdecimal():
+            raise ValueError(f"The record {headers.get('warc-record-id')} has no valid Content-Length")
         remaining = int(headers["content-length"])
         if headers.get("content-type", "").startswith("application/http"):
-            remaining -= _skip_http_header(stream, remaining)
+            remaining -= _skip_http_header(stream, remaining, chunk_bytes)
 
         digest, size = hashlib.sha256(), remaining
         for chunk_no, start in enumerate(range(0, max(size, 1), chunk_bytes)):
@@ -122,10 +125,11 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     raise EOFError("The archive ends inside a record")
 
 
-def _skip_http_header(stream: BinaryIO, block_bytes: int) -> int:
-    skipped = 0
-    while line := stream.readline(block_bytes - skipped):
-        skipped += len(line)
-        if line in (b"\r\n", b"\n"):
+def _skip_http_header(stream: BinaryIO, block_bytes: int, chunk_bytes: int) -> int:
+    """Pass the first empty line. A broken response may have no line break at all, so lines too are read in chunks."""
+    skipped, tail = 0, b"\n"
+    while piece := stream.readline(min(block_bytes - skipped, chunk_bytes)):
+        skipped, tail = skipped + len(piece), tail[-2:] + piece
+        if tail.endswith((b"\n\r\n", b"\n\n")):
             break
     return skipped

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import shutil
+import tracemalloc
 import zlib
 
 import pytest
@@ -19,6 +20,10 @@ def read_back(spark, folder, chunk_bytes=warc.CHUNK_BYTES):
     return warc.read_chunks(warc.list_archives(spark, str(folder)), chunk_bytes)
 
 
+def http_record(block: bytes) -> bytes:
+    return b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+
+
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
 def test_pages_read_back_and_repeats_become_revisits(spark, tmp_path, broadcast_rows):
     # The page that imitates a record, and the address that tries to add a header, are made up for the test.
@@ -79,6 +84,34 @@ def test_records_of_other_writers_and_cut_archives():
             list(records.read_chunks(io.BytesIO(archive[:length]), 10))
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 7, 100])
+@pytest.mark.parametrize("line_break", [b"\r\n", b"\n"])
+def test_the_payload_begins_after_the_first_empty_line(chunk_bytes, line_break):
+    block = line_break.join([b"HTTP/1.1 200 OK", b"Server: made up", b"", b"body", b"", b"end"])
+    chunks = records.read_chunks(io.BytesIO(http_record(block)), chunk_bytes)
+    assert b"".join(chunk[3] for chunk in chunks) == line_break.join([b"body", b"", b"end"])
+
+
+def test_a_block_without_line_breaks_is_never_held_whole():
+    # The broken response and the file that is no archive are made up for the test.
+    endless = b"x" * (8 << 20)
+    broken, no_archive = io.BytesIO(http_record(endless) + http_record(b"\r\nnext")), io.BytesIO(endless + b"\n.")
+    tracemalloc.start()
+    try:
+        assert [chunk[3] for chunk in records.read_chunks(broken, 1024)] == [b"", b"next"]
+        with pytest.raises(ValueError, match="Expected a WARC record"):
+            list(records.read_chunks(no_archive, 1024))
+        assert tracemalloc.get_traced_memory()[1] < len(endless) / 8
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("field", [b"Content-Length: -5", b"Content-Length: many", b"X-Note: no length"])
+def test_a_record_without_a_valid_length_is_an_error(field):
+    with pytest.raises(ValueError, match="no valid Content-Length"):
+        list(records.read_chunks(io.BytesIO(b"WARC/1.1\r\n%s\r\n\r\nthe rest of the file" % field), 10))
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_warc(table(spark, [], PAGES), str(tmp_path))
     assert warc.describe_pages(read_back(spark, tmp_path)).collect() == []
