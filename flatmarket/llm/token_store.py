@@ -54,8 +54,8 @@ class TokenStore:
         ignored, and no rows give an empty store.
         """
         spark, folder = docs.sparkSession, files.qualified(docs.sparkSession, folder)
-        if files.exists(spark, f"{folder}/shards.parquet"):
-            raise FileExistsError(f"{folder} holds a token store already")
+        if files.matching(spark, f"{folder}/{{index,keys.parquet,shards.parquet,settings.parquet}}"):
+            raise FileExistsError(f"{folder} holds a token store already, or part of one")
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
 

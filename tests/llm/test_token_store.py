@@ -66,6 +66,12 @@ def test_documents_are_stored_in_order_and_fetched_by_key(spark, tmp_path):
         TokenStore.write(table(spark, rows), str(tmp_path), tokenizer_path(BYTE_LEVEL), end_id=0)
 
 
+def test_the_index_of_a_stopped_write_is_not_written_over(spark, tmp_path):
+    (tmp_path / "index").mkdir()
+    with pytest.raises(FileExistsError, match="part of one"):
+        TokenStore.write(table(spark, [(1, "a")]), str(tmp_path), tokenizer_path(BYTE_LEVEL), end_id=0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_tiny_stores_and_ids_beyond_two_bytes(spark, tmp_path, rows):
     store = TokenStore.write(table(spark, rows), str(tmp_path), tokenizer_path(BYTE_LEVEL), end_id=70_000)
