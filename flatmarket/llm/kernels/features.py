@@ -3,9 +3,11 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 # Bytes are counted in these classes, and in one more for all the others.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", *string.punctuation)
@@ -20,14 +22,52 @@ _TO_BARE_WORDS = bytes.maketrans(
 
 N_SHAPE_FEATURES = len(_BYTE_CLASSES) + 7
 
+# A word's share of ones is drawn towards that of all texts, which weighs as much as this many texts.
+_PRIOR_TEXTS = 2
+# Words are counted by whether they move the log-odds of a label by more than each of these.
+_EVIDENCE_STEPS = np.arange(0, 5.5, 0.5)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Every word of the labelled texts. A tally has, for each label, the number of texts and of ones among them."""
+
+    # In ascending order.
+    hashes: np.ndarray
+    tallies: np.ndarray
+    # The tally of all labelled texts.
+    total: np.ndarray
+
+    def evidence(self, words: Collection[bytes], own_labels: Sequence[int | None] | None) -> np.ndarray:
+        """By how much each word moves the log-odds of each label; zero for a word that no other text has.
+
+        A labelled text is taken out of the tallies by its ``own_labels``, or its rare words would give them away.
+        """
+        hashes = word_hashes(words)
+        tallies = np.zeros((len(hashes), *self.total.shape))
+        if len(self.hashes):
+            places = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
+            own = [(label is not None, label or 0) for label in own_labels] if own_labels else 0
+            tallies = (self.tallies[places] - own) * (self.hashes[places] == hashes)[:, None, None]
+        share = (self.total[:, 1] + 1) / (self.total[:, 0] + 2)
+        ones, zeros = tallies[..., 1], tallies[..., 0] - tallies[..., 1]
+        return np.log1p(ones / (_PRIOR_TEXTS * share)) - np.log1p(zeros / (_PRIOR_TEXTS * (1 - share)))
+
 
 def bare_words(text: bytes) -> list[bytes]:
     return text.translate(_TO_BARE_WORDS).split()
 
 
-def text_features(text: bytes, vocabulary: Mapping[bytes, int]) -> np.ndarray:
-    """The mix of characters, measures of length and repetition, and damped counts of the vocabulary's words."""
-    features = np.zeros(N_SHAPE_FEATURES + len(vocabulary), np.float32)
+def word_hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def text_features(text: bytes, vocabulary: Vocabulary, own_labels: Sequence[int | None] | None = None) -> np.ndarray:
+    """The mix of characters, measures of length and repetition, and damped counts of all words by their evidence.
+
+    Words of like evidence share their features, so those of a rare language profit from what a common one teaches.
+    """
+    features = np.zeros(N_SHAPE_FEATURES, np.float32)
     byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     class_counts = np.bincount(_CLASS_OF_BYTE, byte_counts)
     features[: len(class_counts)] = np.log1p(100 * class_counts / (len(text) + 20))
@@ -43,6 +83,7 @@ def text_features(text: bytes, vocabulary: Mapping[bytes, int]) -> np.ndarray:
             4 * (n_words - 1 - len(set(zip(words, words[1:])))) / n_words,
             4 * sum(count for word, count in word_counts.items() if len(word) <= 3) / n_words,
         )
-    for word in word_counts.keys() & vocabulary.keys():
-        features[N_SHAPE_FEATURES + vocabulary[word]] = math.log2(1 + word_counts[word])
-    return features
+    evidence = np.ascontiguousarray(vocabulary.evidence(word_counts, own_labels).T)
+    steps = _EVIDENCE_STEPS[:, None, None]
+    counts = np.concatenate((evidence > steps, evidence < -steps, [evidence == 0])).sum(axis=2)
+    return np.concatenate((features, np.log2(1 + counts.ravel())), dtype=np.float32)

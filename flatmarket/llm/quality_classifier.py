@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from flatmarket.llm import groups
 from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.cotraining import CoTraining, co_train
-from flatmarket.llm.kernels.batches import bounded_slices
-from flatmarket.llm.kernels.features import bare_words, text_features
+from flatmarket.llm.kernels.batches import bounded_slices, tuples_of
+from flatmarket.llm.kernels.features import Vocabulary, bare_words, text_features, word_hashes
 from flatmarket.llm.logistic import probability
 from flatmarket.llm.text import or_empty
 from flatmarket.scratch import materialize
@@ -31,7 +31,6 @@ def classify_quality(
     labels: DataFrame,
     wanted: Mapping[str, int] = WANTED_LABELS,
     settings: CoTraining = CoTraining(),
-    words_per_label: int = 64,
 ) -> DataFrame:
     """Score each row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``).
 
@@ -47,8 +46,8 @@ def classify_quality(
     sample = F.broadcast(materialize(_sample_labels(labels, list(wanted), settings.max_labelled)))
     text = or_empty("text").cast("binary").alias("text")
     described = in_small_batches(docs).select(*groups.key_columns(), text, _metadata_view())
-    vocabulary = _telling_words(described.join(sample.where("NOT held_out"), "doc_id"), len(wanted), words_per_label)
-    rows = materialize(_with_content_view(described, vocabulary).join(sample, "doc_id", "left"))
+    vocabulary = _tally_words(described.join(sample, "doc_id"), len(wanted))
+    rows = materialize(_with_content_view(described.join(sample, "doc_id", "left"), vocabulary))
 
     def chance_of_one(label: Column) -> Column:
         labelled = rows.where(label.isNotNull()).withColumn("label", label)
@@ -88,35 +87,32 @@ def _metadata_view() -> Column:
     return F.concat(*hashed, one_hot(length_class, _LENGTH_CLASSES)).alias("metadata")
 
 
-def _telling_words(training: DataFrame, n_labels: int, words_per_label: int) -> dict[bytes, int]:
-    """Numbers the words whose presence is most strongly correlated with each label."""
+def _tally_words(labelled: DataFrame, n_labels: int) -> Vocabulary:
+    """All words of the labelled sample, so their number follows the sample and not the corpus."""
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<long>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         # Every text has the empty word, whose counts are therefore those of all texts.
-        return pa.array(([b"", *set(bare_words(text.as_py()))] for text in texts), pa.list_(pa.binary()))
+        return pa.array([word_hashes({b"", *bare_words(text.as_py())}) for text in texts], pa.list_(pa.int64()))
 
     labels = [F.col("labels")[label_no] for label_no in range(n_labels)]
-    tallies = [F.struct(F.count(label).alias("n"), F.sum(label).alias("ones")) for label in labels]
-    words = training.select("labels", F.explode_outer(distinct_words("text")).alias("word"))
-    counts = materialize(words.groupBy("word").agg(F.array(*tallies).alias("tallies")))
-    is_total = F.col("word") == F.lit(b"")
-    totals = counts.where(is_total).collect()
-
-    chosen = set()
-    for label_no, total in enumerate(totals[0].tallies if totals else []):
-        n, ones = (F.col("tallies")[label_no][field].cast("double") for field in ("n", "ones"))
-        strength = F.try_divide(F.pow(ones * total.n - n * total.ones, 2), n * (total.n - n))
-        best = counts.where(~is_total & (n >= 3)).orderBy(F.desc(strength), "word").limit(words_per_label)
-        chosen.update(bytes(row.word) for row in best.collect())
-    return {word: number for number, word in enumerate(sorted(chosen))}
-
-
-def _with_content_view(described: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFrame:
+    tally = F.array(*[n.cast("int") for label in labels for n in (F.count(label), F.count_if(label == 1))])
+    words = labelled.select("labels", F.explode_outer(distinct_words("text")).alias("word"))
+    counts = words.groupBy("word").agg(tally.alias("tally")).toArrow().sort_by("word")
+    hashes = counts["word"].to_numpy()
+    tallies = counts["tally"].combine_chunks().flatten().to_numpy().reshape(-1, n_labels, 2)
+    return Vocabulary(hashes, tallies, tallies[hashes == word_hashes([b""])].sum(axis=0))
+
+
+def _with_content_view(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shared = described.sparkSession.sparkContext.broadcast(vocabulary)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
-            matrix = np.stack([text_features(text, vocabulary) for text in rows["text"].to_pylist()])
+            texts = tuples_of(rows, "text", "labels")
+            matrix = np.stack([text_features(text, shared.value, own_labels) for text, own_labels in texts])
             offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
             yield rows.drop_columns("text").append_column("content", pa.ListArray.from_arrays(offsets, matrix.ravel()))
 
-    return described.mapInArrow(describe, "doc_id long, text_hash long, metadata array<float>, content array<float>")
+    passed_on = "doc_id long, text_hash long, metadata array<float>, labels array<int>, held_out boolean"
+    return described.mapInArrow(describe, f"{passed_on}, content array<float>")

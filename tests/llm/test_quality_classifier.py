@@ -25,6 +25,23 @@ def test_accuracy_on_labels_that_were_withheld(spark):
     assert min(shares[:3]) > 0.97 and shares[3] > 0.9, shares
 
 
+def test_withheld_toxic_documents_are_found_in_every_language(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    toxic = docs.select("doc_id", "lang").join(labels.where("doc_id % 3 = 0 AND toxic = 1"), "doc_id")
+    scored = classify_quality(docs, labels.where("doc_id % 3 > 0")).join(toxic, "doc_id")
+    recall = dict(scored.groupBy("lang").agg(F.expr("avg(int(toxic_probability > 0.5))")).collect())
+    assert len(recall) == 4 and min(recall.values()) > 0.7, recall
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # The texts and their 300 insults are made up for the test.
+    texts = [f"{prose(n, 20)} {'fine' if n // 300 % 3 else 'rude'}{n % 300}" for n in range(8_100)]
+    docs = table(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], DOCUMENTS)
+    labels = table(spark, [(n, 1, int("rude" in texts[n])) for n in range(7_200)], LABELS)
+    dropped = classify_quality(docs, labels).where("doc_id >= 7200 AND NOT kept")
+    assert rows_of(dropped, "doc_id") == [(n,) for n in range(7_200, 7_500)]
+
+
 def test_a_view_learns_from_the_other_what_no_label_shows(spark):
     # In each view, inputs 0 and 2 stand for class 0, and 1 and 3 for class 1. Labelled rows have only 0 and 1.
     chance = np.random.default_rng(10)
