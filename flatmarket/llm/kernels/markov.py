@@ -1,53 +1,89 @@
-"""Variable-order Markov models of the bytes of short strings, with counts in a hash table of fixed size."""
+"""Variable-order Markov models of the bytes of short strings, with exact counts.
 
-from collections.abc import Iterator
+A *window* is a symbol followed by the ``order`` symbols before it, nearest first. A *gram* is a window with the places
+beyond some order blanked; with the symbol blanked too, it stands for the context alone. Both are spelled out in keys
+of fixed width, so no two of them share a count.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from flatmarket.llm.kernels.batches import bytes_of
+from flatmarket.llm.kernels.batches import bytes_of, cut_bytes
 
 # Pads a string on the left and ends it on the right.
 _EDGE = 256
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_BLANK = 257
 
 
 class Symbols:
-    """The bytes of some strings in a row, each string followed by an end symbol."""
+    """The bytes of some strings in a row, each string followed by an end symbol, and their distinct ``windows``."""
 
-    def __init__(self, strings: pa.Array, order: int, table_bits: int):
+    def __init__(self, strings: pa.Array, order: int):
         data, offsets = bytes_of(strings)
-        self._order, self._table_bits = order, table_bits
-        self._symbols = np.insert(data.astype(np.uint64), offsets[1:], _EDGE)
+        symbols = np.insert(data.astype(np.uint16), offsets[1:], _EDGE)
         self._lengths = np.diff(offsets) + 1
-        self._string_nos = np.repeat(np.arange(len(strings)), self._lengths)
-        self._positions = np.arange(len(self._symbols)) - offsets[self._string_nos] - self._string_nos
-
-    def add_to(self, counts: np.ndarray) -> None:
-        for contexts, events in self._slots():
-            np.add.at(counts, contexts, 1)
-            np.add.at(counts, events, 1)
-
-    def mean_log_likelihoods(self, counts: np.ndarray, smoothing: float, min_context: int) -> np.ndarray:
-        """Per string and symbol. A context grows while it is frequent enough, and is smoothed by the shorter one."""
-        chances = np.full(len(self._symbols), 1 / (_EDGE + 1))
-        growing = np.ones(len(self._symbols), bool)
-        for contexts, events in self._slots():
-            seen = counts[contexts]
-            growing &= seen >= min_context
-            smoothed = (np.minimum(counts[events], seen) + smoothing * chances) / (seen + smoothing)
-            chances = np.where(growing, smoothed, chances)
-        return np.bincount(self._string_nos, np.log(chances), len(self._lengths)) / self._lengths
-
-    def _slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 0, the slots of every symbol's context, and of that context with the symbol."""
-        shift = np.uint64(64 - self._table_bits)
-        contexts = np.full(len(self._symbols), _MIXER)
-        for distance in range(1, self._order + 2):
-            events = _mix(contexts, self._symbols + np.uint64(_EDGE + 1))
-            yield (contexts >> shift).view(np.int64), (events >> shift).view(np.int64)
-            contexts = _mix(contexts, np.where(self._positions >= distance, np.roll(self._symbols, distance), _EDGE))
-
-
-def _mix(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return ((hashes >> np.uint64(29)) ^ (hashes + symbols)) * _MIXER
+        self.string_nos = np.repeat(np.arange(len(strings)), self._lengths)
+        positions = np.arange(len(symbols)) - offsets[self.string_nos] - self.string_nos
+        places = [np.where(positions >= distance, np.roll(symbols, distance), _EDGE) for distance in range(order + 1)]
+        encoded = _keys(np.column_stack(places)).dictionary_encode()
+        self.windows, self.window_nos = encoded.dictionary, encoded.indices.to_numpy()
+
+    def count(self, allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each ``gram``, and how often it comes in the ``blocked`` and in the ``allowed`` strings."""
+        slots = 2 * self.window_nos + allowed[self.string_nos]
+        by_verdict = np.bincount(slots, minlength=2 * len(self.windows)).reshape(-1, 2).T
+        for grams in grams_of(self.windows):
+            encoded = grams.dictionary_encode()
+            counts = [np.bincount(encoded.indices.to_numpy(), n).astype(np.int64) for n in by_verdict]
+            yield pa.record_batch([encoded.dictionary, *counts], ["gram", "blocked", "allowed"])
+
+    def means(self, by_window: np.ndarray) -> np.ndarray:
+        """For each string, the mean over its symbols of a number that is given for each of the ``windows``."""
+        return np.bincount(self.string_nos, by_window[self.window_nos], len(self._lengths)) / self._lengths
+
+
+class Counts:
+    """Both models in memory, from a table of ``gram``, ``blocked`` and ``allowed`` that is not empty."""
+
+    def __init__(self, table: pa.Table):
+        table = table.sort_by("gram")
+        self._grams = _searchable(table["gram"].combine_chunks())
+        self._counts = np.column_stack((table["blocked"], table["allowed"]))
+
+    def of(self, grams: pa.Array) -> np.ndarray:
+        wanted = _searchable(grams)
+        places = np.minimum(self._grams.searchsorted(wanted), len(self._grams) - 1)
+        return self._counts[places] * (self._grams[places] == wanted)[:, None]
+
+
+def grams_of(windows: pa.Array) -> Iterator[pa.Array]:
+    """For each order from 0, first every window's context, then that context with the symbol."""
+    places = bytes_of(windows)[0].view(np.uint16).reshape(len(windows), -1)
+    distances = np.arange(places.shape[1])
+    for order in distances:
+        for nearest in (1, 0):
+            yield _keys(np.where((nearest <= distances) & (distances <= order), places, _BLANK))
+
+
+def log_likelihoods(counts: Iterable[np.ndarray], smoothing: float, min_context: int) -> np.ndarray:
+    """Per window and model, from the counts of its grams in the order of ``grams_of``.
+
+    A context grows while it is frequent enough, and is smoothed by the shorter one.
+    """
+    chances, growing = 1 / (_EDGE + 1), True
+    for seen, followed in batched(counts, 2):
+        growing &= seen >= min_context
+        chances = np.where(growing, (followed + smoothing * chances) / (seen + smoothing), chances)
+    return np.log(chances)
+
+
+def _keys(places: np.ndarray) -> pa.Array:
+    return cut_bytes(places.ravel().view(np.uint8), np.arange(len(places) + 1) * places.shape[1] * places.itemsize)
+
+
+def _searchable(keys: pa.Array) -> np.ndarray:
+    data, offsets = bytes_of(keys)
+    return data.view(f"S{offsets[1]}")

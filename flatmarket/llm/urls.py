@@ -2,9 +2,11 @@
 
 The URLs that the rules allow and block train one variable-order Markov model each. A URL's score is the difference
 of its mean log-likelihood per character under the two, calibrated into a probability on held-out URLs.
+
+The models are one table of exact counts. It is broadcast while it is small, and joined to the URLs' symbols beyond.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatmarket.llm.batching import in_small_batches
 from flatmarket.llm.kernels.batches import bounded_slices
-from flatmarket.llm.kernels.markov import Symbols
+from flatmarket.llm.kernels.markov import Counts, Symbols, grams_of, log_likelihoods
 from flatmarket.llm.logistic import Linear, calibrate, probability
 from flatmarket.llm.text import lower_ascii, or_empty
+from flatmarket.operators.joins import Lookup
+from flatmarket.scratch import frees_scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,8 +56,6 @@ class MarkovSettings:
     min_context: int = 3
     # The shorter context weighs as much as this many observations.
     smoothing: float = 8.0
-    # Each model has 2 ** table_bits counters, however many URLs there are.
-    table_bits: int = 21
     # One in so many ruled URLs is held out for the calibration.
     hold_out_every: int = 5
 
@@ -73,14 +76,18 @@ def filter_urls(
     compare: the probability is one half. Every row gives one row, also if it is repeated or its id is null. Other
     columns are ignored, and no rows give no rows.
     """
-    ruled = _apply_rules(pages, rules)
-    examples = ruled.where(F.col("rule").isNotNull()).select("url", (F.col("verdict") == ALLOW).alias("allowed"))
+    ruled = _apply_rules(in_small_batches(pages), rules).withColumn("allowed", F.col("verdict") == ALLOW)
+    is_example = F.col("rule").isNotNull()
     held_out = F.pmod(F.xxhash64("url"), F.lit(settings.hold_out_every)) == 0
-    counts = _count(examples.where(~held_out), settings)
-    score = _score(pages, counts, settings) if counts.any(axis=1).all() else F.lit(0.0)
-    calibration = _calibration(examples.where(held_out).withColumn("score", score))
-
-    scored = ruled.withColumn("score", score)
+    counts = _count(ruled.where(is_example & ~held_out).select("url", "allowed"), settings)
+    if not all(counts.table.agg(F.max("blocked"), F.max("allowed")).first()):
+        scored = ruled.withColumn("score", F.lit(0.0))
+    elif counts.fits_broadcast:
+        scored = _score_by_broadcast(ruled, counts, settings)
+    else:
+        scored = _score_by_join(ruled, counts, settings)
+
+    calibration = _calibration(scored.where(is_example & held_out))
     scored = scored.withColumn("allow_probability", probability(calibration.log_odds_column(F.array("score"))))
     by_model = F.when(F.col("allow_probability") >= min_probability, ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("verdict", by_model).alias("verdict")
@@ -101,36 +108,72 @@ def _apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parts.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def _count(examples: DataFrame, settings: MarkovSettings) -> np.ndarray:
-    """The counters of the blocked and of the allowed URLs. Each task adds up its own before they are shuffled."""
-    order, table_bits = settings.order, settings.table_bits
+def _count(examples: DataFrame, settings: MarkovSettings) -> Lookup:
+    """Each gram's count in the blocked and in the allowed URLs. Each task adds up its own before they are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << table_bits), np.int64)
         for rows in bounded_slices(batches, "url"):
-            allowed = rows["allowed"].to_numpy(zero_copy_only=False)
-            Symbols(rows["url"].filter(~allowed), order, table_bits).add_to(counts[0])
-            Symbols(rows["url"].filter(allowed), order, table_bits).add_to(counts[1])
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "n": counts.flat[slots]})
+            yield from Symbols(rows["url"], settings.order).count(rows["allowed"].to_numpy(zero_copy_only=False))
+
+    counts = examples.mapInArrow(count, "gram binary, blocked long, allowed long").groupBy("gram")
+    return Lookup.of(counts.agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")), ["gram"])
+
 
-    totals = examples.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, 1 << table_bits), np.float32)
-    counts.flat[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+def _log_ratios(counts: Iterable[np.ndarray], settings: MarkovSettings) -> np.ndarray:
+    blocked, allowed = log_likelihoods(counts, settings.smoothing, settings.min_context).T
+    return allowed - blocked
 
 
-def _score(pages: DataFrame, counts: np.ndarray, settings: MarkovSettings) -> Column:
-    models = pages.sparkSession.sparkContext.broadcast(counts)
-    layout, smoothing = (settings.order, settings.table_bits), (settings.smoothing, settings.min_context)
+def _score_by_broadcast(ruled: DataFrame, counts: Lookup, settings: MarkovSettings) -> DataFrame:
+    models = ruled.sparkSession.sparkContext.broadcast(Counts(counts.table.toArrow()))
 
     @F.arrow_udf("double")
     def likelihood_ratio(urls: pa.Array) -> pa.Array:
-        symbols = Symbols(urls, *layout)
-        blocked, allowed = (symbols.mean_log_likelihoods(model, *smoothing) for model in models.value)
-        return pa.array(allowed - blocked)
+        scores = [np.zeros(0)]
+        for rows in bounded_slices([pa.record_batch({"url": urls})], "url"):
+            symbols = Symbols(rows["url"], settings.order)
+            scores.append(symbols.means(_log_ratios(map(models.value.of, grams_of(symbols.windows)), settings)))
+        return pa.array(np.concatenate(scores))
+
+    return ruled.withColumn("score", likelihood_ratio("url"))
+
+
+@frees_scratch
+def _score_by_join(ruled: DataFrame, counts: Lookup, settings: MarkovSettings) -> DataFrame:
+    """Each distinct window is scored once. Those that most URLs share are hot keys, which ``Lookup`` leaves spread."""
 
-    return likelihood_ratio("url")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "url"):
+            symbols = Symbols(rows["url"], settings.order)
+            row_nos = rows["row_no"].take(symbols.string_nos)
+            yield pa.record_batch({"row_no": row_nos, "window": symbols.windows.take(symbols.window_nos)})
+
+    numbered = materialize(ruled.withColumn("row_no", F.monotonically_increasing_id()))
+    windows = materialize(numbered.select("row_no", "url").mapInArrow(cut, "row_no long, window binary"))
+    ratios = Lookup(_score_windows(windows.select("window").distinct(), counts, settings), ["window"])
+    scores = ratios.join(windows).groupBy("row_no").agg(F.avg("ratio").alias("score"))
+    return materialize(numbered.join(scores, "row_no").drop("row_no"))
+
+
+@frees_scratch
+def _score_windows(windows: DataFrame, counts: Lookup, settings: MarkovSettings) -> DataFrame:
+    """A stored table of each ``window`` and the log ``ratio`` of its symbol's likelihoods."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "window"):
+            for gram_no, grams in enumerate(grams_of(rows["window"])):
+                yield pa.record_batch({"window": rows["window"], "gram_no": np.full(len(rows), gram_no), "gram": grams})
+
+    @F.arrow_udf("double")
+    def log_ratio(lists: pa.Array) -> pa.Array:
+        found = lists.flatten()
+        pairs = np.column_stack((found.field("blocked"), found.field("allowed")))
+        return pa.array(_log_ratios(pairs.reshape(-1, 2 * settings.order + 2, 2).swapaxes(0, 1), settings))
+
+    grams = materialize(windows).mapInArrow(spell, "window binary, gram_no long, gram binary")
+    counted = counts.join(grams, "left").fillna(0, ["blocked", "allowed"]).groupBy("window")
+    listed = counted.agg(F.sort_array(F.collect_list(F.struct("gram_no", "blocked", "allowed"))).alias("counts"))
+    return materialize(listed.select("window", log_ratio("counts").alias("ratio")))
 
 
 def _calibration(held_out: DataFrame) -> Linear:

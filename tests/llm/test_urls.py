@@ -1,13 +1,16 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from flatmarket.llm.kernels.markov import Symbols
+from flatmarket import limits
+from flatmarket.llm.kernels.markov import Counts, Symbols, grams_of, log_likelihoods
 from flatmarket.llm.queries import URL_RULES
 from flatmarket.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
 from tests.llm.support import in_any_order, rows_of, table
+from tests.support import settings
 
 PAGES = {"page_id": "bigint", "url": "string"}
 
@@ -51,8 +54,8 @@ def test_urls_that_no_rule_fits_are_judged_by_their_likeness(spark):
 
 
 def test_likelihoods_equal_a_plain_markov_model():
-    training, counts = [b"abab", b"abc", b"", b"bca"], np.zeros(1 << 20, np.int64)
-    Symbols(pa.array(training), 2, 20).add_to(counts)
+    training = [b"abab", b"abc", b"", b"bca"]
+    counts = Counts(pa.Table.from_batches(Symbols(pa.array(training), 2).count(np.zeros(4, bool))))
     events = [(f"$${text.decode()}$"[at : at + 3]) for text in training for at in range(len(text) + 1)]
 
     def chance_of(event):
@@ -66,7 +69,39 @@ def test_likelihoods_equal_a_plain_markov_model():
 
     texts = ["abca", "", "zb"]
     expected = [np.mean([np.log(chance_of(f"$${t}$"[at : at + 3])) for at in range(len(t) + 1)]) for t in texts]
-    assert Symbols(pa.array(texts), 2, 20).mean_log_likelihoods(counts, 3, 2) == pytest.approx(expected)
+    symbols = Symbols(pa.array(texts), 2)
+    by_window = log_likelihoods(map(counts.of, grams_of(symbols.windows)), 3, 2)
+    assert symbols.means(by_window[:, 0]) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [limits.BROADCAST_ROWS.default, 10])
+def test_scores_stay_exact_among_many_different_urls(spark, broadcast_rows):
+    # The addresses are made up for the test.
+    chance = random.Random(4)
+    urls = [f"http://a.{'abc'[n % 3] * 2}/{chance.randbytes(15).hex()}" for n in range(600)]
+    urls += [urls[0], urls[2], "", "http://a.cc/é\0\0", "http://a.cc/" + "0" * 9_000]
+    pages = table(spark, enumerate(urls), PAGES)
+
+    def events(url):
+        symbols = (*[None] * 6, *url.encode(), None)
+        return [[(symbols[at - n : at], symbols[at]) for n in range(7)] for at in range(6, len(symbols))]
+
+    counts = {host: Counter() for host in ("a.aa", "a.bb")}
+    for (url,) in rows_of(pages.where("pmod(xxhash64(binary(url)), 5) > 0"), "url"):
+        grams = [gram for event in events(url) for context, symbol in event for gram in ((context,), (context, symbol))]
+        counts.get(url[7:11], Counter()).update(grams)
+
+    def log_chance(event, model):
+        chance = 1 / 257
+        for context, symbol in event:
+            if model[context,] >= 3:
+                chance = (model[context, symbol] + 8 * chance) / (model[context,] + 8)
+        return np.log(chance)
+
+    ratios = [[log_chance(e, counts["a.aa"]) - log_chance(e, counts["a.bb"]) for e in events(url)] for url in urls]
+    with settings(spark, {limits.BROADCAST_ROWS.key: broadcast_rows}):
+        judged = filter_urls(pages, [UrlRule(ALLOW, "aa"), UrlRule(BLOCK, "bb")]).orderBy("page_id").collect()
+    assert [row.score for row in judged] == pytest.approx(list(map(np.mean, ratios)), abs=1e-9)
 
 
 def test_without_examples_of_both_verdicts_the_rest_is_allowed(spark):
