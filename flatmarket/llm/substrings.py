@@ -1,9 +1,9 @@
-"""Substring deduplication with suffix automata of reference shards.
+"""Substring deduplication by a join on digests, verified with suffix automata of reference shards.
 
-Streaming every document through an automaton of every shard of the corpus would cost the square of its size. So an
-index of anchors first narrows both sides down. The *references* are the passages that later documents may repeat;
-they are dealt into shards. The *suspects* are the passages that may repeat one, each with the shard to ask. A suspect
-is streamed through that shard's automaton, and its matching statistics give the maximal spans to remove.
+Streaming every document through an automaton of every shard of the corpus would cost the square of its size. So a
+join on anchors and 64-bit digests finds the spans. The *references* are the passages whose digests come again in later
+documents; they are dealt into shards. The *suspects* are those later passages, each with the shard to ask. A suspect
+is streamed through that shard's automaton as an exact check, which returns it whole unless hashes collided.
 """
 
 import math
