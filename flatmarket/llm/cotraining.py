@@ -1,6 +1,8 @@
 """Co-training of two linear classifiers that see different views of the same rows (Blum and Mitchell, 1998)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from operator import mul
 
 import numpy as np
@@ -8,16 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmarket.llm.logistic import Linear, calibrate, fit_logistic
+from flatmarket.llm.kernels.batches import bytes_of, cut_bytes
+from flatmarket.llm.logistic import Linear, calibrate, fit_logistic, loss_sums, minimize_loss
+from flatmarket.scratch import materialize, scratch_scope
+from flatmarket.session import run_together
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """The classifiers are fitted on at most ``max_labelled + rounds * pseudo_labels_per_round`` rows."""
+    """The classifiers are fitted on at most ``max_labelled`` true labels, and on all confident pseudo-labels."""
 
     max_labelled: int = 20_000
     rounds: int = 3
-    pseudo_labels_per_round: int = 1_000
     # A view passes a label on if it is this sure of it, and the other view is not as sure of the opposite.
     confidence: float = 0.95
     # What a pseudo-label weighs next to a true one.
@@ -40,16 +44,18 @@ class Views:
 def co_train(labelled: pa.Table, unlabelled: DataFrame, views: tuple[str, str], settings: CoTraining) -> Views:
     """Fit on a sample with the two views, a 0 or 1 ``label`` and ``held_out``, which marks the rows to calibrate on.
 
-    In each round both classifiers score all unlabelled rows. From those that one of them is sure about, a repeatable
-    random draw joins the training rows of the other. At the end the true labels decide how much say each view gets, so
-    that a weak one cannot overrule a strong one.
+    In each round both classifiers score that round's share of the unlabelled rows. All those that one of them is sure
+    about join the training rows of the other. They stay on the executors, which send only sums over them. At the end
+    the true labels decide how much say each view gets, so that a weak one cannot overrule a strong one.
     """
     labels, held_out = labelled["label"].to_numpy().astype(float), labelled["held_out"].to_numpy()
     if len(set(labels[~held_out])) < 2:
         return Views({}, Linear(np.zeros(0), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))))
 
     inputs = {view: _matrix(labelled[view]) for view in views}
-    lessons = {view: [(inputs[view][~held_out], labels[~held_out], np.ones((~held_out).sum()))] for view in views}
+    training = {view: (inputs[view][~held_out], labels[~held_out], np.ones((~held_out).sum())) for view in views}
+    fitted = {view: fit_logistic(*training[view], settings.penalty) for view in views}
+    lessons = []
 
     def calibrated(classifier: Linear, labelled_inputs: np.ndarray) -> Linear:
         if len(set(labels[held_out])) < 2:
@@ -57,37 +63,65 @@ def co_train(labelled: pa.Table, unlabelled: DataFrame, views: tuple[str, str],
         scores = classifier.log_odds(labelled_inputs[held_out])
         return classifier.then(calibrate(scores, labels[held_out], np.ones(len(scores))))
 
-    def fit(view: str) -> Linear:
-        return calibrated(fit_logistic(*map(np.concatenate, zip(*lessons[view])), settings.penalty), inputs[view])
-
-    classifiers = {view: fit(view) for view in views}
-    sure = float(np.log(settings.confidence / (1 - settings.confidence)))
-    for round_no in range(settings.rounds):
-        drawn = _confident_rows(unlabelled, classifiers, sure, round_no, settings)
-        if not drawn.num_rows:
-            continue
-        seen = {view: _matrix(drawn[view]) for view in views}
-        for teacher, pupil in (views, views[::-1]):
-            opinion, own_opinion = (classifiers[view].log_odds(seen[view]) for view in (teacher, pupil))
-            taught = (np.abs(opinion) >= sure) & (np.sign(opinion) * own_opinion > -sure)
-            lessons[pupil].append(
-                (seen[pupil][taught], opinion[taught] > 0, np.full(taught.sum(), settings.pseudo_weight))
-            )
-        classifiers = {view: fit(view) for view in views}
+    def refit(view: str) -> Linear:
+        taught = reduce(lambda a, b: a.union(b), lessons).where(F.col("pupil") == view).drop("pupil")
+
+        def sums_at(weights: np.ndarray) -> np.ndarray:
+            return loss_sums(*training[view], weights) + settings.pseudo_weight * _lesson_sums(taught, weights)
+
+        return minimize_loss(sums_at, fitted[view], settings.penalty)
+
+    classifiers = {view: calibrated(fitted[view], inputs[view]) for view in views}
+    with scratch_scope():
+        for round_no in range(settings.rounds):
+            lessons.append(materialize(_lessons(unlabelled, classifiers, round_no, settings)))
+            fitted = dict(zip(views, run_together(unlabelled.sparkSession, refit, views)))
+            classifiers = {view: calibrated(fitted[view], inputs[view]) for view in views}
 
     opinions = np.column_stack([classifiers[view].log_odds(inputs[view]) for view in views])
     blend = fit_logistic(opinions, labels, np.ones(len(labels)), settings.penalty)
     return Views(classifiers, calibrated(blend, opinions))
 
 
-def _confident_rows(
-    unlabelled: DataFrame, classifiers: dict[str, Linear], sure: float, round_no: int, settings: CoTraining
-) -> pa.Table:
-    """Each row is on offer in one round, so that none is taught twice."""
-    lot = F.xxhash64(*unlabelled.columns)
-    strongest = F.greatest(*[F.abs(classifier.log_odds_column(view)) for view, classifier in classifiers.items()])
-    offered = unlabelled.where((F.pmod(lot, F.lit(settings.rounds)) == round_no) & (strongest >= sure))
-    return offered.orderBy(lot).limit(settings.pseudo_labels_per_round).select(*classifiers).toArrow()
+def _lessons(unlabelled: DataFrame, classifiers: dict[str, Linear], round_no: int, settings: CoTraining) -> DataFrame:
+    """The ``pupil`` view, its packed ``inputs`` and the ``target`` of every pseudo-label of a round.
+
+    Each row is on offer in one round, so that none is taught twice.
+    """
+    views, sure = list(classifiers), float(np.log(settings.confidence / (1 - settings.confidence)))
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            seen = {view: _matrix(pa.chunked_array([rows[view]])) for view in views}
+            for teacher, pupil in (views, views[::-1]):
+                opinion, own_opinion = (classifiers[view].log_odds(seen[view]) for view in (teacher, pupil))
+                taught = (np.abs(opinion) >= sure) & (np.sign(opinion) * own_opinion > -sure)
+                packed = seen[pupil].astype(np.float32).view(np.uint8)
+                inputs = cut_bytes(packed.ravel(), np.arange(len(rows) + 1) * packed.shape[1])
+                lesson = {"pupil": pa.repeat(pupil, len(rows)), "inputs": inputs, "target": opinion > 0}
+                yield pa.record_batch(lesson).filter(taught)
+
+    offered = unlabelled.where(F.pmod(F.xxhash64(*unlabelled.columns), F.lit(settings.rounds)) == round_no)
+    return _one_task_per_core(offered.select(*views)).mapInArrow(teach, "pupil string, inputs binary, target boolean")
+
+
+def _lesson_sums(lessons: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The ``loss_sums`` of all lessons. Each task sends one vector, however many rows it has."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_sums)
+        for rows in batches:
+            inputs = bytes_of(rows["inputs"])[0].view(np.float32).reshape(len(rows), len(weights) - 1)
+            sums += loss_sums(inputs, rows["target"].to_numpy(zero_copy_only=False), np.ones(len(rows)), weights)
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    n_sums = 1 + len(weights) + len(weights) ** 2
+    parts = _one_task_per_core(lessons).mapInArrow(add_up, "sums binary").collect()
+    return sum((np.frombuffer(part.sums) for part in parts), np.zeros(n_sums))
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -1,6 +1,8 @@
-"""Logistic regression on a bounded sample or histogram, and its use to calibrate scores."""
+"""Logistic regression from sums over rows, and its use to calibrate scores."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -34,25 +36,38 @@ def probability(log_odds: Column) -> Column:
 
 
 def fit_logistic(inputs: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, penalty: float) -> Linear:
-    """Minimise the weighted log loss plus an L2 penalty, by Newton steps that are halved until the loss falls.
+    """``minimize_loss`` of rows in memory."""
+    start = Linear(np.zeros(inputs.shape[1]), 0.0)
+    return minimize_loss(partial(loss_sums, inputs, targets, row_weights), start, penalty)
 
-    The inputs are never copied whole; sums over them are taken ``_CHUNK_ROWS`` rows at a time.
+
+def loss_sums(inputs: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted log loss, its gradient and its Hessian in one vector, which adds up over sets of rows.
+
+    The last of the ``weights`` is the bias. The inputs are never copied whole, but ``_CHUNK_ROWS`` rows at a time.
     """
-    penalties = np.append(np.full(inputs.shape[1], penalty), 1e-6)
+    loss, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+    for rows in (slice(start, start + _CHUNK_ROWS) for start in range(0, len(inputs), _CHUNK_ROWS)):
+        design = np.column_stack((inputs[rows], np.ones(len(inputs[rows]))))
+        log_odds = design @ weights
+        chances = (1 + np.tanh(log_odds / 2)) / 2
+        loss += row_weights[rows] @ (np.logaddexp(0, log_odds) - targets[rows] * log_odds)
+        gradient += design.T @ (row_weights[rows] * (chances - targets[rows]))
+        design *= np.sqrt(row_weights[rows] * chances * (1 - chances))[:, None]
+        hessian += design.T @ design
+    return np.concatenate(([loss], gradient, hessian.ravel()))
+
+
+def minimize_loss(sums_at: Callable[[np.ndarray], np.ndarray], start: Linear, penalty: float) -> Linear:
+    """Minimise a loss, given by its ``loss_sums``, plus an L2 penalty. Newton steps are halved until the loss falls."""
+    penalties = np.append(np.full(len(start.weights), penalty), 1e-6)
 
     def loss_and_derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        loss, gradient, hessian = penalties @ weights**2 / 2, penalties * weights, np.diag(penalties)
-        for rows in (slice(start, start + _CHUNK_ROWS) for start in range(0, len(inputs), _CHUNK_ROWS)):
-            design = np.column_stack((inputs[rows], np.ones(len(inputs[rows]))))
-            log_odds = design @ weights
-            chances = (1 + np.tanh(log_odds / 2)) / 2
-            loss += row_weights[rows] @ (np.logaddexp(0, log_odds) - targets[rows] * log_odds)
-            gradient += design.T @ (row_weights[rows] * (chances - targets[rows]))
-            design *= np.sqrt(row_weights[rows] * chances * (1 - chances))[:, None]
-            hessian += design.T @ design
-        return loss, gradient, hessian
-
-    weights = np.zeros(len(penalties))
+        (loss,), gradient, hessian = np.split(sums_at(weights), [1, 1 + len(weights)])
+        hessian = hessian.reshape(len(weights), -1) + np.diag(penalties)
+        return loss + penalties @ weights**2 / 2, gradient + penalties * weights, hessian
+
+    weights = np.append(start.weights, start.bias)
     loss, gradient, hessian = loss_and_derivatives(weights)
     for _ in range(50):
         step = np.linalg.solve(hessian, gradient)

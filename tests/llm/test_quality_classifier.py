@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatmarket.llm.cotraining import CoTraining, co_train
-from flatmarket.llm.logistic import calibrate
+from flatmarket.llm.logistic import calibrate, fit_logistic
 from flatmarket.llm.quality_classifier import classify_quality, drop_rejected
 from flatmarket.sources.tables import read_table
 from tests.llm.support import DOCUMENTS, prose, rows_of, table
@@ -60,6 +60,20 @@ def test_a_view_learns_from_the_other_what_no_label_shows(spark):
         assert low < -1 and high > 1
 
 
+def test_every_confident_pseudo_label_joins_the_fit(spark):
+    # View a is sure of all unlabelled rows, which show view b only inputs that it has never seen.
+    known, unknown = np.arange(400) % 2, np.arange(5_000) % 2
+    shown = np.eye(4)[known].tolist()
+    labelled = pa.table({"a": shown, "b": shown, "label": known, "held_out": np.zeros(400, bool)})
+    views = {"a": np.eye(4)[unknown].tolist(), "b": np.eye(4)[unknown + 2].tolist()}
+    unlabelled = spark.createDataFrame(pa.table({"row_no": np.arange(5_000), **views})).repartition(3)
+    pupil = co_train(labelled, unlabelled, ("a", "b"), CoTraining()).classifiers["b"]
+
+    row_weights = np.repeat([1, 0.3], [400, 5_000])
+    expected = fit_logistic(np.eye(4)[np.append(known, unknown + 2)], np.append(known, unknown), row_weights, 1.0)
+    assert pupil.weights == pytest.approx(expected.weights, abs=0.01)
+
+
 def test_calibration_finds_the_true_chances():
     scores = np.repeat(np.linspace(-2, 2, 9), 2)
     labels = np.tile([0.0, 1.0], 9)
