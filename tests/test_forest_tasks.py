@@ -1,10 +1,13 @@
 """How the work on a forest is divided among tasks."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 
 from flatmarket.ml import forest
+from flatmarket.ml.forest import QUICK_NODE_ROWS, RankedRows
+from tests.test_forest import FEATURES, PROBLEM, sample, table
 
 
 def test_tasks_get_about_as_many_rows_of_uneven_nodes():
@@ -13,3 +16,9 @@ def test_tasks_get_about_as_many_rows_of_uneven_nodes():
     for node_id, turn in forest._dealt_evenly(sizes, 24).items():
         loads[turn] += sizes[node_id]
     assert loads.total() == sum(sizes.values()) and max(loads.values()) < 1.1 * loads.total() / 24
+
+
+def test_every_core_gets_a_block_of_a_large_table(spark):
+    rows = table(spark, *sample(6 * QUICK_NODE_ROWS))
+    with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 6):
+        assert RankedRows(rows, PROBLEM, FEATURES)._blocks.count() == 6
