@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatmarket import limits, scratch
 from flatmarket.ml.forest import ForestSettings, RankedRows
+from flatmarket.ml.kernels import tree_files
 from flatmarket.ml.scoring import predict
 from flatmarket.operators.joins import Lookup
 from flatmarket.operators.spatial import SiteIndex
@@ -93,5 +94,8 @@ def test_a_large_model_is_scored_with_a_shuffle_of_walks_plus_nodes(spark):
     small_tasks = {**NO_BROADCAST, limits.BROADCAST_ROWS.key: 40 * 15, limits.TASK_ROWS.key: 200}
     with settings(spark, small_tasks), mock.patch.object(GroupedData, "cogroup", counting_cogroup):
         predict(rows, forest, "p")
+        assert shuffled == []
+        with mock.patch.object(tree_files, "can_read", return_value=False):
+            predict(rows, forest, "p")
     ((n_walks, n_nodes),) = shuffled
     assert n_walks == 600 * 40 and n_nodes < 1.2 * forest.n_nodes
