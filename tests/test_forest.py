@@ -1,12 +1,14 @@
 """Forests against a plain recursive statement of the rules, under low and high size limits."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flatmarket import limits
+from flatmarket.ml import scoring, tuning
 from flatmarket.ml.forest import ForestSettings, RankedRows, fit_forest
 from flatmarket.ml.model import Feature, Problem
 from flatmarket.ml.scoring import leaves_reached, predict
@@ -147,6 +149,19 @@ def test_grid_search_by_cutting_back_equals_fitting_each_setting(spark):
         assert errors[1] == pytest.approx(scored.selectExpr("avg(abs(p - target))").first()[0]), candidate
 
 
+def test_grid_search_sends_no_forest_through_the_driver(spark):
+    rows = table(spark, *sample(240)).withColumn("fold", F.expr("int(id DIV 120)"))
+    candidates = ForestGrid(max_depth=(2, 35), min_leaf=(1,), min_split=(5, 40), n_trees=(2, 5)).candidates()
+    with (
+        mock.patch.object(scoring, "_broadcast", side_effect=AssertionError),
+        mock.patch.object(tuning, "Lookup", side_effect=AssertionError),
+    ):
+        search = search_forests(rows, PROBLEM, FEATURES, candidates)
+    with settings(spark, {limits.TASK_NODES.key: 0}):
+        by_joins = search_forests(rows, PROBLEM, FEATURES, candidates)
+    assert search.errors == {candidate: pytest.approx(by_joins.errors[candidate]) for candidate in candidates}
+
+
 @pytest.mark.parametrize("wrong", [{"loss": "huber"}, {"max_depth": 99}, {"n_trees": 0}, {"min_leaf": 0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
