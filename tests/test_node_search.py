@@ -36,3 +36,14 @@ def test_tallies_find_the_test_that_one_task_finds(loss, n_rows, n_tables):
         root = grow(np.ones(len(drawn), int), values[drawn], weights[drawn], settings).to_pylist()[0]
         assert n_steps <= 8 and (search.size, search.value) == pytest.approx((root["n_samples"], root["leaf_value"]))
         assert ([*search.tests["input_no"], None][0], search.threshold) == (root["input_no"], root["threshold"])
+
+
+@pytest.mark.parametrize("loss", ["absolute", "squared"])
+def test_the_first_block_may_have_no_row_of_a_sample(loss):
+    settings, ranks = ForestSettings(1, 1, 2, 1, loss), np.array([[0, 2], [1, 3]])
+    rows = Rows(np.array([[1.0, 10.5], [2.0, 20.25]]), ranks, np.ones(2, int))
+    blocks = [Rows(*(part[:0] for part in rows)), rows]
+    search = Search.begin(1, np.array([0, 2, 4]), 0.0, settings)
+    while search.step != DONE:
+        search = search.advance(reduce(add_tallies, map(search.tally, blocks)), settings)
+    assert (search.size, search.value, search.threshold) == (2, 15.375, 1.0)
