@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from flatmarket import schemas
+from flatmarket import limits, schemas
 from flatmarket.operators.reshape import small_table
 from flatmarket.operators.spatial import SiteIndex
 from flatmarket.plans.metro import MetroNetwork, stops_within
-from tests.support import frame, station
+from tests.support import frame, settings, station
 
 POINT_SCHEMA = {"longitude": "double", "latitude": "double"}
 
@@ -82,3 +83,16 @@ def test_a_crowd_is_not_paired_site_by_site(spark):
     assert index.neighbours(points, 1, [0.3, 0.5]).count() < 200 * 20_000 / 50
     with pytest.raises(ValueError, match="reaches only"):
         index.neighbours(points, 1, [2.0])
+
+
+def test_more_far_points_make_more_tasks_rather_than_larger_ones(spark):
+    sites = spark.range(2000).selectExpr(
+        "2.3 + id % 50 / 500D AS site_longitude", "48.8 + id DIV 50 / 500D AS site_latitude", "1L AS weight"
+    )
+    index = SiteIndex(sites, reach_km=1.0)
+    for n_points in (1000, 4000):
+        points = spark.range(n_points).selectExpr("48 + id / 4000D AS longitude", "2D AS latitude")
+        with settings(spark, {limits.TASK_ROWS.key: 12_800}):
+            by_task = index.neighbours(points, k=1).groupBy(F.spark_partition_id()).agg(F.count_distinct("longitude"))
+            loads = [load for _, load in by_task.collect()]
+        assert sum(loads) == n_points and max(loads) < 150
