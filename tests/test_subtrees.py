@@ -1,5 +1,6 @@
 """The search in one task, without Spark."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -25,3 +26,38 @@ def test_bounds_spare_most_tests_an_exact_error_and_keep_the_best():
     tests = allowed_tests(x, y, rules)
     assert (INPUTS[root["input_no"]], pytest.approx(root["threshold"])) == min(tests, key=tests.get)
     assert sum(n_exact) < len(tests) / 4
+
+
+@pytest.mark.parametrize("inputs_per_node", [None, 3])
+def test_a_row_is_worked_on_once_however_often_it_was_drawn(inputs_per_node):
+    x, y = sample(3000)
+    values = np.column_stack([x, y])[np.argsort(y)]
+    rules = ForestSettings(max_depth=1, inputs_per_node=inputs_per_node)
+    node_ids, weights = np.ones(len(y), int), np.full(len(y), 400)
+    grow(node_ids, values, weights, rules)
+
+    tracemalloc.start()
+    try:
+        root = grow(node_ids, values, weights, rules).to_pylist()[0]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert root["n_samples"] == weights.sum() and root["gain"] > 0
+    assert peak_bytes < 4 * weights.sum()
+
+
+def test_ranks_tell_apart_values_that_differ_in_their_last_digit():
+    near_one = 1 + np.finfo(float).eps * np.arange(5)
+    values = np.concatenate([near_one, -near_one, [0.0, -0.0, 5e-324, -5e-324, np.inf, -np.inf, np.nan, -np.nan]])
+    column = np.random.default_rng(0).choice(values, 300)
+    assert subtrees._dense_ranks(column).tolist() == np.unique(column, return_inverse=True)[1].tolist()
+
+
+def test_a_far_off_target_does_not_blur_the_choice_among_weighted_rows():
+    x, y = sample(2000)
+    y[100] = 1e7
+    order, rules = np.argsort(y), ForestSettings(max_depth=1)
+    weights = np.random.default_rng(1).integers(1, 5, len(y))
+    root = grow(np.ones(len(y), int), np.column_stack([x, y])[order], weights[order], rules).to_pylist()[0]
+    tests = allowed_tests(x.repeat(weights, axis=0), y.repeat(weights), rules)
+    assert (INPUTS[root["input_no"]], pytest.approx(root["threshold"])) == min(tests, key=tests.get)
