@@ -5,8 +5,10 @@ from unittest import mock
 
 import numpy as np
 
+from flatmarket import limits
 from flatmarket.ml import forest
-from flatmarket.ml.forest import QUICK_NODE_ROWS, RankedRows
+from flatmarket.ml.forest import QUICK_NODE_ROWS, ForestSettings, RankedRows
+from tests.support import assert_same_rows, settings
 from tests.test_forest import FEATURES, PROBLEM, sample, table
 
 
@@ -22,3 +24,19 @@ def test_every_core_gets_a_block_of_a_large_table(spark):
     rows = table(spark, *sample(6 * QUICK_NODE_ROWS))
     with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 6):
         assert RankedRows(rows, PROBLEM, FEATURES)._blocks.count() == 6
+
+
+def test_groups_of_trees_share_their_passes_and_are_dealt_out_one_by_one(spark):
+    ranked, rules = RankedRows(table(spark, *sample(400)), PROBLEM, FEATURES), ForestSettings(n_trees=6, max_depth=4)
+    in_one_group = ranked.fit(rules)
+    with (
+        settings(spark, {limits.TASK_ROWS.key: 400}),
+        mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1),
+        mock.patch.object(forest, "QUICK_NODE_ROWS", 400),
+        mock.patch.object(ranked, "_step", wraps=ranked._step) as step,
+        mock.patch.object(ranked, "_finish", wraps=ranked._finish) as finish,
+    ):
+        in_three_groups = ranked.fit(rules)
+    assert len(step.call_args_list[0].args[1]) == 6 and step.call_count <= 6
+    assert [len(call.args[1]) for call in finish.call_args_list] == [4, 4, 4]
+    assert_same_rows(in_three_groups.nodes, in_one_group.nodes, tolerance=0)
